@@ -1,0 +1,23 @@
+"""Random graphs with the degrees of a given one."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from theragraph.operators.degrees import count_rows
+from theragraph.operators.joins import lookup, spread
+from theragraph.operators.ranking import number_rows
+from theragraph.sources.workspace import materialize
+
+
+def rewire(links: DataFrame, end: str, within: str, trials: int, seed: int = 0) -> DataFrame:
+    """Copies of distinct links, numbered by `trial` from 1, in which the `end` values have changed places.
+
+    Links trade ends only with those that agree in `within`, so every node keeps its number of links of each
+    sort; two links may come to coincide. The links are put in one random circle, and in trial t each takes
+    the end of the link t places on. Thus one sort serves all trials.
+    """
+    circle = number_rows(links, [within], [F.xxhash64(F.lit(seed), *links.columns), *links.columns], "place")
+    circle = materialize(lookup(circle, count_rows(circle, [within], "places"), within))
+    copies = spread(circle.drop(end)).withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
+    shifted = copies.withColumn("place", F.expr("pmod(place + trial - 1, places) + 1"))
+    return shifted.join(circle.select(within, "place", end), [within, "place"]).select("trial", *links.columns)
