@@ -1,58 +1,46 @@
 """Comparing a query's rows with those of its SQL definition."""
 
-import importlib
 import math
-import pkgutil
-from collections.abc import Callable
+from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from theragraph import learning, plans, streaming
 from theragraph.sources.tables import SCHEMAS
-from theragraph.sql_definitions import sql_definitions
+from theragraph.sql_definitions import sql_definitions, with_common_terms
 
 DEFINITIONS = sql_definitions()
 
 
-def find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    """The job modules' own function of this name."""
-    for package in (plans, streaming, learning):
-        for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            function = getattr(importlib.import_module(info.name), name, None)
-            if getattr(function, "__module__", None) == info.name:
-                return function
-    raise LookupError(name)
-
-
-def run_sql(statement: str, data_dir: str) -> list[dict]:
-    """Run DuckDB over a folder of input tables."""
-    return _sql_table(statement, data_dir)[1]
+def select(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of `SELECT statement`, which may use the definitions' common terms."""
+    return _sql_table(with_common_terms(f"SELECT {statement}"), data_dir)[1]
 
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> int:
     """Compare columns and rows, in any order and with rounding allowed for, and return the row count."""
     columns, expected_rows = _sql_table(DEFINITIONS[name], data_dir)
     assert result.columns == columns
-    actual, expected = _comparable(result.toArrow().to_pylist()), _comparable(expected_rows)
+    actual = _comparable(row.values() for row in result.toArrow().to_pylist())
+    expected = _comparable(expected_rows)
     for got, wanted in zip(actual, expected):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected)
     return len(actual)
 
 
-def _sql_table(statement: str, data_dir: str) -> tuple[list[str], list[dict]]:
+def _sql_table(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{Path(data_dir, table)}.parquet'")
         relation = connection.sql(statement)
-        return relation.columns, [dict(zip(relation.columns, row)) for row in relation.fetchall()]
+        return relation.columns, relation.fetchall()
 
 
-def _comparable(rows: list[dict]) -> list[tuple]:
-    plain = [tuple(map(_without_zone, row.values())) for row in rows]
+def _comparable(rows: Iterable[Iterable]) -> list[tuple]:
+    plain = [tuple(map(_without_zone, row)) for row in rows]
     return sorted(plain, key=lambda row: repr([value for value in row if not isinstance(value, float)]))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from theragraph.algorithms.contraction import final_leaders, name_groups, relabel
 from theragraph.operators.filters import both_ways
-from theragraph.operators.joins import lookup
+from theragraph.operators.joins import keep_matching, lookup
 from theragraph.sources.workspace import materialize, materialize_counted, materialize_with
 
 _STEPS_PER_WRITE = 5
@@ -66,10 +66,10 @@ def _trim(links: DataFrame) -> tuple[DataFrame, int]:
     """Drop links that nothing leads to or away from, for as long as that removes a tenth of them."""
     links, count = materialize_counted(links)
     while count:
-        entered = lookup(links, links.selectExpr("dst as src").distinct(), "src", "semi")
-        continued = lookup(entered, links.selectExpr("src as dst").distinct(), "dst", "semi")
+        entered = keep_matching(links, links.selectExpr("dst as src"), "src")
+        continued = keep_matching(entered, links.selectExpr("src as dst"), "dst")
         before = count
-        links, count = materialize_counted(continued.select("src", "dst"))
+        links, count = materialize_counted(continued)
         if count > 0.9 * before:
             break
     return links, count

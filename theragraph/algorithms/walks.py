@@ -1,6 +1,6 @@
 """Random walks: PageRank, and walks that restart at seed vertices."""
 
-import itertools
+import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,39 +10,28 @@ from theragraph.operators.degrees import count_rows
 from theragraph.operators.joins import fan_out, lookup
 from theragraph.sources.workspace import materialize, materialize_with
 
-# Cycles of 2, 3, 4 and 6 links all come full circle in this many steps.
-_STEPS_PER_PASS = 12
+# Cycles of 2, 3 and 6 links all come full circle within a pass.
+_STEPS_PER_PASS = 6
+_PASSES_PER_EXTRAPOLATION = 5
 
 
-def pagerank(network: Network, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """`(vertex, score)`, each score within about twice `tolerance` of its true value, relatively.
+def pagerank(network: Network, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+    """`(vertex, score)`, each score within a few times `tolerance` of its true value, relatively.
 
-    A walker is started at every vertex and followed until it would jump. The expected visits, scaled to a
-    sum of 1, are the scores; dead ends need no special care that way. A self-loop only multiplies the visits
-    to its vertex, so it is accounted for at once. Walkers that are still `moving` are followed further until
-    none of the vertices holds more than `tolerance` of them.
+    A walker is started at every vertex and followed until it would jump. The expected visits, scaled to a sum
+    of 1, are the scores; dead ends need no special care that way, and are filled in by one last step. A
+    self-loop only multiplies the visits to its vertex, so it is accounted for at once.
     """
     loops = network.links.where("src = dst").selectExpr("src", f"1 / (1 - {damping}D / src_degree) as returns")
     steps = lookup(network.links.where("src != dst"), loops, "src", "left").selectExpr(
-        "src", "dst", f"coalesce(returns, 1) * {damping}D / src_degree as share", "0 as stays"
+        "src", "dst", "dst_degree", f"coalesce(returns, 1) * {damping}D / src_degree as share"
     )
-    # Each vertex also passes its tally on to itself, so that a step needs only one join.
-    steps = materialize(steps.union(network.vertices.selectExpr("vertex", "vertex", "0D", "1")))
-    step = [F.expr("sum(stays * (arrivals + moving)) as arrivals"), F.expr("sum(share * moving) as moving")]
-
-    state = network.vertices.selectExpr("vertex", "0D as arrivals", "1D as moving")
-    for finished in itertools.count():
-        start = state
-        for _ in range(_STEPS_PER_PASS):
-            state = send(steps, state).groupBy("vertex").agg(*step)
-        if finished % 2:
-            state = _extrapolate(start, state, damping**_STEPS_PER_PASS)
-        state, moving = materialize_with(state, F.max(F.abs("moving")))
-        if (moving or 0.0) <= tolerance:
-            break
-
-    visits = state.join(loops.withColumnRenamed("src", "vertex"), "vertex", "left").selectExpr(
-        "vertex", "(arrivals + moving) * coalesce(returns, 1) as visits"
+    inner = _follow_walkers(network.vertices.where("degree > 0"), steps.where("dst_degree > 0"), damping, tolerance)
+    arrivals = send(steps, inner).groupBy("vertex").agg(F.expr("sum(share * arrivals) as arrivals"))
+    visits = (
+        network.vertices.join(arrivals, "vertex", "left")
+        .join(loops.withColumnRenamed("src", "vertex"), "vertex", "left")
+        .selectExpr("vertex", "(1 + coalesce(arrivals, 0)) * coalesce(returns, 1) as visits")
     )
     visits, total = materialize_with(visits, F.sum("visits"))
     return visits.select("vertex", (F.col("visits") / F.lit(total)).alias("score"))
@@ -63,15 +52,38 @@ def restart_walk(network: Network, seeds: DataFrame, restart: float, tolerance:
     return reached.agg(F.expr("sum(share / seed_count) as score"))
 
 
-def _extrapolate(start: DataFrame, end: DataFrame, decay: float) -> DataFrame:
+def _follow_walkers(vertices: DataFrame, steps: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """`(vertex, arrivals)`, starts included. A vertex drops out once its `moving` walkers are negligible."""
+    # Each vertex also passes its tally on to itself, so that a step needs only one join.
+    onward = steps.selectExpr("src", "dst", "share", "0 as stays")
+    steps = materialize(onward.union(vertices.selectExpr("vertex", "vertex", "0D", "1")))
+    step = [F.expr("sum(stays * (arrivals + moving)) as arrivals"), F.expr("sum(share * moving) as moving")]
+    is_active = F.abs("moving") > tolerance
+
+    tallies: list[DataFrame] = []
+    walkers, active = vertices.selectExpr("vertex", "1D as moving"), True
+    while active:
+        state = walkers.withColumn("arrivals", F.lit(0.0))
+        for _ in range(_STEPS_PER_PASS):
+            state = send(steps, state).groupBy("vertex").agg(*step)
+        if (len(tallies) + 1) % _PASSES_PER_EXTRAPOLATION == 0:
+            state = _extrapolate(walkers, state, damping**_STEPS_PER_PASS)
+        state, active = materialize_with(state, F.count_if(is_active))
+        tallies.append(state)
+        walkers = state.where(is_active).select("vertex", "moving")
+    return functools.reduce(DataFrame.union, tallies).groupBy("vertex").agg(F.sum("arrivals").alias("arrivals"))
+
+
+def _extrapolate(walkers: DataFrame, state: DataFrame, decay: float) -> DataFrame:
     """Skip ahead as if every later pass repeated this one, scaled down by `decay`.
 
     That is exactly what the walkers trapped in short cycles do, and they are the last to fade (Haveliwala et
     al., 2003). For the others it errs, but the error stays in `moving` and is worked off by later passes.
     """
-    both = end.join(start.toDF("vertex", "earlier_arrivals", "earlier_moving"), "vertex")
-    return both.selectExpr(
-        "vertex", *(f"({name} - {decay}D * earlier_{name}) / {1 - decay}D as {name}" for name in ("arrivals", "moving"))
+    return state.join(walkers.toDF("vertex", "started"), "vertex", "left").selectExpr(
+        "vertex",
+        f"arrivals / {1 - decay}D as arrivals",
+        f"(moving - {decay}D * coalesce(started, 0)) / {1 - decay}D as moving",
     )
 
 

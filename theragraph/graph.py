@@ -3,12 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from theragraph.operators.dedup import distinct_rows, keep_last
 from theragraph.operators.filters import both_ways, edges_of_type, nodes_of_kind, sign_edges
-from theragraph.operators.ingest import clean_edges, clean_nodes, node_ids
-from theragraph.operators.joins import lookup
+from theragraph.operators.ingest import clean_edges, clean_nodes, drop_dangling_edges, node_ids
+from theragraph.operators.joins import drop_matching, keep_matching
 from theragraph.vocabulary import INTERACTIONS, Relation, id_column
 
 
@@ -31,6 +30,11 @@ class Graph:
         """The distinct ids of every kind: `(id)`."""
         return node_ids(self.nodes)
 
+    def having_kind(self, rows: DataFrame, column: str, kind: str | None) -> DataFrame:
+        """The rows whose `column` holds the id of a node of this kind, or of any kind for None."""
+        nodes = self.nodes if kind is None else nodes_of_kind(self.nodes, kind)
+        return keep_matching(rows, nodes.selectExpr(f"id as {column}"), column)
+
     def entities(self) -> DataFrame:
         """One row per id as its last row describes it: `(id, name, kind)`, with nulls as empty text."""
         last = keep_last(self.nodes.where("id is not null"), ["id"], ["name", "kind"])
@@ -44,6 +48,11 @@ class Graph:
         """The edges that a load stores: distinct `(source, metaedge, target)` between known ids."""
         return clean_edges(self.edges, self.nodes)
 
+    def links(self) -> DataFrame:
+        """The ends `(src, dst)` of the edges that a load stores. A pair may come several times."""
+        edges = drop_dangling_edges(self.edges.where("metaedge != ''"), self.nodes)
+        return edges.selectExpr("source as src", "target as dst")
+
     def pairs(self, relation: Relation) -> DataFrame:
         """The distinct pairs of nodes, of the right kinds, that a relation joins."""
         ends = distinct_rows(edges_of_type(self.edges, relation.codes), ["source", "target"])
@@ -51,7 +60,7 @@ class Graph:
 
     def new_pairs(self, later_edges: DataFrame, relation: Relation) -> DataFrame:
         """The pairs of this graph's nodes that a relation joins in `later_edges` and not yet here."""
-        return Graph(self.nodes, later_edges).pairs(relation).join(self.pairs(relation), list(relation.columns), "anti")
+        return drop_matching(Graph(self.nodes, later_edges).pairs(relation), self.pairs(relation), relation.columns)
 
     def signed_pairs(self, relation: Relation) -> DataFrame:
         """Like `pairs`, with a `sign` of 1 for up and -1 for down. A pair with both has two rows."""
@@ -65,8 +74,7 @@ class Graph:
 
     def adjacency(self) -> DataFrame:
         """The whole graph without codes: `(src, dst)` in both directions, without self-loops."""
-        links = self.clean_edges().select(F.col("source").alias("src"), F.col("target").alias("dst"))
-        return both_ways(links.where("src != dst")).distinct()
+        return both_ways(self.links().where("src != dst")).distinct()
 
     def restricted_to(self, *relations: Relation) -> "Graph":
         """The same nodes with only the edges that carry a code of these relations."""
@@ -76,7 +84,5 @@ class Graph:
     def _with_checked_ends(self, links: DataFrame, relation: Relation) -> DataFrame:
         """Name the first two columns after the relation, and keep the rows whose ends have its kinds."""
         source, target = relation.columns
-        columns = [source, target, *links.columns[2:]]
-        links = lookup(links.toDF(*columns), self.ids(relation.source_kind).toDF(source), source, "semi")
-        links = lookup(links, self.ids(relation.target_kind).toDF(target), target, "semi")
-        return links.select(*columns)
+        named = links.toDF(source, target, *links.columns[2:])
+        return self.having_kind(self.having_kind(named, source, relation.source_kind), target, relation.target_kind)

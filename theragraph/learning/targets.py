@@ -1,15 +1,14 @@
 """Recommending further genes that a compound may act on."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from theragraph.algorithms.communities import find_communities
 from theragraph.graph import Graph
 from theragraph.learning.quality import count_found, report_quality
 from theragraph.learning.shortlists import best_suggestions, popular_items
 from theragraph.operators.dedup import distinct_rows
-from theragraph.operators.degrees import count_rows
-from theragraph.operators.filters import both_ways
-from theragraph.operators.joins import fan_out, lookup
+from theragraph.operators.degrees import count_rows, with_count
+from theragraph.operators.joins import keep_matching, lookup
 from theragraph.operators.ranking import top_k_per_group
 from theragraph.sources.store import Store, Table
 from theragraph.sources.tables import first_release, read_table
@@ -18,44 +17,47 @@ from theragraph.vocabulary import COMPOUND_GENES
 
 LIKELY_TARGETS = Table("likely_targets", "compound_id string, rank int, gene_id string, score double")
 
-# Classes stop merging at about this many link ends, which suits a few dozen compounds with a common mechanism.
-CLASS_VOLUME = 600
 
+def mechanism_classes(links: DataFrame, sweeps: int = 4) -> DataFrame:
+    """`(owner, mechanism)`: classes of compounds with genes in common, from written `(owner, item)` links.
 
-def class_scores(links: DataFrame, class_volume: int = CLASS_VOLUME) -> DataFrame:
-    """`(compound_id, gene_id, score)` for the unlinked pairs: the share of the compound's class with the gene.
-
-    The classes are the communities of the written `(compound_id, gene_id)` links. Comparing a compound with
-    its class, and not with every compound that shares a gene, keeps hub genes from pairing all their compounds.
+    Each compound starts as a class of its own. Then, in turns, every gene takes the commonest class of its
+    compounds and every compound that of its genes. A gene's vote weighs the less the more compounds it has, and
+    nothing if it has only one.
     """
-    # An id may be both a compound and a gene, and is a different vertex in each role.
-    roles = links.selectExpr("concat('c', compound_id) as src", "concat('g', gene_id) as dst")
-    communities = find_communities(both_ways(roles), max_volume=class_volume)
-    members = materialize(communities.where("vertex like 'c%'").selectExpr("substr(vertex, 2) as compound_id", "leader"))
-    genes = count_rows(lookup(links, members, "compound_id"), ["leader", "gene_id"], "linked")
-    shares = lookup(genes, count_rows(members, ["leader"], "size"), "leader")
-    unlinked = fan_out(shares, members, "leader").join(links, links.columns, "anti")
-    return unlinked.selectExpr("compound_id", "gene_id", "linked / size as score")
+    weight = "if(owners > 1, bigint(1e6 / sqrt(owners)), 0) as weight"
+    weighted = materialize(with_count(links, "item", "owners").selectExpr("owner", "item", weight))
+
+    def elected(classes: DataFrame, voter: str, subject: str, vote: Column) -> DataFrame:
+        tally = lookup(weighted, classes, voter).groupBy(subject, "mechanism").agg(F.sum(vote).alias("votes"))
+        return tally.groupBy(subject).agg(F.expr("max((votes, mechanism)).mechanism as mechanism"))
+
+    classes = distinct_rows(links, ["owner"]).withColumn("mechanism", F.xxhash64("owner"))
+    for _ in range(sweeps):
+        classes = materialize(elected(elected(classes, "owner", "item", F.lit(1)), "item", "owner", F.col("weight")))
+    return classes
 
 
 def publish_likely_targets(graph: Graph, later_edges: DataFrame, store: Store, k: int = 10) -> DataFrame:
     """Store `k` new genes for each compound that has any, and report how many later links they foresaw.
 
-    The report sets that against the baseline of suggesting the most linked genes to everyone.
+    A gene's score is the share of the compound's class that acts on it. Comparing a compound with its class, and
+    not with every compound that shares a gene, keeps the work linear in the links. The report also counts the
+    hits of a baseline that suggests the most linked genes to everyone.
     """
-    links = materialize(graph.pairs(COMPOUND_GENES))
-    popular = materialize(popular_items(distinct_rows(links, ["compound_id"]), links, count_rows(links, ["gene_id"], "links"), k))
-    best = best_suggestions(class_scores(links), popular, k)
+    links = materialize(graph.pairs(COMPOUND_GENES).toDF("owner", "item"))
+    classes = mechanism_classes(links)
+    members = lookup(links, with_count(classes, "mechanism", "size"), "owner")
+    shares = members.groupBy("mechanism", "item").agg(F.expr("count(*) / max(size) as score"))
+    popular = materialize(popular_items(classes.select("owner"), links, count_rows(links, ["item"], "score"), k))
+    best = best_suggestions(popular_items(classes, links, shares, k, within=["mechanism"]), popular, k)
     suggestions = store.replace(LIKELY_TARGETS, best.toDF("compound_id", "rank", "gene_id", "score"))
 
-    baseline = top_k_per_group(popular, ["owner"], ["place"], k).selectExpr("owner as compound_id", "item as gene_id")
-    later = graph.new_pairs(later_edges, COMPOUND_GENES)
-    for end in links.columns:
-        later = lookup(later, distinct_rows(links, [end]), end, "semi")
-    new, count = materialize_counted(later)
-    report_quality(
-        store, {"new_links": count, "found": count_found(suggestions, new), "found_by_baseline": count_found(baseline, new)}
-    )
+    later = graph.new_pairs(later_edges, COMPOUND_GENES).toDF("owner", "item")
+    new, count = materialize_counted(keep_matching(keep_matching(later, links, "owner"), links, "item"))
+    found = count_found(suggestions.toDF(*best.columns), new)
+    found_by_baseline = count_found(top_k_per_group(popular, ["owner"], ["place"], k), new)
+    report_quality(store, {"new_links": count, "found": found, "found_by_baseline": found_by_baseline})
     return suggestions
 
 

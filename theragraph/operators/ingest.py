@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from theragraph.operators.dedup import distinct_rows, keep_last
 from theragraph.operators.filters import edges_of_type, label_nodes
-from theragraph.operators.joins import lookup
+from theragraph.operators.joins import keep_matching, lookup
 from theragraph.vocabulary import NODE_KEY, TRIPLE, Relation
 
 
@@ -30,8 +30,8 @@ def drop_dangling_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The edges with a node at both ends. Repeated node ids never multiply them."""
     kept = edges
     for end in ("source", "target"):
-        kept = lookup(kept, node_ids(nodes).toDF(end), end, "semi")
-    return kept.select(*edges.columns)
+        kept = keep_matching(kept, nodes.selectExpr(f"id as {end}"), end)
+    return kept
 
 
 def clean_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def well_typed_edges(edges: DataFrame, nodes: DataFrame, relations: Sequence[Rel
     for end in ("source", "target"):
         kinds = [relation.source_kind if end == "source" else relation.target_kind for relation in by_code.values()]
         expected = kept.withColumn("kind", F.map_from_arrays(F.lit(list(by_code)), F.lit(kinds))[F.col("metaedge")])
-        kept = lookup(expected, distinct_rows(nodes, ["id", "kind"]).toDF(end, "kind"), [end, "kind"], "semi")
+        kept = keep_matching(expected, nodes.withColumnRenamed("id", end), [end, "kind"])
     return kept.select(*TRIPLE)
 
 

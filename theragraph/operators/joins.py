@@ -18,9 +18,12 @@ DEFAULT_TILE_ROWS = 2000
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the planned size of `rows` is within the session's limit for broadcasts."""
+    """Whether `rows` are within the session's limit for broadcasts, judging by the files they come from.
+
+    The estimate gives filters and grouping no credit and multiplies the sides of a join, so it errs upwards.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) <= limit
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -43,6 +46,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table, _as_list(on), how)
 
 
+def keep_matching(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in a table, however often. If the keys are few, the rows are not shuffled."""
+    return _filter_by_keys(rows, table, _as_list(on), "semi")
+
+
+def drop_matching(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows that `keep_matching` leaves out."""
+    return _filter_by_keys(rows, table, _as_list(on), "anti")
+
+
 def fan_out(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Inner-join two tables of distinct rows that may both have many rows per key.
 
@@ -57,14 +70,6 @@ def fan_out(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataF
     return _tiled_join(materialize(left), right, keys)
 
 
-def stored_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in a written batch.
-
-    Spark broadcasts the keys if they are few, and the table is then scanned but not shuffled.
-    """
-    return lookup(stored, batch.select(*keys).distinct(), keys, "semi").select(*stored.columns)
-
-
 def new_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows, unique by key, whose key is not stored yet.
 
@@ -74,10 +79,16 @@ def new_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     if not is_small(known):
         incoming = materialize(incoming)
         if is_small(incoming):
-            known = stored_matches(known, incoming, keys)
+            known = keep_matching(known, incoming, keys)
     return incoming.join(known, list(keys), "anti")
 
 
+def _filter_by_keys(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
+    keys = table.select(*on)
+    joined = rows.join(keys, on, how) if is_small(keys) else lookup(rows, keys.distinct(), on, how)
+    return joined.select(*rows.columns)
+
+
 def _tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Salt both sides: a row picks one band of its own side and meets every band of the other."""
     tile_rows = int(left.sparkSession.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from theragraph.operators.dedup import keep_last
 from theragraph.operators.filters import nodes_of_kind
-from theragraph.operators.joins import lookup
+from theragraph.operators.joins import keep_matching, lookup
 
 # What to look for: a few values, a one-column table of any size, or None for everything.
 Wanted = Sequence[str] | DataFrame | None
@@ -18,7 +18,7 @@ def lookup_by_id(rows: DataFrame, key: str, wanted: Wanted) -> DataFrame:
     if wanted is None:
         return rows
     if isinstance(wanted, DataFrame):
-        return lookup(rows, wanted.toDF(key).distinct(), key, "semi").select(*rows.columns)
+        return keep_matching(rows, wanted.toDF(key), key)
     return rows.where(F.col(key).isin(*wanted))
 
 

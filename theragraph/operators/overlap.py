@@ -36,6 +36,14 @@ def similar_sets(members: DataFrame, min_jaccard: float, min_shared: int = 1, mi
     return scored.where((F.col("shared") >= min_shared) & (F.col("jaccard") >= min_jaccard))
 
 
+def identical_sets(members: DataFrame) -> DataFrame:
+    """`(owner, original)`: the first set that has just the same items, going by a 128-bit fingerprint."""
+    fingerprint = F.expr("struct(count(*), bit_xor(xxhash64(1, item)), bit_xor(xxhash64(2, item))) as fingerprint")
+    sets = members.toDF("owner", "item").groupBy("owner").agg(fingerprint)
+    originals = sets.groupBy("fingerprint").agg(F.min("owner").alias("original"))
+    return lookup(sets, originals, "fingerprint").select("owner", "original")
+
+
 def _heads_and_tails(members: DataFrame, min_jaccard: float, min_shared: int, min_size: int) -> DataFrame:
     """The members that some other set has too, with the items `after` them and the length of their `tail`."""
     sizes = count_rows(members, ["owner"], "size").where(F.col("size") >= max(min_size, min_shared))

@@ -11,7 +11,7 @@ from theragraph.graph import Graph
 from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.degrees import count_rows
 from theragraph.operators.filters import edges_of_type
-from theragraph.operators.joins import fan_out, lookup
+from theragraph.operators.joins import drop_matching, fan_out, lookup
 from theragraph.vocabulary import Relation
 
 
@@ -48,9 +48,7 @@ def expand(paths: DataFrame, graph: Graph, hop: Hop) -> DataFrame:
     edges = graph.edges.where("metaedge != ''") if hop.types is None else edges_of_type(graph.edges, hop.types)
     near, far = ("source", "target") if hop.direction == "out" else ("target", "source")
     names = {near: hop.start, far: hop.end} | ({"metaedge": hop.code} if hop.code else {})
-    steps = distinct_rows(edges, list(names)).toDF(*names.values())
-    ends = graph.all_ids() if hop.kind is None else graph.ids(hop.kind)
-    steps = lookup(steps, ends.toDF(hop.end), hop.end, "semi")
+    steps = graph.having_kind(distinct_rows(edges, list(names)).toDF(*names.values()), hop.end, hop.kind)
     return fan_out(paths, steps, hop.start).select(*paths.columns, *filter(None, [hop.code, hop.end]))
 
 
@@ -87,14 +85,15 @@ def join_opposing(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def exclude_linked(pairs: DataFrame, edges: DataFrame, relation: Relation) -> DataFrame:
     """Drop the rows whose two nodes an edge of the relation already joins."""
-    return lookup(pairs, _linked(edges, relation), relation.columns, "anti").select(*pairs.columns)
+    return drop_matching(pairs, _linked(edges, relation), relation.columns)
 
 
 def flag_linked(pairs: DataFrame, edges: DataFrame, relation: Relation, name: str) -> DataFrame:
     """Add a boolean column that tells whether an edge of the relation joins the row's two nodes."""
-    flagged = lookup(pairs, _linked(edges, relation).withColumn(name, F.lit(True)), relation.columns, "left")
+    linked = _linked(edges, relation).distinct().withColumn(name, F.lit(True))
+    flagged = lookup(pairs, linked, relation.columns, "left")
     return flagged.select(*pairs.columns, F.isnotnull(name).alias(name))
 
 
 def _linked(edges: DataFrame, relation: Relation) -> DataFrame:
-    return distinct_rows(edges_of_type(edges, relation.codes), ["source", "target"]).toDF(*relation.columns)
+    return edges_of_type(edges, relation.codes).select("source", "target").toDF(*relation.columns)

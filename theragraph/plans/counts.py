@@ -13,13 +13,13 @@ from theragraph.functions import layouts
 from theragraph.graph import Graph
 from theragraph.operators.degrees import degree_by_class, degree_frequencies, distinct_in_degree, targets_by_class
 from theragraph.operators.filters import edges_from_prefix, edges_of_type
-from theragraph.operators.joins import lookup
+from theragraph.operators.joins import keep_matching, lookup
 from theragraph.operators.lookups import resolve_names
 from theragraph.operators.ranking import Order, number_rows, top_k
 from theragraph.sources.exports import export_report, format_rows
 from theragraph.sources.line_archive import unpacked_release
 from theragraph.sources.tables import first_release, read_table
-from theragraph.sources.tsv import EDGE_FILES, NODE_FILES, Paths, TsvFiles
+from theragraph.sources.tsv import Paths, open_graph_files
 from theragraph.sources.workspace import materialize, scratch_folder
 from theragraph.vocabulary import COMPOUND, COMPOUND_GENES, DISEASE, GENE, TREATMENTS, id_prefix
 
@@ -58,7 +58,7 @@ def commonest_drug_counts(edges: DataFrame, k: int = REPORT_LENGTH) -> DataFrame
 def named_busiest_compounds(graph: Graph, k: int = REPORT_LENGTH) -> DataFrame:
     """`busiest_compounds` with `compound_name`. The k ids go to the node rows, which are not shuffled."""
     busiest = materialize(busiest_compounds(graph.edges, k))
-    their_nodes = graph.nodes.join(busiest.select(F.col("compound_id").alias("id")), "id", "semi")
+    their_nodes = keep_matching(graph.nodes, busiest.selectExpr("compound_id as id"), "id")
     return resolve_names(busiest, their_nodes, "compound_id", COMPOUND, "compound_name")
 
 
@@ -66,10 +66,7 @@ def write_count_report(
     spark: SparkSession, node_files: Paths, edge_files: Paths, report_path: str, k: int = REPORT_LENGTH
 ) -> DataFrame:
     """Publish the three-part text report from raw files, and return its rows as `(section, rank, line)`."""
-    graph = Graph(
-        TsvFiles.open(spark, node_files, NODE_FILES).by_position(),
-        TsvFiles.open(spark, edge_files, EDGE_FILES).by_position(),
-    )
+    graph = Graph(*(files.by_position() for files in open_graph_files(spark, node_files, edge_files)))
     busiest = named_busiest_compounds(graph, k)
     tables = (busiest, commonest_drug_counts(graph.edges, k), busiest)
 

@@ -8,11 +8,11 @@ from theragraph.functions.stats import with_overlap_p_value
 from theragraph.graph import Graph
 from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.degrees import count_rows, with_count
-from theragraph.operators.joins import fan_out, lookup
+from theragraph.operators.joins import fan_out, keep_matching, lookup
 from theragraph.operators.traversal import exclude_linked, join_opposing
 from theragraph.plans.candidates import disease_site_regulation
 from theragraph.sources.tables import first_release
-from theragraph.sources.workspace import materialize, materialize_counted
+from theragraph.sources.workspace import materialize, materialize_all, materialize_counted
 from theragraph.vocabulary import (
     BINDINGS,
     COMPOUND_REGULATION,
@@ -48,10 +48,9 @@ def enriched_pathways(graph: Graph, min_shared: int = 2) -> DataFrame:
 
 def side_effect_lifts(graph: Graph, min_compounds: int = 3) -> DataFrame:
     """How much more often than by chance the compounds that bind a gene cause a side effect."""
-    bindings, effects = materialize(graph.pairs(BINDINGS)), materialize(graph.pairs(SIDE_EFFECTS))
-    population, size = materialize_counted(
-        distinct_rows(bindings, ["compound_id"]).join(distinct_rows(effects, ["compound_id"]), "compound_id", "semi")
-    )
+    bindings, effects = materialize_all(graph.pairs(BINDINGS), graph.pairs(SIDE_EFFECTS))
+    binders = distinct_rows(bindings, ["compound_id"])
+    population, size = materialize_counted(keep_matching(binders, effects, "compound_id"))
 
     def frequent(pairs: DataFrame, item: str, count: str) -> DataFrame:
         counted = with_count(lookup(pairs, population, "compound_id", "semi"), item, count)
@@ -71,7 +70,7 @@ def side_effect_lifts(graph: Graph, min_compounds: int = 3) -> DataFrame:
     )
 
 
-def candidate_surprise(graph: Graph, trials: int = 20, seed: int = 0) -> DataFrame:
+def candidate_surprise(graph: Graph, trials: int = 10, seed: int = 0) -> DataFrame:
     """Compare each candidate's number of opposing genes with what randomly rewired compounds achieve.
 
     Every trial deals the compounds' regulated genes out anew, keeping each compound's and each gene's numbers
@@ -79,8 +78,7 @@ def candidate_surprise(graph: Graph, trials: int = 20, seed: int = 0) -> DataFra
     are pooled: `null_samples` is the trials times the size of that class. `p_value` is the share of samples
     with at least the observed count, the observation included. `z_score` is null if the samples do not vary.
     """
-    sites = materialize(disease_site_regulation(graph))
-    regulation = materialize(graph.signed_pairs(COMPOUND_REGULATION))
+    sites, regulation = materialize_all(disease_site_regulation(graph), graph.signed_pairs(COMPOUND_REGULATION))
     degree = ["up", "down"]
     classes = materialize(
         regulation.groupBy("compound_id").agg(F.expr("count_if(sign > 0) as up"), F.expr("count_if(sign < 0) as down"))

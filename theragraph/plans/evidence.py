@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from theragraph.graph import Graph
 from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.degrees import count_rows, with_count
-from theragraph.operators.joins import fan_out, lookup
+from theragraph.operators.joins import drop_matching, fan_out, keep_matching, lookup
 from theragraph.operators.ranking import top_k_per_group
 from theragraph.operators.traversal import flag_linked, join_opposing
 from theragraph.sources.tables import first_release
-from theragraph.sources.workspace import materialize
+from theragraph.sources.workspace import materialize, materialize_all
 from theragraph.vocabulary import (
     ASSOCIATIONS,
     BINDINGS,
@@ -66,10 +66,9 @@ def degree_weighted_paths(graph: Graph, damping: float = 0.4) -> DataFrame:
 
 def targets_of_untreated(graph: Graph) -> DataFrame:
     """For every disease without a drug: its genes, those that compounds bind, and the most bound one."""
-    treated = distinct_rows(graph.pairs(TREATMENTS), ["disease_id"])
-    untreated = materialize(graph.ids(DISEASE).join(treated, "disease_id", "anti"))
-    genes = materialize(lookup(graph.pairs(DISEASE_GENES), untreated, "disease_id", "semi"))
-    bindings = materialize(graph.pairs(BINDINGS))
+    untreated = drop_matching(graph.ids(DISEASE), graph.pairs(TREATMENTS), "disease_id")
+    untreated, genes, bindings = materialize_all(untreated, graph.pairs(DISEASE_GENES), graph.pairs(BINDINGS))
+    genes = keep_matching(genes, untreated, "disease_id")
 
     per_gene = lookup(genes, count_rows(bindings, ["gene_id"], "binders"), "gene_id", "left")
     coverage = per_gene.groupBy("disease_id").agg(
@@ -88,9 +87,10 @@ def target_distances(graph: Graph) -> DataFrame:
     The search takes one step from either side and meets in the middle. A second step from the same side would
     list everything that lies behind a hub.
     """
-    treatments, genes = materialize(graph.pairs(TREATMENTS)), materialize(graph.pairs(DISEASE_GENES))
+    treatments, genes, links = materialize_all(
+        graph.pairs(TREATMENTS), graph.pairs(DISEASE_GENES), graph.interactions().toDF("gene_id", "middle")
+    )
     targets = materialize(fan_out(treatments, graph.pairs(BINDINGS), "compound_id"))
-    links = materialize(graph.interactions().toDF("gene_id", "middle"))
 
     def within_a_step(starts: DataFrame) -> DataFrame:
         moved = fan_out(starts, links, "gene_id").selectExpr(*_DISEASE_GENE, "middle", "1 as steps")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from theragraph.concurrency import side_by_side
 from theragraph.functions.text import lower_ascii
 from theragraph.graph import Graph
 from theragraph.operators.dedup import distinct_rows
@@ -25,7 +26,7 @@ from theragraph.plans.profiles import first_release_profiles
 from theragraph.sources.graph_store import GraphStore
 from theragraph.sources.profile_store import ProfileStore
 from theragraph.sources.tables import first_release, read_table
-from theragraph.sources.workspace import materialize
+from theragraph.sources.workspace import materialize, materialize_all
 from theragraph.vocabulary import DISEASE
 
 
@@ -58,7 +59,7 @@ def closest_diseases(diseases: DataFrame, searches: DataFrame, max_edits: int =
     """For each of the distinct search texts, the `(disease_id, name)` rows at the fewest edits, in any case."""
     named = diseases.where("name != ''").select("disease_id", "name", lower_ascii("name").alias("text"))
     typed = searches.toDF("search_text").withColumn("probe", lower_ascii("search_text"))
-    named, typed = materialize(named), materialize(typed)
+    named, typed = materialize_all(named, typed)
     texts, probes = distinct_rows(named, ["text"]), distinct_rows(typed, ["probe"])
 
     # Most searches are spelt right, and nothing can be closer than that.
@@ -83,14 +84,15 @@ def neighbors_of(graph: Graph, start_ids: Wanted) -> DataFrame:
 
 def dispatch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the whole log of mixed requests, with a validated outcome for each."""
-    return serve_requests(
-        _requests(spark, data_dir), first_release_profiles(spark, data_dir), first_release_rule_store(spark, data_dir)
+    profile_store, graph_store = side_by_side(
+        spark, lambda: first_release_profiles(spark, data_dir), lambda: first_release_rule_store(spark, data_dir)
     )
+    return serve_requests(_requests(spark, data_dir), profile_store, graph_store)
 
 
 def candidate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the logged candidate requests with a text listing for each requested disease."""
-    asked = materialize(requested_arguments(_requests(spark, data_dir), CANDIDATES_COMMAND))
+    asked = requested_arguments(_requests(spark, data_dir), CANDIDATES_COMMAND)
     return candidate_listing(first_release_rule_store(spark, data_dir), asked)
 
 

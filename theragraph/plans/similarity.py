@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from theragraph.graph import Graph
-from theragraph.operators.dedup import distinct_rows
-from theragraph.operators.joins import fan_out, lookup
-from theragraph.operators.overlap import similar_sets
+from theragraph.operators.degrees import count_rows
+from theragraph.operators.joins import fan_out, keep_matching, lookup
+from theragraph.operators.overlap import identical_sets, similar_sets
 from theragraph.operators.traversal import exclude_linked
 from theragraph.sources.tables import first_release
+from theragraph.sources.workspace import materialize
 from theragraph.vocabulary import BODY_SITES, COMPOUND_GENES, DISEASE, DISEASE_GENES, PAIR, SYMPTOMS, TREATMENTS
 
 
@@ -20,19 +21,32 @@ def compounds_alike(graph: Graph, min_jaccard: float = 0.5, min_shared: int = 3)
 
 def diseases_alike(graph: Graph, min_jaccard: float = 0.5, min_size: int = 5) -> DataFrame:
     """All pairs of diseases whose sets of genes, body sites and symptoms overlap that much."""
-    edges = graph.restricted_to(DISEASE_GENES, BODY_SITES, SYMPTOMS).clean_edges()
-    traits = distinct_rows(edges, ["source", "target"]).toDF("disease_id", "trait")
-    pairs = similar_sets(lookup(traits, graph.ids(DISEASE), "disease_id", "semi"), min_jaccard, min_size=min_size)
+    traits = graph.restricted_to(DISEASE_GENES, BODY_SITES, SYMPTOMS).links().distinct().toDF("disease_id", "trait")
+    pairs = similar_sets(graph.having_kind(traits, "disease_id", DISEASE), min_jaccard, min_size=min_size)
     return pairs.selectExpr("a as disease_a", "b as disease_b", "jaccard")
 
 
 def borrowed_drugs(graph: Graph, min_jaccard: float = 0.1, min_shared: int = 3) -> DataFrame:
-    """The drugs that a disease lacks and diseases with similar genes have, scored by their similarities."""
-    pairs = similar_sets(graph.pairs(DISEASE_GENES), min_jaccard, min_shared)
-    peers = pairs.selectExpr("stack(2, a, b, b, a) as (disease_id, peer)", "jaccard")
-    offers = fan_out(peers, graph.pairs(TREATMENTS).toDF("compound_id", "peer"), "peer")
-    scores = offers.groupBy(*PAIR).agg(F.expr("count(*) as supporting_diseases"), F.expr("sum(jaccard) as score"))
-    return exclude_linked(scores, graph.edges, TREATMENTS)
+    """The drugs that a disease lacks and diseases with similar genes have, scored by their similarities.
+
+    Diseases with the very same genes are compared as one, so a large group of copies is never paired up.
+    """
+    genes = materialize(graph.pairs(DISEASE_GENES).toDF("original", "gene_id"))
+    copies = materialize(identical_sets(genes).toDF("disease_id", "original"))
+    genes = keep_matching(genes, copies, "original")
+
+    pairs = similar_sets(genes, min_jaccard, min_shared)
+    own_copies = count_rows(genes, ["original"], "size").where(F.col("size") >= min_shared)
+    peers = pairs.selectExpr("stack(2, a, b, b, a) as (original, peer)", "jaccard").union(
+        own_copies.selectExpr("original", "original", "1D")
+    )
+    drugs = count_rows(lookup(graph.pairs(TREATMENTS), copies, "disease_id"), ["original", "compound_id"], "treated")
+    offers = fan_out(peers, drugs.withColumnRenamed("original", "peer"), "peer")
+    scores = offers.groupBy("original", "compound_id").agg(
+        F.expr("sum(treated) as supporting_diseases"), F.expr("sum(treated * jaccard) as score")
+    )
+    suggested = fan_out(scores, copies, "original").select(*PAIR, "supporting_diseases", "score")
+    return exclude_linked(suggested, graph.edges, TREATMENTS)
 
 
 def similar_compounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,11 @@ candidates AS (
 ),
 
 -- Profiles, for every way of combining nodes and edges of the first release (false) or of all loads (true).
+profile_lists AS (
+    SELECT list_name, unnest(codes) AS metaedge
+    FROM (VALUES ('drugs', ['CtD', 'CpD']), ('genes', ['DuG', 'DdG', 'DaG']), ('anatomies', ['DlA']))
+        AS lists(list_name, codes)
+),
 editions AS (SELECT unnest([false, true]) AS with_updates),
 edition_nodes AS (
     SELECT with_updates AS all_nodes, id,
@@ -83,13 +88,11 @@ edition_nodes AS (
     FROM node_rows JOIN editions ON with_updates OR load_no = 0 GROUP BY ALL
 ),
 edition_ties AS (
-    SELECT with_updates AS all_edges, metaedge AS relation,
+    SELECT with_updates AS all_edges, list_name, metaedge AS relation,
         if(metaedge IN ('CtD', 'CpD'), target, source) AS disease_id,
         if(metaedge IN ('CtD', 'CpD'), source, target) AS id,
-        CASE WHEN metaedge IN ('CtD', 'CpD') THEN 'drugs' WHEN metaedge = 'DlA' THEN 'anatomies' ELSE 'genes' END AS list_name,
         min([load_no, ord]) AS seen
-    FROM edge_rows JOIN editions ON with_updates OR load_no = 0
-    WHERE metaedge IN ('CtD', 'CpD', 'DuG', 'DdG', 'DaG', 'DlA') GROUP BY ALL
+    FROM edge_rows JOIN profile_lists USING (metaedge) JOIN editions ON with_updates OR load_no = 0 GROUP BY ALL
 ),
 edition_entries AS (SELECT * FROM edition_ties JOIN edition_nodes USING (id)),
 edition_profiles AS (
@@ -103,6 +106,19 @@ edition_profiles AS (
     WHERE d.kind = 'Disease' GROUP BY 1, 2, 3, 4
 ),
 profiles AS (SELECT * EXCLUDE (all_nodes, all_edges) FROM edition_profiles WHERE NOT all_edges),
+profile_names AS (
+    SELECT disease_id, name,
+        [e.name FOR e IN drugs] AS drugs, [e.name FOR e IN genes] AS genes, [e.name FOR e IN anatomies] AS anatomies
+    FROM profiles
+),
+profile_texts AS (
+    SELECT disease_id, name,
+        if(len(drugs) = 0, '(none)', array_to_string(drugs, ', ')) AS drugs,
+        if(len(genes) = 0, '(none)', array_to_string(genes, ', ')) AS genes,
+        if(len(anatomies) = 0, '(none)', array_to_string(anatomies, ', ')) AS anatomies
+    FROM profile_names
+),
+profile_rows AS (SELECT e.*, list_name AS edge_class FROM raw_edges e JOIN profile_lists USING (metaedge)),
 
 -- Counts over edge rows as delivered.
 compound_rows AS (SELECT * FROM edge_rows WHERE starts_with(source, 'Compound::') AND target IS NOT NULL),
@@ -113,6 +129,17 @@ compound_degrees AS (
         row_number() OVER (ORDER BY gene_count DESC, source) AS rank
     FROM compound_rows WHERE load_no = 0 AND metaedge IN ('CbG', 'CuG', 'CdG', 'CtD', 'CpD') GROUP BY source
 ),
+named_degrees AS (
+    SELECT *, compound_name || repeat(' ', 35 - length(compound_name)) || printf(' %8d', gene_count) AS line
+    FROM (
+        SELECT compound_id, gene_count, disease_count, coalesce(compound_name, compound_id) AS compound_name
+        FROM compound_degrees LEFT JOIN compounds USING (compound_id)
+    )
+),
+drugs_per_disease AS (
+    SELECT target AS id, count(DISTINCT source) AS degree
+    FROM compound_rows WHERE load_no = 0 AND metaedge IN ('CtD', 'CpD') GROUP BY target
+),
 
 requests AS (
     SELECT DISTINCT * REPLACE (regexp_replace(argument, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g') AS argument)

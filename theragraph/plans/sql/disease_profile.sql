@@ -1,6 +1,3 @@
-SELECT disease_id, name AS disease_name,
-    if(len(drugs) = 0, '(none)', array_to_string([e.name FOR e IN drugs], ', ')) AS drugs,
-    if(len(genes) = 0, '(none)', array_to_string([e.name FOR e IN genes], ', ')) AS genes,
-    if(len(anatomies) = 0, '(none)', array_to_string([e.name FOR e IN anatomies], ', ')) AS anatomies
-FROM profiles
-WHERE disease_id IN (SELECT argument FROM requests WHERE command = 'profile')
+SELECT disease_id, name AS disease_name, drugs, genes, anatomies
+FROM profile_texts
+WHERE disease_id IN (SELECT argument FROM requests WHERE command = 'profile' AND argument <> '')

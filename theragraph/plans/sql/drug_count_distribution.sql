@@ -1,6 +1,3 @@
-WITH drugs AS (
-    SELECT count(DISTINCT source) AS drug_count
-    FROM compound_rows WHERE load_no = 0 AND metaedge IN ('CtD', 'CpD') GROUP BY target
-)
-SELECT (row_number() OVER (ORDER BY count(*) DESC, drug_count))::INT AS rank, drug_count, count(*) AS disease_count
-FROM drugs GROUP BY drug_count QUALIFY rank <= 5
+SELECT (row_number() OVER (ORDER BY count(*) DESC, degree))::INT AS rank, degree AS drug_count,
+    count(*) AS disease_count
+FROM drugs_per_disease GROUP BY degree QUALIFY rank <= 5

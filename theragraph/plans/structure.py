@@ -58,14 +58,12 @@ def two_step_walks(graph: Graph, edge_types: DataFrame) -> DataFrame:
 
 def graph_pieces(graph: Graph) -> DataFrame:
     """Every id with the smallest id and the size of its connected component."""
-    links = graph.clean_edges().selectExpr("source as src", "target as dst")
-    return weak_components(graph.all_ids(), links).toDF("id", "component_id", "component_size")
+    return weak_components(graph.all_ids(), graph.links()).toDF("id", "component_id", "component_size")
 
 
 def rank_nodes(graph: Graph) -> DataFrame:
     """Every id with its number of outgoing links and its PageRank."""
-    links = distinct_rows(graph.clean_edges(), ["source", "target"]).toDF("src", "dst")
-    network = Network.of(materialize(links), graph.all_ids())
+    network = Network.of(materialize(graph.links().distinct()), graph.all_ids())
     return network.describe(pagerank(network)).withColumnRenamed("degree", "out_links")
 
 

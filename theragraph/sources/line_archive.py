@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from theragraph.concurrency import side_by_side
 from theragraph.functions.tsv import drop_carriage_return
 from theragraph.operators.joins import lookup
 from theragraph.sources.tables import read_table
@@ -33,6 +34,10 @@ def unpacked_files(spark: SparkSession, data_dir: str, table: str) -> str:
     return folder
 
 
-def unpacked_release(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+def unpacked_release(spark: SparkSession, data_dir: str) -> list[str]:
     """The folders with the archived node files and edge files."""
-    return unpacked_files(spark, data_dir, "node_lines"), unpacked_files(spark, data_dir, "edge_lines")
+    return side_by_side(
+        spark,
+        lambda: unpacked_files(spark, data_dir, "node_lines"),
+        lambda: unpacked_files(spark, data_dir, "edge_lines"),
+    )

@@ -8,15 +8,7 @@ from theragraph.operators.nesting import NeighborList, ProfileShape, assemble_pr
 from theragraph.sources.folds import latest
 from theragraph.sources.store import Store, Table
 from theragraph.sources.workspace import materialize
-from theragraph.vocabulary import (
-    BODY_SITES,
-    COMPOUND,
-    COMPOUND_GENES,
-    DISEASE,
-    DISEASE_GENES,
-    SIDE_EFFECTS,
-    TREATMENTS,
-)
+from theragraph.vocabulary import BODY_SITES, COMPOUND, COMPOUND_GENES, DISEASE, DISEASE_GENES, SIDE_EFFECTS, TREATMENTS
 
 DISEASE_PROFILE = ProfileShape(
     DISEASE,

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from theragraph.concurrency import side_by_side
 from theragraph.functions.tsv import drop_carriage_return, split_plain, split_quoted
 from theragraph.graph import Graph
 from theragraph.sources.workspace import materialize, materialize_with
@@ -132,6 +133,15 @@ class TsvFiles:
             )
 
 
+def open_graph_files(spark: SparkSession, node_files: Paths, edge_files: Paths) -> list[TsvFiles]:
+    """Scan node files and edge files, and return them in this order."""
+    return side_by_side(
+        spark,
+        lambda: TsvFiles.open(spark, node_files, NODE_FILES),
+        lambda: TsvFiles.open(spark, edge_files, EDGE_FILES),
+    )
+
+
 def read_graph_files(spark: SparkSession, node_files: Paths, edge_files: Paths, multiline: bool = False) -> Graph:
     """Read node and edge files by header.
 
@@ -140,10 +150,7 @@ def read_graph_files(spark: SparkSession, node_files: Paths, edge_files: Paths,
     """
     if multiline:
         return Graph(_read_records(spark, node_files, NODE_FIELDS), _read_records(spark, edge_files, TRIPLE))
-    return Graph(
-        TsvFiles.open(spark, node_files, NODE_FILES).by_header(),
-        TsvFiles.open(spark, edge_files, EDGE_FILES).by_header(),
-    )
+    return Graph(*(files.by_header() for files in open_graph_files(spark, node_files, edge_files)))
 
 
 def _read_records(spark: SparkSession, paths: Paths, fields: Sequence[str]) -> DataFrame:

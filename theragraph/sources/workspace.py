@@ -11,10 +11,19 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from theragraph.concurrency import side_by_side
 from theragraph.sources.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Dictionaries can shrink repetitive rows without limit, and such a table would look small enough to broadcast.
+# Snappy alone shrinks them about twentyfold at most.
+_TABLE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "compression": "snappy",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
@@ -39,14 +48,19 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute `rows` once and return them as a written table, in their own session or in `spark`.
 
     This cuts the lineage like `checkpoint()`. In addition the table is compressed and prunable, and Spark
-    knows its true size when it chooses how to join it.
+    goes by its written size when it chooses how to join it.
     """
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**_TABLE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` several independent tables at the same time."""
+    return side_by_side(tables[0].sparkSession, *(functools.partial(materialize, each) for each in tables))
+
+
 def materialize_with(rows: DataFrame, metric: Column) -> tuple[DataFrame, Any]:
     """Like `materialize`, and also return an aggregate of the rows, taken while they are written."""
     observation = Observation()

@@ -6,13 +6,18 @@ queries, and may use the terms that `plans/sql/common_terms.sql` defines.
 
 from importlib import resources
 
-_FOLDERS = ("plans", "streaming")
-_COMMON_TERMS = "common_terms"
+_PACKAGE = resources.files("theragraph")
+_FOLDERS = (_PACKAGE / "plans" / "sql", _PACKAGE / "streaming" / "sql")
+_COMMON_TERMS = _PACKAGE / "plans" / "sql" / "common_terms.sql"
+
+
+def with_common_terms(statement: str) -> str:
+    """Make a statement that uses the common terms self-contained."""
+    return f"WITH\n{_COMMON_TERMS.read_text('utf-8')}SELECT * FROM (\n{statement}\n)"
 
 
 def sql_definitions() -> dict[str, str]:
     """A self-contained statement for each query that has one, by the query's name."""
-    files = (file for folder in _FOLDERS for file in (resources.files("theragraph") / folder / "sql").iterdir())
-    texts = {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
-    terms = texts.pop(_COMMON_TERMS)
-    return {name: f"WITH\n{terms}SELECT * FROM (\n{text})" for name, text in sorted(texts.items())}
+    files = (file for folder in _FOLDERS for file in folder.iterdir() if file.name != _COMMON_TERMS.name)
+    in_order = sorted(files, key=lambda file: file.name)
+    return {file.name.removesuffix(".sql"): with_common_terms(file.read_text("utf-8")) for file in in_order}

@@ -1,13 +1,12 @@
 """Exact counts over a stream of edges. A batch stores only the amounts by which it changes them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from theragraph.graph import Graph
 from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.degrees import count_by_class, count_rows, targets_by_class
 from theragraph.operators.filters import edges_of_type
-from theragraph.operators.joins import new_rows, stored_matches
+from theragraph.operators.joins import keep_matching, new_rows
 from theragraph.plans.counts import COUNTED_CLASSES, compound_edges
 from theragraph.sources.folds import aggregated
 from theragraph.sources.store import Table, Transaction
@@ -54,7 +53,7 @@ class DrugCountDistribution(SeededStreamJob):
         pairs = distinct_rows(edges_of_type(compound_edges(batch), TREATMENTS.codes), ends)
         fresh = change.append(self.PAIRS, new_rows(pairs, self.store.read(self.PAIRS), ends))
         gains = change.append(self.DRUGS, count_rows(fresh, ["target"], "drugs"))
-        before = stored_matches(self.store.read(self.DRUGS), gains, ["target"]).toDF("target", "before")
+        before = keep_matching(self.store.read(self.DRUGS), gains, ["target"]).toDF("target", "before")
         moves = gains.join(before, "target", "left").fillna(0).selectExpr(
             "stack(2, before, -1, before + drugs, 1) as (drug_count, disease_count)"
         )

@@ -7,7 +7,7 @@ from theragraph.graph import Graph
 from theragraph.operators.dedup import keep_last
 from theragraph.operators.degrees import count_rows
 from theragraph.operators.ingest import check_edges, keyed_nodes
-from theragraph.operators.joins import lookup, stored_matches
+from theragraph.operators.joins import keep_matching, lookup
 from theragraph.sources.folds import aggregated
 from theragraph.sources.store import Table, Transaction
 from theragraph.sources.tables import first_release, in_load_order
@@ -97,7 +97,7 @@ class EdgeMerge(SeededStreamJob):
 
         # A stored edge is written again only to correct its first load, when an older row arrives late.
         ready = pending.where("reason is null")
-        known = stored_matches(self.store.read(self.STORED), ready, TRIPLE).toDF(*TRIPLE, "stored_load")
+        known = keep_matching(self.store.read(self.STORED), ready, TRIPLE).toDF(*TRIPLE, "stored_load")
         change.append(self.STORED, ready.join(known, list(TRIPLE), "left").where("(stored_load <= first_load) is not true"))
 
     def result(self) -> DataFrame:

@@ -6,7 +6,7 @@ from theragraph.graph import Graph
 from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.filters import edges_of_type, sign_edges
 from theragraph.operators.ingest import well_typed_edges
-from theragraph.operators.joins import fan_out, new_rows, stored_matches
+from theragraph.operators.joins import fan_out, keep_matching, new_rows
 from theragraph.operators.nesting import assemble_profiles, profile_entries
 from theragraph.operators.traversal import join_opposing
 from theragraph.plans.candidates import RULE_RELATIONS, site_regulation
@@ -52,8 +52,8 @@ class ProfileRefresh(SeededStreamJob):
     def apply(self, batch: DataFrame, change: Transaction) -> None:
         entities = self.store.read(self.ENTITIES)
         arrived = change.append(self.ENTRIES, profile_entries(entities, in_load_order(batch), DISEASE_PROFILE))
-        earlier = stored_matches(self.store.read(self.ENTRIES), arrived, ["anchor"])
-        touched = stored_matches(entities, arrived.selectExpr("anchor as id"), ["id"])
+        earlier = keep_matching(self.store.read(self.ENTRIES), arrived, ["anchor"])
+        touched = keep_matching(entities, arrived.selectExpr("anchor as id"), ["id"])
         entries = self.ENTRIES.fold(earlier.unionByName(arrived))
         change.append(self.PROFILES, assemble_profiles(touched, entries, DISEASE_PROFILE))
 

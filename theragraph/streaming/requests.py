@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from theragraph.operators.degrees import count_rows
-from theragraph.operators.joins import lookup, stored_matches
+from theragraph.operators.joins import keep_matching, lookup
 from theragraph.operators.ranking import top_k_per_group
 from theragraph.operators.requests import CANDIDATES_COMMAND, PROFILE_COMMAND, requests_for
 from theragraph.plans.profiles import first_release_profiles
@@ -43,7 +43,7 @@ class RequestAnswers(StreamJob):
     def apply(self, batch: DataFrame, change: Transaction) -> None:
         profiles = ProfileStore(self.spark, self.profile_folder).read()
         summaries = profiles.select("disease_id", "name", *list_lengths())
-        asked = stored_matches(summaries.toDF("argument", "disease_name", *LENGTH_COLUMNS.values()), batch, ["argument"])
+        asked = keep_matching(summaries.toDF("argument", "disease_name", *LENGTH_COLUMNS.values()), batch, ["argument"])
         status = F.when(F.isnull("argument"), "blank").when(F.isnull("drug_count"), "not_found").otherwise("found")
         change.append(self.ANSWERS, lookup(batch, asked, "argument", "left").withColumn("status", status))
 
@@ -73,7 +73,7 @@ class PopularDiseases(StreamJob):
     def apply(self, batch: DataFrame, change: Transaction) -> None:
         windowed = batch.withColumn("window_start", F.window("requested_at", WINDOW_LENGTH, WINDOW_SLIDE)["start"])
         gains = change.append(self.COUNTS, count_rows(windowed, ["window_start", "disease_id"], "request_count"))
-        earlier = stored_matches(self.store.read(self.COUNTS), gains, ["window_start"])
+        earlier = keep_matching(self.store.read(self.COUNTS), gains, ["window_start"])
         counts = self.COUNTS.fold(earlier.unionByName(gains))
         order = [F.desc("request_count"), "disease_id"]
         change.append(self.LEADERS, top_k_per_group(counts, ["window_start"], order, LEADERS_PER_WINDOW))
@@ -98,7 +98,7 @@ class RequestSessions(StreamJob):
         return timed.select("request_id", "caller_id", "command", "requested_at").dropDuplicates(["request_id"])
 
     def apply(self, batch: DataFrame, change: Transaction) -> None:
-        stored = stored_matches(self.result(), batch, ["caller_id"]).withColumn("stored", F.lit(True))
+        stored = keep_matching(self.result(), batch, ["caller_id"]).withColumn("stored", F.lit(True))
         spans = stored.unionByName(_bursts(batch).withColumn("stored", F.lit(False)))
         change.append(self.SESSIONS, _session_changes(spans))
 
