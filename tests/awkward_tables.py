@@ -16,6 +16,7 @@ _NAMES = (
     *("caf\N{LATIN SMALL LETTER E WITH ACUTE} pox", "cafe\N{COMBINING ACUTE ACCENT} pox", "cafe pox"),
     *("\N{DNA DOUBLE HELIX} strand", "\N{FULLWIDTH LATIN SMALL LETTER Z} strand"),
 )
+_SEARCHES = (*_NAMES, "alpa fevr", "x strand")
 _ODD_CODES = (None, "", " ", "ctd", "DlA ", "Gx/G", "C=C", "007", "_hidden", "x" * 300, "\N{PILL}", "a%2Fb", "[*]")
 _NODE_HEADERS = ("id\tname\tkind", "kind\tid\tname", "id\tkind", "name\tkind", 'name\t"id"\tkind\tname', "")
 _EDGE_HEADERS = ("source\tmetaedge\ttarget", "target\tmetaedge\tsource\tnote", "source\tmetaedge")
@@ -96,7 +97,7 @@ class _Maker:
         rows = []
         for request_id in range(250):
             command = self.rarely(self.chance.choice(["profile", "name", "candidates"]), None, "Profile", "")
-            argument = self.chance.choice([*_NAMES, "alpa fevr", "x strand"]) if command == "name" else self.id("Disease")
+            argument = self.chance.choice(_SEARCHES) if command == "name" else self.id("Disease")
             padded = argument and self.rarely(argument, f"\t{argument}\N{NO-BREAK SPACE}\n", f"\x1f{argument}")
             caller = self.rarely(self.chance.randrange(3), None)
             rows.append((request_id, caller, command, padded, self.moment(), _START))

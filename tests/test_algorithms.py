@@ -15,7 +15,7 @@ from theragraph.algorithms.components import strong_components, weak_components
 from theragraph.algorithms.contraction import name_groups
 from theragraph.algorithms.density import core_numbers
 from theragraph.algorithms.network import Network
-from theragraph.algorithms.paths import reachable_pairs, sampled_betweenness
+from theragraph.algorithms.paths import reachable_pairs, sampled_betweenness, within_two_hops
 from theragraph.algorithms.rewiring import rewire
 from theragraph.algorithms.walks import pagerank
 from theragraph.plans import diseases, genes, structure
@@ -49,6 +49,19 @@ def test_reachable_pairs_have_their_least_length(spark):
     assert tuples(reachable_pairs(link_frame(spark, links))) == expected
 
 
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_two_hop_distances_with_hubs_at_either_end(request, session):
+    spark, links = request.getfixturevalue(session), symmetric(random_links(90, 110, seed=8))
+    starts, goals = random_links(90, 400, seed=9), random_links(90, 150, seed=10)
+    onward, goals_of = successors(links), successors(goals)
+    expected = [
+        (owner, start, min(near))
+        for owner, start in sorted(starts)
+        if (near := [hops for goal, hops in distances(start, onward, 2).items() if goal in goals_of.get(owner, ())])
+    ]
+    assert tuples(within_two_hops(*(link_frame(spark, each) for each in (starts, goals, links)))) == expected
+
+
 def test_core_numbers_with_a_clique_and_a_tail(spark):
     clique, tail = itertools.combinations(range(10, 18), 2), ((i, i + 1) for i in range(79, 90))
     links = symmetric([*random_links(80, 240, seed=4), *clique, *tail])

@@ -20,7 +20,8 @@ def data_dir(request) -> str:
 
 def test_graph_growth(spark, data_dir):
     exact = select(
-        """l.load_no, metaedge, count(*), count(DISTINCT (source, target)), count(DISTINCT source), count(DISTINCT target)
+        """l.load_no, metaedge, count(*),
+        count(DISTINCT (source, target)), count(DISTINCT source), count(DISTINCT target)
         FROM (SELECT DISTINCT load_no FROM edge_rows) l JOIN edge_rows e ON e.load_no <= l.load_no
         SEMI JOIN edge_types USING (metaedge) WHERE source || target IS NOT NULL GROUP BY ALL ORDER BY ALL""",
         data_dir,

@@ -69,7 +69,8 @@ def test_embeddings_put_future_neighbors_close_together(spark, medium_dir, tmp_p
 
 def test_review_scores_foresee_later_verdicts(spark, medium_dir, tmp_path):
     store, reviews = Store(spark, str(tmp_path)), read_table(spark, medium_dir, "pair_reviews")
-    scores = {row.review_id: row.score for row in score_reviews(first_release(spark, medium_dir), reviews, store).collect()}
+    scored = score_reviews(first_release(spark, medium_dir), reviews, store)
+    scores = dict(tuples(scored.select("review_id", "score")))
     later = "opened_at >= '2025-10-01 00:00:00+00' AND compound_id || disease_id IS NOT NULL"
     verdicts = dict(select(f"review_id, verdict FROM pair_reviews WHERE {later}", medium_dir))
     assert scores.keys() == verdicts.keys() and all(0 < score < 1 for score in scores.values())
@@ -82,7 +83,8 @@ def test_later_verdicts_do_not_affect_the_scores(spark, awkward_dir, tmp_path):
     graph, reviews = first_release(spark, awkward_dir), read_table(spark, awkward_dir, "pair_reviews")
     verdict = F.when(F.col("opened_at") >= F.lit(SCORING_START), 1 - F.col("verdict")).otherwise(F.col("verdict"))
     store = Store(spark, str(tmp_path))
-    plain, flipped = (tuples(score_reviews(graph, each, store)) for each in (reviews, reviews.withColumn("verdict", verdict)))
+    plain = tuples(score_reviews(graph, reviews, store))
+    flipped = tuples(score_reviews(graph, reviews.withColumn("verdict", verdict), store))
     assert [row[3] for row in flipped] == pytest.approx([row[3] for row in plain], abs=1e-9)
     assert len({row[1:] for row in plain}) == len({row[1:3] for row in plain})
 

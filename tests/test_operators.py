@@ -17,10 +17,12 @@ from tests.building import frame, tuples
 from tests.comparing import select
 from theragraph.functions.layouts import COMPOUND_NAMES
 from theragraph.functions.stats import with_overlap_p_value
+from theragraph.learning.shortlists import popular_items
+from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.degrees import with_count
 from theragraph.operators.edit_distance import close_texts
 from theragraph.operators.joins import drop_matching, fan_out, keep_matching
-from theragraph.operators.overlap import similar_sets
+from theragraph.operators.overlap import join_overlapping, similar_sets
 from theragraph.operators.ranking import number_rows, sort_by_name
 from theragraph.plans.requests import fuzzy_name_search
 
@@ -28,6 +30,10 @@ few_examples = settings(max_examples=6, deadline=None, derandomize=True, databas
 keys = st.lists(st.sampled_from([0, 0, 0, 1, 2, None]), max_size=40)
 
 
+def ascii_lowered(text: str) -> str:
+    return text.encode().lower().decode()
+
+
 @few_examples
 @given(left=keys, right=keys)
 def test_tiled_join_equals_a_plain_join(strained_spark, left, right):
@@ -99,6 +105,26 @@ def test_similar_sets_misses_no_pair(spark, min_jaccard, min_shared, min_size):
     assert expected and tuples(similar_sets(members, min_jaccard, min_shared, min_size)) == expected
 
 
+@pytest.mark.parametrize("min_shared", [1, 2, 3])
+def test_overlapping_pairs_are_complete_and_a_hub_alone_makes_none(spark, min_shared):
+    left, right = (brute_force.random_links(25, 200, seed) for seed in (1, 2))
+    tables = frame(spark, left, "a int, item int"), frame(spark, right, "b int, item int")
+    rows = tuples(join_overlapping(*tables, ["item"], ["a", "b"], min_shared, hub_size=6).select("a", "b", "item"))
+    found = brute_force.successors(((a, b), item) for a, b, item in rows)
+    shared = brute_force.successors(((a, b), item) for a, item in left for b, other in right if item == other)
+    assert len(rows) == len(set(rows))
+    assert all(items == shared[pair] for pair, items in found.items())
+    assert all(pair in found for pair, items in shared.items() if len(items) >= min_shared)
+    assert ({0} in found.values()) == (min_shared == 1)
+
+
+def test_an_owner_of_nearly_all_items_is_offered_the_rest(spark):
+    popularity = spark.range(25_003).selectExpr("id as item", "-id as score")
+    known = spark.range(25_000).where("id not in (9999, 10000)").selectExpr("'hub' as owner", "id as item")
+    offered = popular_items(distinct_rows(known, ["owner"]), known, popularity, k=4)
+    assert sorted(row.item for row in offered.collect()) == [9999, 10_000, 25_000, 25_001]
+
+
 @pytest.mark.parametrize("max_edits", [1, 2])
 def test_close_texts_misses_no_pair(spark, max_edits):
     # The texts are random, and each is followed by copies with more and more random edits.
@@ -122,7 +148,7 @@ def test_fuzzy_name_search(request, spark, tables):
     expected = []
     for (search,) in select("DISTINCT argument FROM requests WHERE command = 'name' AND argument <> ''", data_dir):
         found = [
-            (search, each, name, brute_force.edit_distance(*(text.encode().lower().decode() for text in (search, name))))
+            (search, each, name, brute_force.edit_distance(ascii_lowered(search), ascii_lowered(name)))
             for each, name in diseases
             if abs(len(name) - len(search)) <= 2
         ]

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from theragraph.algorithms.contraction import final_leaders, name_groups, relabel
+from theragraph.operators.dedup import undirected
 from theragraph.operators.filters import both_ways
 from theragraph.operators.joins import keep_matching, lookup
 from theragraph.sources.workspace import materialize, materialize_counted, materialize_with
@@ -22,12 +23,12 @@ def weak_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
     long chains, and each pass works on what the one before has left.
     """
     merges: list[DataFrame] = []
-    links, remaining = materialize_counted(_undirected(links))
+    links, remaining = materialize_counted(undirected(links))
     while remaining:
         first = F.min(F.least(_shuffled("src", len(merges)), _shuffled("dst", len(merges))))
         leaders = both_ways(links).groupBy(F.col("src").alias("vertex")).agg(first["vertex"].alias("leader"))
         merges.append(materialize(leaders))
-        links, remaining = materialize_counted(_undirected(relabel(links, merges[-1])))
+        links, remaining = materialize_counted(undirected(relabel(links, merges[-1])))
     return name_groups(final_leaders(vertices.toDF("vertex"), merges))
 
 
@@ -53,10 +54,6 @@ def strong_components(links: DataFrame) -> DataFrame:
     return name_groups(functools.reduce(DataFrame.union, found)).where("group_size > 1")
 
 
-def _undirected(links: DataFrame) -> DataFrame:
-    return links.where("src != dst").selectExpr("least(src, dst) as src", "greatest(src, dst) as dst").distinct()
-
-
 def _shuffled(vertex: str, seed: int) -> Column:
     """A sort key that puts vertices in a repeatable random order. The vertex itself settles hash ties."""
     return F.expr(f"struct(xxhash64({seed}, {vertex}) as draw, {vertex} as vertex)")

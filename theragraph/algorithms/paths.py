@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from theragraph.algorithms.network import Network
-from theragraph.operators.joins import fan_out
-from theragraph.sources.workspace import materialize, materialize_counted, materialize_with
+from theragraph.operators.dedup import distinct_rows
+from theragraph.operators.degrees import count_rows
+from theragraph.operators.joins import fan_out, hub_threshold, lookup
+from theragraph.sources.workspace import materialize, materialize_all, materialize_counted, materialize_with
 
 
 def breadth_first(
@@ -42,6 +44,35 @@ def all_levels(levels: Sequence[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, levels)
 
 
+def within_two_hops(starts: DataFrame, goals: DataFrame, links: DataFrame) -> DataFrame:
+    """`(owner, start, hops)` for the (owner, vertex) starts that have one of their owner's goals that near.
+
+    The search takes one step from either side over the symmetric links and meets in the middle. A hub would list
+    all its neighbours for each of its owners that way. So a pair with a hub in it is tested once for all owners,
+    by stepping from its other end and looking for a link to the hub.
+    """
+    degrees = count_rows(links, ["src"], "degree")
+    starts, goals = materialize_all(
+        *(
+            lookup(ends.toDF("owner", end), degrees.toDF(end, f"{end}_degree"), end, "left").fillna(0)
+            for ends, end in ((starts, "start"), (goals, "goal"))
+        )
+    )
+    threshold = hub_threshold(links.sparkSession)
+    start_is_hub, goal_is_hub = F.col("start_degree") > threshold, F.col("goal_degree") > threshold
+
+    near_goals = _within_one_hop(goals.where(~goal_is_hub), "goal", links)
+    nearest = near_goals.groupBy("owner", "middle").agg(F.min("hops").alias("rest"))
+    meetings = lookup(_within_one_hop(starts.where(~start_is_hub), "start", links), nearest, ["owner", "middle"])
+    found = meetings.selectExpr("owner", "start", "hops + rest as hops")
+
+    if not (starts.where(start_is_hub).isEmpty() and goals.where(goal_is_hub).isEmpty()):
+        from_hubs = fan_out(goals, starts.where(start_is_hub), "owner")
+        to_hubs = fan_out(starts.where(~start_is_hub), goals.where(goal_is_hub), "owner")
+        found = found.union(_close_hub_pairs(from_hubs.unionByName(to_hubs), links))
+    return found.groupBy("owner", "start").agg(F.min("hops").alias("hops"))
+
+
 def reachable_pairs(links: DataFrame) -> DataFrame:
     """`(src, dst, hops)` for every two different vertices that a chain joins, with its least length.
 
@@ -92,3 +123,20 @@ def sampled_betweenness(network: Network, pivots: int) -> DataFrame:
         .groupBy("vertex")
         .agg((mean * size / 2).alias("betweenness"), (error * size / 2).alias("standard_error"))
     )
+
+
+def _within_one_hop(rows: DataFrame, end: str, links: DataFrame) -> DataFrame:
+    """Add `middle`, the vertex in `end` itself or one of its neighbours, and the `hops` to it."""
+    moved = fan_out(rows, links.toDF(end, "middle"), end).selectExpr(*rows.columns, "middle", "1 as hops")
+    return moved.union(rows.selectExpr("*", end, "0"))
+
+
+def _close_hub_pairs(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """`(owner, start, hops)` for the pairs of a start and a goal that are at most two hops apart."""
+    hub = "if(start_degree > goal_degree, start, goal) as hub"
+    other = "if(start_degree > goal_degree, goal, start) as other"
+    pairs = materialize(pairs.selectExpr("owner", "start", hub, other))
+    tested = _within_one_hop(distinct_rows(pairs, ["hub", "other"]), "other", links)
+    linked = lookup(tested, links.toDF("hub", "middle"), ["hub", "middle"], "semi")
+    gaps = linked.groupBy("hub", "other").agg(F.expr("if(hub = other, 0, min(hops) + 1) as hops"))
+    return lookup(pairs, gaps, ["hub", "other"]).select("owner", "start", "hops")

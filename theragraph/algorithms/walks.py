@@ -102,6 +102,6 @@ def _single_seed_shares(network: Network, restart: float, tolerance: float) -> D
         pushed = fan_out(state.where(worth_pushing), steps, "vertex")
         kept = state.selectExpr("target", "vertex", "received", f"if({worth_pushing}, 0, unsent) as unsent")
         merged = kept.union(pushed.selectExpr("target", "dst", "unsent * weight", "unsent * weight"))
-        summed = merged.groupBy("target", "vertex").agg(F.sum("received").alias("received"), F.sum("unsent").alias("unsent"))
+        summed = merged.groupBy("target", "vertex").sum("received", "unsent").toDF(*state.columns)
         state, pending = materialize_with(summed, F.expr(f"count_if({worth_pushing})"))
     return state.selectExpr("vertex", "target", f"{restart}D * received as share")

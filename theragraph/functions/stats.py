@@ -24,10 +24,10 @@ def with_overlap_p_value(rows: DataFrame, hits: str, draws: str, marked: str, po
         + _log_falling_factorial(total - m, n - k)
         - _log_falling_factorial(total, n)
     )
-    # Terms this far above both the mean and the first term are below the precision of the sum.
+    # Terms further than this from the largest one are below the precision of the sum.
     mean = n * m / total
-    horizon = F.ceil(F.greatest(k, mean) + 12 * F.sqrt(mean) + 40)
-    last_hits = F.least(F.col(draws), F.col(marked), horizon)
+    reach = 12 * F.sqrt(mean) + 40
+    last_hits = F.least(F.col(draws), F.col(marked), F.ceil(F.greatest(k, mean) + reach))
 
     def add_term(state: Column, i: Column) -> Column:
         ratio = (m - i) * (n - i) / ((i + 1) * (total - m - n + i + 1))
@@ -35,8 +35,8 @@ def with_overlap_p_value(rows: DataFrame, hits: str, draws: str, marked: str, po
 
     start = _tail_state(F.col("_first_term"), F.lit(0.0))
     tail = F.aggregate(F.sequence(F.col(hits), last_hits), start, add_term)["total"]
-    tested = rows.withColumn("_first_term", first_term).withColumn("p_value", F.least(tail, F.lit(1.0)))
-    return tested.drop("_first_term")
+    p_value = F.when(k < mean - reach, 1.0).otherwise(F.least(tail, F.lit(1.0)))
+    return rows.withColumn("_first_term", first_term).withColumn("p_value", p_value).drop("_first_term")
 
 
 def _tail_state(log_term: Column, total: Column) -> Column:

@@ -24,8 +24,9 @@ def disease_families(graph: Graph, family_volume: int = FAMILY_VOLUME) -> DataFr
     `trait_count` traits that lie in its own community; a disease without traits is alone and has none.
     """
     edges = well_typed_edges(graph.edges, graph.nodes, [DISEASE_GENES, BODY_SITES, SYMPTOMS, TREATMENTS])
+    ties = orient_edges(edges, TREATMENTS.codes)
     # An id may be both a disease and a trait, and is a different vertex in each role.
-    roles = orient_edges(edges, TREATMENTS.codes).selectExpr("concat('d', anchor) as src", "concat('t', neighbor) as dst")
+    roles = ties.selectExpr("concat('d', anchor) as src", "concat('t', neighbor) as dst")
     links = materialize(roles.distinct())
     leaders = materialize(find_communities(both_ways(links), max_volume=family_volume))
 

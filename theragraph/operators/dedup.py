@@ -11,6 +11,16 @@ def distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*columns).distinct()
 
 
+def undirected(links: DataFrame) -> DataFrame:
+    """Each pair of different vertices that `(src, dst)` links join, once, with the smaller one first."""
+    return links.where("src != dst").selectExpr("least(src, dst) as src", "greatest(src, dst) as dst").distinct()
+
+
+def net_signs(signed: DataFrame, name: str = "sign") -> DataFrame:
+    """One row per pair of distinct signed pairs. The sign, now called `name`, is 0 where a pair has both."""
+    return signed.groupBy(*signed.drop("sign").columns).agg(F.sum("sign").cast("int").alias(name))
+
+
 def keep_last(rows: DataFrame, keys: Sequence[str], values: Sequence[str], order: str = "ord") -> DataFrame:
     """The keys, each with the `values` of its last row, null ones included."""
     return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("_last")).select(*keys, "_last.*")

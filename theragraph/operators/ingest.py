@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from theragraph.operators.dedup import distinct_rows, keep_last
-from theragraph.operators.filters import edges_of_type, label_nodes
-from theragraph.operators.joins import keep_matching, lookup
+from theragraph.operators.filters import edge_ends, edges_of_type, label_nodes
+from theragraph.operators.joins import keep_matching, lookup, narrowed
 from theragraph.vocabulary import NODE_KEY, TRIPLE, Relation
 
 
@@ -52,9 +52,9 @@ def well_typed_edges(edges: DataFrame, nodes: DataFrame, relations: Sequence[Rel
 
 def check_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add `reason`: why `clean_edges` would drop the edge, or null if it would not."""
-    checked = edges
+    checked, ids = edges, node_ids(narrowed(nodes, edge_ends(edges), "id"))
     for end in ("source", "target"):
-        known = node_ids(nodes).select(F.col("id").alias(end), F.lit(True).alias(f"has_{end}"))
+        known = ids.select(F.col("id").alias(end), F.lit(True).alias(f"has_{end}"))
         checked = lookup(checked, known, end, "left")
     no_source, no_target = F.isnull("has_source"), F.isnull("has_target")
     reason = (
@@ -66,17 +66,42 @@ def check_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return checked.select(*edges.columns, reason.alias("reason"))
 
 
+def check_kinds(edges: DataFrame, nodes: DataFrame, edge_types: DataFrame) -> DataFrame:
+    """Add `problem`: how an edge departs from the codes and kinds in `edge_types`, or null if it does not."""
+    declared = edge_types.selectExpr("explode(array(source_kind, target_kind)) as kind")
+    # Only declared kinds are gathered, which bounds the arrays however many kinds an id's rows have.
+    kinds = keep_matching(nodes, declared, "kind").groupBy("id").agg(F.collect_set("kind"))
+    checked = lookup(edges, edge_types, "metaedge", "left")
+    for end in ("source", "target"):
+        checked = lookup(checked, kinds.toDF(end, f"{end}_kinds"), end, "left")
+
+    def fits(end: str, role: str) -> Column:
+        return F.coalesce(F.array_contains(f"{end}_kinds", F.col(f"{role}_kind")), F.lit(False))
+
+    source_fits, target_fits = fits("source", "source"), fits("target", "target")
+    problem = (
+        F.when(source_fits & target_fits, None)
+        .when(F.isnull("source_kind"), "unknown_code")
+        .when(fits("source", "target") & fits("target", "source"), "reversed")
+        .when(source_fits, "wrong_target")
+        .when(target_fits, "wrong_source")
+        .otherwise("wrong_both")
+    )
+    return checked.select(*edges.columns, problem.alias("problem"))
+
+
 def compare_nodes(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Tell what upserting each incoming node does: `action` is inserted, renamed or unchanged.
 
     Both sides have one row per node. The existing node's name is added as `old_name`, and its other
     columns as they are.
     """
-    before = existing.withColumnRenamed("name", "old_name").withColumn("_exists", F.lit(True))
+    before = narrowed(existing, incoming, NODE_KEY).withColumnRenamed("name", "old_name")
     action = (
         F.when(F.isnull("_exists"), "inserted")
         .when(F.equal_null("name", "old_name"), "unchanged")
         .otherwise("renamed")
     )
-    compared = incoming.select(*NODE_KEY, "name").join(before, list(NODE_KEY), "left")
+    marked = before.withColumn("_exists", F.lit(True))
+    compared = incoming.select(*NODE_KEY, "name").join(marked, list(NODE_KEY), "left")
     return compared.withColumn("action", action).drop("_exists")

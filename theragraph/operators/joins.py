@@ -7,9 +7,10 @@ adaptive execution cannot see, as the inputs look harmless (`fan_out`).
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from theragraph.session import task_count
 from theragraph.sources.workspace import materialize
 
 # A task of `fan_out` pairs about this many rows of a hub with as many from the other side.
@@ -17,10 +18,16 @@ TILE_ROWS_SETTING = "spark.theragraph.join.tileRows"
 DEFAULT_TILE_ROWS = 2000
 
 
+def hub_threshold(spark: SparkSession) -> int:
+    """The number of rows above which a key counts as a hub."""
+    return int(spark.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether `rows` are within the session's limit for broadcasts, judging by the files they come from.
 
     The estimate gives filters and grouping no credit and multiplies the sides of a join, so it errs upwards.
+    Only rows that were exploded look smaller than they are; write those out before asking.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) <= limit
@@ -31,8 +38,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution would merge partitions that are small now; a stated count keeps them apart.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *(keys or rows.columns))
+    return rows.repartition(task_count(rows.sparkSession), *(keys or rows.columns))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -56,6 +62,11 @@ def drop_matching(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) ->
     return _filter_by_keys(rows, table, _as_list(on), "anti")
 
 
+def narrowed(table: DataFrame, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Prepare a large table for a join with a few rows, by dropping the keys they lack as it is scanned."""
+    return keep_matching(table, rows, on) if is_small(rows) and not is_small(table) else table
+
+
 def fan_out(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Inner-join two tables of distinct rows that may both have many rows per key.
 
@@ -64,23 +75,18 @@ def fan_out(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataF
     """
     keys = _as_list(on)
     if not is_small(right):
-        right = materialize(right)
+        right = materialize(narrowed(right, left, keys))
     if is_small(right):
         return spread(left).join(F.broadcast(right), keys)
     return _tiled_join(materialize(left), right, keys)
 
 
 def new_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The incoming rows, unique by key, whose key is not stored yet.
-
-    An anti join cannot broadcast its left side, so a small batch first picks out the stored keys it meets.
-    """
+    """The incoming rows, unique by key, whose key is not stored yet. A small batch shuffles no stored rows."""
     known = stored.select(*keys)
     if not is_small(known):
         incoming = materialize(incoming)
-        if is_small(incoming):
-            known = keep_matching(known, incoming, keys)
-    return incoming.join(known, list(keys), "anti")
+    return incoming.join(narrowed(known, incoming, keys), list(keys), "anti")
 
 
 def _filter_by_keys(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
@@ -91,7 +97,7 @@ def _filter_by_keys(rows: DataFrame, table: DataFrame, on: list[str], how: str)
 
 def _tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Salt both sides: a row picks one band of its own side and meets every band of the other."""
-    tile_rows = int(left.sparkSession.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
+    tile_rows = hub_threshold(left.sparkSession)
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
     bands = sides.groupBy(*keys).agg(
         F.ceil(F.count_if("_left") / tile_rows).alias("_left_bands"),

@@ -6,13 +6,16 @@ Ganti and Kaushik, 2006), and hubs, which fill the tails, are looked up just for
 Sets stay rows throughout and are never gathered into arrays.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.degrees import count_rows
-from theragraph.operators.joins import fan_out, lookup
-from theragraph.operators.ranking import number_rows
-from theragraph.sources.workspace import materialize
+from theragraph.operators.joins import drop_matching, fan_out, hub_threshold, lookup
+from theragraph.operators.ranking import number_rows, top_k_per_group
+from theragraph.sources.workspace import materialize, materialize_counted
 
 # Bounds are relaxed by this much, so that rounding cannot prune a pair that lies on the threshold.
 _SLACK = 1e-9
@@ -36,6 +39,31 @@ def similar_sets(members: DataFrame, min_jaccard: float, min_shared: int = 1, mi
     return scored.where((F.col("shared") >= min_shared) & (F.col("jaccard") >= min_jaccard))
 
 
+def join_overlapping(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    owners: Sequence[str],
+    min_shared: int,
+    hub_size: int | None = None,
+) -> DataFrame:
+    """Join two tables of items, at least for the pairs of their `owners` that share `min_shared` or more.
+
+    Such a pair still meets when the left owner holds back its `min_shared - 1` largest hubs. Those are then only
+    looked up for the pairs that have met, so a hub does not pair all its owners. A pair has all its rows or none.
+    A hub is an item with more than `hub_size` owners on the right, by default the session's `hub_threshold`.
+    """
+    left_owner, right_owner = owners
+    hubs = count_rows(right, on, "partners").where(F.col("partners") > (hub_size or hub_threshold(left.sparkSession)))
+    largest = top_k_per_group(lookup(left, hubs, on), [left_owner], [F.desc("partners"), *on], min_shared - 1)
+    held_back, count = materialize_counted(largest.select(*left.columns))
+    if not count:
+        return fan_out(left, right, on)
+    met = materialize(fan_out(drop_matching(left, held_back, [left_owner, *on]), right, on))
+    probes = lookup(distinct_rows(met, owners), held_back, left_owner)
+    return met.unionByName(lookup(probes, right, [right_owner, *on]))
+
+
 def identical_sets(members: DataFrame) -> DataFrame:
     """`(owner, original)`: the first set that has just the same items, going by a 128-bit fingerprint."""
     fingerprint = F.expr("struct(count(*), bit_xor(xxhash64(1, item)), bit_xor(xxhash64(2, item))) as fingerprint")
@@ -49,9 +77,8 @@ def _heads_and_tails(members: DataFrame, min_jaccard: float, min_shared: int, mi
     sizes = count_rows(members, ["owner"], "size").where(F.col("size") >= max(min_size, min_shared))
     counted = lookup(lookup(members, sizes, "owner"), count_rows(members, ["item"], "holders"), "item")
     ordered = number_rows(counted, ["owner"], ["holders", "item"], "place")
-    measured = ordered.where("holders > 1").selectExpr(
-        "owner", "item", "size", "size - place as after", f"greatest({min_shared}, ceil(size * {min_jaccard}D)) - 1 as tail"
-    )
+    tail = f"greatest({min_shared}, ceil(size * {min_jaccard}D)) - 1 as tail"
+    measured = ordered.where("holders > 1").selectExpr("owner", "item", "size", "size - place as after", tail)
     return measured.withColumn("in_tail", F.expr("after < tail"))
 
 

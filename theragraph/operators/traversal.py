@@ -72,7 +72,9 @@ def induced_links(members: DataFrame, links: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         counted = lookup(counted, shared_by.toDF(end, f"{end}_owners"), end)
     oriented = counted.selectExpr(
-        *links.columns, "if(src_owners <= dst_owners, src, dst) as id", "if(src_owners <= dst_owners, dst, src) as other"
+        *links.columns,
+        "if(src_owners <= dst_owners, src, dst) as id",
+        "if(src_owners <= dst_owners, dst, src) as other",
     )
     offered = fan_out(oriented, members, "id")
     return lookup(offered, members.toDF("owner", "other"), ["owner", "other"], "semi").select("owner", *links.columns)

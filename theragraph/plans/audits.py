@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from theragraph.functions.text import loose_form
 from theragraph.graph import Graph
-from theragraph.operators.dedup import distinct_rows, keep_first, keep_last, repeated_keys
+from theragraph.operators.dedup import distinct_rows, keep_last, repeated_keys
 from theragraph.operators.edit_distance import close_texts
 from theragraph.operators.filters import classify_edges, edge_ends
-from theragraph.operators.ingest import check_edges, keyed_nodes
+from theragraph.operators.ingest import check_edges, check_kinds, keyed_nodes
 from theragraph.operators.joins import fan_out, lookup
 from theragraph.sources.store import Store, Table
 from theragraph.sources.tables import first_release, latest_release, read_table
@@ -44,13 +44,10 @@ def kind_conflicts(nodes: DataFrame) -> DataFrame:
 
 def quarantine_edges(graph: Graph, store: Store) -> DataFrame:
     """Store and return the edge rows that a load drops, each with its reason."""
-    triples = keep_first(graph.edges, TRIPLE).withColumnRenamed("ord", "first_ord")
-    # Structs compare equal on null fields, so the rows with nulls find their verdict too.
-    triple = F.struct(*TRIPLE).alias("triple")
-    verdicts = check_edges(triples, graph.nodes).select(triple, "first_ord", "reason")
-    judged = lookup(graph.edges.select("ord", triple), verdicts, "triple")
+    triples = graph.edges.groupBy(*TRIPLE).agg(F.min("ord").alias("first_ord"), F.count("*").alias("copies"))
+    judged = lookup(check_edges(graph.edges, graph.nodes), triples.where("copies > 1"), TRIPLE, "left")
     dropped = judged.where("reason is not null or ord > first_ord")
-    return store.replace(QUARANTINE, dropped.selectExpr("ord", "triple.*", "coalesce(reason, 'duplicate') as reason"))
+    return store.replace(QUARANTINE, dropped.fillna("duplicate", ["reason"]))
 
 
 def unknown_ends(graph: Graph, later_nodes: DataFrame) -> DataFrame:
@@ -64,29 +61,6 @@ def unknown_ends(graph: Graph, later_nodes: DataFrame) -> DataFrame:
     return lookup(missing.withColumn("loose_id", loose_form("id")), repairs, "loose_id", "left").drop("loose_id")
 
 
-def misfit_edges(graph: Graph, edge_types: DataFrame) -> DataFrame:
-    """The loaded edges whose code is not in `edge_types` or whose ends lack the kinds it asks for."""
-    declared = edge_types.selectExpr("explode(array(source_kind, target_kind)) as kind")
-    # Only declared kinds are gathered, which bounds the arrays however many kinds an id's rows have.
-    kinds = graph.nodes.join(declared, "kind", "semi").groupBy("id").agg(F.collect_set("kind"))
-    edges = lookup(graph.clean_edges(), edge_types, "metaedge", "left")
-    for end in ("source", "target"):
-        edges = lookup(edges, kinds.toDF(end, f"{end}_kinds"), end, "left")
-
-    def fits(end: str, role: str) -> Column:
-        return F.coalesce(F.array_contains(f"{end}_kinds", F.col(f"{role}_kind")), F.lit(False))
-
-    source_fits, target_fits = fits("source", "source"), fits("target", "target")
-    problem = (
-        F.when(F.isnull("source_kind"), "unknown_code")
-        .when(fits("source", "target") & fits("target", "source"), "reversed")
-        .when(source_fits, "wrong_target")
-        .when(target_fits, "wrong_source")
-        .otherwise("wrong_both")
-    )
-    return edges.where(~(source_fits & target_fits)).select(*TRIPLE, problem.alias("problem"))
-
-
 def two_way_regulation(edges: DataFrame) -> DataFrame:
     """The pairs that have both the up and the down code of a family, with their rows and the last word."""
     families = {each.source_kind: each.codes for each in (ANATOMY_REGULATION, COMPOUND_REGULATION, DISEASE_REGULATION)}
@@ -151,7 +125,9 @@ def missing_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the loaded edges with an unknown code or ends of the wrong kinds."""
-    return misfit_edges(first_release(spark, data_dir), read_table(spark, data_dir, "edge_types"))
+    graph = first_release(spark, data_dir)
+    checked = check_kinds(graph.clean_edges(), graph.nodes, read_table(spark, data_dir, "edge_types"))
+    return checked.where("problem is not null")
 
 
 def contradictory_regulation(spark: SparkSession, data_dir: str) -> DataFrame:

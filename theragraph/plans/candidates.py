@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from theragraph.functions import layouts
 from theragraph.graph import Graph
-from theragraph.operators.dedup import distinct_rows
+from theragraph.operators.dedup import distinct_rows, net_signs
 from theragraph.operators.joins import fan_out
 from theragraph.operators.lookups import Wanted, attach_names, lookup_by_id
 from theragraph.operators.ranking import sort_by_name, top_k_per_group
@@ -43,20 +43,16 @@ CANDIDATE_LISTS = Table("candidate_lists", "disease_id string, compound_id strin
 CANDIDATE_PAIRS = Table("candidate_pairs", "disease_id string, compound_id string, status string", fold=latest(PAIR))
 
 
-def site_regulation(sites: DataFrame, anatomy_signs: DataFrame) -> DataFrame:
-    """How the body sites of each disease regulate genes: distinct `(disease_id, gene_id, sign)`."""
-    return distinct_rows(fan_out(sites, anatomy_signs, "anatomy_id"), ["disease_id", "gene_id", "sign"])
-
-
-def disease_site_regulation(graph: Graph, disease_ids: Wanted = None) -> DataFrame:
-    """`site_regulation` for the wanted diseases of a graph."""
+def site_regulation(graph: Graph, disease_ids: Wanted = None) -> DataFrame:
+    """How the body sites of each wanted disease regulate genes: distinct `(disease_id, gene_id, sign)`."""
     sites = lookup_by_id(graph.pairs(BODY_SITES), "disease_id", disease_ids)
-    return site_regulation(sites, graph.signed_pairs(ANATOMY_REGULATION))
+    regulated = fan_out(sites, graph.signed_pairs(ANATOMY_REGULATION), "anatomy_id")
+    return distinct_rows(regulated, ["disease_id", "gene_id", "sign"])
 
 
 def oppositions(graph: Graph, disease_ids: Wanted = None) -> DataFrame:
     """One row per disease, compound, gene on which it opposes, and sign of the body site."""
-    return join_opposing(disease_site_regulation(graph, disease_ids), graph.signed_pairs(COMPOUND_REGULATION))
+    return join_opposing(site_regulation(graph, disease_ids), graph.signed_pairs(COMPOUND_REGULATION))
 
 
 def candidate_pairs(graph: Graph, disease_ids: Wanted = None) -> DataFrame:
@@ -73,7 +69,7 @@ def find_candidates(graph: Graph, disease_ids: Wanted = None) -> DataFrame:
 def precompute_candidates(graph_store: GraphStore, candidate_store: Store) -> DataFrame:
     """Replace the stored listings of all diseases. They are clustered by disease, for lookups by id."""
     listings = find_candidates(graph_store.graph())
-    return candidate_store.replace(CANDIDATE_LISTS, listings.orderBy("disease_id", "position"))
+    return candidate_store.replace(CANDIDATE_LISTS, listings.sortWithinPartitions("disease_id", "position"))
 
 
 def candidate_listing(graph_store: GraphStore, disease_ids: DataFrame) -> DataFrame:
@@ -105,11 +101,7 @@ def gene_balance(disease_signs: DataFrame, compound_signs: DataFrame) -> DataFra
     Both sides are first reduced to one row per gene, whose sign is 0 if it is regulated both ways. Such a
     gene opposes and agrees, and no distinct count is needed after the join.
     """
-
-    def net_signs(signs: DataFrame, owner: str) -> DataFrame:
-        return signs.groupBy(f"{owner}_id", "gene_id").agg(F.sum("sign").alias(f"{owner}_sign"))
-
-    shared = fan_out(net_signs(disease_signs, "disease"), net_signs(compound_signs, "compound"), "gene_id")
+    shared = fan_out(net_signs(disease_signs, "disease_sign"), net_signs(compound_signs, "compound_sign"), "gene_id")
     return shared.groupBy(*PAIR).agg(
         F.expr("count_if(disease_sign * compound_sign <= 0) as opposing_genes"),
         F.expr("count_if(disease_sign * compound_sign >= 0) as agreeing_genes"),
@@ -118,7 +110,7 @@ def gene_balance(disease_signs: DataFrame, compound_signs: DataFrame) -> DataFra
 
 def shortlist_candidates(graph: Graph, k: int = 10) -> DataFrame:
     """Each disease's `k` candidates with the greatest surplus of opposing over agreeing genes."""
-    balance = gene_balance(disease_site_regulation(graph), graph.signed_pairs(COMPOUND_REGULATION))
+    balance = gene_balance(site_regulation(graph), graph.signed_pairs(COMPOUND_REGULATION))
     candidates = exclude_linked(balance.where("opposing_genes > 0"), graph.edges, TREATMENTS)
     scored = candidates.withColumn("score", F.expr("opposing_genes - agreeing_genes"))
     best = top_k_per_group(scored, ["disease_id"], [F.desc("score"), F.desc("opposing_genes"), "compound_id"], k)

@@ -53,7 +53,10 @@ def gene_modules(graph: Graph) -> DataFrame:
         "struct(owner, src as gene) as src", "struct(owner, dst as gene) as dst"
     )
     return weak_components(members.selectExpr("struct(owner, gene)"), links).selectExpr(
-        "vertex.owner as disease_id", "vertex.gene as gene_id", "group_id.gene as module_id", "group_size as module_size"
+        "vertex.owner as disease_id",
+        "vertex.gene as gene_id",
+        "group_id.gene as module_id",
+        "group_size as module_size",
     )
 
 
@@ -64,7 +67,8 @@ def propose_genes(graph: Graph, restart: float = 0.5, min_share: float = 0.02, t
     """
     network = interaction_network(graph)
     genes = network.vertices.selectExpr("id as gene_id", "vertex")
-    seeds = materialize(lookup(graph.pairs(DISEASE_GENES), genes, "gene_id").selectExpr("disease_id as owner", "vertex"))
+    known = lookup(graph.pairs(DISEASE_GENES), genes, "gene_id")
+    seeds = materialize(known.selectExpr("disease_id as owner", "vertex"))
     visited = restart_walk(network, seeds, restart, tolerance).where(F.col("score") >= min_share - tolerance)
     proposed = lookup(visited.join(seeds, ["owner", "vertex"], "anti"), genes, "vertex")
     return proposed.selectExpr("owner as disease_id", "gene_id", "score")

@@ -8,9 +8,10 @@ from theragraph.functions.stats import with_overlap_p_value
 from theragraph.graph import Graph
 from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.degrees import count_rows, with_count
-from theragraph.operators.joins import fan_out, keep_matching, lookup
+from theragraph.operators.joins import keep_matching, lookup
+from theragraph.operators.overlap import join_overlapping
 from theragraph.operators.traversal import exclude_linked, join_opposing
-from theragraph.plans.candidates import disease_site_regulation
+from theragraph.plans.candidates import site_regulation
 from theragraph.sources.tables import first_release
 from theragraph.sources.workspace import materialize, materialize_all, materialize_counted
 from theragraph.vocabulary import (
@@ -31,17 +32,18 @@ def enriched_pathways(graph: Graph, min_shared: int = 2) -> DataFrame:
 
     `p_value` is that of the one-sided hypergeometric test, and `adjusted_p` its Bonferroni correction.
     """
-    members = materialize(graph.pairs(MEMBERSHIPS))
-    universe, universe_size = materialize_counted(distinct_rows(members, ["gene_id"]))
-    pathways, pathway_count = materialize_counted(count_rows(members, ["pathway_id"], "pathway_genes"))
-    drawn = materialize(lookup(graph.pairs(DISEASE_GENES), universe, "gene_id", "semi"))
+    members, genes = materialize_all(graph.pairs(MEMBERSHIPS), graph.pairs(DISEASE_GENES))
+    universe_size, pathway_count = members.agg(F.count_distinct("gene_id"), F.count_distinct("pathway_id")).first()
+    pathways = count_rows(members, ["pathway_id"], "pathway_genes")
+    drawn = keep_matching(genes, members, "gene_id")
 
-    overlaps = count_rows(fan_out(drawn, members, "gene_id"), ["disease_id", "pathway_id"], "shared_genes")
+    pair = ["disease_id", "pathway_id"]
+    overlaps = count_rows(join_overlapping(drawn, members, ["gene_id"], pair, min_shared), pair, "shared_genes")
     overlaps = lookup(overlaps.where(F.col("shared_genes") >= min_shared), pathways, "pathway_id")
     overlaps = lookup(overlaps, count_rows(drawn, ["disease_id"], "disease_genes"), "disease_id")
     sizes = ["shared_genes", "disease_genes", "pathway_genes"]
     tested = with_overlap_p_value(overlaps, *sizes, universe_size).select(
-        "disease_id", "pathway_id", *sizes, F.greatest("p_value", F.lit(SMALLEST_P_VALUE)).alias("p_value")
+        *pair, *sizes, F.greatest("p_value", F.lit(SMALLEST_P_VALUE)).alias("p_value")
     )
     return tested.withColumn("adjusted_p", F.least(F.col("p_value") * pathway_count, F.lit(1.0)))
 
@@ -56,9 +58,10 @@ def side_effect_lifts(graph: Graph, min_compounds: int = 3) -> DataFrame:
         counted = with_count(lookup(pairs, population, "compound_id", "semi"), item, count)
         return counted.where(F.col(count) >= min_compounds)
 
-    together = fan_out(
-        frequent(bindings, "gene_id", "binder_count"), frequent(effects, "side_effect_id", "effect_count"), "compound_id"
+    sides = materialize_all(
+        frequent(bindings, "gene_id", "binder_count"), frequent(effects, "side_effect_id", "effect_count")
     )
+    together = join_overlapping(*sides, ["compound_id"], ["gene_id", "side_effect_id"], min_compounds)
     counts = count_rows(together, ["gene_id", "side_effect_id", "binder_count", "effect_count"], "both_count")
     return counts.where(F.col("both_count") >= min_compounds).selectExpr(
         "gene_id",
@@ -78,7 +81,7 @@ def candidate_surprise(graph: Graph, trials: int = 10, seed: int = 0) -> DataFra
     are pooled: `null_samples` is the trials times the size of that class. `p_value` is the share of samples
     with at least the observed count, the observation included. `z_score` is null if the samples do not vary.
     """
-    sites, regulation = materialize_all(disease_site_regulation(graph), graph.signed_pairs(COMPOUND_REGULATION))
+    sites, regulation = materialize_all(site_regulation(graph), graph.signed_pairs(COMPOUND_REGULATION))
     degree = ["up", "down"]
     classes = materialize(
         regulation.groupBy("compound_id").agg(F.expr("count_if(sign > 0) as up"), F.expr("count_if(sign < 0) as down"))
@@ -102,7 +105,9 @@ def candidate_surprise(graph: Graph, trials: int = 10, seed: int = 0) -> DataFra
     )
     sizes = classes.groupBy(*degree).agg((F.count("*") * trials).alias("null_samples"))
     compared = lookup(lookup(observed, sums, question, "left").fillna(0), sizes, degree).selectExpr(
-        "*", "total / null_samples as expected_genes", "squares / null_samples - pow(total / null_samples, 2) as variance"
+        "*",
+        "total / null_samples as expected_genes",
+        "squares / null_samples - pow(total / null_samples, 2) as variance",
     )
     return compared.selectExpr(
         *PAIR,

@@ -33,7 +33,8 @@ def summarize_loads(store: Store, edges: DataFrame, edge_types: DataFrame) -> No
     )
     # A code that a load lacks gets an empty summary, so that its running figures go on through that load.
     codes = edge_types.agg(F.collect_list("metaedge")).scalar()
-    slots = distinct_rows(edges, ["load_no"]).withColumn("codes", codes).selectExpr("load_no", "explode(codes) as metaedge")
+    loads = distinct_rows(edges, ["load_no"]).withColumn("codes", codes)
+    slots = loads.selectExpr("load_no", "explode(codes) as metaedge")
     with store.transaction() as change:
         change.append(LOAD_SUMMARIES, slots.join(summaries, ["load_no", "metaedge"], "left").fillna(0, ["row_count"]))
 
@@ -55,9 +56,9 @@ def degree_quantiles(edges: DataFrame) -> DataFrame:
     summary = typed_degrees(triples).groupBy("metaedge", "direction").agg(
         F.count("*").alias("node_count"),
         F.max("degree").alias("max_degree"),
-        F.percentile_approx("degree", [0.5, 0.9, 0.99], accuracy=10_000).alias("quantiles"),
+        F.percentile_approx("degree", [0.5, 0.9, 0.99], accuracy=10_000).alias("picks"),
     )
-    return summary.selectExpr("*", "quantiles[0] as p50", "quantiles[1] as p90", "quantiles[2] as p99").drop("quantiles")
+    return summary.selectExpr("* except (picks)", "picks[0] as p50", "picks[1] as p90", "picks[2] as p99")
 
 
 def hub_ids(edges: DataFrame, one_in: int = 1000) -> DataFrame:
@@ -76,7 +77,8 @@ def opposing_pool_sizes(graph: Graph) -> DataFrame:
     countered = graph.signed_pairs(COMPOUND_REGULATION).groupBy("gene_id", (-F.col("sign")).alias("sign"))
     per_gene = countered.agg(_sketch("compound_id", precision=12).alias("pool"))
     merged = F.hll_union_agg("pool").alias("pool")
-    per_site = lookup(graph.signed_pairs(ANATOMY_REGULATION), per_gene, ["gene_id", "sign"]).groupBy("anatomy_id").agg(merged)
+    regulated = lookup(graph.signed_pairs(ANATOMY_REGULATION), per_gene, ["gene_id", "sign"])
+    per_site = regulated.groupBy("anatomy_id").agg(merged)
     per_disease = lookup(graph.pairs(BODY_SITES), per_site, "anatomy_id").groupBy("disease_id").agg(merged)
     pools = graph.ids(DISEASE).join(per_disease, "disease_id", "left")
     return pools.selectExpr("disease_id", "coalesce(hll_sketch_estimate(pool), 0) as pool_estimate")
@@ -88,9 +90,8 @@ def neighborhood_sizes(graph: Graph) -> DataFrame:
     A node's sketch for one more hop is the union of its neighbours' sketches (Boldi, Rosa and Vigna, 2011).
     """
     links = materialize(graph.adjacency().union(graph.all_ids().select("id", "id")))
-    near = materialize(
-        links.groupBy(F.col("dst").alias("vertex")).agg(F.count("*").alias("within_1"), _sketch("src", precision=9).alias("ball"))
-    )
+    one_hop = [F.count("*").alias("within_1"), _sketch("src", precision=9).alias("ball")]
+    near = materialize(links.groupBy(F.col("dst").alias("vertex")).agg(*one_hop))
 
     def widened(balls: DataFrame) -> DataFrame:
         return send(links, balls.select("vertex", "ball")).groupBy("vertex").agg(F.hll_union_agg("ball").alias("ball"))

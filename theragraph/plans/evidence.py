@@ -5,12 +5,14 @@ import functools
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from theragraph.algorithms.paths import within_two_hops
 from theragraph.graph import Graph
-from theragraph.operators.dedup import distinct_rows
+from theragraph.operators.dedup import distinct_rows, net_signs
 from theragraph.operators.degrees import count_rows, with_count
 from theragraph.operators.joins import drop_matching, fan_out, keep_matching, lookup
+from theragraph.operators.overlap import join_overlapping
 from theragraph.operators.ranking import top_k_per_group
-from theragraph.operators.traversal import flag_linked, join_opposing
+from theragraph.operators.traversal import flag_linked
 from theragraph.sources.tables import first_release
 from theragraph.sources.workspace import materialize, materialize_all
 from theragraph.vocabulary import (
@@ -32,10 +34,11 @@ def reversal_scores(graph: Graph, min_shared: int = 2) -> DataFrame:
     """Score pairs from -1, where the compound mimics the disease's gene signature, to 1, where it reverses it."""
 
     def signatures(relation: Relation, owner: str) -> DataFrame:
-        net = graph.signed_pairs(relation).groupBy(*relation.columns).agg(F.sum("sign").alias(f"{owner}_sign"))
-        return with_count(materialize(net.where(f"{owner}_sign != 0")), f"{owner}_id", f"{owner}_size")
+        net = net_signs(graph.signed_pairs(relation), f"{owner}_sign")
+        return with_count(net.where(f"{owner}_sign != 0"), f"{owner}_id", f"{owner}_size")
 
-    shared = fan_out(signatures(DISEASE_REGULATION, "disease"), signatures(COMPOUND_REGULATION, "compound"), "gene_id")
+    sides = materialize_all(signatures(DISEASE_REGULATION, "disease"), signatures(COMPOUND_REGULATION, "compound"))
+    shared = join_overlapping(*sides, ["gene_id"], PAIR, min_shared)
     counts = shared.groupBy(*PAIR, "disease_size", "compound_size").agg(
         F.expr("count_if(disease_sign != compound_sign) as reversed_genes"),
         F.expr("count_if(disease_sign = compound_sign) as mimicked_genes"),
@@ -52,53 +55,55 @@ def reversal_scores(graph: Graph, min_shared: int = 2) -> DataFrame:
 def degree_weighted_paths(graph: Graph, damping: float = 0.4) -> DataFrame:
     """Count the paths compound-binds-gene-associates-disease, also with each damped by the degrees on it."""
 
-    def weighted(relation: Relation, weight: str) -> DataFrame:
-        owner, gene = relation.columns
-        pairs = materialize(graph.pairs(relation))
+    def weighted(pairs: DataFrame, weight: str) -> DataFrame:
+        owner, gene = pairs.columns
         degrees = lookup(with_count(pairs, owner, "genes"), count_rows(pairs, [gene], "owners"), gene)
         return degrees.selectExpr(owner, gene, f"pow(double(genes) * owners, {-damping}D) as {weight}")
 
-    paths = fan_out(weighted(BINDINGS, "binding"), weighted(ASSOCIATIONS, "association"), "gene_id")
+    bindings, associations = materialize_all(graph.pairs(BINDINGS), graph.pairs(ASSOCIATIONS))
+    paths = fan_out(weighted(bindings, "binding"), weighted(associations, "association"), "gene_id")
     return paths.groupBy("compound_id", "disease_id").agg(
         F.expr("count(*) as path_count"), F.expr("sum(binding * association) as weighted_count")
     )
 
 
 def targets_of_untreated(graph: Graph) -> DataFrame:
-    """For every disease without a drug: its genes, those that compounds bind, and the most bound one."""
+    """For every disease without a drug: its genes, those that compounds bind, and the most bound one.
+
+    The compounds of that best gene are only counted. Just those of the other genes are listed, to add the ones
+    that the best gene lacks, so a hub's compounds are not paired with all its diseases.
+    """
     untreated = drop_matching(graph.ids(DISEASE), graph.pairs(TREATMENTS), "disease_id")
     untreated, genes, bindings = materialize_all(untreated, graph.pairs(DISEASE_GENES), graph.pairs(BINDINGS))
+    binders = count_rows(bindings, ["gene_id"], "binders")
     genes = keep_matching(genes, untreated, "disease_id")
-
-    per_gene = lookup(genes, count_rows(bindings, ["gene_id"], "binders"), "gene_id", "left")
-    coverage = per_gene.groupBy("disease_id").agg(
-        F.expr("count(*) as gene_count"),
-        F.expr("count(binders) as bound_genes"),
-        F.expr("min_by(gene_id, (-binders, gene_id)) filter (where binders > 0) as best_gene"),
+    coverage = materialize(
+        lookup(genes, binders, "gene_id", "left")
+        .groupBy("disease_id")
+        .agg(
+            F.expr("count(*) as gene_count"),
+            F.expr("count(binders) as bound_genes"),
+            F.expr("min_by(gene_id, (-binders, gene_id)) filter (where binders > 0) as best_gene"),
+            F.expr("max(binders) as best_binders"),
+        )
+    )
+    lesser = lookup(genes, coverage.select("disease_id", "best_gene"), "disease_id").where("gene_id != best_gene")
+    best_binding = ["compound_id", "best_gene"]
+    further = drop_matching(fan_out(lesser, bindings, "gene_id"), bindings.toDF(*best_binding), best_binding)
+    further_counts = count_rows(distinct_rows(further, PAIR), ["disease_id"], "further_binders")
+    report = untreated.join(coverage, "disease_id", "left").join(further_counts, "disease_id", "left").fillna(0)
+    return report.selectExpr(
+        "disease_id", "gene_count", "bound_genes", "best_binders + further_binders as compound_count", "best_gene"
     )
-    compounds = count_rows(distinct_rows(fan_out(genes, bindings, "gene_id"), PAIR), ["disease_id"], "compound_count")
-    report = untreated.join(coverage, "disease_id", "left").join(compounds, "disease_id", "left")
-    return report.select("disease_id", "gene_count", "bound_genes", "compound_count", "best_gene").fillna(0)
 
 
 def target_distances(graph: Graph) -> DataFrame:
-    """For every known treatment, count the drug's targets by their distance from the disease's genes.
-
-    The search takes one step from either side and meets in the middle. A second step from the same side would
-    list everything that lies behind a hub.
-    """
-    treatments, genes, links = materialize_all(
-        graph.pairs(TREATMENTS), graph.pairs(DISEASE_GENES), graph.interactions().toDF("gene_id", "middle")
+    """For every known treatment, count the drug's targets by their distance from the disease's genes."""
+    treatments = graph.pairs(TREATMENTS)
+    targets, genes, links = materialize_all(
+        fan_out(treatments, graph.pairs(BINDINGS), "compound_id"), graph.pairs(DISEASE_GENES), graph.interactions()
     )
-    targets = materialize(fan_out(treatments, graph.pairs(BINDINGS), "compound_id"))
-
-    def within_a_step(starts: DataFrame) -> DataFrame:
-        moved = fan_out(starts, links, "gene_id").selectExpr(*_DISEASE_GENE, "middle", "1 as steps")
-        return moved.union(starts.selectExpr(*_DISEASE_GENE, "gene_id", "0"))
-
-    near_disease = within_a_step(genes).groupBy("disease_id", "middle").agg(F.min("steps").alias("steps_back"))
-    meetings = lookup(within_a_step(distinct_rows(targets, _DISEASE_GENE)), near_disease, ["disease_id", "middle"])
-    distances = meetings.groupBy(*_DISEASE_GENE).agg(F.expr("min(steps + steps_back) as distance"))
+    distances = within_two_hops(distinct_rows(targets, _DISEASE_GENE), genes, links).toDF(*_DISEASE_GENE, "distance")
     counts = lookup(targets, distances, _DISEASE_GENE, "left").groupBy(*PAIR).agg(
         *(F.expr(f"count_if(distance = {steps}) as at_{steps}") for steps in range(3)),
         F.expr("count_if(distance is null) as farther"),
@@ -107,8 +112,18 @@ def target_distances(graph: Graph) -> DataFrame:
 
 
 def covering_combinations(graph: Graph, size: int = 3) -> DataFrame:
-    """For all diseases at once, pick in turn the compound that reverses the most genes not yet reversed."""
-    reversals = join_opposing(graph.signed_pairs(DISEASE_REGULATION), graph.signed_pairs(COMPOUND_REGULATION))
+    """For all diseases at once, pick in turn the compound that reverses the most genes not yet reversed.
+
+    Ties go to the smaller id. So a compound that reverses a single gene can win only if it is that gene's first,
+    and the other compounds of a hub need not be paired with all its diseases.
+    """
+    signed_gene = ["gene_id", "sign"]
+    needs, offers = materialize_all(
+        graph.signed_pairs(DISEASE_REGULATION).withColumn("sign", -F.col("sign")),
+        graph.signed_pairs(COMPOUND_REGULATION),
+    )
+    firsts = lookup(needs, offers.groupBy(*signed_gene).agg(F.min("compound_id").alias("compound_id")), signed_gene)
+    reversals = join_overlapping(needs, offers, signed_gene, PAIR, min_shared=2).unionByName(firsts)
     uncovered = distinct_rows(reversals, [*PAIR, "gene_id"])
     picks = []
     for pick_no in range(1, size + 1):

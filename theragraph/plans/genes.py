@@ -10,7 +10,6 @@ from theragraph.algorithms.density import core_numbers, count_triangles
 from theragraph.algorithms.network import Network
 from theragraph.algorithms.paths import all_levels, breadth_first, sampled_betweenness
 from theragraph.graph import Graph
-from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.degrees import count_rows
 from theragraph.sources.tables import first_release
 from theragraph.sources.workspace import materialize
@@ -34,9 +33,8 @@ def local_clustering(graph: Graph) -> DataFrame:
     """Every gene's degree, triangles, and the share of the pairs of its neighbours that interact."""
     network = interaction_network(graph, with_lone_genes=True)
     counted = network.describe(count_triangles(network)).fillna(0, ["triangles"])
-    return counted.selectExpr(
-        "id as gene_id", "degree", "triangles", "if(degree < 2, 0D, 2 * triangles / (degree * (degree - 1D))) as clustering"
-    )
+    clustering = "if(degree < 2, 0D, 2 * triangles / (degree * (degree - 1D))) as clustering"
+    return counted.selectExpr("id as gene_id", "degree", "triangles", clustering)
 
 
 def feedback_loops(graph: Graph) -> DataFrame:
@@ -69,7 +67,7 @@ def downstream_genes(graph: Graph, max_hops: int = 3) -> DataFrame:
 
 def distance_to_targets(graph: Graph) -> DataFrame:
     """For every gene, the nearest gene that some compound binds; nulls if there is no way to one."""
-    starts = distinct_rows(graph.pairs(BINDINGS), ["gene_id"]).selectExpr("gene_id as vertex", "gene_id as nearest_target")
+    starts = graph.pairs(BINDINGS).selectExpr("gene_id as vertex", "gene_id as nearest_target").distinct()
     smallest = F.min("nearest_target").alias("nearest_target")
     levels = breadth_first(starts, materialize(graph.interactions()), smallest, symmetric=True)
     reached = all_levels(levels).selectExpr("vertex as gene_id", "hops", "nearest_target")

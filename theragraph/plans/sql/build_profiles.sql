@@ -1,4 +1,6 @@
-WITH nodes AS (SELECT id, last(name ORDER BY place) AS name, last(kind ORDER BY place) AS kind FROM file_nodes GROUP BY id),
+WITH nodes AS (
+    SELECT id, last(name ORDER BY place) AS name, last(kind ORDER BY place) AS kind FROM file_nodes GROUP BY id
+),
 ties AS (
     SELECT metaedge, metaedge IN ('CtD', 'CpD') AS is_drug,
         if(is_drug, target, source) AS disease_id, if(is_drug, source, target) AS id, min(place) AS seen

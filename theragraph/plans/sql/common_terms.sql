@@ -94,11 +94,13 @@ edition_ties AS (
         min([load_no, ord]) AS seen
     FROM edge_rows JOIN profile_lists USING (metaedge) JOIN editions ON with_updates OR load_no = 0 GROUP BY ALL
 ),
-edition_entries AS (SELECT * FROM edition_ties JOIN edition_nodes USING (id)),
+edition_entries AS (
+    SELECT *, {id: id, name: name, relation: relation} AS entry FROM edition_ties JOIN edition_nodes USING (id)
+),
 edition_profiles AS (
     SELECT d.all_nodes, with_updates AS all_edges, d.id AS disease_id, d.name,
-        coalesce(list({id: e.id, name: e.name, relation: relation} ORDER BY seen) FILTER (list_name = 'drugs'), []) AS drugs,
-        coalesce(list({id: e.id, name: e.name, relation: relation} ORDER BY seen) FILTER (list_name = 'genes'), []) AS genes,
+        coalesce(list(entry ORDER BY seen) FILTER (list_name = 'drugs'), []) AS drugs,
+        coalesce(list(entry ORDER BY seen) FILTER (list_name = 'genes'), []) AS genes,
         coalesce(list({id: e.id, name: e.name} ORDER BY seen) FILTER (list_name = 'anatomies'), []) AS anatomies
     FROM edition_nodes d
     JOIN editions ON with_updates OR NOT d.all_nodes
@@ -158,7 +160,8 @@ plain_fields AS (SELECT *, string_split(text, chr(9)) AS fields FROM file_lines
 quoted_fields AS (
     SELECT *, [
         if(starts_with(field, '"'),
-            replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"') || regexp_replace(field, '^"(?:[^"]|"")*"?', ''),
+            replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"')
+                || regexp_replace(field, '^"(?:[^"]|"")*"?', ''),
             field)
         FOR field IN regexp_extract_all(chr(9) || text, '\t((?:"(?:[^"]|"")*"?)?[^\t]*)', 1)
     ] AS fields
@@ -166,19 +169,25 @@ quoted_fields AS (
 ),
 file_columns AS (
     SELECT content, file_name, name, max(n) AS n
-    FROM (SELECT content, file_name, unnest(fields) AS name, generate_subscripts(fields, 1) AS n FROM quoted_fields WHERE is_first)
+    FROM (
+        SELECT content, file_name, unnest(fields) AS name, generate_subscripts(fields, 1) AS n
+        FROM quoted_fields WHERE is_first
+    )
     GROUP BY ALL
 ),
 file_records AS (
-    SELECT content, file_name, place, text = header AS is_header, map(list(name), list(coalesce(fields[n], ''))) AS record
+    SELECT content, file_name, place, text = header AS is_header,
+        map(list(name), list(coalesce(fields[n], ''))) AS record
     FROM quoted_fields JOIN file_columns USING (content, file_name)
     WHERE NOT is_first AND text <> '' GROUP BY ALL
 ),
 file_nodes AS (
-    SELECT file_name, place, record['id'] AS id, coalesce(record['name'], '') AS name, coalesce(record['kind'], '') AS kind
+    SELECT file_name, place, record['id'] AS id,
+        coalesce(record['name'], '') AS name, coalesce(record['kind'], '') AS kind
     FROM file_records WHERE content = 'nodes' AND id IS NOT NULL
 ),
 file_edges AS (
-    SELECT file_name, place, is_header, record['source'] AS source, record['metaedge'] AS metaedge, record['target'] AS target
+    SELECT file_name, place, is_header,
+        record['source'] AS source, record['metaedge'] AS metaedge, record['target'] AS target
     FROM file_records WHERE content = 'edges' AND source || metaedge || target IS NOT NULL
 )

@@ -1,4 +1,6 @@
-WITH RECURSIVE links AS (SELECT source AS src, target AS dst FROM graph_edges UNION SELECT target, source FROM graph_edges),
+WITH RECURSIVE links AS (
+    SELECT source AS src, target AS dst FROM graph_edges UNION SELECT target, source FROM graph_edges
+),
 smallest(id, component_id) USING KEY (id) AS (
     SELECT id, id FROM entities
     UNION ALL

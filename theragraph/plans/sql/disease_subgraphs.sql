@@ -1,6 +1,7 @@
 WITH members AS (
     SELECT disease_id, disease_id AS id FROM diseases
-    UNION SELECT disease_id, source FROM diseases JOIN graph_edges ON target = disease_id WHERE metaedge IN ('CtD', 'CpD')
+    UNION SELECT disease_id, source FROM diseases JOIN graph_edges ON target = disease_id
+    WHERE metaedge IN ('CtD', 'CpD')
     UNION SELECT disease_id, target FROM diseases JOIN graph_edges ON source = disease_id
     WHERE metaedge IN ('DuG', 'DdG', 'DaG', 'DlA')
 )

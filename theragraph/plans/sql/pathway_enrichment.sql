@@ -3,7 +3,9 @@ WITH members AS (
         count(DISTINCT source) OVER () AS total, count(DISTINCT target) OVER () AS pathways
     FROM typed_edges WHERE ends = 'Gene>Pathway' AND metaedge = 'GmP'
 ),
-drawn AS (SELECT *, count(*) OVER (PARTITION BY disease_id) AS n FROM genes_of_diseases SEMI JOIN members USING (gene_id)),
+drawn AS (
+    SELECT *, count(*) OVER (PARTITION BY disease_id) AS n FROM genes_of_diseases SEMI JOIN members USING (gene_id)
+),
 shared AS (
     SELECT disease_id, pathway_id, n, m, total, pathways, count(*) AS k
     FROM drawn JOIN members USING (gene_id) GROUP BY ALL HAVING k >= 2

@@ -52,7 +52,8 @@ def two_step_walks(graph: Graph, edge_types: DataFrame) -> DataFrame:
         "id", "metaedge as first_code", "if(direction = 'in', 'out', 'in') as first_direction", "degree as ways_in"
     )
     leaving = degrees.selectExpr("id", "metaedge as second_code", "direction as second_direction", "degree as ways_out")
-    patterns = fan_out(arriving, leaving, "id").groupBy("first_code", "first_direction", "second_code", "second_direction")
+    walks = fan_out(arriving, leaving, "id")
+    patterns = walks.groupBy("first_code", "first_direction", "second_code", "second_direction")
     return patterns.agg(F.expr("sum(ways_in * ways_out) as walk_count"), F.expr("count(*) as middle_count"))
 
 

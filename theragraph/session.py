@@ -4,6 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Streams remember every key that they have seen, so their state has to spill to disk.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -12,14 +22,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative jobs repeat a few hundred generated classes; the default cache of 100 would recompile them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression dominates the time to build large plans.
+    # Recording the Python call site of every column expression slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams remember every key they have seen, which has to spill to disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
+    **STREAM_SETTINGS,
 }
 
 
@@ -29,3 +35,22 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A second session to read streams in, which has `STREAM_SETTINGS` however `spark` was set up."""
+    session = spark.newSession()
+    for name, value in {**STREAM_SETTINGS, _SHUFFLE_PARTITIONS: str(task_count(spark))}.items():
+        session.conf.set(name, value)
+    return session
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """The partitions for a shuffle that Spark will not resize. One machine needs no more than it has cores."""
+    partitions = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions

@@ -23,6 +23,7 @@ SCHEMAS = {
 }
 
 FIRST_LOAD = 0
+LOAD_ORDER_TYPE = "struct<load_no:bigint,ord:bigint>"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from theragraph.operators.ingest import check_edges, keyed_nodes
 from theragraph.operators.joins import keep_matching, lookup
 from theragraph.sources.folds import aggregated
 from theragraph.sources.store import Table, Transaction
-from theragraph.sources.tables import first_release, in_load_order
+from theragraph.sources.tables import LOAD_ORDER_TYPE, first_release, in_load_order
 from theragraph.sources.tsv import EDGE_FILES, TsvFiles, number_lines
 from theragraph.sources.workspace import materialize, scratch_folder
 from theragraph.streaming.job import SeededStreamJob, StreamJob
@@ -59,9 +59,7 @@ class EdgeFileIntake(StreamJob):
 class NodeUpserts(SeededStreamJob):
     """Keeps each node's newest name. Rows carry their place in the loads, so a late old one never wins."""
 
-    NODES = Table(
-        "nodes", "label string, id string, name string, ord struct<load_no:bigint,ord:bigint>", fold=_newest_nodes
-    )
+    NODES = Table("nodes", f"label string, id string, name string, ord {LOAD_ORDER_TYPE}", fold=_newest_nodes)
 
     def apply_seed(self, graph: Graph, change: Transaction) -> None:
         self.apply(graph.nodes, change)
@@ -98,7 +96,8 @@ class EdgeMerge(SeededStreamJob):
         # A stored edge is written again only to correct its first load, when an older row arrives late.
         ready = pending.where("reason is null")
         known = keep_matching(self.store.read(self.STORED), ready, TRIPLE).toDF(*TRIPLE, "stored_load")
-        change.append(self.STORED, ready.join(known, list(TRIPLE), "left").where("(stored_load <= first_load) is not true"))
+        compared = ready.join(known, list(TRIPLE), "left")
+        change.append(self.STORED, compared.where("stored_load is null or first_load < stored_load"))
 
     def result(self) -> DataFrame:
         stored = self.store.read(self.STORED)
@@ -124,4 +123,4 @@ def stream_node_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_edge_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge streamed edges into the graph, holding back each edge until both its nodes have arrived."""
     job = EdgeMerge(spark, scratch_folder(spark, "edge-merge")).seed(first_release(spark, data_dir))
-    return replay(job, Backlog.of_table(spark, data_dir, "node_updates"), Backlog.of_table(spark, data_dir, "edge_updates"))
+    return replay(job, *(Backlog.of_table(spark, data_dir, table) for table in ("node_updates", "edge_updates")))

@@ -37,7 +37,7 @@ class StreamJob(ABC):
         """The table that the job keeps current."""
 
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Follow the streams from where the folder says they were left, for example with `processingTime="1 minute"`."""
+        """Follow the streams from where the last run left them, for example with `processingTime="1 minute"`."""
         self.store = Store(self.spark, self.store.root)
         writer = self.prepare(*streams).writeStream.foreachBatch(self.process_batch)
         if trigger:

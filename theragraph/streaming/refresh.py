@@ -9,12 +9,12 @@ from theragraph.operators.ingest import well_typed_edges
 from theragraph.operators.joins import fan_out, keep_matching, new_rows
 from theragraph.operators.nesting import assemble_profiles, profile_entries
 from theragraph.operators.traversal import join_opposing
-from theragraph.plans.candidates import RULE_RELATIONS, site_regulation
+from theragraph.plans.candidates import RULE_RELATIONS
 from theragraph.sources.folds import aggregated
 from theragraph.sources.profile_store import DISEASE_PROFILE, profile_table
 from theragraph.sources.store import Table, Transaction
-from theragraph.sources.tables import first_release, in_load_order
-from theragraph.sources.workspace import scratch_folder
+from theragraph.sources.tables import LOAD_ORDER_TYPE, first_release, in_load_order
+from theragraph.sources.workspace import materialize, scratch_folder
 from theragraph.streaming.job import SeededStreamJob
 from theragraph.streaming.replay import Backlog, replay
 from theragraph.vocabulary import (
@@ -39,7 +39,7 @@ class ProfileRefresh(SeededStreamJob):
     ENTITIES = Table("entities", "id string, name string, kind string")
     ENTRIES = Table(
         "entries",
-        "anchor string, list_name string, id string, name string, relation string, ord struct<load_no:bigint,ord:bigint>",
+        f"anchor string, list_name string, id string, name string, relation string, ord {LOAD_ORDER_TYPE}",
         fold=aggregated(["anchor", "list_name", "id", "name", "relation"], ord="min"),
     )
     PROFILES = profile_table(DISEASE_PROFILE)
@@ -79,22 +79,21 @@ class CandidateRefresh(SeededStreamJob):
     def apply_seed(self, graph: Graph, change: Transaction) -> None:
         nodes = change.replace(self.NODES, distinct_rows(graph.nodes, ["id", "kind"]))
         edges = change.replace(self.EDGES, well_typed_edges(graph.edges, nodes, RULE_RELATIONS))
-        self._record(distinct_rows(_from_sites(edges, edges, edges), _EVIDENCE), edges, change)
+        site_genes = fan_out(_sites(edges), _signs(edges, ANATOMY_REGULATION), "anatomy_id")
+        self._record(_opposed(site_genes, edges).distinct(), edges, change)
 
     def apply(self, batch: DataFrame, change: Transaction) -> None:
         old = self.store.read(self.EDGES)
         arrived = well_typed_edges(batch, self.store.read(self.NODES), RULE_RELATIONS)
         new = change.append(self.EDGES, new_rows(arrived, old, TRIPLE))
-        every = old.unionByName(new)
-        # Each path is found by the first of its three edges that is new.
-        found = _from_sites(new, every, every).union(_from_sites(old, new, every)).union(_from_compounds(old, new))
-        self._record(new_rows(found.distinct(), self.store.read(self.EVIDENCE), _EVIDENCE), new, change)
+        self._record(new_rows(_evidence_through(new, old), self.store.read(self.EVIDENCE), _EVIDENCE), new, change)
 
     def result(self) -> DataFrame:
         return self.store.read(self.CANDIDATES).where("not withdrawn").drop("withdrawn")
 
     def _record(self, new_evidence: DataFrame, new_edges: DataFrame, change: Transaction) -> None:
-        gains = change.append(self.EVIDENCE, new_evidence).selectExpr(*PAIR, "1 as opposing_genes", "false as withdrawn")
+        evidence = change.append(self.EVIDENCE, new_evidence)
+        gains = evidence.selectExpr(*PAIR, "1 as opposing_genes", "false as withdrawn")
         withdrawals = edges_of_type(new_edges, TREATMENTS.codes).selectExpr("target", "source", "0", "true")
         change.append(self.CANDIDATES, self.CANDIDATES.fold(gains.union(withdrawals)))
 
@@ -111,16 +110,20 @@ def stream_candidate_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, Backlog.of_table(spark, data_dir, "edge_updates"))
 
 
-def _from_sites(site_edges: DataFrame, anatomy_edges: DataFrame, compound_edges: DataFrame) -> DataFrame:
-    """The opposing genes on paths that take their three edges from these three tables."""
-    regulated = site_regulation(_sites(site_edges), _signs(anatomy_edges, ANATOMY_REGULATION))
-    return join_opposing(regulated, _signs(compound_edges, COMPOUND_REGULATION)).select(*_EVIDENCE)
+def _opposed(site_genes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Complete the paths from diseases over body sites to genes with the opposing compounds in `edges`."""
+    regulated = materialize(distinct_rows(site_genes, ["disease_id", "gene_id", "sign"]))
+    return join_opposing(regulated, _signs(edges, COMPOUND_REGULATION)).select(*_EVIDENCE)
 
 
-def _from_compounds(edges: DataFrame, compound_edges: DataFrame) -> DataFrame:
-    """The same, walking backwards, which is cheaper where the compound edges are few."""
-    opposed = join_opposing(_signs(edges, ANATOMY_REGULATION), _signs(compound_edges, COMPOUND_REGULATION))
-    return fan_out(opposed, _sites(edges), "anatomy_id").select(*_EVIDENCE)
+def _evidence_through(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The opposing genes on paths with a new edge. Each path is followed outwards from its first new edge."""
+    every = old.unionByName(new)
+    by_site = fan_out(_sites(new), _signs(every, ANATOMY_REGULATION), "anatomy_id")
+    by_gene = fan_out(_signs(new, ANATOMY_REGULATION), _sites(old), "anatomy_id")
+    countered = materialize(join_opposing(_signs(new, COMPOUND_REGULATION), _signs(old, ANATOMY_REGULATION)))
+    by_compound = fan_out(countered, _sites(old), "anatomy_id").select(*_EVIDENCE)
+    return _opposed(by_site.unionByName(by_gene), every).union(by_compound).distinct()
 
 
 def _sites(edges: DataFrame) -> DataFrame:

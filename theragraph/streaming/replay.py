@@ -4,7 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from theragraph.session import stream_session
 from theragraph.sources.filesystem import FileSystem
 from theragraph.sources.line_archive import unpacked_files
 from theragraph.sources.tables import read_table
@@ -18,13 +20,13 @@ DELIVERIES = 3
 class Backlog:
     """Folders of recorded input in the workspace, which are moved one by one to where a stream watches."""
 
-    def __init__(self, spark: SparkSession, waiting: str, watch: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, waiting: str, watch: Callable[[DataStreamReader, str], DataFrame]):
         self._files = FileSystem(spark, waiting)
         self._waiting = waiting
         self._names = self._files.names(waiting)
         self._landing = scratch_folder(spark, "landing")
         self._files.make_folder(self._landing)
-        self.stream = watch(self._landing)
+        self.stream = watch(stream_session(spark).readStream, self._landing)
 
     @classmethod
     def of_table(cls, spark: SparkSession, data_dir: str, table: str) -> "Backlog":
@@ -33,13 +35,16 @@ class Backlog:
         waiting = scratch_folder(spark, table)
         portion = F.pmod(F.xxhash64(*rows.columns), F.lit(DELIVERIES))
         rows.withColumn("portion", portion).write.partitionBy("portion").parquet(waiting)
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        return cls(spark, waiting, reader.parquet)
+
+        def watch(reader: DataStreamReader, folder: str) -> DataFrame:
+            return reader.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
+
+        return cls(spark, waiting, watch)
 
     @classmethod
     def of_archive(cls, spark: SparkSession, data_dir: str, table: str) -> "Backlog":
         """The files in an archive of lines, each of which lands whole."""
-        return cls(spark, unpacked_files(spark, data_dir, table), lambda folder: scan_text(spark.readStream, folder))
+        return cls(spark, unpacked_files(spark, data_dir, table), scan_text)
 
     def deliver(self, delivery: int) -> None:
         """Let one portion of the input land."""

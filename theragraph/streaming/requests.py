@@ -30,7 +30,8 @@ class RequestAnswers(StreamJob):
 
     ANSWERS = Table(
         "answers",
-        "request_id bigint, status string, disease_name string, drug_count bigint, gene_count bigint, anatomy_count bigint",
+        "request_id bigint, status string, disease_name string, "
+        "drug_count bigint, gene_count bigint, anatomy_count bigint",
     )
 
     def __init__(self, spark: SparkSession, folder: str, profile_folder: str):
