@@ -49,7 +49,7 @@ def test_tiled_join_equals_a_plain_join(strained_spark, left, right):
 @pytest.mark.parametrize("session", ["spark", "strained_spark"])
 def test_the_pairs_of_a_hub_are_spread_over_all_tasks(request, session):
     rows = frame(request.getfixturevalue(session), [(i, "hub") for i in range(120)], "a int, key string")
-    per_task = fan_out(rows, rows.toDF("b", "key"), "key").groupBy(F.spark_partition_id()).count()
+    per_task = fan_out(rows.distinct(), rows.toDF("b", "key"), "key").groupBy(F.spark_partition_id()).count()
     sizes = [size for _, size in tuples(per_task)]
     assert sum(sizes) == 120 * 120
     assert max(sizes) < 0.4 * sum(sizes)

@@ -20,7 +20,7 @@ def find_communities(links: DataFrame, max_volume: int | None = None, min_gain:
     """
     weighted, total = materialize_counted(links.selectExpr("src", "dst", "1L as weight"))
     volumes, modularity = _measure(weighted, total)
-    vertices, merges = volumes.select("vertex"), []
+    merges = [volumes.selectExpr("vertex", "vertex as leader")]
     gain = min_gain if total else 0.0
     while gain >= min_gain:
         leaders = materialize(_merge_stars(_best_partners(weighted, volumes, total, max_volume), volumes))
@@ -29,7 +29,7 @@ def find_communities(links: DataFrame, max_volume: int | None = None, min_gain:
         gain, modularity = reached - modularity, reached
         if gain > 0:
             merges.append(leaders)
-    return final_leaders(vertices, merges)
+    return final_leaders(merges)
 
 
 def _measure(weighted: DataFrame, total: int) -> tuple[DataFrame, float]:

@@ -1,14 +1,15 @@
-"""Connected and strongly connected components. Vertices may be of any sortable type."""
+"""Connected and strongly connected components.
 
-import functools
-import itertools
+Vertices may be of any sortable type. They are numbered first, which makes every pass cheaper. A seeded hash maps
+numbers one to one, so it also gives a fresh random order without ties for each pass.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from theragraph.algorithms.contraction import final_leaders, name_groups, relabel
-from theragraph.operators.dedup import undirected
-from theragraph.operators.filters import both_ways
+from theragraph.operators.dedup import distinct_rows, undirected
+from theragraph.operators.filters import both_ways, union_all
 from theragraph.operators.joins import keep_matching, lookup
 from theragraph.sources.workspace import materialize, materialize_counted, materialize_with
 
@@ -16,47 +17,54 @@ _STEPS_PER_WRITE = 5
 
 
 def weak_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
-    """`(vertex, group_id, group_size)` for every vertex, following links in either direction.
+    """`(vertex, group_id, group_size)` for distinct vertices, following the links among them either way.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). Every vertex merges into the first of
-    its neighbours in a fresh random order. That removes a constant share of the vertices per pass, even from
-    long chains, and each pass works on what the one before has left.
+    its neighbours in a random order. That removes a constant share of the vertices per pass, even from long
+    chains, and each pass works on what the one before has left.
     """
-    merges: list[DataFrame] = []
-    links, remaining = materialize_counted(undirected(links))
-    while remaining:
-        first = F.min(F.least(_shuffled("src", len(merges)), _shuffled("dst", len(merges))))
-        leaders = both_ways(links).groupBy(F.col("src").alias("vertex")).agg(first["vertex"].alias("leader"))
-        merges.append(materialize(leaders))
+    merges = [_numbered(vertices)]
+    while True:
         links, remaining = materialize_counted(undirected(relabel(links, merges[-1])))
-    return name_groups(final_leaders(vertices.toDF("vertex"), merges))
+        if not remaining:
+            return name_groups(final_leaders(merges))
+        own, other = _draw("src", seed=len(merges)), _draw("dst", seed=len(merges))
+        first = F.min_by(F.when(own < other, F.col("src")).otherwise(F.col("dst")), F.least(own, other))
+        merges.append(materialize(both_ways(links).groupBy("src").agg(first).toDF("vertex", "leader")))
 
 
 def strong_components(links: DataFrame) -> DataFrame:
     """`(vertex, group_id, group_size)` for the vertices that lie on a directed cycle with others.
 
-    Each pass gives every vertex the first of its ancestors and the first of its descendants in a random
-    order. Where the two are the same vertex, it names the component. The members of any other component
-    agree in both, so links between vertices that disagree are dropped before the next pass.
+    Each pass marks every vertex with the first of its ancestors and the first of its descendants in a random
+    order. Where the two are the same vertex, it names the component. The members of any other component agree in
+    both marks, so links between vertices that disagree are dropped before the next pass.
     """
-    found = [links.selectExpr("src as vertex", "src as leader").limit(0)]
-    links = links.where("src != dst").select("src", "dst")
-    for seed in itertools.count():
-        links, remaining = _trim(links)
-        if not remaining:
-            break
-        marks = materialize(_first_relatives(links, seed))
-        found.append(marks.where("ancestor = descendant").select("vertex", "ancestor"))
+    links, remaining = _trim(links.where("src != dst").select("src", "dst"))
+    numbers = _numbered(distinct_rows(links, ["src"]))
+    links, found = relabel(links, numbers), []
+    while remaining:
+        marks = materialize(_first_relatives(links, seed=len(found)))
+        decided = marks.where("ancestor = descendant").select("vertex", "ancestor")
+        roots = decided.where(F.col("ancestor") == _draw("vertex", seed=len(found))).toDF("leader", "ancestor")
+        found.append(lookup(decided, roots, "ancestor").select("vertex", "leader"))
+
         undecided = marks.where("ancestor != descendant").select("vertex", F.struct("ancestor", "descendant"))
         for end in ("src", "dst"):
             links = lookup(links, undecided.toDF(end, f"{end}_marks"), end)
-        links = links.where("src_marks = dst_marks").select("src", "dst")
-    return name_groups(functools.reduce(DataFrame.union, found)).where("group_size > 1")
+        links, remaining = _trim(links.where("src_marks = dst_marks").select("src", "dst"))
+    merges = [numbers, union_all(found)] if found else [numbers]
+    return name_groups(final_leaders(merges)).where("group_size > 1")
+
+
+def _numbered(vertices: DataFrame) -> DataFrame:
+    """Give each vertex a number, in the form of a merge that makes the number its leader."""
+    return materialize(vertices.toDF("vertex").withColumn("leader", F.monotonically_increasing_id()))
 
 
-def _shuffled(vertex: str, seed: int) -> Column:
-    """A sort key that puts vertices in a repeatable random order. The vertex itself settles hash ties."""
-    return F.expr(f"struct(xxhash64({seed}, {vertex}) as draw, {vertex} as vertex)")
+def _draw(vertex: str, seed: int) -> Column:
+    """A numbered vertex's place in a random order."""
+    return F.xxhash64(F.lit(seed), vertex)
 
 
 def _trim(links: DataFrame) -> tuple[DataFrame, int]:
@@ -73,14 +81,14 @@ def _trim(links: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _first_relatives(links: DataFrame, seed: int) -> DataFrame:
-    """`(vertex, ancestor, descendant)`, spread along and against the links until nothing changes."""
+    """`(vertex, ancestor, descendant)`: the least draws, spread along and against the links until none moves."""
     # A vertex also passes its marks to itself, so that a step needs only one join.
     routes = links.selectExpr(
         "stack(6, true, src, dst, true, src, src, true, dst, dst, "
         "false, dst, src, false, src, src, false, dst, dst) as (forward, vertex, receiver)"
     )
     routes = materialize(routes.distinct())
-    marks = routes.where("vertex = receiver").select("forward", "vertex", _shuffled("vertex", seed).alias("mark"))
+    marks = routes.where("vertex = receiver").select("forward", "vertex", _draw("vertex", seed).alias("mark"))
     receivers = [F.col("forward"), F.col("receiver").alias("vertex")]
     update = [F.expr("min(mark) as mark"), F.expr("min(mark) < min(mark) filter (where vertex = receiver) as moved")]
     moving = True
@@ -89,6 +97,6 @@ def _first_relatives(links: DataFrame, seed: int) -> DataFrame:
             marks = lookup(routes, marks, ["forward", "vertex"]).groupBy(*receivers).agg(*update)
         marks, moving = materialize_with(marks, F.count_if("moved"))
     return marks.groupBy("vertex").agg(
-        F.expr("min(mark.vertex) filter (where forward) as ancestor"),
-        F.expr("min(mark.vertex) filter (where not forward) as descendant"),
+        F.expr("min(mark) filter (where forward) as ancestor"),
+        F.expr("min(mark) filter (where not forward) as descendant"),
     )

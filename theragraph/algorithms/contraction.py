@@ -10,18 +10,18 @@ from theragraph.sources.workspace import materialize
 
 
 def relabel(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Replace both ends of every link by their leaders, given as `(vertex, leader)`."""
+    """Replace both ends of every link by their leaders, given as `(vertex, leader)`. Other links go."""
     for end in ("src", "dst"):
         links = lookup(links, leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
     return links
 
 
-def final_leaders(vertices: DataFrame, merges: Sequence[DataFrame]) -> DataFrame:
-    """Follow each vertex through successive `(vertex, leader)` tables. One that none lists leads itself.
+def final_leaders(merges: Sequence[DataFrame]) -> DataFrame:
+    """Follow each vertex of the first `(vertex, leader)` table through the later ones, as far as they list it.
 
     The tables shrink from first to last, so they are composed from the last one backwards.
     """
-    *earlier, leaders = [vertices.selectExpr("vertex", "vertex as leader"), *merges]
+    *earlier, leaders = merges
     for merge in reversed(earlier):
         onward = lookup(merge, leaders.toDF("leader", "next_leader"), "leader", "left")
         leaders = onward.selectExpr("vertex", "coalesce(next_leader, leader) as leader")

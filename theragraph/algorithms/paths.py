@@ -1,6 +1,5 @@
 """Shortest paths: breadth-first search, reachability and betweenness."""
 
-import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from theragraph.algorithms.network import Network
 from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.degrees import count_rows
+from theragraph.operators.filters import union_all
 from theragraph.operators.joins import fan_out, hub_threshold, lookup
 from theragraph.sources.workspace import materialize, materialize_all, materialize_counted, materialize_with
 
@@ -31,7 +31,7 @@ def breadth_first(
     levels = [materialize(starts.withColumn("hops", F.lit(0)))]
     while max_hops is None or len(levels) <= max_hops:
         reached = fan_out(levels[-1], steps, "vertex").groupBy(*by, F.col("dst").alias("vertex")).agg(carried)
-        seen = all_levels(levels[-2:] if symmetric else levels).select(*keys)
+        seen = union_all(levels[-2:] if symmetric else levels).select(*keys)
         level, size = materialize_counted(reached.join(seen, keys, "anti").withColumn("hops", F.lit(len(levels))))
         if not size:
             break
@@ -39,11 +39,6 @@ def breadth_first(
     return levels
 
 
-def all_levels(levels: Sequence[DataFrame]) -> DataFrame:
-    """The rows of all levels as one table."""
-    return functools.reduce(DataFrame.unionByName, levels)
-
-
 def within_two_hops(starts: DataFrame, goals: DataFrame, links: DataFrame) -> DataFrame:
     """`(owner, start, hops)` for the (owner, vertex) starts that have one of their owner's goals that near.
 
@@ -119,7 +114,7 @@ def sampled_betweenness(network: Network, pivots: int) -> DataFrame:
     error = F.sqrt(F.greatest(variance, F.lit(0.0)) * (1 - sample / size) / sample)
     # Every pair is counted from both of its ends.
     return (
-        all_levels(settled)
+        union_all(settled)
         .groupBy("vertex")
         .agg((mean * size / 2).alias("betweenness"), (error * size / 2).alias("standard_error"))
     )

@@ -1,13 +1,12 @@
 """Random walks: PageRank, and walks that restart at seed vertices."""
 
-import functools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from theragraph.algorithms.network import Network, send
 from theragraph.operators.degrees import count_rows
-from theragraph.operators.joins import fan_out, lookup
+from theragraph.operators.filters import union_all
+from theragraph.operators.joins import drop_matching, fan_out, keep_matching, lookup
 from theragraph.sources.workspace import materialize, materialize_with
 
 # Cycles of 2, 3 and 6 links all come full circle within a pass.
@@ -71,7 +70,7 @@ def _follow_walkers(vertices: DataFrame, steps: DataFrame, damping: float, toler
         state, active = materialize_with(state, F.count_if(is_active))
         tallies.append(state)
         walkers = state.where(is_active).select("vertex", "moving")
-    return functools.reduce(DataFrame.union, tallies).groupBy("vertex").agg(F.sum("arrivals").alias("arrivals"))
+    return union_all(tallies).groupBy("vertex").agg(F.sum("arrivals").alias("arrivals"))
 
 
 def _extrapolate(walkers: DataFrame, state: DataFrame, decay: float) -> DataFrame:
@@ -97,11 +96,14 @@ def _single_seed_shares(network: Network, restart: float, tolerance: float) -> D
     steps = network.links.selectExpr("src as vertex", "dst", f"{1 - restart}D / dst_degree as weight")
     worth_pushing = f"unsent > {tolerance / (1 - restart)}D"
     state = network.vertices.selectExpr("vertex as target", "vertex", "1D as received", "1D as unsent")
-    pending = True
+    finished, pending = [], True
     while pending:
         pushed = fan_out(state.where(worth_pushing), steps, "vertex")
         kept = state.selectExpr("target", "vertex", "received", f"if({worth_pushing}, 0, unsent) as unsent")
         merged = kept.union(pushed.selectExpr("target", "dst", "unsent * weight", "unsent * weight"))
         summed = merged.groupBy("target", "vertex").sum("received", "unsent").toDF(*state.columns)
         state, pending = materialize_with(summed, F.expr(f"count_if({worth_pushing})"))
-    return state.selectExpr("vertex", "target", f"{restart}D * received as share")
+        unfinished = state.where(worth_pushing)
+        finished.append(drop_matching(state, unfinished, "target"))
+        state = keep_matching(state, unfinished, "target")
+    return union_all(finished).selectExpr("vertex", "target", f"{restart}D * received as share")

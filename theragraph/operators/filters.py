@@ -1,5 +1,6 @@
 """Selections and projections of node and edge rows. None of them shuffles."""
 
+import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -60,3 +61,8 @@ def both_ways(links: DataFrame) -> DataFrame:
     """Every `(src, dst)` link followed by its reverse, from one pass over the links."""
     others = [name for name in links.columns if name not in ("src", "dst")]
     return links.select(F.expr("stack(2, src, dst, dst, src)").alias("src", "dst"), *others)
+
+
+def union_all(tables: Sequence[DataFrame]) -> DataFrame:
+    """The rows of one or more tables with the same columns."""
+    return functools.reduce(DataFrame.unionByName, tables)

@@ -17,6 +17,8 @@ from theragraph.sources.workspace import materialize
 TILE_ROWS_SETTING = "spark.theragraph.join.tileRows"
 DEFAULT_TILE_ROWS = 2000
 
+_MORE_THAN_ANY_PARTITIONS = 1 << 24
+
 
 def hub_threshold(spark: SparkSession) -> int:
     """The number of rows above which a key counts as a hub."""
@@ -33,22 +35,23 @@ def is_small(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) <= limit
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows to all shuffle partitions before a step that multiplies them.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal distinct rows evenly to all tasks, before a step that multiplies them.
 
-    Adaptive execution would merge partitions that are small now; a stated count keeps them apart.
+    Adaptive execution would merge partitions that are small now; a stated count keeps them apart. The key is a
+    hash of its own, or else Spark would drop this shuffle after one by the same columns, and merge that one.
     """
-    return rows.repartition(task_count(rows.sparkSession), *(keys or rows.columns))
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*rows.columns))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, any number of which may share a key, to a table with few rows per key.
 
-    Spark splits a skewed partition only if both sides of the join come straight from a shuffle. A table
-    that was just grouped by the key would be joined in place, so a large one is dealt out anew.
+    Spark splits a skewed partition only if both sides of the join come straight from a shuffle, but would join a
+    table that was just grouped by the key in place. A coalesce that merges nothing makes it shuffle that too.
     """
     if not (is_small(rows) or is_small(table)):
-        table = table.hint("rebalance")
+        table = table.coalesce(_MORE_THAN_ANY_PARTITIONS)
     return rows.join(table, _as_list(on), how)
 
 
@@ -113,7 +116,7 @@ def _tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame
             F.pmod(F.xxhash64(*rows.columns), own_bands).alias(f"_{own}_band"),
             F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(f"_{other}_band"),
         )
-        return spread(salted, *tile)
+        return salted.repartition(task_count(rows.sparkSession), *tile)
 
     joined = tiled(left, "left", "right").join(tiled(right, "right", "left").hint("merge"), tile)
     return joined.drop("_left_band", "_right_band")

@@ -4,15 +4,13 @@ These jobs read edge rows as they were delivered. A compound is any source whose
 and no end needs a node row, so their figures can differ from the stored graph's; see `reconcile_counts`.
 """
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from theragraph.functions import layouts
 from theragraph.graph import Graph
 from theragraph.operators.degrees import degree_by_class, degree_frequencies, distinct_in_degree, targets_by_class
-from theragraph.operators.filters import edges_from_prefix, edges_of_type
+from theragraph.operators.filters import edges_from_prefix, edges_of_type, union_all
 from theragraph.operators.joins import keep_matching, lookup
 from theragraph.operators.lookups import resolve_names
 from theragraph.operators.ranking import Order, number_rows, top_k
@@ -75,7 +73,7 @@ def write_count_report(
         bodies.append(format_rows(table, layout).select(F.lit(section).alias("section"), "rank", "line"))
         gap = "\n" if headings else ""
         headings.append(f"{gap}{title.format(k=k)}\n{layout.headings()}")
-    body = materialize(functools.reduce(DataFrame.union, bodies))
+    body = materialize(union_all(bodies))
     heading_rows = spark.tvf.posexplode(F.lit(headings)).selectExpr("pos + 1", "0", "col")
     export_report(body.union(heading_rows), ["section", "rank"], report_path)
     return body.orderBy("section", "rank")

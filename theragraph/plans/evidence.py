@@ -1,7 +1,5 @@
 """Evidence that a compound may help against a disease, drawn from the disease's own genes."""
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from theragraph.algorithms.paths import within_two_hops
 from theragraph.graph import Graph
 from theragraph.operators.dedup import distinct_rows, net_signs
 from theragraph.operators.degrees import count_rows, with_count
+from theragraph.operators.filters import union_all
 from theragraph.operators.joins import drop_matching, fan_out, keep_matching, lookup
 from theragraph.operators.overlap import join_overlapping
 from theragraph.operators.ranking import top_k_per_group
@@ -134,7 +133,7 @@ def covering_combinations(graph: Graph, size: int = 3) -> DataFrame:
         covered = lookup(uncovered, best, PAIR, "semi").select(*_DISEASE_GENE)
         uncovered = lookup(uncovered, covered, _DISEASE_GENE, "anti")
     so_far = Window.partitionBy("disease_id").orderBy("pick_no")
-    return functools.reduce(DataFrame.union, picks).withColumn("covered_genes", F.sum("new_genes").over(so_far))
+    return union_all(picks).withColumn("covered_genes", F.sum("new_genes").over(so_far))
 
 
 def signature_reversal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from theragraph.algorithms.components import strong_components
 from theragraph.algorithms.contraction import name_groups
 from theragraph.algorithms.density import core_numbers, count_triangles
 from theragraph.algorithms.network import Network
-from theragraph.algorithms.paths import all_levels, breadth_first, sampled_betweenness
+from theragraph.algorithms.paths import breadth_first, sampled_betweenness
 from theragraph.graph import Graph
 from theragraph.operators.degrees import count_rows
+from theragraph.operators.filters import union_all
 from theragraph.sources.tables import first_release
 from theragraph.sources.workspace import materialize
 from theragraph.vocabulary import BINDINGS, GENE, GENE_CONTROL
@@ -62,7 +63,7 @@ def downstream_genes(graph: Graph, max_hops: int = 3) -> DataFrame:
     starts = graph.pairs(BINDINGS).selectExpr("compound_id", "gene_id as vertex", "gene_id as via_target")
     smallest = F.min("via_target").alias("via_target")
     levels = breadth_first(starts, materialize(graph.pairs(GENE_CONTROL)), smallest, ["compound_id"], max_hops)
-    return all_levels(levels).selectExpr("compound_id", "vertex as gene_id", "hops", "via_target")
+    return union_all(levels).selectExpr("compound_id", "vertex as gene_id", "hops", "via_target")
 
 
 def distance_to_targets(graph: Graph) -> DataFrame:
@@ -70,7 +71,7 @@ def distance_to_targets(graph: Graph) -> DataFrame:
     starts = graph.pairs(BINDINGS).selectExpr("gene_id as vertex", "gene_id as nearest_target").distinct()
     smallest = F.min("nearest_target").alias("nearest_target")
     levels = breadth_first(starts, materialize(graph.interactions()), smallest, symmetric=True)
-    reached = all_levels(levels).selectExpr("vertex as gene_id", "hops", "nearest_target")
+    reached = union_all(levels).selectExpr("vertex as gene_id", "hops", "nearest_target")
     return graph.ids(GENE).join(reached, "gene_id", "left")
 
 

@@ -59,7 +59,8 @@ def two_step_walks(graph: Graph, edge_types: DataFrame) -> DataFrame:
 
 def graph_pieces(graph: Graph) -> DataFrame:
     """Every id with the smallest id and the size of its connected component."""
-    return weak_components(graph.all_ids(), graph.links()).toDF("id", "component_id", "component_size")
+    links = graph.edges.where("metaedge != ''").selectExpr("source as src", "target as dst")
+    return weak_components(graph.all_ids(), links).toDF("id", "component_id", "component_size")
 
 
 def rank_nodes(graph: Graph) -> DataFrame:

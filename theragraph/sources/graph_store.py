@@ -1,5 +1,7 @@
 """The stored property graph, which grows load by load and never loses a node or an edge."""
 
+import dataclasses
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ _EDGE_SCHEMA = "source string, metaedge string, target string, first_load bigint
 _LEDGER_COLUMNS = ("load_no", "nodes_added", "edges_added", "edge_rows_rejected", "total_nodes", "total_edges")
 
 NODES = Table("nodes", "label string, id string, name string, first_load bigint", "label", latest(NODE_KEY))
+# Every name that a node has had. Where only ids matter, reading these saves the fold.
+NODE_VERSIONS = dataclasses.replace(NODES, fold=None)
 EDGES = Table("edges", _EDGE_SCHEMA, "metaedge")
 # Any text is accepted as a code, but not any text can name a folder.
 ODDLY_CODED_EDGES = Table("oddly_coded_edges", _EDGE_SCHEMA)
@@ -82,7 +86,7 @@ class GraphStore:
         if load_no < self.next_load:
             return
         unseen = new_rows(count_rows(rows, TRIPLE, "copies"), self.edges(), TRIPLE)
-        checked = check_edges(unseen, self.nodes()).withColumn("first_load", _bigint(load_no))
+        checked = check_edges(unseen, self._store.read(NODE_VERSIONS)).withColumn("first_load", _bigint(load_no))
         accepted = F.isnull("reason")
         names_folder = F.col("metaedge").rlike(r"\A[A-Za-z0-9][ -~]{0,63}\z")
         counts = Observation()

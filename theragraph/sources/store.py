@@ -56,6 +56,11 @@ class Store:
         """The progress markers that were committed along with the tables."""
         return dict(self._state["notes"])
 
+    @property
+    def is_blank(self) -> bool:
+        """Whether nothing has ever been committed here."""
+        return not self._state["version"]
+
     def folders(self, table: Table) -> list[str]:
         """The folders that hold the table now."""
         return [f"{self.root}/{table.name}/{name}" for name in self._state["tables"].get(table.name, [])]
