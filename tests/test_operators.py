@@ -21,10 +21,11 @@ from theragraph.learning.shortlists import popular_items
 from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.degrees import with_count
 from theragraph.operators.edit_distance import close_texts
-from theragraph.operators.joins import drop_matching, fan_out, keep_matching
+from theragraph.operators.joins import drop_matching, fan_out, keep_matching, lookup
 from theragraph.operators.overlap import join_overlapping, similar_sets
 from theragraph.operators.ranking import number_rows, sort_by_name
 from theragraph.plans.requests import fuzzy_name_search
+from theragraph.session import FORCE_SKEW_SPLIT
 
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 keys = st.lists(st.sampled_from([0, 0, 0, 1, 2, None]), max_size=40)
@@ -55,15 +56,18 @@ def test_the_pairs_of_a_hub_are_spread_over_all_tasks(request, session):
     assert max(sizes) < 0.4 * sum(sizes)
 
 
-def test_a_hub_is_split_in_a_lookup_of_a_grouped_table(spark):
+@pytest.mark.parametrize("forced", ["true", "false"])
+def test_a_hub_is_split_in_successive_lookups_of_grouped_tables(spark, forced):
     session = spark.newSession()
+    session.conf.set(FORCE_SKEW_SPLIT, forced)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     rows = session.range(0, 90_000, numPartitions=12).selectExpr("id", "if(id % 3 = 0, -1, id) as key")
-    counted = with_count(rows, "key", "size").withColumn("task", F.spark_partition_id())
-    hub_rows_per_task = Counter(row.task for row in counted.collect() if row.size == 30_000)
+    described = lookup(with_count(rows, "key", "size"), rows.groupBy("key").max("id"), "key")
+    placed = described.withColumn("task", F.spark_partition_id()).collect()
+    hub_rows_per_task = Counter(row.task for row in placed if row.size == 30_000)
     assert hub_rows_per_task.total() == 30_000
     assert max(hub_rows_per_task.values()) <= 5000
 

@@ -1,6 +1,6 @@
 """Recommending further genes that a compound may act on."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from theragraph.graph import Graph
@@ -17,24 +17,35 @@ from theragraph.vocabulary import COMPOUND_GENES
 
 LIKELY_TARGETS = Table("likely_targets", "compound_id string, rank int, gene_id string, score double")
 
+PROMISCUOUS_FROM_GENES = 100
+
 
 def mechanism_classes(links: DataFrame, sweeps: int = 4) -> DataFrame:
     """`(owner, mechanism)`: classes of compounds with genes in common, from written `(owner, item)` links.
 
     Each compound starts as a class of its own. Then, in turns, every gene takes the commonest class of its
     compounds and every compound that of its genes. A gene's vote weighs the less the more compounds it has, and
-    nothing if it has only one.
+    nothing if it has only one. A promiscuous compound's vote is damped too, or its class would swallow the others.
     """
-    weight = "if(owners > 1, bigint(1e6 / sqrt(owners)), 0) as weight"
-    weighted = materialize(with_count(links, "item", "owners").selectExpr("owner", "item", weight))
+    degrees = lookup(with_count(links, "item", "owners"), count_rows(links, ["owner"], "items"), "owner")
+    # Whole numbers add up to the same sum in any order, which makes ties repeatable.
+    weighted = materialize(
+        degrees.selectExpr(
+            "owner",
+            "item",
+            f"bigint(1e6 / sqrt(greatest(items, {PROMISCUOUS_FROM_GENES}))) as owner_vote",
+            "if(owners > 1, bigint(1e6 / sqrt(owners)), 0) as item_vote",
+        )
+    )
 
-    def elected(classes: DataFrame, voter: str, subject: str, vote: Column) -> DataFrame:
-        tally = lookup(weighted, classes, voter).groupBy(subject, "mechanism").agg(F.sum(vote).alias("votes"))
+    def elected(classes: DataFrame, voter: str, subject: str) -> DataFrame:
+        ballots = lookup(weighted, classes, voter)
+        tally = ballots.groupBy(subject, "mechanism").agg(F.sum(f"{voter}_vote").alias("votes"))
         return tally.groupBy(subject).agg(F.expr("max((votes, mechanism)).mechanism as mechanism"))
 
     classes = distinct_rows(links, ["owner"]).withColumn("mechanism", F.xxhash64("owner"))
     for _ in range(sweeps):
-        classes = materialize(elected(elected(classes, "owner", "item", F.lit(1)), "item", "owner", F.col("weight")))
+        classes = materialize(elected(elected(classes, "owner", "item"), "item", "owner"))
     return classes
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from theragraph.session import task_count
+from theragraph.session import FORCE_SKEW_SPLIT, task_count
 from theragraph.sources.workspace import materialize
 
 # A task of `fan_out` pairs about this many rows of a hub with as many from the other side.
@@ -47,12 +47,14 @@ def spread(rows: DataFrame) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, any number of which may share a key, to a table with few rows per key.
 
-    Spark splits a skewed partition only if both sides of the join come straight from a shuffle, but would join a
-    table that was just grouped by the key in place. A coalesce that merges nothing makes it shuffle that too.
+    Spark splits a skewed partition only if both sides of the join come straight from a shuffle, whereas it would
+    join a table that was just grouped by the key in place. And unless the session forces the split, no later step
+    may build on the join's partitioning. A large join is shaped to meet both conditions.
     """
-    if not (is_small(rows) or is_small(table)):
-        table = table.coalesce(_MORE_THAN_ANY_PARTITIONS)
-    return rows.join(table, _as_list(on), how)
+    if is_small(rows) or is_small(table):
+        return rows.join(table, _as_list(on), how)
+    joined = _forget_partitioning(rows).join(_forget_partitioning(table), _as_list(on), how)
+    return joined if rows.sparkSession.conf.get(FORCE_SKEW_SPLIT) == "true" else _forget_partitioning(joined)
 
 
 def keep_matching(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -78,10 +80,11 @@ def fan_out(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataF
     """
     keys = _as_list(on)
     if not is_small(right):
+        left = left if is_small(left) else materialize(left)
         right = materialize(narrowed(right, left, keys))
     if is_small(right):
         return spread(left).join(F.broadcast(right), keys)
-    return _tiled_join(materialize(left), right, keys)
+    return _tiled_join(left, right, keys)
 
 
 def new_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,6 +95,11 @@ def new_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     return incoming.join(narrowed(known, incoming, keys), list(keys), "anti")
 
 
+def _forget_partitioning(rows: DataFrame) -> DataFrame:
+    """A coalesce that merges nothing moves no row, but hides from the planner how the rows are distributed."""
+    return rows.coalesce(_MORE_THAN_ANY_PARTITIONS)
+
+
 def _filter_by_keys(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
     keys = table.select(*on)
     joined = rows.join(keys, on, how) if is_small(keys) else lookup(rows, keys.distinct(), on, how)

@@ -88,11 +88,11 @@ def stored_candidate_pairs(store: Store) -> DataFrame:
 
 def refresh_candidate_pairs(store: Store, release: Graph) -> DataFrame:
     """Bring the stored pairs in line with a release. Only the gained and lost ones are written and returned."""
-    new = candidate_pairs(release).withColumn("change", F.lit(1))
-    old = stored_candidate_pairs(store).withColumn("change", F.lit(-1))
-    changes = new.union(old).groupBy(*PAIR).agg(F.sum("change").alias("change")).where("change != 0")
+    new = candidate_pairs(release).withColumn("delta", F.lit(1))
+    old = stored_candidate_pairs(store).withColumn("delta", F.lit(-1))
+    moved = new.union(old).groupBy(*PAIR).agg(F.sum("delta").alias("delta")).where("delta != 0")
     with store.transaction() as change:
-        return change.append(CANDIDATE_PAIRS, changes.withColumn("status", F.expr("if(change > 0, 'gained', 'lost')")))
+        return change.append(CANDIDATE_PAIRS, moved.withColumn("status", F.expr("if(delta > 0, 'gained', 'lost')")))
 
 
 def gene_balance(disease_signs: DataFrame, compound_signs: DataFrame) -> DataFrame:

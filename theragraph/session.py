@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Streams remember every key that they have seen, so their state has to spill to disk.
@@ -18,7 +19,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hub is worth splitting even where that costs the next operator a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    FORCE_SKEW_SPLIT: "true",
     "spark.sql.session.timeZone": "UTC",
     # Iterative jobs repeat a few hundred generated classes; the default cache of 100 would recompile them.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -129,7 +129,10 @@ class TsvFiles:
             names = [row.file_name for row in self.unusable().orderBy("file_name").take(_NAMES_IN_WARNING)]
             logger.warning(
                 "Skipping %d file(s) of %s without the columns %s, among them: %s",
-                *(self.unusable_count, self.kind.name, ", ".join(self.kind.required), ", ".join(names)),
+                self.unusable_count,
+                self.kind.name,
+                ", ".join(self.kind.required),
+                ", ".join(names),
             )
 
 
