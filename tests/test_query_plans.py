@@ -4,9 +4,12 @@ import re
 
 from pyspark.sql import DataFrame
 
+from tests.building import tuples
+from theragraph.graph import Graph
 from theragraph.plans import candidates, counts
 from theragraph.plans.profiles import describe_diseases, first_release_profiles
-from theragraph.vocabulary import TREATMENTS
+from theragraph.sources.workspace import materialize_all
+from theragraph.vocabulary import TREATMENTS, TRIPLE
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -38,3 +41,12 @@ def test_a_profile_lookup_is_one_filtered_scan(spark, small_dir):
 
 def test_large_tables_are_never_broadcast(strained_spark, small_dir):
     assert "Broadcast" not in plan_of(candidates.match_regulation_paths(strained_spark, small_dir))
+
+
+def test_counting_opponents_of_a_shared_hub_site_does_not_list_the_pairs(spark):
+    size = 100_000
+    numbers = spark.range(size).selectExpr("concat('d', id) as d", "concat('g', id) as g", "concat('c', id) as c")
+    nodes = numbers.selectExpr("stack(4, d, 'Disease', g, 'Gene', c, 'Compound', 'hub', 'Anatomy')")
+    edges = numbers.selectExpr("stack(4, d, 'DlA', 'hub', 'hub', 'AuG', g, c, 'CdG', g, c, 'CtD', d)")
+    counted = candidates.count_opponents(Graph(*materialize_all(nodes.toDF("id", "kind"), edges.toDF(*TRIPLE))))
+    assert tuples(counted.groupBy("opposing_compounds", "recovered").count()) == [(size, 1, size)]

@@ -1,5 +1,6 @@
 """Stores and the workspace: what is visible after replacements, reruns and stops."""
 
+from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -12,7 +13,7 @@ from theragraph.plans.candidates import candidate_pairs, refresh_candidate_pairs
 from theragraph.plans.loading import apply_loads, stored_elements
 from theragraph.plans.profiles import replace_profiles
 from theragraph.sources import store as store_module
-from theragraph.sources.folds import aggregated
+from theragraph.sources.folds import aggregated, latest
 from theragraph.sources.graph_store import GraphStore
 from theragraph.sources.profile_store import ProfileStore
 from theragraph.sources.store import Store, Table
@@ -26,7 +27,8 @@ from theragraph.sources.workspace import (
 )
 
 NUMBERS = Table("numbers", "id bigint")
-TOTALS = Table("totals", "id bigint, total bigint", fold=aggregated(["id"], total="sum"))
+TOTALS = Table("totals", "id bigint, size bigint", fold=aggregated(["id"], size="sum"))
+SIZES = Table("sizes", "id bigint, size bigint", fold=latest(["id"]))
 
 
 def test_an_interrupted_transaction_changes_nothing(spark, tmp_path):
@@ -57,14 +59,17 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path):
         second.replace(NUMBERS, spark.range(2))
 
 
-def test_compaction_keeps_the_folded_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLDERS_BEFORE_COMPACTION", 2)
+def test_merging_folders_keeps_the_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 2)
+    for size in (1, 3, 2, 2, 1):
+        with Store(spark, str(tmp_path)).transaction() as change:
+            for table in (NUMBERS, TOTALS, SIZES):
+                assert change.append(table, spark.range(size).selectExpr("id", f"{size}L as size")).count() == size
     store = Store(spark, str(tmp_path))
-    for size in (1, 2, 3, 2):
-        with store.transaction() as change:
-            assert change.append(TOTALS, spark.range(size).selectExpr("id", "1L as total")).count() == size
-    assert len(store.folders(TOTALS)) == 2
-    assert tuples(store.read(TOTALS)) == [(0, 4), (1, 3), (2, 1)]
+    assert len(store.folders(NUMBERS)) == 2
+    assert Counter(row.id for row in store.read(NUMBERS).collect()) == {0: 5, 1: 3, 2: 1}
+    assert tuples(store.read(TOTALS)) == [(0, 9), (1, 7), (2, 3)]
+    assert tuples(store.read(SIZES)) == [(0, 1), (1, 2), (2, 3)]
 
 
 def test_loading_twice_equals_loading_once(spark, awkward_dir, tmp_path):

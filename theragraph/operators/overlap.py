@@ -1,9 +1,6 @@
-"""Finding all similar sets exactly, without pairing everything that shares a popular item.
+"""Exact overlaps of sets, without pairing everything that shares a popular item.
 
-Every set is ordered with its rarest items first. If a set needs n shared items to match anything, one of
-them must come before its last n - 1 items. So only these heads are joined (prefix filtering; Chaudhuri,
-Ganti and Kaushik, 2006), and hubs, which fill the tails, are looked up just for the pairs that remain.
-Sets stay rows throughout and are never gathered into arrays.
+Sets are rows of an owner and an item throughout, and are never gathered into arrays.
 """
 
 from collections.abc import Sequence
@@ -23,7 +20,12 @@ _PAIR = ("a", "b", "size_a", "size_b")
 
 
 def similar_sets(members: DataFrame, min_jaccard: float, min_shared: int = 1, min_size: int = 1) -> DataFrame:
-    """All `(a, b, shared, jaccard)` with a < b that reach the thresholds, from distinct (set, item) rows."""
+    """All `(a, b, shared, jaccard)` with a < b that reach the thresholds, from distinct (set, item) rows.
+
+    Every set is ordered with its rarest items first. If a set needs n shared items to match anything, one of them
+    must come before its last n - 1 items. So only these heads are joined (prefix filtering; Chaudhuri, Ganti and
+    Kaushik, 2006), and hubs, which fill the tails, are looked up just for the pairs that remain.
+    """
     relaxed = min_jaccard - _SLACK
     items = materialize(_heads_and_tails(materialize(members.toDF("owner", "item")), relaxed, min_shared, min_size))
     candidates = materialize(_meeting_heads(items, relaxed, min_shared))
@@ -64,6 +66,24 @@ def join_overlapping(
     return met.unionByName(lookup(probes, right, [right_owner, *on]))
 
 
+def union_sizes(holdings: DataFrame, members: DataFrame) -> DataFrame:
+    """`(owner, size, largest)` from written tables of distinct (owner, set) and (set, item) rows.
+
+    `size` counts the distinct items in all of an owner's sets, and `largest` is the first of its sets with the most.
+    That set is only counted. Just the items of the others are listed, to add those it lacks, so a huge set is not
+    copied for each of its owners. Owners without any item are left out.
+    """
+    holdings, members = holdings.toDF("owner", "set_id"), members.toDF("set_id", "item")
+    sized = lookup(holdings, count_rows(members, ["set_id"], "size"), "set_id")
+    largest = materialize(
+        sized.groupBy("owner").agg(F.expr("min_by(set_id, (-size, set_id)) as largest"), F.max("size").alias("size"))
+    )
+    others = lookup(holdings, largest.drop("size"), "owner").where("set_id != largest")
+    lacking = drop_matching(fan_out(others, members, "set_id"), members.toDF("largest", "item"), ["largest", "item"])
+    added = count_rows(distinct_rows(lacking, ["owner", "item"]), ["owner"], "added")
+    return largest.join(added, "owner", "left").selectExpr("owner", "size + coalesce(added, 0) as size", "largest")
+
+
 def identical_sets(members: DataFrame) -> DataFrame:
     """`(owner, original)`: the first set that has just the same items, going by a 128-bit fingerprint."""
     fingerprint = F.expr("struct(count(*), bit_xor(xxhash64(1, item)), bit_xor(xxhash64(2, item))) as fingerprint")

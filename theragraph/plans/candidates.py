@@ -4,8 +4,9 @@ A compound *opposes* a disease on a gene if a body site of the disease regulates
 compound regulates it the other way. It is a *candidate* if it opposes the disease on some gene and neither
 treats nor palliates it yet.
 
-There are far more paths than pairs. So, but for the listing of paths, body sites are dropped and repeats
-removed before the compounds are joined in, and names are attached last.
+There are far more paths than pairs, so repeats are removed between the two joins. Where only the pairs matter,
+each body site's compounds are found once for all its diseases. Where genes are counted, each disease's genes are
+found first. Names are attached last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,17 @@ from pyspark.sql import functions as F
 from theragraph.functions import layouts
 from theragraph.graph import Graph
 from theragraph.operators.dedup import distinct_rows, net_signs
-from theragraph.operators.joins import fan_out
+from theragraph.operators.degrees import count_rows
+from theragraph.operators.joins import fan_out, keep_matching, lookup
 from theragraph.operators.lookups import Wanted, attach_names, lookup_by_id
+from theragraph.operators.overlap import union_sizes
 from theragraph.operators.ranking import sort_by_name, top_k_per_group
 from theragraph.operators.traversal import Hop, exclude_linked, flag_linked, join_opposing, match_path
 from theragraph.sources.folds import latest
 from theragraph.sources.graph_store import GraphStore
 from theragraph.sources.store import Store, Table
 from theragraph.sources.tables import first_release, latest_release
-from theragraph.sources.workspace import scratch_folder
+from theragraph.sources.workspace import materialize, scratch_folder
 from theragraph.vocabulary import (
     ANATOMY_REGULATION,
     BODY_SITES,
@@ -43,21 +46,42 @@ CANDIDATE_LISTS = Table("candidate_lists", "disease_id string, compound_id strin
 CANDIDATE_PAIRS = Table("candidate_pairs", "disease_id string, compound_id string, status string", fold=latest(PAIR))
 
 
-def site_regulation(graph: Graph, disease_ids: Wanted = None) -> DataFrame:
-    """How the body sites of each wanted disease regulate genes: distinct `(disease_id, gene_id, sign)`."""
-    sites = lookup_by_id(graph.pairs(BODY_SITES), "disease_id", disease_ids)
-    regulated = fan_out(sites, graph.signed_pairs(ANATOMY_REGULATION), "anatomy_id")
+def site_regulation(graph: Graph) -> DataFrame:
+    """How the body sites of each disease regulate genes: distinct `(disease_id, gene_id, sign)`."""
+    regulated = fan_out(graph.pairs(BODY_SITES), graph.signed_pairs(ANATOMY_REGULATION), "anatomy_id")
     return distinct_rows(regulated, ["disease_id", "gene_id", "sign"])
 
 
-def oppositions(graph: Graph, disease_ids: Wanted = None) -> DataFrame:
+def oppositions(graph: Graph) -> DataFrame:
     """One row per disease, compound, gene on which it opposes, and sign of the body site."""
-    return join_opposing(site_regulation(graph, disease_ids), graph.signed_pairs(COMPOUND_REGULATION))
+    return join_opposing(site_regulation(graph), graph.signed_pairs(COMPOUND_REGULATION))
+
+
+def sites_and_opponents(graph: Graph, disease_ids: Wanted = None) -> tuple[DataFrame, DataFrame]:
+    """The wanted diseases' `(disease_id, anatomy_id)`, and the `(anatomy_id, compound_id)` that oppose those sites."""
+    sites = materialize(lookup_by_id(graph.pairs(BODY_SITES), "disease_id", disease_ids))
+    regulated = keep_matching(graph.signed_pairs(ANATOMY_REGULATION), sites, "anatomy_id")
+    opposed = join_opposing(regulated, graph.signed_pairs(COMPOUND_REGULATION))
+    return sites, distinct_rows(opposed, ["anatomy_id", "compound_id"])
 
 
 def candidate_pairs(graph: Graph, disease_ids: Wanted = None) -> DataFrame:
     """The distinct `(disease_id, compound_id)` that the rule proposes."""
-    return exclude_linked(distinct_rows(oppositions(graph, disease_ids), PAIR), graph.edges, TREATMENTS)
+    sites, opponents = sites_and_opponents(graph, disease_ids)
+    return exclude_linked(distinct_rows(fan_out(opponents, sites, "anatomy_id"), PAIR), graph.edges, TREATMENTS)
+
+
+def count_opponents(graph: Graph, disease_ids: Wanted = None) -> DataFrame:
+    """Count each opposed disease's `opposing_compounds` and the known drugs `recovered` among them.
+
+    The pairs are not listed, so this stays cheap when many diseases share a body site that most compounds oppose.
+    """
+    sites, opponents = sites_and_opponents(graph, disease_ids)
+    opponents = materialize(opponents)
+    treated_sites = fan_out(graph.pairs(TREATMENTS), sites, "disease_id")
+    recovered = distinct_rows(lookup(treated_sites, opponents, opponents.columns, "semi"), PAIR)
+    opposing = union_sizes(sites, opponents).selectExpr("owner as disease_id", "size as opposing_compounds")
+    return opposing.join(count_rows(recovered, ["disease_id"], "recovered"), "disease_id", "left").fillna(0)
 
 
 def find_candidates(graph: Graph, disease_ids: Wanted = None) -> DataFrame:
@@ -119,18 +143,9 @@ def shortlist_candidates(graph: Graph, k: int = 10) -> DataFrame:
 
 def rule_quality(graph: Graph) -> DataFrame:
     """For every disease, how many of its known drugs oppose it, as recall and precision of the rule."""
-    known = graph.pairs(TREATMENTS).selectExpr(*PAIR, "true as known", "false as opposing")
-    opposing = oppositions(graph).selectExpr(*PAIR, "false", "true")
-    every_disease = graph.ids(DISEASE).selectExpr("disease_id", "null", "false", "false")
-    pairs = known.union(opposing).union(every_disease).groupBy(*PAIR).agg(
-        F.max("known").alias("known"), F.max("opposing").alias("opposing")
-    )
-    counts = pairs.groupBy("disease_id").agg(
-        F.expr("count_if(known) as known_drugs"),
-        F.expr("count_if(opposing) as opposing_compounds"),
-        F.expr("count_if(known and opposing) as recovered"),
-    )
-    return counts.selectExpr(
+    known = count_rows(graph.pairs(TREATMENTS), ["disease_id"], "known_drugs")
+    counts = graph.ids(DISEASE).join(known, "disease_id", "left").join(count_opponents(graph), "disease_id", "left")
+    return counts.fillna(0).selectExpr(
         "*",
         "try_divide(recovered, known_drugs) as rule_recall",
         "try_divide(recovered, opposing_compounds) as rule_precision",

@@ -9,7 +9,7 @@ from theragraph.operators.dedup import distinct_rows, net_signs
 from theragraph.operators.degrees import count_rows, with_count
 from theragraph.operators.filters import union_all
 from theragraph.operators.joins import drop_matching, fan_out, keep_matching, lookup
-from theragraph.operators.overlap import join_overlapping
+from theragraph.operators.overlap import join_overlapping, union_sizes
 from theragraph.operators.ranking import top_k_per_group
 from theragraph.operators.traversal import flag_linked
 from theragraph.sources.tables import first_release
@@ -67,32 +67,17 @@ def degree_weighted_paths(graph: Graph, damping: float = 0.4) -> DataFrame:
 
 
 def targets_of_untreated(graph: Graph) -> DataFrame:
-    """For every disease without a drug: its genes, those that compounds bind, and the most bound one.
-
-    The compounds of that best gene are only counted. Just those of the other genes are listed, to add the ones
-    that the best gene lacks, so a hub's compounds are not paired with all its diseases.
-    """
+    """For every disease without a drug: its genes, those that compounds bind, and the most bound one."""
     untreated = drop_matching(graph.ids(DISEASE), graph.pairs(TREATMENTS), "disease_id")
     untreated, genes, bindings = materialize_all(untreated, graph.pairs(DISEASE_GENES), graph.pairs(BINDINGS))
-    binders = count_rows(bindings, ["gene_id"], "binders")
     genes = keep_matching(genes, untreated, "disease_id")
-    coverage = materialize(
-        lookup(genes, binders, "gene_id", "left")
-        .groupBy("disease_id")
-        .agg(
-            F.expr("count(*) as gene_count"),
-            F.expr("count(binders) as bound_genes"),
-            F.expr("min_by(gene_id, (-binders, gene_id)) filter (where binders > 0) as best_gene"),
-            F.expr("max(binders) as best_binders"),
-        )
-    )
-    lesser = lookup(genes, coverage.select("disease_id", "best_gene"), "disease_id").where("gene_id != best_gene")
-    best_binding = ["compound_id", "best_gene"]
-    further = drop_matching(fan_out(lesser, bindings, "gene_id"), bindings.toDF(*best_binding), best_binding)
-    further_counts = count_rows(distinct_rows(further, PAIR), ["disease_id"], "further_binders")
-    report = untreated.join(coverage, "disease_id", "left").join(further_counts, "disease_id", "left").fillna(0)
-    return report.selectExpr(
-        "disease_id", "gene_count", "bound_genes", "best_binders + further_binders as compound_count", "best_gene"
+    bound = keep_matching(genes, bindings, "gene_id")
+    binders = union_sizes(genes, bindings.select("gene_id", "compound_id"))
+    return (
+        untreated.join(count_rows(genes, ["disease_id"], "gene_count"), "disease_id", "left")
+        .join(count_rows(bound, ["disease_id"], "bound_genes"), "disease_id", "left")
+        .join(binders.toDF("disease_id", "compound_count", "best_gene"), "disease_id", "left")
+        .fillna(0)
     )
 
 

@@ -21,7 +21,7 @@ from theragraph.operators.requests import (
     requests_for,
     strip_arguments,
 )
-from theragraph.plans.candidates import candidate_listing, candidate_pairs, first_release_rule_store
+from theragraph.plans.candidates import candidate_listing, count_opponents, first_release_rule_store
 from theragraph.plans.profiles import first_release_profiles
 from theragraph.sources.graph_store import GraphStore
 from theragraph.sources.profile_store import ProfileStore
@@ -32,19 +32,19 @@ from theragraph.vocabulary import DISEASE
 
 def serve_requests(requests: DataFrame, profile_store: ProfileStore, graph_store: GraphStore) -> DataFrame:
     """Validate every request, route it to its store, and give `(request_id, status, result_count)`."""
+    question = ["command", "argument"]
     by_id_and_name = f"stack(2, '{PROFILE_COMMAND}', disease_id, '{NAME_COMMAND}', name) as (command, argument)"
-    profile_results = profile_store.read().selectExpr(by_id_and_name)
-    candidates = candidate_pairs(graph_store.graph(), requested_arguments(requests, CANDIDATES_COMMAND))
-    results = profile_results.union(candidates.select(F.lit(CANDIDATES_COMMAND), "disease_id"))
+    profiles = count_rows(profile_store.read().selectExpr(by_id_and_name), question, "found")
+    opponents = count_opponents(graph_store.graph(), requested_arguments(requests, CANDIDATES_COMMAND))
+    candidates = opponents.select(F.lit(CANDIDATES_COMMAND), "disease_id", F.expr("opposing_compounds - recovered"))
 
-    question = ["command", "argument"]
     unique = distinct_rows(strip_arguments(requests), ["request_id", *question])
-    answered = lookup(unique, count_rows(results, question, "found"), question, "left")
+    answered = lookup(unique, profiles.union(candidates), question, "left").fillna(0, ["found"])
     fault = F.when(F.col("command").isin(*COMMANDS), F.when(F.isnull("argument"), "blank")).otherwise("bad_command")
     return answered.select(
         "request_id",
-        F.coalesce(fault, F.when(F.isnull("found"), "empty").otherwise("ok")).alias("status"),
-        F.when(fault.isNull(), F.zeroifnull("found")).alias("result_count"),
+        F.coalesce(fault, F.when(F.col("found") == 0, "empty").otherwise("ok")).alias("status"),
+        F.when(fault.isNull(), F.col("found")).alias("result_count"),
     )
 
 

@@ -29,8 +29,8 @@ LEDGER = Table("ledger", ", ".join(f"{name} bigint" for name in _LEDGER_COLUMNS)
 class GraphStore:
     """Nodes in one folder per label, edges in one folder per code, and a ledger of finished loads.
 
-    A load is two commits, `upsert_nodes` and then `merge_edges`, and each writes only what is new. Both
-    skip a load that they have already done, so after a stop the same calls can simply be made again.
+    A load is two commits, `upsert_nodes` and then `merge_edges`, and each writes only what is new. Both skip a
+    load that is finished, so after a stop the same calls can simply be made again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

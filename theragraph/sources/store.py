@@ -9,7 +9,7 @@ A store has one writer at a time. Nothing is deleted here; `Store.unused_folders
 import copy
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -20,7 +20,9 @@ from pyspark.sql.types import StructType
 from theragraph.sources.filesystem import FileSystem
 
 COMMIT_COLUMN = "commit"
-FOLDERS_BEFORE_COMPACTION = 32
+# So many appended folders are merged into one, and as many of those again. A table thus keeps few folders, and a
+# row is rewritten only a few times however long the table grows.
+FOLDERS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ class Store:
 
     def folders(self, table: Table) -> list[str]:
         """The folders that hold the table now."""
-        return [f"{self.root}/{table.name}/{name}" for name in self._state["tables"].get(table.name, [])]
+        return [f"{self.root}/{table.name}/{name}" for name in self._state["tables"].get(table.name, {})]
 
     def unused_folders(self, table: Table) -> list[str]:
         """Replaced and abandoned folders, which may be removed while no job runs on the store."""
@@ -72,7 +74,7 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. Later commits do not change the returned DataFrame."""
-        return _read(self, table, self.folders(table))
+        return _read(self, table, self._state["tables"].get(table.name, {}))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content, and return them as stored."""
@@ -90,9 +92,9 @@ class Store:
 
 
 class Transaction:
-    """Changes that are written but not yet visible."""
+    """Changes that are written but not yet visible. `tables` maps each table's folders to the appends they hold."""
 
-    def __init__(self, store: Store, version: int, tables: dict[str, list[str]], notes: dict[str, Any]):
+    def __init__(self, store: Store, version: int, tables: dict[str, dict[str, int]], notes: dict[str, Any]):
         self.notes = notes
         self._store = store
         self._version = version
@@ -100,29 +102,36 @@ class Transaction:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write the table's new content, and return it as written."""
-        self._tables[table.name] = []
+        self._tables[table.name] = {}
         return self.append(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write more rows, and return them as written."""
-        parent = f"{self._store.root}/{table.name}"
+        appends = self._tables.setdefault(table.name, {})
+        written = self._write(table, rows)
+        appends[written] = 1
+        while len(appends) >= FOLDERS_PER_MERGE:
+            newest = list(appends)[-FOLDERS_PER_MERGE:]
+            if appends[newest[0]] > appends[newest[-1]]:
+                break
+            merged = self._write(table, _read(self._store, table, newest))
+            appends[merged] = sum(appends.pop(name) for name in newest)
+        return _read(self._store, table, [written])
+
+    def _write(self, table: Table, rows: DataFrame) -> str:
         name = f"{COMMIT_COLUMN}={self._version:010d}-{uuid.uuid4().hex}"
         writer = rows.select(*StructType.fromDDL(table.schema).names).write.option("maxRecordsPerFile", 0)
-        writer.save(f"{parent}/{name}", table.file_format, partitionBy=table.partition_by)
+        writer.save(f"{self._store.root}/{table.name}/{name}", table.file_format, partitionBy=table.partition_by)
+        return name
 
-        names = self._tables.setdefault(table.name, [])
-        names.append(name)
-        if table.fold and len(names) > FOLDERS_BEFORE_COMPACTION:
-            self.replace(table, _read(self._store, table, [f"{parent}/{each}" for each in names]))
-        return _read(self._store, table, [f"{parent}/{name}"])
 
-
-def _read(store: Store, table: Table, folders: list[str]) -> DataFrame:
-    if not folders:
+def _read(store: Store, table: Table, names: Collection[str]) -> DataFrame:
+    if not names:
         # The limit tells the optimizer that there are no rows, so joins with the table vanish from the plan.
         return store.spark.createDataFrame([], table.schema).limit(0)
+    parent = f"{store.root}/{table.name}"
     reader = store.spark.read.schema(f"{table.schema}, {COMMIT_COLUMN} string")
-    rows = reader.load(folders, table.file_format, basePath=f"{store.root}/{table.name}")
-    if table.fold and len(folders) > 1:
+    rows = reader.load([f"{parent}/{name}" for name in names], table.file_format, basePath=parent)
+    if table.fold and len(names) > 1:
         rows = table.fold(rows)
     return rows.drop(COMMIT_COLUMN)
