@@ -137,22 +137,23 @@ def test_gene_communities_are_connected_modular_and_repeatable(spark, scattered_
     assert tuples(genes.gene_communities(scattered_spark, medium_dir)) == found
 
 
-def test_gene_betweenness_estimates_follow_the_true_values(spark, small_dir):
-    exact = brute_force.betweenness(select("* FROM interactions", small_dir))
-    rows = genes.approx_gene_betweenness(spark, small_dir).collect()
+def test_gene_betweenness_estimates_follow_the_true_values(spark, data_dir):
+    exact = brute_force.betweenness(select("* FROM interactions", data_dir))
+    rows = genes.approx_gene_betweenness(spark, data_dir).collect()
     assert {row.gene_id for row in rows} == exact.keys()
     assert correlation([row.betweenness for row in rows], [exact[row.gene_id] for row in rows]) > 0.9
     assert sum(row.betweenness for row in rows) == pytest.approx(sum(exact.values()), rel=0.1)
 
 
-def test_disease_gene_propagation_stays_within_its_tolerance(spark, medium_dir):
-    links = select("* FROM interactions", medium_dir)
+@pytest.mark.parametrize("data_dir", ["medium_dir", "awkward_dir"], indirect=True)
+def test_disease_gene_propagation_stays_within_its_tolerance(spark, data_dir):
+    links = select("* FROM interactions", data_dir)
     linked, exact = sorted(successors(links)), {}
-    for disease, seeds in successors(select("* FROM genes_of_diseases", medium_dir)).items():
+    for disease, seeds in successors(select("* FROM genes_of_diseases", data_dir)).items():
         if starts := seeds.intersection(linked):
             scores = zip(linked, brute_force.walk_shares(linked, links, starts, follow=0.5))
             exact.update({(disease, gene): score for gene, score in scores if score >= 0.015 and gene not in seeds})
 
-    found = {row[:2]: row[2] for row in tuples(diseases.disease_gene_propagation(spark, medium_dir))}
+    found = {row[:2]: row[2] for row in tuples(diseases.disease_gene_propagation(spark, data_dir))}
     assert {pair for pair, score in exact.items() if score >= 0.02} <= found.keys() <= exact.keys()
     assert all(-1e-12 <= exact[pair] - score < 0.005 for pair, score in found.items())

@@ -1,6 +1,7 @@
 """The learned models, judged on data that they have not seen and on planted structure."""
 
 import itertools
+import math
 import random
 from collections import Counter
 from collections.abc import Mapping
@@ -10,14 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import chance_to_outscore, successors, symmetric
-from tests.building import graph_of, tuples
+from tests.building import graph_of, link_frame, tuples
 from tests.comparing import select
-from theragraph.learning.embeddings import publish_embeddings
-from theragraph.learning.families import disease_families
-from theragraph.learning.plausibility import score_edges
+from theragraph.learning.embeddings import embed_nodes, publish_embeddings
+from theragraph.learning.families import disease_clusters, disease_families
+from theragraph.learning.plausibility import edge_plausibility_scores, score_edges
 from theragraph.learning.targets import publish_likely_targets
 from theragraph.learning.treatments import SCORING_START, publish_likely_treatments, score_reviews
-from theragraph.plans.enrichment import candidate_surprise
+from theragraph.plans.enrichment import candidate_significance, candidate_surprise
 from theragraph.sources.store import Store
 from theragraph.sources.tables import first_release, read_table
 from theragraph.vocabulary import COMPOUND_GENES, TREATMENTS, Relation
@@ -159,3 +160,29 @@ def test_significance_agrees_with_shuffling_by_hand(spark):
         assert row.expected_genes == pytest.approx(shuffled.mean(), abs=0.05)
         assert row.p_value == pytest.approx((shuffled >= row.opposing_genes).mean(), abs=0.04)
     assert rows["Compound::planted"].p_value < 0.005 and rows["Compound::planted"].z_score > 4
+
+
+def test_significance_covers_exactly_the_candidates_of_awkward_tables(spark, awkward_dir):
+    counted = "disease_id, compound_id, count(DISTINCT gene_id) FROM regulation_paths WHERE opposing AND NOT known_drug"
+    rows = candidate_significance(spark, awkward_dir).collect()
+    assert sorted(row[:3] for row in rows) == select(f"{counted} GROUP BY ALL ORDER BY ALL", awkward_dir)
+    assert all(0 < row.p_value <= 1 and row.expected_genes >= 0 for row in rows)
+
+
+def test_clusters_divide_up_the_diseases_of_awkward_tables(spark, awkward_dir):
+    rows = disease_clusters(spark, awkward_dir).collect()
+    assert sorted(row[:1] for row in rows) == select("* FROM diseases ORDER BY ALL", awkward_dir)
+    members = successors((row.cluster_id, row.disease_id) for row in rows)
+    assert all(row[1:3] == (min(members[row.cluster_id]), len(members[row.cluster_id])) for row in rows)
+
+
+def test_every_loaded_edge_of_awkward_tables_is_scored(spark, awkward_dir):
+    rows = edge_plausibility_scores(spark, awkward_dir).collect()
+    assert sorted(row[:3] for row in rows) == select("* FROM graph_edges ORDER BY ALL", awkward_dir)
+    assert all(0 <= row.plausibility <= 1 for row in rows)
+
+
+def test_embeddings_keep_their_length_where_smoothing_leaves_nothing(spark):
+    clique = link_frame(spark, itertools.permutations(range(5), 2))
+    lengths = [math.hypot(*row.embedding) for row in embed_nodes(clique).collect()]
+    assert lengths == pytest.approx([1] * 5)

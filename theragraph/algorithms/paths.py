@@ -64,7 +64,7 @@ def within_two_hops(starts: DataFrame, goals: DataFrame, links: DataFrame) -> Da
     if not (starts.where(start_is_hub).isEmpty() and goals.where(goal_is_hub).isEmpty()):
         from_hubs = fan_out(goals, starts.where(start_is_hub), "owner")
         to_hubs = fan_out(starts.where(~start_is_hub), goals.where(goal_is_hub), "owner")
-        found = found.union(_close_hub_pairs(from_hubs.unionByName(to_hubs), links))
+        found = found.unionByName(_close_hub_pairs(from_hubs.unionByName(to_hubs), links))
     return found.groupBy("owner", "start").agg(F.min("hops").alias("hops"))
 
 
@@ -78,7 +78,7 @@ def reachable_pairs(links: DataFrame) -> DataFrame:
     while unfinished:
         longest = pairs.where(f"hops = {covered}").selectExpr("src", "dst as middle")
         longer = fan_out(longest, pairs.toDF("middle", "dst", "hops"), "middle")
-        both = pairs.union(longer.where("src != dst").selectExpr("src", "dst", f"hops + {covered}"))
+        both = pairs.unionByName(longer.where("src != dst").selectExpr("src", "dst", f"hops + {covered} as hops"))
         covered *= 2
         shortest = both.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
         pairs, unfinished = materialize_with(shortest, F.expr(f"count_if(hops = {covered})"))
@@ -100,8 +100,8 @@ def sampled_betweenness(network: Network, pivots: int) -> DataFrame:
     settled = [levels[-1].selectExpr("pivot", "vertex", "paths", "0D as dependency")]
     for level in reversed(levels[1:-1]):
         offered = settled[-1].selectExpr("pivot", "vertex", "(1 + dependency) / paths as credit")
-        returned = fan_out(offered, steps, "vertex").selectExpr("pivot", "dst", "null", "credit")
-        gathered = level.selectExpr("pivot", "vertex", "paths", "0D as credit").union(returned)
+        returned = fan_out(offered, steps, "vertex").selectExpr("pivot", "dst as vertex", "null as paths", "credit")
+        gathered = level.selectExpr("pivot", "vertex", "paths", "0D as credit").unionByName(returned)
         summed = gathered.groupBy("pivot", "vertex").agg(
             F.expr("max(paths) as paths"), F.expr("max(paths) * sum(credit) as dependency")
         )
@@ -123,7 +123,7 @@ def sampled_betweenness(network: Network, pivots: int) -> DataFrame:
 def _within_one_hop(rows: DataFrame, end: str, links: DataFrame) -> DataFrame:
     """Add `middle`, the vertex in `end` itself or one of its neighbours, and the `hops` to it."""
     moved = fan_out(rows, links.toDF(end, "middle"), end).selectExpr(*rows.columns, "middle", "1 as hops")
-    return moved.union(rows.selectExpr("*", end, "0"))
+    return moved.unionByName(rows.selectExpr("*", f"{end} as middle", "0 as hops"))
 
 
 def _close_hub_pairs(pairs: DataFrame, links: DataFrame) -> DataFrame:

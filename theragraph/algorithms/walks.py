@@ -55,7 +55,8 @@ def _follow_walkers(vertices: DataFrame, steps: DataFrame, damping: float, toler
     """`(vertex, arrivals)`, starts included. A vertex drops out once its `moving` walkers are negligible."""
     # Each vertex also passes its tally on to itself, so that a step needs only one join.
     onward = steps.selectExpr("src", "dst", "share", "0 as stays")
-    steps = materialize(onward.union(vertices.selectExpr("vertex", "vertex", "0D", "1")))
+    own = vertices.selectExpr("vertex as src", "vertex as dst", "0D as share", "1 as stays")
+    steps = materialize(onward.unionByName(own))
     step = [F.expr("sum(stays * (arrivals + moving)) as arrivals"), F.expr("sum(share * moving) as moving")]
     is_active = F.abs("moving") > tolerance
 
@@ -98,10 +99,11 @@ def _single_seed_shares(network: Network, restart: float, tolerance: float) -> D
     state = network.vertices.selectExpr("vertex as target", "vertex", "1D as received", "1D as unsent")
     finished, pending = [], True
     while pending:
-        pushed = fan_out(state.where(worth_pushing), steps, "vertex")
+        pushed = fan_out(state.where(worth_pushing), steps, "vertex").selectExpr(
+            "target", "dst as vertex", "unsent * weight as received", "unsent * weight as unsent"
+        )
         kept = state.selectExpr("target", "vertex", "received", f"if({worth_pushing}, 0, unsent) as unsent")
-        merged = kept.union(pushed.selectExpr("target", "dst", "unsent * weight", "unsent * weight"))
-        summed = merged.groupBy("target", "vertex").sum("received", "unsent").toDF(*state.columns)
+        summed = kept.unionByName(pushed).groupBy("target", "vertex").sum("received", "unsent").toDF(*state.columns)
         state, pending = materialize_with(summed, F.expr(f"count_if({worth_pushing})"))
         unfinished = state.where(worth_pushing)
         finished.append(drop_matching(state, unfinished, "target"))

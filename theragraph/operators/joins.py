@@ -109,7 +109,7 @@ def _filter_by_keys(rows: DataFrame, table: DataFrame, on: list[str], how: str)
 def _tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Salt both sides: a row picks one band of its own side and meets every band of the other."""
     tile_rows = hub_threshold(left.sparkSession)
-    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    sides = left.selectExpr(*keys, "true as _left").unionByName(right.selectExpr(*keys, "false as _left"))
     bands = sides.groupBy(*keys).agg(
         F.ceil(F.count_if("_left") / tile_rows).alias("_left_bands"),
         F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_right_bands"),

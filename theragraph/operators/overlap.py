@@ -34,9 +34,9 @@ def similar_sets(members: DataFrame, min_jaccard: float, min_shared: int = 1, mi
     tails = fan_out(probes, items.where("in_tail").select("owner", "item"), "owner")
     found = lookup(tails, items.selectExpr("owner as other", "item", "in_tail"), ["other", "item"])
     # An item in both tails is found from both sides, and counted from one.
-    in_tails = found.where("owner = a or not in_tail").selectExpr(*_PAIR, "1")
+    in_tails = found.where("owner = a or not in_tail").selectExpr(*_PAIR, "1 as shared")
 
-    overlaps = candidates.union(in_tails).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+    overlaps = candidates.unionByName(in_tails).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
     scored = overlaps.selectExpr("a", "b", "shared", "shared / (size_a + size_b - shared) as jaccard")
     return scored.where((F.col("shared") >= min_shared) & (F.col("jaccard") >= min_jaccard))
 

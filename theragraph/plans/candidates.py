@@ -102,7 +102,7 @@ def candidate_listing(graph_store: GraphStore, disease_ids: DataFrame) -> DataFr
     found = find_candidates(graph_store.graph(), asked)
     lines = found.select("disease_id", F.col("position").alias("line_no"), layouts.CANDIDATE.line().alias("line"))
     unanswered = asked.join(lines.where("line_no = 1"), "disease_id", "anti")
-    return lines.union(unanswered.select("disease_id", F.lit(1), F.lit(NO_CANDIDATES)))
+    return lines.unionByName(unanswered.withColumns({"line_no": F.lit(1), "line": F.lit(NO_CANDIDATES)}))
 
 
 def stored_candidate_pairs(store: Store) -> DataFrame:
@@ -114,7 +114,7 @@ def refresh_candidate_pairs(store: Store, release: Graph) -> DataFrame:
     """Bring the stored pairs in line with a release. Only the gained and lost ones are written and returned."""
     new = candidate_pairs(release).withColumn("delta", F.lit(1))
     old = stored_candidate_pairs(store).withColumn("delta", F.lit(-1))
-    moved = new.union(old).groupBy(*PAIR).agg(F.sum("delta").alias("delta")).where("delta != 0")
+    moved = new.unionByName(old).groupBy(*PAIR).agg(F.sum("delta").alias("delta")).where("delta != 0")
     with store.transaction() as change:
         return change.append(CANDIDATE_PAIRS, moved.withColumn("status", F.expr("if(delta > 0, 'gained', 'lost')")))
 

@@ -74,8 +74,8 @@ def write_count_report(
         gap = "\n" if headings else ""
         headings.append(f"{gap}{title.format(k=k)}\n{layout.headings()}")
     body = materialize(union_all(bodies))
-    heading_rows = spark.tvf.posexplode(F.lit(headings)).selectExpr("pos + 1", "0", "col")
-    export_report(body.union(heading_rows), ["section", "rank"], report_path)
+    heading_rows = spark.tvf.posexplode(F.lit(headings)).selectExpr("pos + 1 as section", "0 as rank", "col as line")
+    export_report(body.unionByName(heading_rows), ["section", "rank"], report_path)
     return body.orderBy("section", "rank")
 
 
@@ -104,9 +104,9 @@ def drugs_per_disease(edges: DataFrame) -> DataFrame:
 def reconcile_counts(graph: Graph) -> DataFrame:
     """The compounds whose raw counts include an edge that lacks a node of the right kind at either end."""
     genes = graph.ids(GENE).selectExpr("gene_id as target", "'gene_count' as edge_class", "true as fits")
-    diseases = graph.ids(DISEASE).selectExpr("disease_id", "'disease_count'", "true")
+    diseases = graph.ids(DISEASE).selectExpr("disease_id as target", "'disease_count' as edge_class", "true as fits")
     targets = targets_by_class(compound_edges(graph.edges), COUNTED_CLASSES)
-    checked = lookup(targets, genes.union(diseases), ["target", "edge_class"], "left")
+    checked = lookup(targets, genes.unionByName(diseases), ["target", "edge_class"], "left")
     counts = checked.groupBy(F.col("source").alias("compound_id")).agg(
         *(F.expr(f"count_if(edge_class = '{name}') as {name}") for name in COUNTED_CLASSES),
         *(F.expr(f"count_if(edge_class = '{name}' and fits) as fitting_{name}") for name in COUNTED_CLASSES),

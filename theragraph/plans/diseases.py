@@ -23,7 +23,7 @@ def neighborhood_edges(graph: Graph) -> DataFrame:
     diseases = graph.ids(DISEASE).toDF("anchor")
     ties = edges_of_type(edges, TREATMENTS.codes + DISEASE_GENES.codes + BODY_SITES.codes)
     around = lookup(orient_edges(ties, TREATMENTS.codes), diseases, "anchor", "semi").select("anchor", "neighbor")
-    members = materialize(around.union(diseases.select("anchor", "anchor")).distinct())
+    members = materialize(around.unionByName(diseases.selectExpr("anchor", "anchor as neighbor")).distinct())
     inside = induced_links(members, edges.toDF("src", "metaedge", "dst"))
     return inside.toDF("disease_id", "source", "metaedge", "target")
 
@@ -31,12 +31,12 @@ def neighborhood_edges(graph: Graph) -> DataFrame:
 def roll_up_subtypes(graph: Graph) -> DataFrame:
     """For every disease, the size and depth of its family of subtypes, and the family's drugs and genes."""
     subtypes = reachable_pairs(graph.pairs(SUBTYPES)).toDF("member", "disease_id", "hops")
-    families = subtypes.union(graph.ids(DISEASE).selectExpr("disease_id", "disease_id", "0"))
+    families = subtypes.unionByName(graph.ids(DISEASE).selectExpr("disease_id", "disease_id as member", "0 as hops"))
     shapes = families.groupBy("disease_id").agg(F.expr("count(*) - 1 as subtype_count"), F.expr("max(hops) as depth"))
 
     drugs = graph.pairs(TREATMENTS).selectExpr("disease_id as member", "true as is_drug", "compound_id as item")
-    genes = graph.pairs(DISEASE_GENES).selectExpr("disease_id", "false", "gene_id")
-    inherited = distinct_rows(fan_out(drugs.union(genes), families, "member"), ["disease_id", "is_drug", "item"])
+    genes = graph.pairs(DISEASE_GENES).selectExpr("disease_id as member", "false as is_drug", "gene_id as item")
+    inherited = distinct_rows(fan_out(drugs.unionByName(genes), families, "member"), ["disease_id", "is_drug", "item"])
     counts = inherited.groupBy("disease_id").agg(
         F.expr("count_if(is_drug) as drug_count"), F.expr("count_if(not is_drug) as gene_count")
     )

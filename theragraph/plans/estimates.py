@@ -89,7 +89,7 @@ def neighborhood_sizes(graph: Graph) -> DataFrame:
 
     A node's sketch for one more hop is the union of its neighbours' sketches (Boldi, Rosa and Vigna, 2011).
     """
-    links = materialize(graph.adjacency().union(graph.all_ids().select("id", "id")))
+    links = materialize(graph.adjacency().unionByName(graph.all_ids().selectExpr("id as src", "id as dst")))
     one_hop = [F.count("*").alias("within_1"), _sketch("src", precision=9).alias("ball")]
     near = materialize(links.groupBy(F.col("dst").alias("vertex")).agg(*one_hop))
 

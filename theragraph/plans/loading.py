@@ -26,7 +26,7 @@ def load_graph_files(
 def deliveries(first: Graph, later: Graph) -> Iterator[tuple[int, Graph]]:
     """The first release and then each later load, with their load numbers, in the order to apply them."""
     yield FIRST_LOAD, first
-    numbers = later.nodes.select("load_no").union(later.edges.select("load_no")).distinct()
+    numbers = later.nodes.select("load_no").unionByName(later.edges.select("load_no")).distinct()
     for load_no in sorted(row.load_no for row in numbers.collect()):
         of_load = F.col("load_no") == load_no
         yield load_no, Graph(later.nodes.where(of_load), later.edges.where(of_load))
@@ -50,7 +50,8 @@ def stored_elements(store: GraphStore) -> DataFrame:
     nodes = store.nodes().selectExpr(
         "'node' as element", "label as category", "id", "'' as target", "name", "first_load"
     )
-    return nodes.union(store.edges().selectExpr("'edge'", "metaedge", "source", "target", "null", "first_load"))
+    edges = store.edges().withColumnsRenamed({"metaedge": "category", "source": "id"})
+    return nodes.unionByName(edges.withColumn("element", F.lit("edge")), allowMissingColumns=True)
 
 
 def load_graph(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,10 +36,12 @@ def serve_requests(requests: DataFrame, profile_store: ProfileStore, graph_store
     by_id_and_name = f"stack(2, '{PROFILE_COMMAND}', disease_id, '{NAME_COMMAND}', name) as (command, argument)"
     profiles = count_rows(profile_store.read().selectExpr(by_id_and_name), question, "found")
     opponents = count_opponents(graph_store.graph(), requested_arguments(requests, CANDIDATES_COMMAND))
-    candidates = opponents.select(F.lit(CANDIDATES_COMMAND), "disease_id", F.expr("opposing_compounds - recovered"))
+    candidates = opponents.selectExpr(
+        f"'{CANDIDATES_COMMAND}' as command", "disease_id as argument", "opposing_compounds - recovered as found"
+    )
 
     unique = distinct_rows(strip_arguments(requests), ["request_id", *question])
-    answered = lookup(unique, profiles.union(candidates), question, "left").fillna(0, ["found"])
+    answered = lookup(unique, profiles.unionByName(candidates), question, "left").fillna(0, ["found"])
     fault = F.when(F.col("command").isin(*COMMANDS), F.when(F.isnull("argument"), "blank")).otherwise("bad_command")
     return answered.select(
         "request_id",

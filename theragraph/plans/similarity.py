@@ -37,8 +37,8 @@ def borrowed_drugs(graph: Graph, min_jaccard: float = 0.1, min_shared: int = 3)
 
     pairs = similar_sets(genes, min_jaccard, min_shared)
     own_copies = count_rows(genes, ["original"], "size").where(F.col("size") >= min_shared)
-    peers = pairs.selectExpr("stack(2, a, b, b, a) as (original, peer)", "jaccard").union(
-        own_copies.selectExpr("original", "original", "1D")
+    peers = pairs.selectExpr("stack(2, a, b, b, a) as (original, peer)", "jaccard").unionByName(
+        own_copies.selectExpr("original", "original as peer", "1D as jaccard")
     )
     drugs = count_rows(lookup(graph.pairs(TREATMENTS), copies, "disease_id"), ["original", "compound_id"], "treated")
     offers = fan_out(peers, drugs.withColumnRenamed("original", "peer"), "peer")

@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from theragraph.graph import Graph
 from theragraph.operators.dedup import distinct_rows
-from theragraph.operators.degrees import count_by_class, count_rows, targets_by_class
-from theragraph.operators.filters import edges_of_type
+from theragraph.operators.degrees import count_by_class, count_rows
+from theragraph.operators.filters import classify_edges, edges_of_type
 from theragraph.operators.joins import keep_matching, new_rows
 from theragraph.plans.counts import COUNTED_CLASSES, compound_edges
 from theragraph.sources.folds import aggregated
 from theragraph.sources.store import Table, Transaction
 from theragraph.sources.tables import first_release
 from theragraph.sources.workspace import scratch_folder
-from theragraph.streaming.job import SeededStreamJob, StreamJob
+from theragraph.streaming.job import SeededStreamJob, StreamJob, first_sightings
 from theragraph.streaming.replay import Backlog, replay
 from theragraph.vocabulary import TREATMENTS, TRIPLE
 
+_DAY = ("curated_on", "metaedge")
+
 
 class CompoundDegrees(StreamJob):
     """Keeps each compound's distinct genes and diseases. Spark's state lets every target through only once."""
@@ -27,7 +29,8 @@ class CompoundDegrees(StreamJob):
     )
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        return targets_by_class(compound_edges(*streams), COUNTED_CLASSES)
+        classified = classify_edges(compound_edges(*streams), COUNTED_CLASSES)
+        return first_sightings(classified.select("source", "edge_class", "target"))
 
     def apply(self, batch: DataFrame, change: Transaction) -> None:
         change.append(self.DEGREES, count_by_class(batch, list(COUNTED_CLASSES)).withColumnRenamed("id", "compound_id"))
@@ -69,16 +72,16 @@ class EdgeActivity(StreamJob):
     DAYS = Table(
         "daily_activity",
         "curated_on date, metaedge string, row_count bigint, edge_count bigint, last_load bigint",
-        fold=aggregated(["curated_on", "metaedge"], row_count="sum", edge_count="sum", last_load="max"),
+        fold=aggregated(_DAY, row_count="sum", edge_count="sum", last_load="max"),
     )
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         (edges,) = streams
         utc_day = "date_from_unix_date(int(floor(unix_seconds(curated_at) / 86400))) as curated_on"
         dated = edges.dropna(subset=["curated_at", *TRIPLE]).selectExpr(utc_day, *TRIPLE, "load_no")
-        rows = dated.selectExpr("curated_on", "metaedge", "1 as row_count", "0 as edge_count", "load_no as last_load")
-        first_sightings = distinct_rows(dated, ["curated_on", *TRIPLE])
-        return rows.union(first_sightings.selectExpr("curated_on", "metaedge", "0", "1", "null"))
+        rows = dated.selectExpr(*_DAY, "1 as row_count", "0 as edge_count", "load_no as last_load")
+        new_edges = first_sightings(dated.drop("load_no")).selectExpr(*_DAY, "0 as row_count", "1 as edge_count")
+        return rows.unionByName(new_edges, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, change: Transaction) -> None:
         change.append(self.DAYS, self.DAYS.fold(batch))

@@ -88,9 +88,10 @@ class EdgeMerge(SeededStreamJob):
         change.append(self.IDS, self.IDS.fold(in_load_order(graph.nodes).where("id is not null")))
 
     def apply(self, batch: DataFrame, change: Transaction) -> None:
-        ids = change.append(self.IDS, self.IDS.fold(batch.where("id is not null"))).union(self.store.read(self.IDS))
+        new_ids = change.append(self.IDS, self.IDS.fold(batch.where("id is not null")))
+        ids = self.store.read(self.IDS).unionByName(new_ids)
         arrived = batch.where("id is null").selectExpr(*TRIPLE, "load_no as first_load")
-        pending = materialize(check_edges(self.STORED.fold(arrived.union(self.store.read(self.WAITING))), ids))
+        pending = materialize(check_edges(self.STORED.fold(arrived.unionByName(self.store.read(self.WAITING))), ids))
         change.replace(self.WAITING, pending.where("reason is not null"))
 
         # A stored edge is written again only to correct its first load, when an older row arrives late.
@@ -104,8 +105,8 @@ class EdgeMerge(SeededStreamJob):
         for end in ("source", "target"):
             stored = lookup(stored, self.store.read(self.IDS).toDF(end, f"{end}_load"), end)
         ready_load = "greatest(first_load, source_load, target_load) as ready_load"
-        waiting = self.store.read(self.WAITING).selectExpr(*TRIPLE, "first_load", "'waiting'", "null")
-        return stored.selectExpr(*TRIPLE, "first_load", "'stored' as status", ready_load).union(waiting)
+        waiting = self.store.read(self.WAITING).selectExpr("*", "'waiting' as status", "null as ready_load")
+        return stored.selectExpr(*TRIPLE, "first_load", "'stored' as status", ready_load).unionByName(waiting)
 
 
 def stream_edge_files(spark: SparkSession, data_dir: str) -> DataFrame:

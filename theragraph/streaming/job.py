@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from theragraph.graph import Graph
@@ -11,6 +12,16 @@ from theragraph.sources.store import Store, Transaction
 from theragraph.sources.workspace import materialize, short_lived_workspace
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Let each distinct row of a stream through once, in the first batch that holds it.
+
+    `dropDuplicates` would send all copies of a row to one task. This is an aggregation, so they collapse before
+    the shuffle. In a stream the current timestamp is the batch's own, and a new row has been seen at no other.
+    """
+    sightings = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
+    return sightings.agg(F.expr("min(_batch) = max(_batch) as _is_new")).where("_is_new").drop("_is_new")
+
+
 class StreamJob(ABC):
     """A job whose tables and stream progress lie under one folder.
 
@@ -39,7 +50,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
         """Follow the streams from where the last run left them, for example with `processingTime="1 minute"`."""
         self.store = Store(self.spark, self.store.root)
-        writer = self.prepare(*streams).writeStream.foreachBatch(self.process_batch)
+        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self.process_batch)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.folder}/progress")

@@ -94,8 +94,10 @@ class CandidateRefresh(SeededStreamJob):
     def _record(self, new_evidence: DataFrame, new_edges: DataFrame, change: Transaction) -> None:
         evidence = change.append(self.EVIDENCE, new_evidence)
         gains = evidence.selectExpr(*PAIR, "1 as opposing_genes", "false as withdrawn")
-        withdrawals = edges_of_type(new_edges, TREATMENTS.codes).selectExpr("target", "source", "0", "true")
-        change.append(self.CANDIDATES, self.CANDIDATES.fold(gains.union(withdrawals)))
+        withdrawals = edges_of_type(new_edges, TREATMENTS.codes).selectExpr(
+            "target as disease_id", "source as compound_id", "0 as opposing_genes", "true as withdrawn"
+        )
+        change.append(self.CANDIDATES, self.CANDIDATES.fold(gains.unionByName(withdrawals)))
 
 
 def stream_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +125,7 @@ def _evidence_through(new: DataFrame, old: DataFrame) -> DataFrame:
     by_gene = fan_out(_signs(new, ANATOMY_REGULATION), _sites(old), "anatomy_id")
     countered = materialize(join_opposing(_signs(new, COMPOUND_REGULATION), _signs(old, ANATOMY_REGULATION)))
     by_compound = fan_out(countered, _sites(old), "anatomy_id").select(*_EVIDENCE)
-    return _opposed(by_site.unionByName(by_gene), every).union(by_compound).distinct()
+    return _opposed(by_site.unionByName(by_gene), every).unionByName(by_compound).distinct()
 
 
 def _sites(edges: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from theragraph.sources.folds import aggregated, latest
 from theragraph.sources.profile_store import LENGTH_COLUMNS, ProfileStore, list_lengths
 from theragraph.sources.store import Table, Transaction
 from theragraph.sources.workspace import scratch_folder
-from theragraph.streaming.job import StreamJob
+from theragraph.streaming.job import StreamJob, first_sightings
 from theragraph.streaming.replay import Backlog, replay
 from theragraph.vocabulary import DISEASE, id_prefix
 
@@ -21,6 +21,7 @@ WINDOW_SLIDE = "6 hours"
 LEADERS_PER_WINDOW = 5
 SESSION_GAP_SECONDS = 30 * 60
 
+_WINDOW_KEY = ["window_start", "disease_id"]
 _SESSION_KEY = ["caller_id", "session_start"]
 _SESSION_COUNTS = ("request_count", "profile_requests", "candidate_requests")
 
@@ -39,7 +40,7 @@ class RequestAnswers(StreamJob):
         self.profile_folder = profile_folder
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        return requests_for(*streams, PROFILE_COMMAND).select("request_id", "argument").dropDuplicates(["request_id"])
+        return first_sightings(requests_for(*streams, PROFILE_COMMAND).select("request_id", "argument"))
 
     def apply(self, batch: DataFrame, change: Transaction) -> None:
         profiles = ProfileStore(self.spark, self.profile_folder).read()
@@ -53,12 +54,15 @@ class RequestAnswers(StreamJob):
 
 
 class PopularDiseases(StreamJob):
-    """Keeps the most requested diseases of sliding windows. A batch re-ranks the windows that it falls into."""
+    """Keeps the most requested diseases of sliding windows.
+
+    Counts only grow, so a window's new leaders are among its old ones and the diseases that the batch asks for.
+    """
 
     COUNTS = Table(
         "request_counts",
         "window_start timestamp, disease_id string, request_count bigint",
-        fold=aggregated(["window_start", "disease_id"], request_count="sum"),
+        fold=aggregated(_WINDOW_KEY, request_count="sum"),
     )
     LEADERS = Table(
         "leaders",
@@ -69,13 +73,14 @@ class PopularDiseases(StreamJob):
     def prepare(self, *streams: DataFrame) -> DataFrame:
         requests = requests_for(*streams, PROFILE_COMMAND, CANDIDATES_COMMAND)
         counted = requests.where(F.isnotnull("requested_at") & F.col("argument").startswith(id_prefix(DISEASE)))
-        return counted.selectExpr("request_id", "requested_at", "argument as disease_id").dropDuplicates(["request_id"])
+        return first_sightings(counted.selectExpr("request_id", "requested_at", "argument as disease_id"))
 
     def apply(self, batch: DataFrame, change: Transaction) -> None:
         windowed = batch.withColumn("window_start", F.window("requested_at", WINDOW_LENGTH, WINDOW_SLIDE)["start"])
-        gains = change.append(self.COUNTS, count_rows(windowed, ["window_start", "disease_id"], "request_count"))
-        earlier = keep_matching(self.store.read(self.COUNTS), gains, ["window_start"])
-        counts = self.COUNTS.fold(earlier.unionByName(gains))
+        gains = change.append(self.COUNTS, count_rows(windowed, _WINDOW_KEY, "request_count"))
+        risen = self.COUNTS.fold(keep_matching(self.store.read(self.COUNTS), gains, _WINDOW_KEY).unionByName(gains))
+        leading = keep_matching(self.result(), gains, "window_start").drop("rank")
+        counts = risen.unionByName(leading).groupBy(*_WINDOW_KEY).agg(F.max("request_count").alias("request_count"))
         order = [F.desc("request_count"), "disease_id"]
         change.append(self.LEADERS, top_k_per_group(counts, ["window_start"], order, LEADERS_PER_WINDOW))
 
@@ -96,7 +101,7 @@ class RequestSessions(StreamJob):
     def prepare(self, *streams: DataFrame) -> DataFrame:
         (requests,) = streams
         timed = requests.dropna(subset=["caller_id", "requested_at"])
-        return timed.select("request_id", "caller_id", "command", "requested_at").dropDuplicates(["request_id"])
+        return first_sightings(timed.select("request_id", "caller_id", "command", "requested_at"))
 
     def apply(self, batch: DataFrame, change: Transaction) -> None:
         stored = keep_matching(self.result(), batch, ["caller_id"]).withColumn("stored", F.lit(True))
