@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from theragraph.operators.degrees import count_rows
-from theragraph.operators.joins import lookup, spread
+from theragraph.operators.degrees import with_count
+from theragraph.operators.joins import spread
 from theragraph.operators.ranking import number_rows
 from theragraph.sources.workspace import materialize
 
@@ -17,7 +17,9 @@ def rewire(links: DataFrame, end: str, within: str, trials: int, seed: int = 0)
     the end of the link t places on. Thus one sort serves all trials.
     """
     circle = number_rows(links, [within], [F.xxhash64(F.lit(seed), *links.columns), *links.columns], "place")
-    circle = materialize(lookup(circle, count_rows(circle, [within], "places"), within))
+    circle = materialize(with_count(circle, within, "places"))
     copies = spread(circle.drop(end)).withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
     shifted = copies.withColumn("place", F.expr("pmod(place + trial - 1, places) + 1"))
-    return shifted.join(circle.select(within, "place", end), [within, "place"]).select("trial", *links.columns)
+    # Spark does not see that the copies have multiplied, and might broadcast them.
+    ends = circle.select(within, "place", end).hint("merge")
+    return shifted.join(ends, [within, "place"]).select("trial", *links.columns)

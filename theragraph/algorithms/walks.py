@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from theragraph.algorithms.network import Network, send
-from theragraph.operators.degrees import count_rows
+from theragraph.operators.degrees import with_count
 from theragraph.operators.filters import union_all
 from theragraph.operators.joins import drop_matching, fan_out, keep_matching, lookup
 from theragraph.sources.workspace import materialize, materialize_with
@@ -46,7 +46,7 @@ def restart_walk(network: Network, seeds: DataFrame, restart: float, tolerance:
     """
     negligible = tolerance / 5
     shares = _single_seed_shares(network, restart, tolerance - negligible).where(F.col("share") >= negligible)
-    counted = lookup(seeds, count_rows(seeds, ["owner"], "seed_count"), "owner")
+    counted = with_count(seeds, "owner", "seed_count")
     reached = fan_out(shares, counted, "vertex").groupBy("owner", F.col("target").alias("vertex"))
     return reached.agg(F.expr("sum(share / seed_count) as score"))
 

@@ -12,8 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.joins import fan_out, spread
-from theragraph.sources.workspace import materialize
+from theragraph.sources.workspace import materialize_all
 
 _SEGMENTS_BY_MAX_EDITS = {1: 12, 2: 8}
 
@@ -37,12 +38,11 @@ def close_texts(probes: DataFrame, texts: DataFrame, max_edits: int) -> DataFram
     segments = _SEGMENTS_BY_MAX_EDITS[max_edits]
     damages = _damages(segments, max_edits)
     in_place = [each for each in damages if each.growth == each.shift == 0]
-    index = materialize(_keys(texts.toDF("text"), segments, in_place))
-    meetings = fan_out(_keys(probes.toDF("probe"), segments, damages), index, "key")
-    measured = meetings.select("probe", "text").distinct().withColumn(
-        "distance", F.levenshtein("probe", "text", max_edits)
+    probe_keys, text_keys = materialize_all(
+        _keys(probes.toDF("probe"), segments, damages), _keys(texts.toDF("text"), segments, in_place)
     )
-    return measured.where("distance >= 0")
+    meetings = distinct_rows(fan_out(probe_keys, text_keys, "key"), ["probe", "text"])
+    return meetings.withColumn("distance", F.levenshtein("probe", "text", max_edits)).where("distance >= 0")
 
 
 def _damages(segments: int, max_edits: int) -> list[_Damage]:

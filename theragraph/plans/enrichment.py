@@ -26,6 +26,8 @@ from theragraph.vocabulary import (
 
 SMALLEST_P_VALUE = 1e-300
 
+_DEGREE_CLASS = ("up", "down")
+
 
 def enriched_pathways(graph: Graph, min_shared: int = 2) -> DataFrame:
     """Test each disease's genes against each pathway they meet, among the genes that are in some pathway.
@@ -82,29 +84,47 @@ def candidate_surprise(graph: Graph, trials: int = 10, seed: int = 0) -> DataFra
     with at least the observed count, the observation included. `z_score` is null if the samples do not vary.
     """
     sites, regulation = materialize_all(site_regulation(graph), graph.signed_pairs(COMPOUND_REGULATION))
-    degree = ["up", "down"]
     classes = materialize(
         regulation.groupBy("compound_id").agg(F.expr("count_if(sign > 0) as up"), F.expr("count_if(sign < 0) as down"))
     )
 
-    def opposing_genes(signs: DataFrame, name: str, *by: str) -> DataFrame:
-        keys = [*by, *PAIR, *degree]
+    def opposing_genes(signs: DataFrame, *by: str) -> DataFrame:
+        keys = [*by, *PAIR, *_DEGREE_CLASS]
         met = join_opposing(lookup(signs, classes, "compound_id"), sites)
-        return count_rows(distinct_rows(met, [*keys, "gene_id"]), keys, name)
+        return count_rows(distinct_rows(met, [*keys, "gene_id"]), keys, "opposing_genes")
+
+    observed = materialize(exclude_linked(opposing_genes(regulation), graph.edges, TREATMENTS))
+    rewired = opposing_genes(rewire(regulation, "gene_id", "sign", trials, seed), "trial")
+    sample_sizes = classes.groupBy(*_DEGREE_CLASS).agg((F.count("*") * trials).alias("null_samples"))
+    return _compare_with_samples(observed, rewired, sample_sizes)
+
+
+def pathway_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test which pathways are over-represented among each disease's genes."""
+    return enriched_pathways(first_release(spark, data_dir))
+
+
+def side_effect_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the genes whose binding goes together with a side effect, as a safety check on candidates."""
+    return side_effect_lifts(first_release(spark, data_dir))
+
+
+def candidate_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how surprising each candidate's evidence is, against rewired graphs with the same degrees."""
+    return candidate_surprise(first_release(spark, data_dir))
 
-    observed = materialize(exclude_linked(opposing_genes(regulation, "opposing_genes"), graph.edges, TREATMENTS))
-    rewired = opposing_genes(rewire(regulation, "gene_id", "sign", trials, seed), "genes", "trial")
 
-    setting = ["disease_id", *degree]
+def _compare_with_samples(observed: DataFrame, rewired: DataFrame, sample_sizes: DataFrame) -> DataFrame:
+    """Set each observed count against the rewired ones of its disease and class. Samples of 0 have no row."""
+    setting = ["disease_id", *_DEGREE_CLASS]
     question = [*setting, "opposing_genes"]
-    histograms = count_rows(rewired, [*setting, "genes"], "samples")
+    histograms = count_rows(rewired, question, "samples").withColumnRenamed("opposing_genes", "genes")
     sums = distinct_rows(observed, question).join(histograms, setting).groupBy(*question).agg(
         F.expr("sum(double(samples) * genes) as total"),
         F.expr("sum(double(samples) * genes * genes) as squares"),
         F.expr("sum(samples) filter (where genes >= opposing_genes) as as_extreme"),
     )
-    sizes = classes.groupBy(*degree).agg((F.count("*") * trials).alias("null_samples"))
-    compared = lookup(lookup(observed, sums, question, "left").fillna(0), sizes, degree).selectExpr(
+    compared = lookup(lookup(observed, sums, question, "left").fillna(0), sample_sizes, _DEGREE_CLASS).selectExpr(
         "*",
         "total / null_samples as expected_genes",
         "squares / null_samples - pow(total / null_samples, 2) as variance",
@@ -117,18 +137,3 @@ def candidate_surprise(graph: Graph, trials: int = 10, seed: int = 0) -> DataFra
         "(as_extreme + 1) / (null_samples + 1) as p_value",
         "null_samples",
     )
-
-
-def pathway_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test which pathways are over-represented among each disease's genes."""
-    return enriched_pathways(first_release(spark, data_dir))
-
-
-def side_effect_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the genes whose binding goes together with a side effect, as a safety check on candidates."""
-    return side_effect_lifts(first_release(spark, data_dir))
-
-
-def candidate_significance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how surprising each candidate's evidence is, against rewired graphs with the same degrees."""
-    return candidate_surprise(first_release(spark, data_dir))

@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Counts taken while a table is written come back as listener events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     "spark.ui.enabled": "false",
     **STREAM_SETTINGS,
 }

@@ -21,6 +21,11 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The path that sorts last among those that fit a glob, if there are any."""
+        matches = self._hadoop.globStatus(self._path(pattern))
+        return matches[-1].getPath().toString() if matches else None
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents."""
         self._hadoop.mkdirs(self._path(folder))

@@ -50,8 +50,8 @@ class Store:
         self._files = FileSystem(spark, root)
         self._commits = f"{self.root}/commits"
         self._state: dict[str, Any] = {"version": 0, "tables": {}, "notes": {}}
-        if commits := self._files.names(self._commits):
-            self._state = json.loads(self._files.read_line(f"{self._commits}/{commits[-1]}"))
+        if newest := self._files.last_match(f"{self._commits}/*.json"):
+            self._state = json.loads(self._files.read_line(newest))
 
     @property
     def notes(self) -> dict[str, Any]:
