@@ -15,7 +15,7 @@ from theragraph.sources.workspace import materialize
 
 # A task of `fan_out` pairs about this many rows of a hub with as many from the other side.
 TILE_ROWS_SETTING = "spark.theragraph.join.tileRows"
-DEFAULT_TILE_ROWS = 2000
+DEFAULT_TILE_ROWS = 1000
 
 _MORE_THAN_ANY_PARTITIONS = 1 << 24
 

@@ -96,19 +96,8 @@ def target_distances(graph: Graph) -> DataFrame:
 
 
 def covering_combinations(graph: Graph, size: int = 3) -> DataFrame:
-    """For all diseases at once, pick in turn the compound that reverses the most genes not yet reversed.
-
-    Ties go to the smaller id. So a compound that reverses a single gene can win only if it is that gene's first,
-    and the other compounds of a hub need not be paired with all its diseases.
-    """
-    signed_gene = ["gene_id", "sign"]
-    needs, offers = materialize_all(
-        graph.signed_pairs(DISEASE_REGULATION).withColumn("sign", -F.col("sign")),
-        graph.signed_pairs(COMPOUND_REGULATION),
-    )
-    firsts = lookup(needs, offers.groupBy(*signed_gene).agg(F.min("compound_id").alias("compound_id")), signed_gene)
-    reversals = join_overlapping(needs, offers, signed_gene, PAIR, min_shared=2).unionByName(firsts)
-    uncovered = distinct_rows(reversals, [*PAIR, "gene_id"])
+    """For all diseases at once, pick in turn the compound that reverses the most genes not yet reversed."""
+    uncovered = _contending_reversals(graph)
     picks = []
     for pick_no in range(1, size + 1):
         uncovered = materialize(uncovered)
@@ -144,3 +133,20 @@ def treatment_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
 def greedy_drug_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick up to three compounds per disease that together reverse many of its genes."""
     return covering_combinations(first_release(spark, data_dir))
+
+
+def _contending_reversals(graph: Graph) -> DataFrame:
+    """The distinct `(disease_id, compound_id, gene_id)` reversals of all compounds that a greedy choice may pick.
+
+    Ties go to the smaller id. So a compound that reverses a single gene can win only if it is that gene's first,
+    and the other compounds of a hub need not be paired with all its diseases.
+    """
+    signatures, effects = materialize_all(
+        graph.signed_pairs(DISEASE_REGULATION), graph.signed_pairs(COMPOUND_REGULATION)
+    )
+    firsts = effects.groupBy("gene_id", (-F.col("sign")).alias("sign")).agg(F.min("compound_id").alias("compound_id"))
+    by_firsts = lookup(signatures, firsts, ["gene_id", "sign"]).select(*PAIR, "gene_id")
+    shared = join_overlapping(
+        net_signs(signatures, "disease_sign"), net_signs(effects, "compound_sign"), ["gene_id"], PAIR, min_shared=2
+    )
+    return shared.where("disease_sign * compound_sign <= 0").select(*PAIR, "gene_id").unionByName(by_firsts).distinct()
