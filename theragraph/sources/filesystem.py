@@ -26,6 +26,10 @@ class FileSystem:
         matches = self._hadoop.globStatus(self._path(pattern))
         return matches[-1].getPath().toString() if matches else None
 
+    def uri(self, path: str) -> str:
+        """A path in full, with its scheme, as libraries other than Hadoop's need it."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents."""
         self._hadoop.mkdirs(self._path(folder))
