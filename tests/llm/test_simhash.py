@@ -13,6 +13,7 @@ from tests.llm.made_up import odd_documents, prose, table, with_clashing_columns
 from theragraph.llm.covering import covering_masks, group_fingerprints, spanning_links
 from theragraph.llm.queries import near_duplicates
 from theragraph.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
+from theragraph.llm.union_find import component_leaders
 
 ALL_BITS = (1 << 64) - 1
 
@@ -80,7 +81,19 @@ def test_links_connect_what_all_pairs_would(spark, crowded_bucket):
 def test_a_chain_is_one_group_and_a_gap_of_five_bits_ends_it(strained_spark):
     prints = [(1 << bits) - 1 for bits in (0, 4, 8, 12, 16, 21, 25)]
     grouped = group_fingerprints(table(strained_spark, [(each,) for each in prints], "fingerprint long"), 4)
-    assert [row.group_id for row in grouped.orderBy("fingerprint").collect()] == [0] * 5 + [prints[5]] * 2
+    groups = [row.group_id for row in grouped.orderBy("fingerprint").collect()]
+    assert groups == [groups[0]] * 5 + [groups[5]] * 2 and groups[0] != groups[5]
+
+
+def test_components_that_span_many_tasks(spark):
+    rng = random.Random(4)
+    links = [(i, i + 1) for i in range(-150, -1)] + [(1000, i) for i in range(1001, 1100)]
+    links += [tuple(rng.sample(range(300), 2)) for _ in range(150)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "30")
+    leaders = dict(component_leaders(table(session, links, "src long, dst long"), links_per_task=60).collect())
+    found = {frozenset(vertex for vertex in leaders if leaders[vertex] == leader) for leader in set(leaders.values())}
+    assert found == pieces({end for link in links for end in link}, links)
 
 
 def test_a_single_shingle_has_sparks_own_hash(spark):

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 # Work arrays take a few dozen bytes per character. At this size they stay within the processor's cache.
 _CHUNK_BYTES = 1 << 17
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
 class Words(NamedTuple):
@@ -62,6 +63,13 @@ def find_all(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.repeat(np.arange(len(wanted)), counts), places
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Map unsigned 64-bit values one to one, so that every bit of the result depends on all those of the value."""
+    for _ in range(2):
+        values = (values ^ values >> 32) * _GOLDEN_RATIO
+    return values ^ values >> 32
+
+
 def to_bits(hashes: np.ndarray) -> np.ndarray:
     """A row of 64 zeros and ones for each hash, lowest bit first."""
     return np.unpackbits(hashes.astype("<u8").view(np.uint8), bitorder="little").reshape(-1, 64)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from theragraph.algorithms.components import weak_components
+from theragraph.llm.union_find import component_leaders, unite
 from theragraph.operators.joins import lookup, spread
 from theragraph.sources.workspace import materialize, materialize_counted
 
@@ -49,15 +49,13 @@ def spanning_links(fingerprints: DataFrame, radius: int, crowded_bucket: int = C
         finer = f"if(count is null, array(mask), map_from_arrays({_array(masks)}, array({families}))[mask])"
         entries = lookup(keyed, crowded, ["mask", "key"], "left").selectExpr("fingerprint", f"explode({finer}) as mask")
     buckets = entries.repartition(F.expr(_KEY), "mask").sortWithinPartitions(F.expr(_KEY), "mask")
-    return buckets.mapInArrow(functools.partial(_link_buckets, radius=radius), "src long, dst long").distinct()
+    return buckets.mapInArrow(functools.partial(_link_buckets, radius=radius), "src long, dst long")
 
 
 def group_fingerprints(rows: DataFrame, radius: int, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
-    """Add to a written table `group_id`, the least `fingerprint` that steps of at most `radius` bits lead to."""
+    """Add `group_id` to a written table. Rows share it if steps of at most `radius` bits join their `fingerprint`."""
     fingerprints = materialize(rows.select("fingerprint").distinct())
-    links = materialize(spanning_links(fingerprints, radius, crowded_bucket))
-    linked = links.select(F.explode(F.array("src", "dst"))).distinct()
-    groups = materialize(weak_components(linked, links).selectExpr("vertex as fingerprint", "group_id"))
+    groups = component_leaders(spanning_links(fingerprints, radius, crowded_bucket)).toDF("fingerprint", "group_id")
     return lookup(rows, groups, "fingerprint", "left").withColumn("group_id", F.coalesce("group_id", "fingerprint"))
 
 
@@ -98,15 +96,7 @@ def _connect(fingerprints: np.ndarray, buckets: np.ndarray, radius: int) -> np.n
     while len(active := active[active + offset < ends[active]]):
         near = active[np.bitwise_count(fingerprints[active] ^ fingerprints[active + offset]) <= radius]
         if (roots[near] != roots[near + offset]).any():
-            roots = _unite(roots, near, near + offset)
+            roots = unite(roots, near, near + offset)
             active = active[np.isin(buckets[active], buckets[roots != starts])]
         offset += 1
     return roots
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    while (roots[left] != roots[right]).any():
-        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots

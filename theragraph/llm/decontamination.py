@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from theragraph.llm.batches import find_all, from_bits, run_starts, split_words, text_function, to_bits
+from theragraph.llm.batches import find_all, from_bits, run_starts, scramble, split_words, text_function, to_bits
 from theragraph.llm.hamming_index import HammingIndex
 from theragraph.llm.rows import digest, unused_name
 from theragraph.operators.filters import union_all
@@ -28,7 +28,7 @@ from theragraph.operators.joins import lookup
 from theragraph.sources.workspace import materialize, materialize_counted, materialize_with
 
 _FULL_WEIGHT = 256
-_MULTIPLIER = 0x9E3779B97F4A7C15
+_MULTIPLIER = 0xD6E8FEB86659FD93
 _FILTER_BITS = 24
 _WINDOWS_AT_ONCE = 256
 _LEAK = pa.struct({"similarity": pa.float64(), "item_id": pa.int64(), "first_word": pa.int64(), "distance": pa.int32()})
@@ -54,11 +54,11 @@ def hash_shingles(texts: Sequence[str], shingle_words: int) -> list[np.ndarray]:
     # A word's hash is a polynomial in its code points. The powers run on through the batch and are scaled back.
     powers = np.full(len(words.points), _MULTIPLIER, np.uint64).cumprod()
     scale_back = powers[::-1][words.starts] * pow(_MULTIPLIER, -len(powers), 1 << 64)
-    hashes = _scramble(np.add.reduceat(words.points * powers, words.starts) * scale_back)
+    hashes = scramble(np.add.reduceat(words.points * powers, words.starts) * scale_back)
     shingles = hashes
     for offset in range(1, shingle_words):
         shingles = shingles[:-1] * _MULTIPLIER + hashes[offset:]
-    shingles = _scramble(shingles)
+    shingles = scramble(shingles)
     counts = np.maximum(words.per_text - shingle_words + 1, 0)
     return [shingles[start : start + count] for start, count in zip(run_starts(words.per_text), counts)]
 
@@ -210,12 +210,5 @@ def _search(items: DataFrame, matching: Matching) -> Column:
     return text_function(search, pa.list_(_LEAK))("text")
 
 
-def _scramble(values: np.ndarray) -> np.ndarray:
-    """Let every bit depend on all the others, as SimHash needs."""
-    for _ in range(2):
-        values = (values ^ values >> 32) * _MULTIPLIER
-    return values ^ values >> 32
-
-
 def _running_sums(values: np.ndarray) -> np.ndarray:
     return np.cumulative_sum(values, axis=0, dtype=np.int64, include_initial=True)
