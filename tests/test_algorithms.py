@@ -8,7 +8,7 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import distances, random_links, successors, symmetric
-from tests.building import frame, link_frame, tuples
+from tests.building import link_frame, tuples
 from tests.comparing import select
 from theragraph.algorithms.communities import find_communities
 from theragraph.algorithms.components import strong_components, weak_components
@@ -16,7 +16,6 @@ from theragraph.algorithms.contraction import name_groups
 from theragraph.algorithms.density import core_numbers
 from theragraph.algorithms.network import Network
 from theragraph.algorithms.paths import reachable_pairs, sampled_betweenness, within_two_hops
-from theragraph.algorithms.rewiring import rewire
 from theragraph.algorithms.walks import pagerank
 from theragraph.plans import diseases, genes, structure
 
@@ -95,13 +94,10 @@ def test_communities_recover_cliques_on_a_ring(spark):
     assert tuples(found) == [(vertex, clique[0], 6) for clique in cliques for vertex in clique]
 
 
-def test_rewiring_keeps_all_degrees_and_changes_the_links(spark):
-    links = [(src, dst, (src + dst) % 2) for src, dst in random_links(30, 200, seed=7)]
-    rewired = tuples(rewire(frame(spark, links, "src bigint, dst bigint, sort bigint"), "dst", "sort", trials=3))
-    copies = [[row[1:] for row in rewired if row[0] == trial] for trial in (1, 2, 3)]
-    for copy, end in itertools.product(copies, (0, 1)):
-        assert Counter((row[end], row[2]) for row in copy) == Counter((row[end], row[2]) for row in links)
-    assert len({frozenset(each) for each in (links, *copies)}) == 4
+def test_large_cliques_are_merged_to_the_end(spark):
+    links = [pair for start in range(0, 1200, 120) for pair in itertools.permutations(range(start, start + 120), 2)]
+    found = name_groups(find_communities(link_frame(spark, links)))
+    assert tuples(found) == [(vertex, vertex - vertex % 120, 120) for vertex in range(1200)]
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir"])

@@ -8,53 +8,54 @@ from theragraph.operators.joins import lookup
 from theragraph.sources.workspace import materialize, materialize_counted, materialize_with
 
 
-def find_communities(links: DataFrame, max_volume: int | None = None, min_gain: float = 0.02) -> DataFrame:
+def find_communities(links: DataFrame, resolution: float = 1.0) -> DataFrame:
     """`(vertex, leader)` for every vertex of distinct links that are listed in both directions.
 
     In each pass every community picks the neighbour whose merger would raise modularity most. Two that pick
-    each other merge, along with all that picked either of them, so a community is always connected. The
-    graph is then contracted. The search ends with the pass that gains less than `min_gain`.
+    each other merge, along with all that picked either of them, so a community is always connected. Should those
+    followers undo the gain, the pairs merge alone. The graph is then contracted, until no merger gains anything.
 
-    Modularity alone makes communities grow with the graph. Where they should keep their size, `max_volume`
-    lets two of them pick each other only if their members have at most so many links in all.
+    A `resolution` above 1 asks for more links between two communities than chance gives, and keeps them smaller.
     """
     weighted, total = materialize_counted(links.selectExpr("src", "dst", "1L as weight"))
-    volumes, modularity = _measure(weighted, total)
+    volumes, modularity = _measure(weighted, total, resolution)
     merges = [volumes.selectExpr("vertex", "vertex as leader")]
-    gain = min_gain if total else 0.0
-    while gain >= min_gain:
-        leaders = materialize(_merge_stars(_best_partners(weighted, volumes, total, max_volume), volumes))
-        weighted = materialize(relabel(weighted, leaders).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-        volumes, reached = _measure(weighted, total)
-        gain, modularity = reached - modularity, reached
-        if gain > 0:
-            merges.append(leaders)
+    while total:
+        picks, count = materialize_counted(_best_partners(weighted, volumes, resolution / total))
+        if not count:
+            break
+        mutual = picks.join(picks.toDF("partner", "vertex"), ["vertex", "partner"], "semi")
+        for merging in (picks, mutual):
+            leaders = materialize(_merge_stars(merging, mutual, volumes))
+            merged = materialize(relabel(weighted, leaders).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+            merged_volumes, reached = _measure(merged, total, resolution)
+            if reached > modularity:
+                break
+        weighted, volumes, modularity = merged, merged_volumes, reached
+        merges.append(leaders)
     return final_leaders(merges)
 
 
-def _measure(weighted: DataFrame, total: int) -> tuple[DataFrame, float]:
+def _measure(weighted: DataFrame, total: int, resolution: float) -> tuple[DataFrame, float]:
     """Each community's `(vertex, volume)`, and the modularity of the whole."""
     volumes = weighted.groupBy(F.col("src").alias("vertex")).agg(
         F.expr("sum(weight) as volume"), F.expr("sum(if(src = dst, weight, 0)) as inside")
     )
-    volumes, modularity = materialize_with(volumes, F.expr(f"sum(inside / {total} - pow(volume / {total}, 2))"))
-    return volumes.drop("inside"), modularity
+    modularity = F.expr(f"sum(inside / {total} - {resolution}D * pow(volume / {total}, 2))")
+    volumes, reached = materialize_with(volumes, modularity)
+    return volumes.drop("inside"), reached
 
 
-def _best_partners(weighted: DataFrame, volumes: DataFrame, total: int, max_volume: int | None) -> DataFrame:
+def _best_partners(weighted: DataFrame, volumes: DataFrame, chance: float) -> DataFrame:
     """`(vertex, partner)`. Both ends rank a link alike, so the best link of all is always a mutual pick."""
     options = weighted.where("src != dst")
     for end in ("src", "dst"):
         options = lookup(options, volumes.toDF(end, f"{end}_volume"), end)
-    if max_volume is not None:
-        options = options.where(f"src_volume + dst_volume <= {max_volume}")
-    options = options.withColumn("gain", F.expr(f"weight - double(src_volume) * dst_volume / {total}"))
+    options = options.withColumn("gain", F.expr(f"weight - double(src_volume) * dst_volume * {chance}D"))
     preference = "struct(gain, xxhash64(least(src, dst), greatest(src, dst)), dst)"
-    best = options.where("gain > 0").groupBy("src").agg(F.expr(f"max({preference}).dst"))
-    return materialize(best.toDF("vertex", "partner"))
+    return options.where("gain > 0").groupBy("src").agg(F.expr(f"max({preference}).dst")).toDF("vertex", "partner")
 
 
-def _merge_stars(picks: DataFrame, volumes: DataFrame) -> DataFrame:
-    mutual = picks.join(picks.toDF("partner", "vertex"), ["vertex", "partner"], "semi")
+def _merge_stars(picks: DataFrame, mutual: DataFrame, volumes: DataFrame) -> DataFrame:
     followers = lookup(picks, mutual.selectExpr("partner", "least(vertex, partner) as leader"), "partner")
     return volumes.join(followers, "vertex", "left").selectExpr("vertex", "coalesce(leader, vertex) as leader")

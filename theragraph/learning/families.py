@@ -12,23 +12,21 @@ from theragraph.sources.tables import first_release
 from theragraph.sources.workspace import materialize
 from theragraph.vocabulary import BODY_SITES, DISEASE, DISEASE_GENES, SYMPTOMS, TREATMENTS
 
-# Families stop merging at about this many link ends, which keeps them small enough for a curator to go through.
-FAMILY_VOLUME = 1000
 
-
-def disease_families(graph: Graph, family_volume: int = FAMILY_VOLUME) -> DataFrame:
+def disease_families(graph: Graph, resolution: float = 1.0) -> DataFrame:
     """Put every disease in one cluster, by its traits: its genes, body sites, symptoms and drugs.
 
     Diseases and traits are grouped together, as communities of the graph that links them, so no two diseases
     are ever compared. `cluster_id` is the cluster's smallest disease id. `cohesion` is the share of a disease's
     `trait_count` traits that lie in its own community; a disease without traits is alone and has none.
+    A higher `resolution` gives smaller families.
     """
     edges = well_typed_edges(graph.edges, graph.nodes, [DISEASE_GENES, BODY_SITES, SYMPTOMS, TREATMENTS])
     ties = orient_edges(edges, TREATMENTS.codes)
     # An id may be both a disease and a trait, and is a different vertex in each role.
     roles = ties.selectExpr("concat('d', anchor) as src", "concat('t', neighbor) as dst")
     links = materialize(roles.distinct())
-    leaders = materialize(find_communities(both_ways(links), max_volume=family_volume))
+    leaders = materialize(find_communities(both_ways(links), resolution))
 
     fit = relabel(links.withColumn("vertex", F.col("src")), leaders).groupBy("vertex").agg(
         F.expr("count(*) as trait_count"), F.expr("avg(int(src = dst)) as cohesion")
