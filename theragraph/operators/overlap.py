@@ -5,12 +5,13 @@ Sets are rows of an owner and an item throughout, and are never gathered into ar
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.degrees import count_rows
-from theragraph.operators.joins import drop_matching, fan_out, hub_threshold, lookup
+from theragraph.operators.filters import union_all
+from theragraph.operators.joins import drop_matching, fan_out, hub_threshold, keep_matching, lookup
 from theragraph.operators.ranking import number_rows, top_k_per_group
 from theragraph.sources.workspace import materialize, materialize_counted
 
@@ -84,6 +85,54 @@ def union_sizes(holdings: DataFrame, members: DataFrame) -> DataFrame:
     return largest.join(added, "owner", "left").selectExpr("owner", "size + coalesce(added, 0) as size", "largest")
 
 
+def layered_unions(holdings: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut the union of each owner's sets into three disjoint layers, of which the large ones are shared.
+
+    From written tables of distinct (owner, set) and (set, item) rows with text ids, this gives `(owner, layer)` and
+    `(layer, item)`. The layers are the owner's largest set, what its other hubs add, and what its small sets add.
+    Whatever adds up over items can then be computed once per layer, and no hub is copied for each of its owners.
+    """
+    holdings, members = holdings.toDF("owner", "set_id"), members.toDF("set_id", "item")
+    sized = lookup(holdings, count_rows(members, ["set_id"], "size"), "set_id")
+    is_hub = f"size > {hub_threshold(holdings.sparkSession)}"
+    hubs = ", ".join(f"bit_xor(xxhash64({half}, set_id)) filter (where {is_hub})" for half in (1, 2))
+    owners = sized.groupBy("owner").agg(
+        F.expr("concat('s', min_by(set_id, (-size, set_id))) as largest"),
+        F.expr(f"concat_ws(':', 'h', {hubs}) as hubs"),
+        F.expr("concat('o', owner) as own"),
+    )
+    held = materialize(lookup(sized, owners, "owner")).withColumn("is_largest", F.expr("concat('s', set_id) = largest"))
+
+    largest = keep_matching(members, held.where("is_largest"), "set_id")
+    layers = {"largest": largest.selectExpr("concat('s', set_id) as layer", "item")}
+    for name, sets in (("hubs", is_hub), ("own", f"not {is_hub}")):
+        adding = distinct_rows(held.where(f"not is_largest and {sets}"), [*layers, name, "set_id"])
+        added = fan_out(adding, members, "set_id")
+        for lower, items in layers.items():
+            added = lookup(added, items.toDF(lower, "item"), [lower, "item"], "anti")
+        layers[name] = materialize(distinct_rows(added, [name, "item"]).toDF("layer", "item"))
+    uses = held.where("is_largest").select("owner", F.explode(F.array(*layers)).alias("layer"))
+    return materialize(uses), materialize(union_all(list(layers.values())))
+
+
+def common_items(pairs: DataFrame, left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join two written tables of items, just for the distinct `pairs` of a left and a right owner.
+
+    Each pair goes through the smaller of its two sets, and looks those items up in the other.
+    """
+    sides, sized = list(zip(pairs.columns, (left, right), strict=True)), pairs
+    for owner, items in sides:
+        sized = lookup(sized, count_rows(items, [owner], f"{owner}_size"), owner)
+    sized = materialize(sized)
+    left_is_smaller = F.expr(" <= ".join(f"{owner}_size" for owner in pairs.columns))
+
+    def walk(chosen: Column, near: tuple[str, DataFrame], far: tuple[str, DataFrame]) -> DataFrame:
+        offered = fan_out(sized.where(chosen).select(*pairs.columns), near[1], near[0])
+        return lookup(offered, far[1], [far[0], *on])
+
+    return walk(left_is_smaller, *sides).unionByName(walk(~left_is_smaller, *reversed(sides)))
+
+
 def identical_sets(members: DataFrame) -> DataFrame:
     """`(owner, original)`: the first set that has just the same items, going by a 128-bit fingerprint."""
     fingerprint = F.expr("struct(count(*), bit_xor(xxhash64(1, item)), bit_xor(xxhash64(2, item))) as fingerprint")
