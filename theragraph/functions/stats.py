@@ -1,6 +1,7 @@
 """The hypergeometric test."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,31 @@ _LARGEST_EXACT_FACTORIAL = 20
 _HALF_LOG_TWO_PI = 0.5 * math.log(2 * math.pi)
 
 
+class Urn(NamedTuple):
+    """Drawing without replacement: the columns with the numbers of draws and of marked items, and the urn's size."""
+
+    draws: str
+    marked: str
+    population: int
+
+    @property
+    def fewest_hits(self) -> Column:
+        return F.greatest(F.col(self.draws) + F.col(self.marked) - self.population, F.lit(0))
+
+    @property
+    def most_hits(self) -> Column:
+        return F.least(self.draws, self.marked)
+
+    @property
+    def mean(self) -> Column:
+        return F.col(self.marked) / self.population * F.col(self.draws)
+
+    @property
+    def variance(self) -> Column:
+        undrawn = (self.population - F.col(self.draws)) / max(self.population - 1, 1)
+        return self.mean * (1 - F.col(self.marked) / self.population) * undrawn
+
+
 def with_overlap_p_value(rows: DataFrame, hits: str, draws: str, marked: str, population: int) -> DataFrame:
     """Add `p_value`: the chance that draws without replacement hold at least `hits` marked items.
 
@@ -17,13 +43,7 @@ def with_overlap_p_value(rows: DataFrame, hits: str, draws: str, marked: str, po
     """
     k, n, m = (F.col(name).cast("double") for name in (hits, draws, marked))
     total = F.lit(float(population))
-    first_term = (
-        _log_falling_factorial(n, k)
-        - _log_falling_factorial(k, k)
-        + _log_falling_factorial(m, k)
-        + _log_falling_factorial(total - m, n - k)
-        - _log_falling_factorial(total, n)
-    )
+    first_term = _log_chance(k, n, m, total)
     # Terms further than this from the largest one are below the precision of the sum.
     mean = n * m / total
     reach = 12 * F.sqrt(mean) + 40
@@ -39,6 +59,35 @@ def with_overlap_p_value(rows: DataFrame, hits: str, draws: str, marked: str, po
     return rows.withColumn("_first_term", first_term).withColumn("p_value", p_value).drop("_first_term")
 
 
+def summed_overlap_p_values(questions: DataFrame, hits: str, first: Urn, second: Urn) -> DataFrame:
+    """Add to distinct rows `p_value`: the chance of at least `hits`, a possible number, from two urns together.
+
+    It sums over the first urn's hits. The last term stands for all those that suffice whatever the second one gives.
+    """
+    fewest = F.greatest(first.fewest_hits, F.col(hits) - second.most_hits)
+    enough = F.greatest(first.fewest_hits, F.least(first.most_hits, F.col(hits) - second.fewest_hits))
+    splits = questions.withColumn("_own", F.explode(F.sequence(fewest, enough)))
+    splits = splits.withColumn("_rest", F.greatest(F.col(hits) - F.col("_own"), second.fewest_hits))
+
+    counts = (F.col(name).cast("double") for name in ("_own", first.draws, first.marked))
+    exactly = F.exp(_log_chance(*counts, F.lit(float(first.population))))
+    chance = F.when(F.col("_own") == enough, F.col("p_value")).otherwise(exactly)
+    weighted = with_overlap_p_value(splits, "_own", *first).withColumn("_chance", chance)
+    terms = with_overlap_p_value(weighted, "_rest", *second)
+    return terms.groupBy(*questions.columns).agg(F.expr("least(sum(_chance * p_value), 1D) as p_value"))
+
+
+def _log_chance(k: Column, n: Column, m: Column, total: Column) -> Column:
+    """The logarithm of the chance that n draws hold exactly k of m marked items."""
+    return (
+        _log_falling_factorial(n, k)
+        - _log_falling_factorial(k, k)
+        + _log_falling_factorial(m, k)
+        + _log_falling_factorial(total - m, n - k)
+        - _log_falling_factorial(total, n)
+    )
+
+
 def _tail_state(log_term: Column, total: Column) -> Column:
     return F.struct(log_term.alias("log_term"), total.alias("total"))
 

@@ -44,16 +44,19 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str)
     one task is a run. A row's number is its place in its run plus the length of the group's earlier runs,
     and only those lengths pass through a window.
     """
-    ordered = materialize(
-        rows.orderBy(*group, *order).withColumns(
-            {
-                "_run": F.struct(F.spark_partition_id().alias("_task"), *group),
-                "_row": F.monotonically_increasing_id(),
-            }
-        )
-    )
-    runs = ordered.groupBy("_run").agg(F.min("_row").alias("first_row"), F.count("*").alias("length"))
+    return number_runs(materialize(sort_into_runs(rows, group, order)), group, name)
+
+
+def sort_into_runs(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """The first half of `number_rows`: rows sorted by range, with the `_run` and `_row` that must be written."""
+    run = F.struct(F.spark_partition_id().alias("_task"), *group)
+    return rows.orderBy(*group, *order).withColumns({"_run": run, "_row": F.monotonically_increasing_id()})
+
+
+def number_runs(written: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+    """The second half of `number_rows`, for any whole groups of a table that was written from `sort_into_runs`."""
+    runs = written.groupBy("_run").agg(F.min("_row").alias("first_row"), F.count("*").alias("length"))
     so_far = Window.partitionBy(*(f"_run.{column}" for column in group)).orderBy("_run._task")
     shift = F.sum("length").over(so_far) - F.col("length") - F.col("first_row") + 1
-    numbered = ordered.join(runs.select("_run", shift.alias("_shift")), "_run")
-    return numbered.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
+    numbered = written.join(runs.select("_run", shift.alias("_shift")), "_run")
+    return numbered.select(*written.drop("_run", "_row").columns, (F.col("_row") + F.col("_shift")).alias(name))

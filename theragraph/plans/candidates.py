@@ -5,8 +5,8 @@ compound regulates it the other way. It is a *candidate* if it opposes the disea
 treats nor palliates it yet.
 
 There are far more paths than pairs, so repeats are removed between the two joins. Where only the pairs matter,
-each body site's compounds are found once for all its diseases. Where genes are counted, each disease's genes are
-found first. Names are attached last.
+each body site's compounds are found once for all its diseases. Where genes are counted, those of hub sites are
+counted once, and a disease adds only what its small sites contribute. Names are attached last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +16,17 @@ from theragraph.functions import layouts
 from theragraph.graph import Graph
 from theragraph.operators.dedup import distinct_rows, net_signs
 from theragraph.operators.degrees import count_rows
-from theragraph.operators.joins import fan_out, keep_matching, lookup
+from theragraph.operators.joins import fan_out, hub_threshold, keep_matching, lookup
 from theragraph.operators.lookups import Wanted, attach_names, lookup_by_id
-from theragraph.operators.overlap import union_sizes
+from theragraph.operators.overlap import common_items, identical_sets, layered_unions
 from theragraph.operators.ranking import sort_by_name, top_k_per_group
 from theragraph.operators.traversal import Hop, exclude_linked, flag_linked, join_opposing, match_path
+from theragraph.sources.candidate_store import CandidateStore
 from theragraph.sources.folds import latest
 from theragraph.sources.graph_store import GraphStore
 from theragraph.sources.store import Store, Table
 from theragraph.sources.tables import first_release, latest_release
-from theragraph.sources.workspace import materialize, scratch_folder
+from theragraph.sources.workspace import materialize, materialize_all, scratch_folder
 from theragraph.vocabulary import (
     ANATOMY_REGULATION,
     BODY_SITES,
@@ -42,58 +43,89 @@ RULE_RELATIONS = (BODY_SITES, ANATOMY_REGULATION, COMPOUND_REGULATION, TREATMENT
 LISTING_TITLE = "Candidate compounds (not already treating/palliating):"
 NO_CANDIDATES = "No new candidate compounds found."
 
-CANDIDATE_LISTS = Table("candidate_lists", "disease_id string, compound_id string, compound_name string, position int")
 CANDIDATE_PAIRS = Table("candidate_pairs", "disease_id string, compound_id string, status string", fold=latest(PAIR))
 
-
-def site_regulation(graph: Graph) -> DataFrame:
-    """How the body sites of each disease regulate genes: distinct `(disease_id, gene_id, sign)`."""
-    regulated = fan_out(graph.pairs(BODY_SITES), graph.signed_pairs(ANATOMY_REGULATION), "anatomy_id")
-    return distinct_rows(regulated, ["disease_id", "gene_id", "sign"])
+_SIGNED_GENE = ("gene_id", "sign")
 
 
 def oppositions(graph: Graph) -> DataFrame:
     """One row per disease, compound, gene on which it opposes, and sign of the body site."""
-    return join_opposing(site_regulation(graph), graph.signed_pairs(COMPOUND_REGULATION))
+    sites, site_signs, compound_signs = rule_tables(graph)
+    opposed = keep_matching(site_signs, _reversed(compound_signs), _SIGNED_GENE)
+    regulated = distinct_rows(fan_out(sites, opposed, "anatomy_id"), ["disease_id", *_SIGNED_GENE])
+    return join_opposing(regulated, compound_signs)
 
 
-def sites_and_opponents(graph: Graph, disease_ids: Wanted = None) -> tuple[DataFrame, DataFrame]:
-    """The wanted diseases' `(disease_id, anatomy_id)`, and the `(anatomy_id, compound_id)` that oppose those sites."""
+def rule_tables(graph: Graph, disease_ids: Wanted = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The wanted diseases' `(disease_id, anatomy_id)`, those sites' signed genes and all compounds' signed genes."""
     sites = materialize(lookup_by_id(graph.pairs(BODY_SITES), "disease_id", disease_ids))
-    regulated = keep_matching(graph.signed_pairs(ANATOMY_REGULATION), sites, "anatomy_id")
-    opposed = join_opposing(regulated, graph.signed_pairs(COMPOUND_REGULATION))
-    return sites, distinct_rows(opposed, ["anatomy_id", "compound_id"])
+    site_signs = keep_matching(graph.signed_pairs(ANATOMY_REGULATION), sites, "anatomy_id")
+    return sites, site_signs, graph.signed_pairs(COMPOUND_REGULATION)
+
+
+def opposed_pairs(sites: DataFrame, site_signs: DataFrame, compound_signs: DataFrame) -> DataFrame:
+    """The distinct `(disease_id, compound_id)` in which the compound opposes, from tables like `rule_tables`."""
+    opponents = distinct_rows(join_opposing(site_signs, compound_signs), ["anatomy_id", "compound_id"])
+    return distinct_rows(fan_out(opponents, sites, "anatomy_id"), PAIR)
 
 
 def candidate_pairs(graph: Graph, disease_ids: Wanted = None) -> DataFrame:
     """The distinct `(disease_id, compound_id)` that the rule proposes."""
-    sites, opponents = sites_and_opponents(graph, disease_ids)
-    return exclude_linked(distinct_rows(fan_out(opponents, sites, "anatomy_id"), PAIR), graph.edges, TREATMENTS)
+    return exclude_linked(opposed_pairs(*rule_tables(graph, disease_ids)), graph.edges, TREATMENTS)
+
+
+def keep_opposed(graph: Graph, pairs: DataFrame) -> DataFrame:
+    """Those of the distinct `(disease_id, compound_id)` in which the compound opposes. No other pair is formed."""
+    sites, site_signs, compound_signs = rule_tables(graph, pairs.select("disease_id"))
+    asked, *signs = materialize_all(fan_out(pairs, sites, "disease_id"), site_signs, _reversed(compound_signs))
+    at_site = ["anatomy_id", "compound_id"]
+    met = distinct_rows(common_items(distinct_rows(asked, at_site), *signs, _SIGNED_GENE), at_site)
+    return distinct_rows(lookup(asked, met, at_site, "semi"), PAIR)
 
 
 def count_opponents(graph: Graph, disease_ids: Wanted = None) -> DataFrame:
     """Count each opposed disease's `opposing_compounds` and the known drugs `recovered` among them.
 
     The pairs are not listed, so this stays cheap when many diseases share a body site that most compounds oppose.
+    Likewise the compounds of hub genes are listed once for all the sites that regulate the same hubs.
     """
-    sites, opponents = sites_and_opponents(graph, disease_ids)
-    opponents = materialize(opponents)
-    treated_sites = fan_out(graph.pairs(TREATMENTS), sites, "disease_id")
-    recovered = distinct_rows(lookup(treated_sites, opponents, opponents.columns, "semi"), PAIR)
-    opposing = union_sizes(sites, opponents).selectExpr("owner as disease_id", "size as opposing_compounds")
+    sites, site_signs, compound_signs = rule_tables(graph, disease_ids)
+    site_signs, compound_signs = materialize_all(site_signs, compound_signs)
+    crowds = count_rows(_reversed(compound_signs), _SIGNED_GENE, "compounds")
+    hubs = crowds.where(F.col("compounds") > hub_threshold(sites.sparkSession)).drop("compounds")
+    on_hubs = materialize(lookup(site_signs, hubs, _SIGNED_GENE, "semi"))
+    alike = materialize(identical_sets(on_hubs.select("anatomy_id", F.struct(*_SIGNED_GENE))))
+
+    plain = lookup(site_signs, hubs, _SIGNED_GENE, "anti").withColumn("set_id", F.expr("concat('a', anatomy_id)"))
+    hub_sets = alike.selectExpr("owner as anatomy_id", "concat('h', original) as set_id", "owner = original as leads")
+    genes = plain.unionByName(lookup(on_hubs, hub_sets.where("leads").drop("leads"), "anatomy_id"))
+    own = sites.selectExpr("disease_id", "concat('a', anatomy_id) as set_id")
+    held = own.unionByName(distinct_rows(lookup(sites, hub_sets, "anatomy_id"), own.columns))
+    opponents = distinct_rows(join_opposing(genes, compound_signs), ["set_id", "compound_id"])
+    uses, layers = layered_unions(*materialize_all(held, opponents))
+
+    uses, layers = uses.toDF("disease_id", "layer"), layers.toDF("layer", "compound_id")
+    sizes = lookup(uses, count_rows(layers, ["layer"], "size"), "layer")
+    opposing = sizes.groupBy("disease_id").agg(F.sum("size").alias("opposing_compounds"))
+    recovered = lookup(lookup(graph.pairs(TREATMENTS), uses, "disease_id"), layers, layers.columns, "semi")
     return opposing.join(count_rows(recovered, ["disease_id"], "recovered"), "disease_id", "left").fillna(0)
 
 
+def named_candidates(graph: Graph, disease_ids: Wanted = None) -> DataFrame:
+    """The candidates with their `compound_name`."""
+    return attach_names(candidate_pairs(graph, disease_ids), graph.nodes, "compound_id", COMPOUND, "compound_name")
+
+
 def find_candidates(graph: Graph, disease_ids: Wanted = None) -> DataFrame:
     """The candidates with `compound_name` and their `position` in the disease's alphabetical listing."""
-    named = attach_names(candidate_pairs(graph, disease_ids), graph.nodes, "compound_id", COMPOUND, "compound_name")
-    return sort_by_name(named, "compound_name", "compound_id", within=["disease_id"])
+    return sort_by_name(named_candidates(graph, disease_ids), "compound_name", "compound_id", within=["disease_id"])
 
 
-def precompute_candidates(graph_store: GraphStore, candidate_store: Store) -> DataFrame:
-    """Replace the stored listings of all diseases. They are clustered by disease, for lookups by id."""
-    listings = find_candidates(graph_store.graph())
-    return candidate_store.replace(CANDIDATE_LISTS, listings.sortWithinPartitions("disease_id", "position"))
+def precompute_candidates(graph_store: GraphStore, candidate_store: CandidateStore) -> CandidateStore:
+    """Replace the stored listings of all diseases."""
+    diseases = graph_store.nodes().where(F.col("label") == DISEASE).select("id", "name")
+    candidate_store.write(diseases, named_candidates(graph_store.graph()))
+    return candidate_store
 
 
 def candidate_listing(graph_store: GraphStore, disease_ids: DataFrame) -> DataFrame:
@@ -119,23 +151,39 @@ def refresh_candidate_pairs(store: Store, release: Graph) -> DataFrame:
         return change.append(CANDIDATE_PAIRS, moved.withColumn("status", F.expr("if(delta > 0, 'gained', 'lost')")))
 
 
-def gene_balance(disease_signs: DataFrame, compound_signs: DataFrame) -> DataFrame:
-    """For each disease and compound with a gene in common, count `opposing_genes` and `agreeing_genes`.
+def regulated_layers(sites: DataFrame, site_signs: DataFrame, compound_signs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What each disease's sites regulate, as `(disease_id, layer)` and disjoint `(layer, gene_id, sign)`.
 
-    Both sides are first reduced to one row per gene, whose sign is 0 if it is regulated both ways. Such a
-    gene opposes and agrees, and no distinct count is needed after the join.
+    Genes that no compound regulates are left out. Each of the others is also listed once with the sign 0, which is
+    what a compound that regulates it both ways meets. So every gene counts once, and counts add up over layers.
     """
-    shared = fan_out(net_signs(disease_signs, "disease_sign"), net_signs(compound_signs, "compound_sign"), "gene_id")
-    return shared.groupBy(*PAIR).agg(
-        F.expr("count_if(disease_sign * compound_sign <= 0) as opposing_genes"),
-        F.expr("count_if(disease_sign * compound_sign >= 0) as agreeing_genes"),
+    relevant = keep_matching(site_signs, compound_signs, "gene_id")
+    marked = relevant.withColumn("sign", F.explode(F.array("sign", F.lit(0)))).distinct()
+    members = materialize(marked.select("anatomy_id", F.struct(*_SIGNED_GENE).alias("item")))
+    uses, layers = layered_unions(sites, members)
+    return uses.toDF("disease_id", "layer"), layers.select("layer", "item.*")
+
+
+def gene_balance(uses: DataFrame, layers: DataFrame, compound_signs: DataFrame) -> DataFrame:
+    """From `regulated_layers`, the `opposing_genes` and `agreeing_genes` of each pair in which the compound opposes."""
+    met = net_signs(compound_signs).selectExpr(
+        "compound_id", "gene_id", "stack(2, -sign, true, sign, false) as (sign, opposes)"
     )
+    by_layer = fan_out(layers, materialize(met), _SIGNED_GENE).groupBy("layer", "compound_id").agg(
+        F.expr("count_if(opposes) as opposing"), F.expr("count_if(not opposes) as agreeing")
+    )
+    balance = fan_out(by_layer, uses, "layer").groupBy(*PAIR).agg(
+        F.expr("sum(opposing) as opposing_genes"), F.expr("sum(agreeing) as agreeing_genes")
+    )
+    return balance.where("opposing_genes > 0")
 
 
 def shortlist_candidates(graph: Graph, k: int = 10) -> DataFrame:
     """Each disease's `k` candidates with the greatest surplus of opposing over agreeing genes."""
-    balance = gene_balance(site_regulation(graph), graph.signed_pairs(COMPOUND_REGULATION))
-    candidates = exclude_linked(balance.where("opposing_genes > 0"), graph.edges, TREATMENTS)
+    sites, *signs = rule_tables(graph)
+    site_signs, compound_signs = materialize_all(*signs)
+    balance = gene_balance(*regulated_layers(sites, site_signs, compound_signs), compound_signs)
+    candidates = exclude_linked(balance, graph.edges, TREATMENTS)
     scored = candidates.withColumn("score", F.expr("opposing_genes - agreeing_genes"))
     best = top_k_per_group(scored, ["disease_id"], [F.desc("score"), F.desc("opposing_genes"), "compound_id"], k)
     return best.select("disease_id", "rank", "compound_id", "opposing_genes", "agreeing_genes", "score")
@@ -172,10 +220,15 @@ def first_release_rule_store(spark: SparkSession, data_dir: str) -> GraphStore:
     return store
 
 
+def first_release_candidates(spark: SparkSession, data_dir: str) -> CandidateStore:
+    """A candidate store in the workspace with the listings of the first release."""
+    candidate_store = CandidateStore(spark, scratch_folder(spark, "candidates"))
+    return precompute_candidates(first_release_rule_store(spark, data_dir), candidate_store)
+
+
 def repurposing_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute and store the candidate compounds of every disease."""
-    candidate_store = Store(spark, scratch_folder(spark, "candidates"))
-    return precompute_candidates(first_release_rule_store(spark, data_dir), candidate_store)
+    return first_release_candidates(spark, data_dir).numbered()
 
 
 def candidate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,3 +258,7 @@ def opposing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = first_release(spark, data_dir)
     pairs = join_opposing(graph.signed_pairs(ANATOMY_REGULATION), graph.signed_pairs(COMPOUND_REGULATION))
     return pairs.selectExpr("anatomy_id", "compound_id", "gene_id", "sign as anatomy_sign")
+
+
+def _reversed(signs: DataFrame) -> DataFrame:
+    return signs.withColumn("sign", -F.col("sign"))

@@ -7,9 +7,9 @@ from theragraph.functions.text import loose_form
 from theragraph.graph import Graph
 from theragraph.operators.dedup import distinct_rows, net_signs
 from theragraph.operators.ingest import check_kinds
-from theragraph.operators.joins import drop_matching, fan_out, lookup
-from theragraph.operators.traversal import flag_linked, join_opposing
-from theragraph.plans.candidates import candidate_pairs
+from theragraph.operators.joins import drop_matching, lookup
+from theragraph.operators.traversal import exclude_linked, flag_linked
+from theragraph.plans.candidates import candidate_pairs, keep_opposed, opposed_pairs
 from theragraph.sources.tables import first_release, read_table
 from theragraph.sources.workspace import materialize_all
 from theragraph.vocabulary import (
@@ -52,8 +52,7 @@ def doubtful_candidates(graph: Graph) -> DataFrame:
     def undisputed(relation: Relation) -> DataFrame:
         return net_signs(graph.signed_pairs(relation)).where("sign != 0")
 
-    sites = fan_out(graph.pairs(BODY_SITES), undisputed(ANATOMY_REGULATION), "anatomy_id")
-    firm = join_opposing(distinct_rows(sites, ["disease_id", "gene_id", "sign"]), undisputed(COMPOUND_REGULATION))
+    firm = opposed_pairs(graph.pairs(BODY_SITES), undisputed(ANATOMY_REGULATION), undisputed(COMPOUND_REGULATION))
     return drop_matching(candidate_pairs(graph), firm, PAIR)
 
 
@@ -66,7 +65,8 @@ def summarize_reviews(graph: Graph, reviews: DataFrame) -> DataFrame:
         F.expr("count_if(verdict is null) as pending"),
         F.expr("max_by(verdict, (opened_at, review_id)) filter (where verdict in (0, 1)) as latest_verdict"),
     )
-    proposed = candidate_pairs(graph, reviews.select("disease_id")).withColumn("is_candidate", F.lit(True))
+    opposed = keep_opposed(graph, distinct_rows(reviews, PAIR))
+    proposed = exclude_linked(opposed, graph.edges, TREATMENTS).withColumn("is_candidate", F.lit(True))
     compared = verdicts.join(proposed, list(PAIR), "left").fillna(False, ["is_candidate"])
     return flag_linked(compared, graph.edges, TREATMENTS, "known_drug")
 

@@ -3,31 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from theragraph.algorithms.rewiring import rewire
-from theragraph.functions.stats import with_overlap_p_value
+from theragraph.functions.stats import Urn, summed_overlap_p_values, with_overlap_p_value
 from theragraph.graph import Graph
 from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.degrees import count_rows, with_count
-from theragraph.operators.joins import keep_matching, lookup
+from theragraph.operators.joins import keep_matching, lookup, spread
 from theragraph.operators.overlap import join_overlapping
-from theragraph.operators.traversal import exclude_linked, join_opposing
-from theragraph.plans.candidates import site_regulation
+from theragraph.operators.traversal import exclude_linked
+from theragraph.plans.candidates import gene_balance, regulated_layers, rule_tables
 from theragraph.sources.tables import first_release
 from theragraph.sources.workspace import materialize, materialize_all, materialize_counted
-from theragraph.vocabulary import (
-    BINDINGS,
-    COMPOUND_REGULATION,
-    DISEASE_GENES,
-    MEMBERSHIPS,
-    PAIR,
-    SIDE_EFFECTS,
-    TREATMENTS,
-)
+from theragraph.vocabulary import BINDINGS, DISEASE_GENES, MEMBERSHIPS, PAIR, SIDE_EFFECTS, TREATMENTS
 
 SMALLEST_P_VALUE = 1e-300
 
-_DEGREE_CLASS = ("up", "down")
-
 
 def enriched_pathways(graph: Graph, min_shared: int = 2) -> DataFrame:
     """Test each disease's genes against each pathway they meet, among the genes that are in some pathway.
@@ -75,28 +64,40 @@ def side_effect_lifts(graph: Graph, min_compounds: int = 3) -> DataFrame:
     )
 
 
-def candidate_surprise(graph: Graph, trials: int = 10, seed: int = 0) -> DataFrame:
-    """Compare each candidate's number of opposing genes with what randomly rewired compounds achieve.
+def candidate_surprise(graph: Graph) -> DataFrame:
+    """Compare each candidate's number of opposing genes with what its compound achieves in randomly rewired graphs.
 
-    Every trial deals the compounds' regulated genes out anew, keeping each compound's and each gene's numbers
-    of up and down edges. Compounds with equal numbers are interchangeable under such rewiring, so their results
-    are pooled: `null_samples` is the trials times the size of that class. `p_value` is the share of samples
-    with at least the observed count, the observation included. `z_score` is null if the samples do not vary.
+    Rewiring deals the genes of all compounds' up edges out anew, and those of their down edges, which keeps every
+    degree. A compound's opposing edges are then the sum of two hypergeometric counts. So `p_value`, the chance of at
+    least the observed number, is exact over all rewirings, and none is drawn. Edges that come to coincide both count,
+    which errs on the cautious side. `z_score` is null if the count cannot vary.
     """
-    sites, regulation = materialize_all(site_regulation(graph), graph.signed_pairs(COMPOUND_REGULATION))
-    classes = materialize(
-        regulation.groupBy("compound_id").agg(F.expr("count_if(sign > 0) as up"), F.expr("count_if(sign < 0) as down"))
+    sites, *signs = rule_tables(graph)
+    site_signs, regulation = materialize_all(*signs)
+    uses, layers = regulated_layers(sites, site_signs, regulation)
+    by_sign = [F.expr("count_if(sign > 0) as up"), F.expr("count_if(sign < 0) as down")]
+    totals = regulation.agg(*by_sign).first()
+    up, down = (Urn(way, f"opposing_{way}", max(totals[way], 1)) for way in ("up", "down"))
+
+    edges = count_rows(regulation, ["gene_id", "sign"], "edges").withColumn("sign", -F.col("sign"))
+    by_layer = lookup(layers, edges, ["gene_id", "sign"]).groupBy("layer", "sign").agg(F.sum("edges").alias("edges"))
+    marked = lookup(uses, by_layer, "layer").groupBy("disease_id").agg(
+        F.expr(f"sum(if(sign < 0, edges, 0)) as {up.marked}"), F.expr(f"sum(if(sign > 0, edges, 0)) as {down.marked}")
+    )
+    observed = exclude_linked(gene_balance(uses, layers, regulation), graph.edges, TREATMENTS)
+    degrees = regulation.groupBy("compound_id").agg(*by_sign)
+    asked = materialize(lookup(lookup(observed, marked, "disease_id"), degrees, "compound_id"))
+
+    question = ["opposing_genes", up.draws, up.marked, down.draws, down.marked]
+    answers = summed_overlap_p_values(spread(distinct_rows(asked, question)), "opposing_genes", up, down)
+    expected = up.mean + down.mean
+    return lookup(asked, answers, question).select(
+        *PAIR,
+        "opposing_genes",
+        expected.alias("expected_genes"),
+        F.try_divide(F.col("opposing_genes") - expected, F.sqrt(up.variance + down.variance)).alias("z_score"),
+        F.greatest("p_value", F.lit(SMALLEST_P_VALUE)).alias("p_value"),
     )
-
-    def opposing_genes(signs: DataFrame, *by: str) -> DataFrame:
-        keys = [*by, *PAIR, *_DEGREE_CLASS]
-        met = join_opposing(lookup(signs, classes, "compound_id"), sites)
-        return count_rows(distinct_rows(met, [*keys, "gene_id"]), keys, "opposing_genes")
-
-    observed = materialize(exclude_linked(opposing_genes(regulation), graph.edges, TREATMENTS))
-    rewired = opposing_genes(rewire(regulation, "gene_id", "sign", trials, seed), "trial")
-    sample_sizes = classes.groupBy(*_DEGREE_CLASS).agg((F.count("*") * trials).alias("null_samples"))
-    return _compare_with_samples(observed, rewired, sample_sizes)
 
 
 def pathway_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,28 +113,3 @@ def side_effect_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how surprising each candidate's evidence is, against rewired graphs with the same degrees."""
     return candidate_surprise(first_release(spark, data_dir))
-
-
-def _compare_with_samples(observed: DataFrame, rewired: DataFrame, sample_sizes: DataFrame) -> DataFrame:
-    """Set each observed count against the rewired ones of its disease and class. Samples of 0 have no row."""
-    setting = ["disease_id", *_DEGREE_CLASS]
-    question = [*setting, "opposing_genes"]
-    histograms = count_rows(rewired, question, "samples").withColumnRenamed("opposing_genes", "genes")
-    sums = distinct_rows(observed, question).join(histograms, setting).groupBy(*question).agg(
-        F.expr("sum(double(samples) * genes) as total"),
-        F.expr("sum(double(samples) * genes * genes) as squares"),
-        F.expr("sum(samples) filter (where genes >= opposing_genes) as as_extreme"),
-    )
-    compared = lookup(lookup(observed, sums, question, "left").fillna(0), sample_sizes, _DEGREE_CLASS).selectExpr(
-        "*",
-        "total / null_samples as expected_genes",
-        "squares / null_samples - pow(total / null_samples, 2) as variance",
-    )
-    return compared.selectExpr(
-        *PAIR,
-        "opposing_genes",
-        "expected_genes",
-        "if(variance > 0, (opposing_genes - expected_genes) / sqrt(variance), null) as z_score",
-        "(as_extreme + 1) / (null_samples + 1) as p_value",
-        "null_samples",
-    )

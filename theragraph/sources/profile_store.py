@@ -42,7 +42,7 @@ def profile_table(shape: ProfileShape) -> Table:
 
 
 class ProfileStore:
-    """Profiles sorted by key within each file, so that a lookup by id skips nearly all pages."""
+    """Profiles in files of disjoint, sorted key ranges, so that a lookup by id reads a few pages of one file."""
 
     def __init__(self, spark: SparkSession, folder: str, shape: ProfileShape = DISEASE_PROFILE):
         self.folder = folder
@@ -55,7 +55,7 @@ class ProfileStore:
 
     def write(self, profiles: DataFrame) -> DataFrame:
         """Replace all profiles, even with none, and return them as stored."""
-        return self._store.replace(profile_table(self.shape), profiles.sortWithinPartitions(self.shape.key))
+        return self._store.replace(profile_table(self.shape), profiles.orderBy(self.shape.key))
 
     def rebuild(self, graph: Graph) -> DataFrame:
         """Replace all profiles with those of a graph, and return them as stored."""

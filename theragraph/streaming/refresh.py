@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from theragraph.graph import Graph
 from theragraph.operators.dedup import distinct_rows
-from theragraph.operators.filters import edges_of_type, sign_edges
+from theragraph.operators.filters import edges_of_type, sign_edges, union_all
 from theragraph.operators.ingest import well_typed_edges
-from theragraph.operators.joins import fan_out, keep_matching, new_rows
+from theragraph.operators.joins import keep_matching, lookup, new_rows
 from theragraph.operators.nesting import assemble_profiles, profile_entries
-from theragraph.operators.traversal import join_opposing
-from theragraph.plans.candidates import RULE_RELATIONS
+from theragraph.plans.candidates import RULE_RELATIONS, gene_balance, opposed_pairs, regulated_layers
 from theragraph.sources.folds import aggregated
 from theragraph.sources.profile_store import DISEASE_PROFILE, profile_table
 from theragraph.sources.store import Table, Transaction
 from theragraph.sources.tables import LOAD_ORDER_TYPE, first_release, in_load_order
-from theragraph.sources.workspace import materialize, scratch_folder
+from theragraph.sources.workspace import materialize, materialize_all, scratch_folder
 from theragraph.streaming.job import SeededStreamJob
 from theragraph.streaming.replay import Backlog, replay
 from theragraph.vocabulary import (
@@ -27,8 +26,6 @@ from theragraph.vocabulary import (
     Relation,
 )
 
-_EVIDENCE = [*PAIR, "gene_id"]
-
 
 class ProfileRefresh(SeededStreamJob):
     """Rebuilds just the profiles that a batch touches. `ProfileStore` reads them from the job's tables.
@@ -62,42 +59,50 @@ class ProfileRefresh(SeededStreamJob):
 
 
 class CandidateRefresh(SeededStreamJob):
-    """Follows only the paths that run through a new edge, and adds the opposing genes that are new.
+    """Recounts the opposing genes of just the pairs that have a path through a new edge.
 
-    A treatment withdraws its pair for good, whether it arrives before or after the pair's paths.
+    Edges are never removed, so a pair's greatest count is its current one. A treatment withdraws its pair for good,
+    whether it arrives before or after the pair's paths.
     """
 
     NODES = Table("nodes", "id string, kind string")
     EDGES = Table("edges", "source string, target string, metaedge string", partition_by="metaedge")
-    EVIDENCE = Table("opposing_genes", "disease_id string, compound_id string, gene_id string")
     CANDIDATES = Table(
-        "candidates",
+        "candidate_counts",
         "disease_id string, compound_id string, opposing_genes bigint, withdrawn boolean",
-        fold=aggregated(PAIR, opposing_genes="sum", withdrawn="max"),
+        fold=aggregated(PAIR, opposing_genes="max", withdrawn="max"),
     )
 
     def apply_seed(self, graph: Graph, change: Transaction) -> None:
         nodes = change.replace(self.NODES, distinct_rows(graph.nodes, ["id", "kind"]))
         edges = change.replace(self.EDGES, well_typed_edges(graph.edges, nodes, RULE_RELATIONS))
-        site_genes = fan_out(_sites(edges), _signs(edges, ANATOMY_REGULATION), "anatomy_id")
-        self._record(_opposed(site_genes, edges).distinct(), edges, change)
+        self._record(_count_genes(*_rule_tables(edges)), edges, change)
 
     def apply(self, batch: DataFrame, change: Transaction) -> None:
         old = self.store.read(self.EDGES)
         arrived = well_typed_edges(batch, self.store.read(self.NODES), RULE_RELATIONS)
         new = change.append(self.EDGES, new_rows(arrived, old, TRIPLE))
-        self._record(new_rows(_evidence_through(new, old), self.store.read(self.EVIDENCE), _EVIDENCE), new, change)
+        sites, site_signs, compound_signs = _rule_tables(old.unionByName(new))
+        new_sites, new_site_signs, new_compound_signs = _rule_tables(new)
+        by_site = opposed_pairs(new_sites, keep_matching(site_signs, new_sites, "anatomy_id"), compound_signs)
+        by_gene = opposed_pairs(sites, new_site_signs, compound_signs)
+        touched = materialize(union_all([by_site, by_gene, opposed_pairs(sites, site_signs, new_compound_signs)]))
+
+        sites, compound_signs = materialize_all(
+            keep_matching(sites, touched, "disease_id"), keep_matching(compound_signs, touched, "compound_id")
+        )
+        counts = _count_genes(sites, keep_matching(site_signs, sites, "anatomy_id"), compound_signs)
+        self._record(lookup(counts, touched, PAIR, "semi"), new, change)
 
     def result(self) -> DataFrame:
         return self.store.read(self.CANDIDATES).where("not withdrawn").drop("withdrawn")
 
-    def _record(self, new_evidence: DataFrame, new_edges: DataFrame, change: Transaction) -> None:
-        evidence = change.append(self.EVIDENCE, new_evidence)
-        gains = evidence.selectExpr(*PAIR, "1 as opposing_genes", "false as withdrawn")
+    def _record(self, counts: DataFrame, new_edges: DataFrame, change: Transaction) -> None:
+        counted = counts.selectExpr(*PAIR, "opposing_genes", "false as withdrawn")
         withdrawals = edges_of_type(new_edges, TREATMENTS.codes).selectExpr(
             "target as disease_id", "source as compound_id", "0 as opposing_genes", "true as withdrawn"
         )
-        change.append(self.CANDIDATES, self.CANDIDATES.fold(gains.unionByName(withdrawals)))
+        change.append(self.CANDIDATES, self.CANDIDATES.fold(counted.unionByName(withdrawals)))
 
 
 def stream_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,24 +117,14 @@ def stream_candidate_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, Backlog.of_table(spark, data_dir, "edge_updates"))
 
 
-def _opposed(site_genes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Complete the paths from diseases over body sites to genes with the opposing compounds in `edges`."""
-    regulated = materialize(distinct_rows(site_genes, ["disease_id", "gene_id", "sign"]))
-    return join_opposing(regulated, _signs(edges, COMPOUND_REGULATION)).select(*_EVIDENCE)
-
-
-def _evidence_through(new: DataFrame, old: DataFrame) -> DataFrame:
-    """The opposing genes on paths with a new edge. Each path is followed outwards from its first new edge."""
-    every = old.unionByName(new)
-    by_site = fan_out(_sites(new), _signs(every, ANATOMY_REGULATION), "anatomy_id")
-    by_gene = fan_out(_signs(new, ANATOMY_REGULATION), _sites(old), "anatomy_id")
-    countered = materialize(join_opposing(_signs(new, COMPOUND_REGULATION), _signs(old, ANATOMY_REGULATION)))
-    by_compound = fan_out(countered, _sites(old), "anatomy_id").select(*_EVIDENCE)
-    return _opposed(by_site.unionByName(by_gene), every).unionByName(by_compound).distinct()
+def _count_genes(sites: DataFrame, site_signs: DataFrame, compound_signs: DataFrame) -> DataFrame:
+    return gene_balance(*regulated_layers(sites, site_signs, compound_signs), compound_signs)
 
 
-def _sites(edges: DataFrame) -> DataFrame:
-    return edges_of_type(edges, BODY_SITES.codes).select("source", "target").toDF(*BODY_SITES.columns)
+def _rule_tables(edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Like `candidates.rule_tables`, for edges that are distinct and checked already."""
+    sites = edges_of_type(edges, BODY_SITES.codes).select("source", "target").toDF(*BODY_SITES.columns)
+    return sites, _signs(edges, ANATOMY_REGULATION), _signs(edges, COMPOUND_REGULATION)
 
 
 def _signs(edges: DataFrame, relation: Relation) -> DataFrame:
