@@ -11,10 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import chance_to_outscore, successors, symmetric
-from tests.building import graph_of, link_frame, tuples
+from tests.building import frame, graph_of, link_frame, tuples
 from tests.comparing import select
 from theragraph.learning.embeddings import embed_nodes, publish_embeddings
 from theragraph.learning.families import disease_clusters, disease_families
+from theragraph.learning.features import PairEvidence
+from theragraph.learning.pair_search import contending_pairs
 from theragraph.learning.plausibility import edge_plausibility_scores, score_edges
 from theragraph.learning.targets import publish_likely_targets
 from theragraph.learning.treatments import SCORING_START, publish_likely_treatments, score_reviews
@@ -134,6 +136,25 @@ def test_disease_clusters_recover_planted_families_despite_a_hub(spark):
     assert len(rows) == 61
 
 
+def test_diseases_with_the_same_thousand_genes_are_one_family(spark):
+    ties = itertools.product(range(4), range(3), range(1000))
+    edges = [(f"Disease::{family}-{member}", "DaG", f"Gene::{family}-{gene}") for family, member, gene in ties]
+    rows = disease_families(graph_of(spark, edges)).collect()
+    assert len(rows) == 12 and all(row[1:] == (row.disease_id[:-1] + "0", 3, 1000, 1.0) for row in rows)
+
+
+def test_genes_of_any_size_offer_their_best_compounds(spark):
+    sizes = {"a": 1000, "b": 1001}
+    edges = [(f"Compound::{g}{c}", "CbG", f"Gene::{g}") for g, size in sizes.items() for c in range(size)]
+    edges += [(f"Disease::{g}{d}", "DaG", f"Gene::{g}") for g in sizes for d in range(6)]
+    edges += [(f"Compound::{g}{c}", "CtD", f"Disease::{g}{d}") for g in sizes for c in (77, 88, 99) for d in range(5)]
+    no_vectors = frame(spark, [], "id string, embedding array<double>")
+    scores = contending_pairs(PairEvidence(graph_of(spark, edges)), no_vectors, k=3).collect()
+    offered = successors(row[:2] for row in scores)
+    assert len(scores) == 36 and len(offered) == 12
+    assert all(offered[f"Disease::{g}5"] == {f"Compound::{g}{c}" for c in (77, 88, 99)} for g in sizes)
+
+
 def test_planted_errors_are_the_least_plausible_edges(spark):
     far_off = [(f"Disease::{family}-0", "DaG", f"Gene::{family + 10}-0") for family in range(5)]
     wrong_kinds = [("Gene::7-1", "DaG", "Disease::7-1"), ("Disease::8-1", "DaG", "Disease::8-2")]
@@ -162,6 +183,28 @@ def test_significance_agrees_with_shuffling_by_hand(spark):
     assert rows["Compound::planted"].p_value < 0.005 and rows["Compound::planted"].z_score > 4
 
 
+def test_p_values_are_those_of_all_rewirings_even_for_a_compound_like_no_other(spark):
+    chance = random.Random(5)
+    site = {(f"Gene::{gene}", "ud"[gene % 2]) for gene in range(16)}
+    targets = [(c, gene) for c in range(60) for gene in chance.sample(range(40), 4)]
+    ties = {(f"Compound::{c}", f"Gene::{gene}", chance.choice("ud")) for c, gene in targets}
+    ties |= {("Compound::planted", f"Gene::{gene}", "du"[gene % 2]) for gene in range(7)}
+    edges = [("Disease::1", "DlA", "Anatomy::1"), *(("Anatomy::1", f"A{way}G", gene) for gene, way in site)]
+    rows = candidate_surprise(graph_of(spark, edges + [(c, f"C{way}G", gene) for c, gene, way in ties])).collect()
+
+    def distribution(compound: str, way: str, opposite: str) -> list[float]:
+        ends = [(c == compound, (gene, opposite) in site) for c, gene, own in ties if own == way]
+        draws, marked = map(sum, zip(*ends))
+        ways = [math.comb(marked, k) * math.comb(len(ends) - marked, draws - k) for k in range(draws + 1)]
+        return [each / sum(ways) for each in ways]
+
+    for row in rows:
+        both = np.convolve(distribution(row.compound_id, "u", "d"), distribution(row.compound_id, "d", "u"))
+        assert row.p_value == pytest.approx(both[row.opposing_genes :].sum())
+        assert row.expected_genes == pytest.approx(both @ np.arange(len(both)))
+    assert [row.compound_id for row in rows if row.p_value < 0.001] == ["Compound::planted"]
+
+
 def test_significance_covers_exactly_the_candidates_of_awkward_tables(spark, awkward_dir):
     counted = "disease_id, compound_id, count(DISTINCT gene_id) FROM regulation_paths WHERE opposing AND NOT known_drug"
     rows = candidate_significance(spark, awkward_dir).collect()
