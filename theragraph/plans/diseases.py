@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from theragraph.algorithms.components import weak_components
-from theragraph.algorithms.paths import reachable_pairs
+from theragraph.algorithms.hierarchy import Families
 from theragraph.algorithms.walks import restart_walk
 from theragraph.graph import Graph
-from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.filters import edges_of_type, orient_edges
-from theragraph.operators.joins import fan_out, lookup
+from theragraph.operators.joins import lookup
 from theragraph.operators.traversal import induced_links
 from theragraph.plans.genes import interaction_network
 from theragraph.sources.tables import first_release
@@ -30,17 +29,16 @@ def neighborhood_edges(graph: Graph) -> DataFrame:
 
 def roll_up_subtypes(graph: Graph) -> DataFrame:
     """For every disease, the size and depth of its family of subtypes, and the family's drugs and genes."""
-    subtypes = reachable_pairs(graph.pairs(SUBTYPES)).toDF("member", "disease_id", "hops")
-    families = subtypes.unionByName(graph.ids(DISEASE).selectExpr("disease_id", "disease_id as member", "0 as hops"))
-    shapes = families.groupBy("disease_id").agg(F.expr("count(*) - 1 as subtype_count"), F.expr("max(hops) as depth"))
-
-    drugs = graph.pairs(TREATMENTS).selectExpr("disease_id as member", "true as is_drug", "compound_id as item")
-    genes = graph.pairs(DISEASE_GENES).selectExpr("disease_id as member", "false as is_drug", "gene_id as item")
-    inherited = distinct_rows(fan_out(drugs.unionByName(genes), families, "member"), ["disease_id", "is_drug", "item"])
-    counts = inherited.groupBy("disease_id").agg(
-        F.expr("count_if(is_drug) as drug_count"), F.expr("count_if(not is_drug) as gene_count")
+    downwards = graph.pairs(SUBTYPES).selectExpr("dst as src", "src as dst")
+    drugs = graph.pairs(TREATMENTS).selectExpr("disease_id", "'drug' as kind", "compound_id as item")
+    genes = graph.pairs(DISEASE_GENES).selectExpr("disease_id", "'gene' as kind", "gene_id as item")
+    families = Families(graph.ids(DISEASE), downwards)
+    counts = families.count_items(drugs.unionByName(genes)).groupBy("root").agg(
+        *(F.expr(f"sum(if(kind = '{kind}', items, 0)) as {kind}_count") for kind in ("drug", "gene"))
+    )
+    return families.shapes().join(counts, "root", "left").fillna(0).selectExpr(
+        "root as disease_id", "size - 1 as subtype_count", "depth", "drug_count", "gene_count"
     )
-    return shapes.join(counts, "disease_id", "left").fillna(0, ["drug_count", "gene_count"])
 
 
 def gene_modules(graph: Graph) -> DataFrame:

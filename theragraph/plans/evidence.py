@@ -8,12 +8,12 @@ from theragraph.graph import Graph
 from theragraph.operators.dedup import distinct_rows, net_signs
 from theragraph.operators.degrees import count_rows, with_count
 from theragraph.operators.filters import union_all
-from theragraph.operators.joins import drop_matching, fan_out, keep_matching, lookup
-from theragraph.operators.overlap import join_overlapping, union_sizes
+from theragraph.operators.joins import drop_matching, fan_out, hub_threshold, keep_matching, lookup
+from theragraph.operators.overlap import common_items, join_overlapping, layered_unions, union_sizes
 from theragraph.operators.ranking import top_k_per_group
 from theragraph.operators.traversal import flag_linked
 from theragraph.sources.tables import first_release
-from theragraph.sources.workspace import materialize, materialize_all
+from theragraph.sources.workspace import materialize, materialize_all, materialize_with
 from theragraph.vocabulary import (
     ASSOCIATIONS,
     BINDINGS,
@@ -82,17 +82,31 @@ def targets_of_untreated(graph: Graph) -> DataFrame:
 
 
 def target_distances(graph: Graph) -> DataFrame:
-    """For every known treatment, count the drug's targets by their distance from the disease's genes."""
-    treatments = graph.pairs(TREATMENTS)
-    targets, genes, links = materialize_all(
-        fan_out(treatments, graph.pairs(BINDINGS), "compound_id"), graph.pairs(DISEASE_GENES), graph.interactions()
+    """For every known treatment, count the drug's targets by their distance from the disease's genes.
+
+    A drug's few targets are each looked for. For a hub, the search goes outwards from the disease's genes instead.
+    """
+    treatments, bindings, genes, links = materialize_all(
+        graph.pairs(TREATMENTS), graph.pairs(BINDINGS), graph.pairs(DISEASE_GENES), graph.interactions()
     )
+    is_hub = F.col("targets") > hub_threshold(links.sparkSession)
+    counted = lookup(treatments, count_rows(bindings, ["compound_id"], "targets"), "compound_id", "left").fillna(0)
+    counted, hubs = materialize_with(counted, F.count_if(is_hub))
+
+    targets = materialize(fan_out(counted.where(~is_hub).select(*PAIR), bindings, "compound_id"))
     distances = within_two_hops(distinct_rows(targets, _DISEASE_GENE), genes, links).toDF(*_DISEASE_GENE, "distance")
-    counts = lookup(targets, distances, _DISEASE_GENE, "left").groupBy(*PAIR).agg(
-        *(F.expr(f"count_if(distance = {steps}) as at_{steps}") for steps in range(3)),
-        F.expr("count_if(distance is null) as farther"),
+    found = lookup(targets, distances, _DISEASE_GENE)
+    near = found.selectExpr(*PAIR, "explode(sequence(distance, 2)) as radius", "1L as inside")
+    if hubs:
+        near = near.unionByName(_targets_around(counted.where(is_hub).select(*PAIR), bindings, genes, links))
+    totals = near.groupBy(*PAIR).agg(*(F.expr(f"sum(if(radius = {r}, inside, 0)) as within_{r}") for r in range(3)))
+    return counted.join(totals, list(PAIR), "left").fillna(0).selectExpr(
+        *treatments.columns,
+        "within_0 as at_0",
+        "within_1 - within_0 as at_1",
+        "within_2 - within_1 as at_2",
+        "targets - within_2 as farther",
     )
-    return treatments.join(counts, treatments.columns, "left").fillna(0)
 
 
 def covering_combinations(graph: Graph, size: int = 3) -> DataFrame:
@@ -150,3 +164,26 @@ def _contending_reversals(graph: Graph) -> DataFrame:
         net_signs(signatures, "disease_sign"), net_signs(effects, "compound_sign"), ["gene_id"], PAIR, min_shared=2
     )
     return shared.where("disease_sign * compound_sign <= 0").select(*PAIR, "gene_id").unionByName(by_firsts).distinct()
+
+
+def _targets_around(pairs: DataFrame, bindings: DataFrame, genes: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows whose `inside` adds up to a pair's targets within each `radius` of the disease's genes.
+
+    The genes within a radius are kept in layers, so that a hub gene's neighbours are listed once for all diseases.
+    """
+    genes = materialize(keep_matching(genes, pairs, "disease_id"))
+    known = links.select("src").unionByName(genes.selectExpr("gene_id as src")).distinct()
+    around = materialize(links.unionByName(known.selectExpr("src", "src as dst")))
+    uses, layers = layered_unions(genes, around)
+    onward_uses, onward_layers = layered_unions(layers, around)
+    reached = distinct_rows(lookup(uses, onward_uses.toDF("layer", "onward"), "layer"), ["owner", "onward"])
+    own = genes.selectExpr("disease_id", "disease_id as layer").distinct()
+    balls = [(own, genes), (uses, layers), layered_unions(materialize(reached), onward_layers)]
+
+    counts, key = [], ["layer", "compound_id"]
+    for radius, (uses, layers) in enumerate(balls):
+        asked = lookup(pairs, uses.toDF("disease_id", "layer"), "disease_id")
+        bound = common_items(distinct_rows(asked, key), layers.toDF("layer", "gene_id"), bindings, ["gene_id"])
+        answered = lookup(asked, count_rows(bound, key, "inside"), key)
+        counts.append(materialize(answered.selectExpr(*PAIR, f"{radius} as radius", "inside")))
+    return union_all(counts)
