@@ -46,10 +46,13 @@ def test_awkward_lines_by_header_and_by_position(spark, tmp_path, ending):
     assert in_order(edges.by_position()) == ["a||c", 'a|"x ""y"""|c']
 
 
-def test_split_files_keep_their_own_header_and_line_order(scattered_spark, tmp_path):
+@pytest.mark.parametrize(
+    ("scan", "read"), [(TsvFiles.open, TsvFiles.by_header), (TsvFiles.in_place, TsvFiles.by_header_without_repeats)]
+)
+def test_split_files_keep_their_own_header_and_line_order(scattered_spark, tmp_path, scan, read):
     write_lines(tmp_path / "z" / "a+1 %.tsv", ["id\tname", *(f"{i}\tfirst" for i in range(3000))])
     write_lines(tmp_path / "b.tsv", ["name\tid", *(f"second\t{i}" for i in range(3000, 5000))])
-    rows = TsvFiles.open(scattered_spark, str(tmp_path), NODE_FILES).by_header().orderBy("ord").collect()
+    rows = read(scan(scattered_spark, str(tmp_path), NODE_FILES)).orderBy("ord").collect()
     assert [row.id for row in rows] == [str(i) for i in range(5000)]
     assert {(row.file_name, row.name) for row in rows} == {("a+1 %.tsv", "first"), ("b.tsv", "second")}
 
@@ -64,6 +67,14 @@ def test_an_archived_file_is_unpacked_by_many_tasks_and_read_as_one(scattered_sp
     assert tuples(audit_lines(files.lines(), NODE_FILES)) == tuples(audit_lines(archived_lines(archive), NODE_FILES))
 
 
+def test_readers_and_audit_agree_on_a_byte_order_mark_and_an_empty_file_name(spark, tmp_path):
+    archive = frame(spark, numbered([("", "\ufeffid\tname"), ("", "a\tb")]), SCHEMAS["node_lines"])
+    unpack_lines(archive, str(tmp_path / "files"))
+    files = TsvFiles.open(spark, str(tmp_path / "files"), NODE_FILES)
+    assert tuples(files.by_header().drop("ord")) == [("", "a", "b", "")]
+    assert tuples(audit_lines(files.lines(), NODE_FILES)) == tuples(audit_lines(archived_lines(archive), NODE_FILES))
+
+
 def test_files_without_a_required_column_are_reported_and_skipped(spark, tmp_path, caplog):
     write_lines(tmp_path / "good.tsv", ["target\tsource\tmetaedge", "b\ta\tCtD"])
     write_lines(tmp_path / "bad.tsv", ["source\tmetaedge", "a\tCtD"])
@@ -73,14 +84,16 @@ def test_files_without_a_required_column_are_reported_and_skipped(spark, tmp_pat
     assert "bad.tsv" in caplog.text
 
 
-@pytest.mark.parametrize(("tables", "multiline"), [("small_dir", False), ("awkward_dir", True)])
-def test_an_export_loads_back_without_loss(request, scattered_spark, tmp_path, tables, multiline):
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+def test_an_export_loads_back_without_loss(request, scattered_spark, tmp_path, tables):
     spark, export = scattered_spark, str(tmp_path / "export")
     graph = first_release(spark, request.getfixturevalue(tables))
     export_graph(graph_of(spark, [("Gene::stale", "GiG", "Gene::stale")]), export)
     export_graph(graph, export)
     folders = [current_export(spark, export, table) for table in (EXPORTED_NODES, EXPORTED_EDGES)]
-    store = load_graph_files(spark, *folders, str(tmp_path / "graph"), multiline)
+    for folder, header in zip(folders, (b"id\tname\tkind\n", b"source\tmetaedge\ttarget\n")):
+        assert {part.read_bytes()[: len(header)] for part in Path(folder).glob("part-*")} == {header}
+    store = load_graph_files(spark, *folders, str(tmp_path / "graph"))
     assert tuples(store.nodes().drop("first_load")) == tuples(graph.clean_nodes().fillna(""))
     assert tuples(store.edges().drop("first_load")) == tuples(graph.clean_edges())
 

@@ -7,6 +7,7 @@ and no end needs a node row, so their figures can differ from the stored graph's
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from theragraph.concurrency import side_by_side
 from theragraph.functions import layouts
 from theragraph.graph import Graph
 from theragraph.operators.degrees import degree_by_class, degree_frequencies, distinct_in_degree, targets_by_class
@@ -17,9 +18,9 @@ from theragraph.operators.ranking import Order, number_rows, top_k
 from theragraph.sources.exports import export_report, format_rows
 from theragraph.sources.line_archive import unpacked_release
 from theragraph.sources.tables import first_release, read_table
-from theragraph.sources.tsv import Paths, open_graph_files
+from theragraph.sources.tsv import EDGE_FILES, NODE_FILES, Paths, TsvFiles
 from theragraph.sources.workspace import materialize, scratch_folder
-from theragraph.vocabulary import COMPOUND, COMPOUND_GENES, DISEASE, GENE, TREATMENTS, id_prefix
+from theragraph.vocabulary import COMPOUND, COMPOUND_GENES, DISEASE, GENE, TREATMENTS, TRIPLE, id_prefix
 
 REPORT_LENGTH = 5
 COUNTED_CLASSES = {"gene_count": COMPOUND_GENES.codes, "disease_count": TREATMENTS.codes}
@@ -64,7 +65,15 @@ def write_count_report(
     spark: SparkSession, node_files: Paths, edge_files: Paths, report_path: str, k: int = REPORT_LENGTH
 ) -> DataFrame:
     """Publish the three-part text report from raw files, and return its rows as `(section, rank, line)`."""
-    graph = Graph(*(files.by_position() for files in open_graph_files(spark, node_files, edge_files)))
+
+    def counted_edges() -> DataFrame:
+        edges = compound_edges(TsvFiles.in_place(spark, edge_files, EDGE_FILES).by_position())
+        return materialize(edges_of_type(edges, COMPOUND_GENES.codes + TREATMENTS.codes).select(*TRIPLE))
+
+    def nodes() -> DataFrame:
+        return TsvFiles.in_place(spark, node_files, NODE_FILES).by_position()
+
+    graph = Graph(*side_by_side(spark, nodes, counted_edges))
     busiest = named_busiest_compounds(graph, k)
     tables = (busiest, commonest_drug_counts(graph.edges, k), busiest)
 

@@ -31,7 +31,8 @@ def build_profile_store(
 ) -> ProfileStore:
     """Replace the disease profiles of a store with those that node and edge files describe."""
     store = ProfileStore(spark, store_folder)
-    store.rebuild(read_graph_files(spark, node_files, edge_files, multiline))
+    codes = [code for each in store.shape.lists for code in each.codes]
+    store.rebuild(read_graph_files(spark, node_files, edge_files, multiline, codes))
     return store
 
 

@@ -11,9 +11,13 @@ from theragraph.sources.workspace import scratch_folder
 
 
 def archived_lines(archive: DataFrame) -> DataFrame:
-    """What `TsvFiles.lines` would give for the files, without unpacking them."""
+    """What `TsvFiles.lines` would give for the files, without unpacking them.
+
+    As in a scan, a byte-order mark at the start of a file tells its encoding and is no part of the header.
+    """
     lines = archive.withColumn("line", drop_carriage_return(F.col("line")))
-    firsts = lines.groupBy("file_name").agg(F.min("ord").alias("first_ord"), F.min_by("line", "ord").alias("header"))
+    header = F.regexp_replace(F.min_by("line", "ord"), r"\A\uFEFF", "").alias("header")
+    firsts = lines.groupBy("file_name").agg(F.min("ord").alias("first_ord"), header)
     return lookup(lines, firsts, "file_name").selectExpr("file_name", "header", "ord = first_ord as is_first", "line")
 
 

@@ -118,6 +118,11 @@ class Transaction:
             appends[merged] = sum(appends.pop(name) for name in newest)
         return _read(self._store, table, [written])
 
+    def mark(self, table: Table, name: str) -> None:
+        """Put an empty marker file into the folder that was last written for a table."""
+        folder = f"{self._store.root}/{table.name}/{list(self._tables[table.name])[-1]}"
+        FileSystem(self._store.spark, folder).publish_line(folder, name, "")
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         name = f"{COMMIT_COLUMN}={self._version:010d}-{uuid.uuid4().hex}"
         writer = rows.select(*StructType.fromDDL(table.schema).names).write.option("maxRecordsPerFile", 0)

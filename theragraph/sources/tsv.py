@@ -18,6 +18,9 @@ from pyspark.sql.streaming import DataStreamReader
 from theragraph.concurrency import side_by_side
 from theragraph.functions.tsv import drop_carriage_return, split_plain, split_quoted
 from theragraph.graph import Graph
+from theragraph.operators.filters import edges_of_type
+from theragraph.operators.joins import lookup
+from theragraph.sources.filesystem import FileSystem
 from theragraph.sources.workspace import materialize, materialize_with
 from theragraph.vocabulary import NODE_FIELDS, TRIPLE
 
@@ -26,6 +29,11 @@ logger = logging.getLogger(__name__)
 # A file, a folder, a glob, or a list of those.
 Paths = str | list[str]
 
+# A hidden file that marks a folder whose files have line feeds inside quoted fields.
+MULTILINE_MARK = "_MULTILINE"
+
+# What Spark calls the folder for an empty name.
+_UNNAMED_FILE = "__HIVE_DEFAULT_PARTITION__"
 _PARTED_FILE = r"/file_name=([^/]*)/[^/]*$"
 _NAMES_IN_WARNING = 20
 
@@ -65,10 +73,10 @@ def number_lines(scanned: DataFrame) -> DataFrame:
 
 
 class TsvFiles:
-    """Files of one kind, given as a written table of numbered lines.
+    """Files of one kind, given as numbered lines. `ord` sorts rows by file name and then by line.
 
-    Having been written, the numbers stay the same however often, and on whichever executors, the lines are
-    read. `ord` sorts rows by file name and then by line.
+    `lines` and `by_header` tell a header from its repeats by its number, so they need lines that have been written,
+    whose numbers stay the same however often they are read. The other readers work straight from the files.
     """
 
     def __init__(self, lines: DataFrame, kind: FileKind):
@@ -79,9 +87,14 @@ class TsvFiles:
 
     @classmethod
     def open(cls, spark: SparkSession, paths: Paths, kind: FileKind) -> "TsvFiles":
-        """Scan the files under `paths`."""
+        """Number the lines of the files under `paths` and write them to the workspace."""
         return cls(materialize(number_lines(scan_text(spark.read, paths))), kind)
 
+    @classmethod
+    def in_place(cls, spark: SparkSession, paths: Paths, kind: FileKind) -> "TsvFiles":
+        """Note only the headers, for `by_position` and `by_header_without_repeats`. No line is copied."""
+        return cls(number_lines(scan_text(spark.read, paths)), kind)
+
     def unusable(self) -> DataFrame:
         """The files that lack a required column: `(file_name, header)`."""
         return self._parts.where("opens_file and not usable").select("file_name", "header")
@@ -115,7 +128,7 @@ class TsvFiles:
         return fitting.select("file_name", "ord", *fields)
 
     def _located(self, parts: DataFrame) -> DataFrame:
-        return self._lines.join(parts, "path").selectExpr(
+        return lookup(self._lines, parts, "path").selectExpr(
             "*", "struct(file_name, part_no, block, row) as ord", "opens_file and row = first_row as is_first"
         )
 
@@ -145,15 +158,37 @@ def open_graph_files(spark: SparkSession, node_files: Paths, edge_files: Paths)
     )
 
 
-def read_graph_files(spark: SparkSession, node_files: Paths, edge_files: Paths, multiline: bool = False) -> Graph:
-    """Read node and edge files by header.
+def read_graph_files(
+    spark: SparkSession,
+    node_files: Paths,
+    edge_files: Paths,
+    multiline: bool = False,
+    codes: Sequence[str] | None = None,
+) -> Graph:
+    """Read node and edge files by header. If only edges with certain `codes` are wanted, they are read in place.
 
-    With `multiline`, quoted fields may hold line feeds. Such files cannot be split, so each should be of
-    moderate size, and all files of a kind must share one header. Exported graphs are like that.
+    With `multiline`, or in a folder that has the `MULTILINE_MARK`, quoted fields may hold line feeds. Such files cannot
+    be split, so each should be of moderate size, and all files of a kind must share one header, as in an export.
     """
-    if multiline:
-        return Graph(_read_records(spark, node_files, NODE_FIELDS), _read_records(spark, edge_files, TRIPLE))
-    return Graph(*(files.by_header() for files in open_graph_files(spark, node_files, edge_files)))
+
+    def read(paths: Paths, kind: FileKind, in_place: bool) -> DataFrame:
+        if multiline or _marked_multiline(spark, paths):
+            return _read_records(spark, paths, kind.fields)
+        if in_place:
+            return TsvFiles.in_place(spark, paths, kind).by_header_without_repeats()
+        return TsvFiles.open(spark, paths, kind).by_header()
+
+    nodes, edges = side_by_side(
+        spark, lambda: read(node_files, NODE_FILES, False), lambda: read(edge_files, EDGE_FILES, codes is not None)
+    )
+    return Graph(nodes, edges if codes is None else edges_of_type(edges, codes))
+
+
+def _marked_multiline(spark: SparkSession, paths: Paths) -> bool:
+    """Whether any of the paths is a marked folder or lies in one."""
+    given = [paths] if isinstance(paths, str) else paths
+    folders = {folder for path in given for folder in (path, f"{path}/..")}
+    return any(FileSystem(spark, folder).last_match(f"{folder}/{MULTILINE_MARK}") for folder in folders)
 
 
 def _read_records(spark: SparkSession, paths: Paths, fields: Sequence[str]) -> DataFrame:
@@ -173,6 +208,7 @@ def _describe_parts(lines: DataFrame, kind: FileKind) -> DataFrame:
     is_part = path.rlike(_PARTED_FILE)
     # Paths are URIs, and a folder name has one more layer of escapes from the writer.
     folder_name = _unescape(_unescape(F.regexp_extract(path, _PARTED_FILE, 1)))
+    folder_name = F.when(folder_name == _UNNAMED_FILE, "").otherwise(folder_name)
     named = firsts.withColumns(
         {
             "file_name": F.when(is_part, folder_name).otherwise(_unescape(F.substring_index(path, "/", -1))),
