@@ -11,7 +11,7 @@ from theragraph.sources.graph_store import GraphStore
 from theragraph.sources.line_archive import unpacked_release
 from theragraph.sources.tables import FIRST_LOAD, first_release, in_load_order, later_loads
 from theragraph.sources.tsv import Paths, read_graph_files
-from theragraph.sources.workspace import scratch_folder
+from theragraph.sources.workspace import materialize_by, scratch_folder
 
 
 def load_graph_files(
@@ -26,6 +26,7 @@ def load_graph_files(
 def deliveries(first: Graph, later: Graph) -> Iterator[tuple[int, Graph]]:
     """The first release and then each later load, with their load numbers, in the order to apply them."""
     yield FIRST_LOAD, first
+    later = Graph(materialize_by(later.nodes, "load_no"), materialize_by(later.edges, "load_no"))
     numbers = later.nodes.select("load_no").unionByName(later.edges.select("load_no")).distinct()
     for load_no in sorted(row.load_no for row in numbers.collect()):
         of_load = F.col("load_no") == load_no

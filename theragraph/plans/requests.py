@@ -76,11 +76,12 @@ def closest_diseases(diseases: DataFrame, searches: DataFrame, max_edits: int =
 
 def neighbors_of(graph: Graph, start_ids: Wanted) -> DataFrame:
     """One hop from each start, along and against every edge, with the label and name of the node reached."""
-    steps = graph.clean_edges().selectExpr(
+    steps = graph.edges.where("metaedge != ''").selectExpr(
         "stack(2, source, 'out', target, target, 'in', source) as (start_id, direction, neighbor_id)", "metaedge"
     )
     neighbors = graph.clean_nodes().toDF("neighbor_label", "neighbor_id", "neighbor_name")
-    reached = lookup(lookup_by_id(steps, "start_id", start_ids), neighbors, "neighbor_id")
+    wanted = graph.having_kind(lookup_by_id(steps, "start_id", start_ids).distinct(), "start_id", None)
+    reached = lookup(wanted, neighbors, "neighbor_id")
     return reached.select("start_id", "direction", "metaedge", "neighbor_id", "neighbor_label", "neighbor_name")
 
 

@@ -57,6 +57,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like `materialize`, with a folder for each value of a column, so that a filter on it reads nothing else."""
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.options(**_TABLE_OPTIONS).partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """`materialize` several independent tables at the same time."""
     return side_by_side(tables[0].sparkSession, *(functools.partial(materialize, each) for each in tables))
