@@ -37,8 +37,9 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in one of forty shards of near-equal bytes, with equal texts together.
 
     `law` names what the shards even out. `grown_shard` is null, since this law promises nothing about one more shard.
+    A null text has no bytes, and thus the checksum 0.
     """
-    item = F.struct("doc_id", F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+    item = F.struct("doc_id", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
     plan = plan_shards(read_corpus(spark, data_dir, "documents"), item, F.col("text"), record_size())
     return plan.selectExpr(
         "item.doc_id", "size", "item.text_crc32", "'bytes' as law", "shard", "slot", "int(null) as grown_shard"
