@@ -6,12 +6,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 # Work arrays take a few dozen bytes per character. At this size they stay within the processor's cache.
 _CHUNK_BYTES = 1 << 17
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
@@ -32,7 +34,14 @@ def text_chunks(texts: pa.Array) -> Iterator[list[str]]:
 
 
 def text_function(compute: Callable[[list[str]], Sequence], result: pa.DataType) -> Callable[[Column | str], Column]:
-    """A column function that hands chunks of texts to `compute`, which returns one value for each text."""
+    """A column function that hands chunks of texts to `compute`, which returns one value for each text.
+
+    Spark's default batches of 64 MB are held several times over outside the heap, so a session that has not chosen a
+    size is given a small one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
     def evaluate(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array(compute(chunk), result) for chunk in text_chunks(texts)])
