@@ -6,6 +6,7 @@ at a time, and only if they raise the log-likelihood by more than a penalty that
 """
 
 import functools
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -30,6 +31,8 @@ _SMOOTHING = 0.01
 # The chance that a word says nothing about its language, as with names and code.
 _NOISE = 1e-3
 _TOLERANCE = 1e-3
+# Spark applies a limit per group before the shuffle only if it is 1000 or less.
+_TEXTS_PER_LANE = 250
 
 _SHARE = pa.struct({"lang": pa.string(), "share": pa.float64()})
 _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "languages": pa.list_(_SHARE)})
@@ -48,9 +51,11 @@ def train_languages(labelled: DataFrame, documents_per_language: int = 2000) ->
     The rows are drawn by a hash of `doc_id`. Those with a null text or language are passed over, and copies of a text
     count once. The model takes 1 MiB a language.
     """
-    drawn = labelled.where("lang is not null").select("lang", "text", F.xxhash64("doc_id").alias("draw"))
-    first_draws = top_k_per_group(drawn.drop("text"), ["lang"], ["draw"], documents_per_language)
-    last_draws = dict(first_draws.groupBy("lang").agg(F.max("draw")).orderBy("lang").take(MAX_LANGUAGES + 1))
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    drawn = labelled.where("lang is not null").select("lang", "text", draw.alias("draw"))
+    # The draw that about the wanted number of a language's rows stay within, and at least one does.
+    last_draw = F.greatest(documents_per_language / F.count("*"), F.min("draw"))
+    last_draws = dict(drawn.groupBy("lang").agg(last_draw).orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(last_draws) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     languages = list(last_draws)
@@ -58,11 +63,10 @@ def train_languages(labelled: DataFrame, documents_per_language: int = 2000) ->
     if languages:
         language = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
         chosen = drawn.where(F.col("draw") <= F.get(F.lit([*last_draws.values()]), language))
-        texts = chosen.select(language.alias("language"), "text").dropna().distinct()
-        # Any number of texts may share an id, and so a draw.
-        sample = top_k_per_group(texts, ["language"], [F.xxhash64("text")], documents_per_language).drop("rank")
-        found = sample.mapInArrow(_count_ngrams, "language long, ngram long, count long").toArrow()
-        np.add.at(counts, (found["ngram"].to_numpy(), found["language"].to_numpy()), found["count"].to_numpy())
+        sample = _at_most(chosen.select(language.alias("language"), "text").dropna().distinct(), documents_per_language)
+        counted = sample.mapInArrow(_count_ngrams, "language long, ngram long, count long")
+        found = counted.groupBy("language", "ngram").agg(F.sum("count").alias("count")).toArrow()
+        counts[found["ngram"].to_numpy(), found["language"].to_numpy()] = found["count"].to_numpy()
     return _smoothed(languages, counts.reshape(_LONGEST_NGRAM, 1 << _BUCKET_BITS, len(languages)))
 
 
@@ -134,6 +138,13 @@ def select_languages(likelihoods: np.ndarray, lengths: np.ndarray, penalty: floa
     return proportions, proportions.max(axis=0) / (1 + rivals)
 
 
+def _at_most(texts: DataFrame, limit: int) -> DataFrame:
+    """Hold each language to its limit, even if all its texts share an id and so a draw. No task sees all of them."""
+    lanes = math.ceil(limit / _TEXTS_PER_LANE)
+    dealt = texts.withColumn("lane", F.pmod(F.xxhash64("text"), F.lit(lanes)))
+    return top_k_per_group(dealt, ["language", "lane"], [F.xxhash64("text")], limit // lanes).select(*texts.columns)
+
+
 def _documents(likelihoods: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return likelihoods.compress(np.repeat(chosen, lengths), axis=1), lengths[chosen]
 
