@@ -47,24 +47,35 @@ def describe_blocks(page: Page) -> tuple[list[list[str]], list[int]]:
     """For each block, the names of its features and the kind of step that leads to it."""
     prose = [len(block.text) * (1 - block.link_share) for block in page.blocks]
     contexts = _contexts(page)
-    held = Counter()
+    held, linked, styles = Counter(), Counter(), Counter()
     for block, length in zip(page.blocks, prose):
-        held[contexts[block.element].container] += 0 if contexts[block.element].surrounding else length
-    richest, most = max(held.items(), key=lambda item: item[1], default=(None, 0))
+        context = contexts[block.element]
+        linked[context.container] += block.link_share > 0.5
+        if not context.surrounding:
+            held[context.container] += length
+            styles[block.element.tag, block.element.names] += length
+    richest, most = max(held.items(), key=lambda item: item[1], default=(page.elements[0], 0))
+    usual_tag, usual_names = max(styles, key=styles.get, default=("", frozenset()))
     headline = _headline(page, contexts)
     story = _story(page, headline, prose)
 
     features, steps, previous = [], [], page.elements[0]
     for place, block in enumerate(page.blocks):
-        context = contexts[block.element]
+        element, context = block.element, contexts[block.element]
         container = context.container
-        where = "no headline" if story is None else f"{_side(place, headline, headline + 1)} headline"
-        layout = [
-            f"container {min(int(4 * held[container] / (most or 1)), 3)}",
-            f"{_side(place, richest.start, richest.end)} richest",
-            where if story is None else f"{_side(place, story.start, story.end)} story, {where}",
-        ]
-        features.append([f"tag {block.element.tag}", *sorted(context.features), *layout, *_text_features(block)])
+        where = "no headline"
+        if story is not None:
+            where = f"{_side(place, story.start, story.end)} story, {_side(place, headline, headline + 1)} headline"
+        wealth = f"container {min(int(4 * held[container] / (most or 1)), 3)}"
+        side, tag = f"{_side(place, richest.start, richest.end)} richest", f"tag {element.tag}"
+        style = f"usual tag {element.tag == usual_tag}, own names {bool(element.names - usual_names)}"
+        length, links, *wording = _text_features(block)
+        own = [tag, *sorted(context.features), wealth, side, where, length, links, *wording]
+        if not context.surrounding:
+            # Where the markup gives nothing away, it takes several signs together.
+            own += [f"{wealth}, {side}, {where}", f"{tag}, {links}", f"{tag}, {side}", f"{length}, {links}"]
+            own += [f"{tag}, {style}", f"{side}, beside links {linked[container] > 0}"]
+        features.append(own)
         related = container.parent in (previous, previous.parent) or previous.parent is container
         steps.append(0 if container is previous else 1 if related else 2)
         previous = container
@@ -96,7 +107,7 @@ def _contexts(page: Page) -> dict[Element, _Context]:
         is_container = size > 1 and element.tag not in _TEXT_TAGS and element.tag not in _TABLE_TAGS
         repeated = is_container and siblings[element.parent, element.tag, element.names] > 1 and not has_headline
         flags = {
-            f"in {element.tag}": element.tag not in ("html", "body"),
+            f"in {element.tag}": element.tag in ARTICLE_TAGS or not is_frame,
             "surrounding": surrounding,
             "named article": not element.names.isdisjoint(ARTICLE_NAMES),
             f"repeated {element.tag}": repeated,
