@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from theragraph.algorithms.contraction import final_leaders, relabel
 from theragraph.operators.joins import lookup
-from theragraph.sources.workspace import materialize, materialize_counted, materialize_with
+from theragraph.sources.workspace import Passes, materialize, materialize_counted, materialize_with
 
 
 def find_communities(links: DataFrame, resolution: float = 1.0) -> DataFrame:
@@ -19,18 +19,20 @@ def find_communities(links: DataFrame, resolution: float = 1.0) -> DataFrame:
     """
     weighted, total = materialize_counted(links.selectExpr("src", "dst", "1L as weight"))
     volumes, modularity = _measure(weighted, total, resolution)
-    merges = [volumes.selectExpr("vertex", "vertex as leader")]
+    passes, merges = Passes(links.sparkSession), [volumes.selectExpr("vertex", "vertex as leader")]
     while total:
-        picks, count = materialize_counted(_best_partners(weighted, volumes, resolution / total))
-        if not count:
-            break
-        mutual = picks.join(picks.toDF("partner", "vertex"), ["vertex", "partner"], "semi")
-        for merging in (picks, mutual):
-            leaders = materialize(_merge_stars(merging, mutual, volumes))
-            merged = materialize(relabel(weighted, leaders).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-            merged_volumes, reached = _measure(merged, total, resolution)
-            if reached > modularity:
+        with passes.next():
+            picks, count = materialize_counted(_best_partners(weighted, volumes, resolution / total))
+            if not count:
                 break
+            mutual = picks.join(picks.toDF("partner", "vertex"), ["vertex", "partner"], "semi")
+            for merging in (picks, mutual):
+                leaders = passes.keep(_merge_stars(merging, mutual, volumes))
+                parallel = relabel(weighted, leaders).groupBy("src", "dst")
+                merged = materialize(parallel.agg(F.sum("weight").alias("weight")))
+                merged_volumes, reached = _measure(merged, total, resolution)
+                if reached > modularity:
+                    break
         weighted, volumes, modularity = merged, merged_volumes, reached
         merges.append(leaders)
     return final_leaders(merges)

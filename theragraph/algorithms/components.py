@@ -11,7 +11,7 @@ from theragraph.algorithms.contraction import final_leaders, name_groups, relabe
 from theragraph.operators.dedup import distinct_rows, undirected
 from theragraph.operators.filters import both_ways, union_all
 from theragraph.operators.joins import keep_matching, lookup
-from theragraph.sources.workspace import materialize, materialize_counted, materialize_with
+from theragraph.sources.workspace import Passes, materialize, materialize_counted, materialize_with
 
 _STEPS_PER_WRITE = 5
 
@@ -23,9 +23,10 @@ def weak_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
     its neighbours in a random order. That removes a constant share of the vertices per pass, even from long
     chains, and each pass works on what the one before has left.
     """
-    merges = [_numbered(vertices)]
+    passes, merges = Passes(links.sparkSession), [_numbered(vertices)]
     while True:
-        links, remaining = materialize_counted(undirected(relabel(links, merges[-1])))
+        with passes.next():
+            links, remaining = materialize_counted(undirected(relabel(links, merges[-1])))
         if not remaining:
             return name_groups(final_leaders(merges))
         own, other = _draw("src", seed=len(merges)), _draw("dst", seed=len(merges))
@@ -69,12 +70,15 @@ def _draw(vertex: str, seed: int) -> Column:
 
 def _trim(links: DataFrame) -> tuple[DataFrame, int]:
     """Drop links that nothing leads to or away from, for as long as that removes a tenth of them."""
-    links, count = materialize_counted(links)
+    passes = Passes(links.sparkSession)
+    with passes.next():
+        links, count = materialize_counted(links)
     while count:
         entered = keep_matching(links, links.selectExpr("dst as src"), "src")
         continued = keep_matching(entered, links.selectExpr("src as dst"), "dst")
         before = count
-        links, count = materialize_counted(continued)
+        with passes.next():
+            links, count = materialize_counted(continued)
         if count > 0.9 * before:
             break
     return links, count
@@ -91,11 +95,12 @@ def _first_relatives(links: DataFrame, seed: int) -> DataFrame:
     marks = routes.where("vertex = receiver").select("forward", "vertex", _draw("vertex", seed).alias("mark"))
     receivers = [F.col("forward"), F.col("receiver").alias("vertex")]
     update = [F.expr("min(mark) as mark"), F.expr("min(mark) < min(mark) filter (where vertex = receiver) as moved")]
-    moving = True
+    passes, moving = Passes(links.sparkSession), True
     while moving:
         for _ in range(_STEPS_PER_WRITE):
             marks = lookup(routes, marks, ["forward", "vertex"]).groupBy(*receivers).agg(*update)
-        marks, moving = materialize_with(marks, F.count_if("moved"))
+        with passes.next():
+            marks, moving = materialize_with(marks, F.count_if("moved"))
     return marks.groupBy("vertex").agg(
         F.expr("min(mark) filter (where forward) as ancestor"),
         F.expr("min(mark) filter (where not forward) as descendant"),

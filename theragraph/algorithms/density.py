@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from theragraph.algorithms.network import Network, send
 from theragraph.operators.degrees import count_rows
 from theragraph.operators.joins import fan_out, lookup
-from theragraph.sources.workspace import materialize_with
+from theragraph.sources.workspace import Passes, materialize_with
 
 _SWEEPS_PER_WRITE = 3
 
@@ -35,12 +35,13 @@ def core_numbers(network: Network) -> DataFrame:
     supported, h_index = F.least("core", at_least), F.max("supported").alias("core")
 
     cores = network.vertices.selectExpr("vertex", "degree as core")
-    total = None
+    passes, total = Passes(links.sparkSession), None
     while True:
         for _ in range(_SWEEPS_PER_WRITE):
             histogram = send(links, cores).groupBy("vertex", "core").count()
             cores = histogram.withColumn("supported", supported).groupBy("vertex").agg(h_index)
         before = total
-        cores, total = materialize_with(cores, F.sum("core"))
+        with passes.next():
+            cores, total = materialize_with(cores, F.sum("core"))
         if total == before:
             return cores

@@ -8,7 +8,7 @@ from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.degrees import count_rows
 from theragraph.operators.joins import drop_matching, fan_out, hub_threshold, keep_matching, lookup
 from theragraph.operators.overlap import union_sizes
-from theragraph.sources.workspace import materialize, materialize_with
+from theragraph.sources.workspace import Passes, materialize, materialize_with
 
 
 class Families:
@@ -82,10 +82,13 @@ def _shortest(chains: DataFrame) -> DataFrame:
 def _through_hubs(chains: DataFrame, hubs: DataFrame) -> DataFrame:
     """Carry the hubs' chains on through other hubs. Each pass doubles the hubs that a chain may cross."""
     progress = F.expr("concat_ws(' ', count(*), sum(hops))")
-    chains, reached = materialize_with(_shortest(chains), progress)
+    passes = Passes(chains.sparkSession)
+    with passes.next():
+        chains, reached = materialize_with(_shortest(chains), progress)
     while not (onward := keep_matching(chains.where("hops > 0"), hubs, "member")).isEmpty():
         before = reached
-        chains, reached = materialize_with(_shortest(chains.unionByName(_chained(onward, chains))), progress)
+        with passes.next():
+            chains, reached = materialize_with(_shortest(chains.unionByName(_chained(onward, chains))), progress)
         if reached == before:
             break
     return chains

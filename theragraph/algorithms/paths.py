@@ -10,7 +10,7 @@ from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.degrees import count_rows
 from theragraph.operators.filters import union_all
 from theragraph.operators.joins import fan_out, hub_threshold, lookup
-from theragraph.sources.workspace import materialize, materialize_all, materialize_counted, materialize_with
+from theragraph.sources.workspace import Passes, materialize, materialize_all, materialize_counted, materialize_with
 
 
 def breadth_first(
@@ -73,15 +73,17 @@ def reachable_pairs(links: DataFrame) -> DataFrame:
 
     Each pass appends all known chains to the longest ones, which doubles the length that is covered.
     """
-    covered = 1
-    pairs, unfinished = materialize_counted(links.where("src != dst").selectExpr("src", "dst", "1 as hops"))
+    passes, covered = Passes(links.sparkSession), 1
+    with passes.next():
+        pairs, unfinished = materialize_counted(links.where("src != dst").selectExpr("src", "dst", "1 as hops"))
     while unfinished:
-        longest = pairs.where(f"hops = {covered}").selectExpr("src", "dst as middle")
-        longer = fan_out(longest, pairs.toDF("middle", "dst", "hops"), "middle")
-        both = pairs.unionByName(longer.where("src != dst").selectExpr("src", "dst", f"hops + {covered} as hops"))
-        covered *= 2
-        shortest = both.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        pairs, unfinished = materialize_with(shortest, F.expr(f"count_if(hops = {covered})"))
+        with passes.next():
+            longest = pairs.where(f"hops = {covered}").selectExpr("src", "dst as middle")
+            longer = fan_out(longest, pairs.toDF("middle", "dst", "hops"), "middle")
+            both = pairs.unionByName(longer.where("src != dst").selectExpr("src", "dst", f"hops + {covered} as hops"))
+            covered *= 2
+            shortest = both.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+            pairs, unfinished = materialize_with(shortest, F.expr(f"count_if(hops = {covered})"))
     return pairs
 
 

@@ -7,7 +7,7 @@ from theragraph.algorithms.network import Network, send
 from theragraph.operators.degrees import with_count
 from theragraph.operators.filters import union_all
 from theragraph.operators.joins import drop_matching, fan_out, keep_matching, lookup
-from theragraph.sources.workspace import materialize, materialize_with
+from theragraph.sources.workspace import Passes, materialize, materialize_with
 
 # Cycles of 2, 3 and 6 links all come full circle within a pass.
 _STEPS_PER_PASS = 6
@@ -97,15 +97,16 @@ def _single_seed_shares(network: Network, restart: float, tolerance: float) -> D
     steps = network.links.selectExpr("src as vertex", "dst", f"{1 - restart}D / dst_degree as weight")
     worth_pushing = f"unsent > {tolerance / (1 - restart)}D"
     state = network.vertices.selectExpr("vertex as target", "vertex", "1D as received", "1D as unsent")
-    finished, pending = [], True
+    passes, finished, pending = Passes(steps.sparkSession), [], True
     while pending:
-        pushed = fan_out(state.where(worth_pushing), steps, "vertex").selectExpr(
-            "target", "dst as vertex", "unsent * weight as received", "unsent * weight as unsent"
-        )
-        kept = state.selectExpr("target", "vertex", "received", f"if({worth_pushing}, 0, unsent) as unsent")
-        summed = kept.unionByName(pushed).groupBy("target", "vertex").sum("received", "unsent").toDF(*state.columns)
-        state, pending = materialize_with(summed, F.expr(f"count_if({worth_pushing})"))
+        with passes.next():
+            pushed = fan_out(state.where(worth_pushing), steps, "vertex").selectExpr(
+                "target", "dst as vertex", "unsent * weight as received", "unsent * weight as unsent"
+            )
+            kept = state.selectExpr("target", "vertex", "received", f"if({worth_pushing}, 0, unsent) as unsent")
+            summed = kept.unionByName(pushed).groupBy("target", "vertex").sum("received", "unsent")
+            state, pending = materialize_with(summed.toDF(*state.columns), F.expr(f"count_if({worth_pushing})"))
         unfinished = state.where(worth_pushing)
-        finished.append(drop_matching(state, unfinished, "target"))
+        finished.append(materialize(drop_matching(state, unfinished, "target").drop("unsent")))
         state = keep_matching(state, unfinished, "target")
     return union_all(finished).selectExpr("vertex", "target", f"{restart}D * received as share")

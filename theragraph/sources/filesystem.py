@@ -1,7 +1,7 @@
 """Small metadata operations on any file system that Spark can reach (HDFS, object stores, local)."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -43,11 +43,16 @@ class FileSystem:
     @contextmanager
     def folder_for_block(self, parent: str) -> Iterator[str]:
         """Create a folder with a new name under `parent`. It is removed when the block ends."""
-        folder = self._new_folder(parent)
+        folder, remove = self.removable_folder(parent)
         try:
             yield folder
         finally:
-            self._hadoop.delete(self._path(folder), True)
+            remove()
+
+    def removable_folder(self, parent: str) -> tuple[str, Callable[[], object]]:
+        """Create a folder with a new name under `parent`, and return it with a function that removes it."""
+        folder = self._new_folder(parent)
+        return folder, lambda: self._hadoop.delete(self._path(folder), True)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is not taken."""

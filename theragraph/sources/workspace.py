@@ -3,7 +3,7 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -30,19 +30,38 @@ _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", d
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path on shared storage. What is written there lasts until the application ends."""
-    return f"{_short_lived_folder.get() or _session_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def short_lived_workspace(spark: SparkSession) -> Iterator[None]:
     """Let scratch folders last only to the end of the block, so that a long-running job piles none up."""
     parent = _session_folder(spark)
-    with FileSystem(spark, parent).folder_for_block(parent) as folder:
-        token = _short_lived_folder.set(folder)
-        try:
+    with FileSystem(spark, parent).folder_for_block(parent) as folder, _writing_under(folder):
+        yield
+
+
+class Passes:
+    """The workspace of an iteration whose passes replace each other. It holds two passes' tables at most."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = _current_folder(spark)
+        self._files = FileSystem(spark, self._parent)
+        self._remove_previous: Callable[[], object] = lambda: None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Run a pass. Once it has succeeded, the tables that the pass before it wrote are removed."""
+        folder, remove = self._files.removable_folder(self._parent)
+        with _writing_under(folder):
             yield
-        finally:
-            _short_lived_folder.reset(token)
+        self._remove_previous()
+        self._remove_previous = remove
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """`materialize` a table that outlasts all later passes."""
+        with _writing_under(self._parent):
+            return materialize(rows)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -91,6 +110,19 @@ def shared_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+@contextmanager
+def _writing_under(folder: str) -> Iterator[None]:
+    token = _short_lived_folder.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _short_lived_folder.get() or _session_folder(spark)
+
+
 @functools.lru_cache(maxsize=8)
 def _session_folder(spark: SparkSession) -> str:
     root = shared_root(spark)
