@@ -65,3 +65,10 @@ def test_a_disease_with_many_subtypes_and_many_parents(spark):
     patterns = ("Disease:{n} DsD Disease:hub", "Disease:hub DsD Disease:parent{n}", "Disease:{n} DaG Gene:{n}")
     rolled_up = tally(diseases.roll_up_subtypes(hub_graph(spark, *patterns)), "subtype_count", "depth", "gene_count")
     assert rolled_up == [(0, 0, 1, SIZE), (SIZE, 1, SIZE, 1), (SIZE + 1, 2, SIZE, SIZE)]
+
+
+def test_connections_through_two_hubs_that_share_all_genes(spark):
+    patterns = ("Compound:{n} CbG Gene:hub", "Gene:hub GiG Gene:{n}", "Anatomy:hub AeG Gene:{n}")
+    graph = hub_graph(spark, *patterns, "Disease:{n} DlA Anatomy:hub", "Compound:{n} CtD Disease:{n}")
+    reviewed = graph.edges.where("metaedge = 'CtD'").selectExpr("source as compound_id", "target as disease_id")
+    assert tally(curation.connect_pairs(graph, reviewed), "hops", "codes") == [(4, ["CbG", "GiG", "AeG", "DlA"], SIZE)]

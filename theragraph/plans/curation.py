@@ -1,17 +1,20 @@
-"""Work lists for curators: edges that can be mended, candidates that rest on doubtful edges, and review outcomes."""
+"""Work lists for curators: mendable edges, doubtful candidates, and the outcomes and connections of reviewed pairs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from theragraph.algorithms.connections import shortest_chains
+from theragraph.algorithms.network import Network
 from theragraph.functions.text import loose_form
 from theragraph.graph import Graph
 from theragraph.operators.dedup import distinct_rows, net_signs
+from theragraph.operators.filters import both_ways
 from theragraph.operators.ingest import check_kinds
 from theragraph.operators.joins import drop_matching, lookup
 from theragraph.operators.traversal import exclude_linked, flag_linked
 from theragraph.plans.candidates import candidate_pairs, keep_opposed, opposed_pairs
 from theragraph.sources.tables import first_release, read_table
-from theragraph.sources.workspace import materialize_all
+from theragraph.sources.workspace import materialize, materialize_all
 from theragraph.vocabulary import (
     ANATOMY_REGULATION,
     BODY_SITES,
@@ -71,6 +74,25 @@ def summarize_reviews(graph: Graph, reviews: DataFrame) -> DataFrame:
     return flag_linked(compared, graph.edges, TREATMENTS, "known_drug")
 
 
+def connect_pairs(graph: Graph, pairs: DataFrame) -> DataFrame:
+    """A shortest chain from compound to disease for each distinct pair that names both: `hops`, `path` and `codes`.
+
+    A hop follows any edge but a treatment, in either direction. `path` lists the ids, ends included, and `codes` the
+    least code of each hop. All three are null if an id is unknown or nothing joins the two.
+    """
+    ends = ["compound_id", "disease_id"]
+    edges = graph.clean_edges().where(~F.col("metaedge").isin(*TREATMENTS.codes)).where("source != target")
+    steps = both_ways(edges.selectExpr("source as src", "target as dst", "metaedge")).groupBy("src", "dst")
+    pairs, links = materialize_all(distinct_rows(pairs, ends).dropna(), steps.agg(F.min("metaedge").alias("code")))
+    paths = materialize(shortest_chains(Network.of(links, graph.all_ids()), pairs).toDF(*ends, "path"))
+
+    stops = paths.selectExpr("*", "posexplode(path) as (at, src)")
+    coded = lookup(stops.selectExpr(*ends, "at", "src", "get(path, at + 1) as dst"), links, ["src", "dst"])
+    codes = coded.groupBy(*ends).agg(F.expr("sort_array(collect_list((at, code))).code as codes"))
+    connected = pairs.join(paths, ends, "left").join(codes, ends, "left").withColumn("hops", F.array_size("path") - 1)
+    return connected.selectExpr(*ends, "hops", "path", "if(hops = 0, array(), codes) as codes")
+
+
 def repairable_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a mended edge for each one that is faulty only in padding, case or direction."""
     return mend_edges(first_release(spark, data_dir), read_table(spark, data_dir, "edge_types"))
@@ -86,6 +108,11 @@ def review_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_reviews(first_release(spark, data_dir), read_table(spark, data_dir, "pair_reviews"))
 
 
+def shortest_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each reviewed compound and disease are connected, by a shortest chain without a treatment edge."""
+    return connect_pairs(first_release(spark, data_dir), read_table(spark, data_dir, "pair_reviews"))
+
+
 def _respelt(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
     """Replace a text by the one among the distinct `known` texts that has its loose form, if there is just one."""
     forms = known.toDF("text").groupBy(loose_form("text").alias("form"))
