@@ -39,9 +39,9 @@ def shortest_chains(network: Network, pairs: DataFrame, shared_hubs: int = 8) ->
     shortcuts = _from_both_ends(origins.selectExpr(*_VISIT, "degree", "array(vertex) as trail"), side_links, detours)
 
     standing = ends.where("start = goal").selectExpr("pair", "array(start) as chain")
-    stops = _shortest(union_all([standing, detours, *shortcuts])).selectExpr("pair", "posexplode(chain) as (at, vertex)")
-    named = lookup(stops, network.vertices, "vertex").groupBy("pair")
-    paths = named.agg(F.expr("sort_array(collect_list((at, id))).id as path"))
+    chains = _shortest(union_all([standing, detours, *shortcuts]))
+    stops = lookup(chains.selectExpr("pair", "posexplode(chain) as (at, vertex)"), network.vertices, "vertex")
+    paths = stops.groupBy("pair").agg(F.expr("sort_array(collect_list((at, id))).id as path"))
     return paths.selectExpr("element_at(path, 1) as start", "element_at(path, -1) as goal", "path")
 
 
