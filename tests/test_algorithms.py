@@ -1,6 +1,7 @@
 """The graph algorithms against textbook versions."""
 
 import itertools
+import random
 from collections import Counter
 from statistics import correlation
 
@@ -14,6 +15,7 @@ from theragraph.algorithms.communities import find_communities
 from theragraph.algorithms.components import strong_components, weak_components
 from theragraph.algorithms.contraction import name_groups
 from theragraph.algorithms.density import core_numbers
+from theragraph.algorithms.hierarchy import Families
 from theragraph.algorithms.network import Network
 from theragraph.algorithms.paths import reachable_pairs, sampled_betweenness, within_two_hops
 from theragraph.algorithms.walks import pagerank
@@ -41,6 +43,30 @@ def test_strong_components_of_chained_cycles(spark):
     assert tuples(strong_components(link_frame(spark, links))) == expected
 
 
+def test_many_short_links_beat_a_long_one(spark):
+    links = frame(spark, [(0, 5, 9), (0, 2, 2), *((i, i + 1, 1) for i in range(5))], "src int, dst int, length int")
+    assert tuples(reachable_pairs(links, "length")) == [(a, b, b - a) for a, b in itertools.combinations(range(6), 2)]
+
+
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_families_with_stems_on_cycles_and_between_hubs(request, session):
+    spark, chance, fresh = request.getfixturevalue(session), random.Random(5), itertools.count(100)
+    ring, noose = {(50, 51), (51, 50)}, {(60, 61), (61, 62), (62, 61)}
+    diamond = {(70, 71), (70, 72), (71, 72), (72, 73)}
+    links = set()
+    for src, dst in sorted(random_links(25, 45, seed=5) | ring | noose | diamond):
+        links.update(itertools.pairwise([src, *itertools.islice(fresh, chance.choice((0, 1, 2, 5))), dst]))
+    vertices = range(next(fresh))
+    items = {(chance.choice(vertices), chance.choice("ab"), chance.randrange(30)) for _ in range(300)}
+
+    families = Families(spark.range(len(vertices)), link_frame(spark, links))
+    reach = {vertex: distances(vertex, successors(links)) for vertex in vertices}
+    assert tuples(families.shapes()) == [(root, len(hops), max(hops.values())) for root, hops in reach.items()]
+    held = {(root, kind, item) for root in vertices for member, kind, item in items if member in reach[root]}
+    counts = families.count_items(frame(spark, items, "member bigint, kind string, item int")).where("items != 0")
+    assert {(root, kind): count for root, kind, count in counts.collect()} == Counter(each[:2] for each in held)
+
+
 def test_reachable_pairs_have_their_least_length(spark):
     links = random_links(25, 45, seed=3) | {(i, i + 1) for i in range(100, 120)}
     onward = successors(links)

@@ -13,9 +13,13 @@ SIZE = 100_000
 
 
 def hub_graph(spark: SparkSession, *patterns: str) -> Graph:
-    """The edges that patterns like `Disease:{n} DlA Anatomy:hub` give for each n. `{digit}` is the last one of n."""
+    """The edges that patterns like `Disease:{n} DlA Anatomy:hub` give for each n.
+
+    `{digit}` is the last one of n, and `{next}` is n + 1.
+    """
     listed = ", ".join(f"'{pattern}'" for pattern in patterns)
-    filled = "split(replace(replace(pattern, '{n}', string(id)), '{digit}', string(id % 10)), ' ') as parts"
+    numbered = "replace(replace(pattern, '{n}', string(id)), '{next}', string(id + 1))"
+    filled = f"split(replace({numbered}, '{{digit}}', string(id % 10)), ' ') as parts"
     rows = spark.range(SIZE).selectExpr("id", f"explode(array({listed})) as pattern").selectExpr(filled)
     edges = materialize(rows.selectExpr(*(f"parts[{i}] as {name}" for i, name in enumerate(TRIPLE))))
     ids = edges.selectExpr("explode(array(source, target)) as id").distinct()
@@ -67,6 +71,15 @@ def test_a_disease_with_many_subtypes_and_many_parents(spark):
     assert rolled_up == [(0, 0, 1, SIZE), (SIZE, 1, SIZE, 1), (SIZE + 1, 2, SIZE, SIZE)]
 
 
+def test_one_long_chain_of_subtypes(spark):
+    patterns = ("Disease:{n} DsD Disease:{next}", "Disease:{next} DaG Gene:{n}", "Compound:{digit} CtD Disease:{n}")
+    rolled_up = diseases.roll_up_subtypes(hub_graph(spark, *patterns)).selectExpr(
+        "int(substring_index(disease_id, ':', -1)) as n",
+        "subtype_count = n and depth = n and gene_count = n and drug_count = least(n + 1, 10) as as_expected",
+    )
+    assert tally(rolled_up, "as_expected") == [(True, SIZE + 1)]
+
+
 def test_connections_through_two_hubs_that_share_all_genes(spark):
     patterns = ("Compound:{n} CbG Gene:hub", "Gene:hub GiG Gene:{n}", "Anatomy:hub AeG Gene:{n}")
     graph = hub_graph(spark, *patterns, "Disease:{n} DlA Anatomy:hub", "Compound:{n} CtD Disease:{n}")

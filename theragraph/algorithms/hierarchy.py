@@ -3,92 +3,95 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from theragraph.algorithms.paths import reachable_pairs
+from theragraph.algorithms.closure import Closure
 from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.degrees import count_rows
-from theragraph.operators.joins import drop_matching, fan_out, hub_threshold, keep_matching, lookup
-from theragraph.operators.overlap import union_sizes
-from theragraph.sources.workspace import Passes, materialize, materialize_with
+from theragraph.operators.joins import drop_matching, fan_out, keep_matching, lookup
+from theragraph.operators.overlap import common_items, union_sizes
+from theragraph.operators.ranking import number_rows
+from theragraph.sources.workspace import Passes, materialize, materialize_counted, materialize_with
 
 
 class Families:
     """The families of distinct vertices under distinct `(src, dst)` links that lead downwards.
 
-    A hub is a vertex whose parents times children are many. Its family is listed once. Any other root only refers to
-    the largest hub family below it, and lists the members that it reaches in other ways.
+    A stem is a stretch of vertices that have one child each and can be entered only at the top. It joins the closure
+    as a single vertex, its foot, and the figures of those above follow from their heights. So the pairs along a chain
+    are never listed. Any other vertex is a stem of length 1.
     """
 
     def __init__(self, vertices: DataFrame, links: DataFrame):
         links = materialize(links.where("src != dst"))
-        ends = links.selectExpr("stack(2, src, true, dst, false) as (member, is_parent)")
-        crossings = ends.groupBy("member").agg(F.expr("double(count_if(is_parent)) * count_if(not is_parent) as ways"))
-        hubs = materialize(crossings.where(F.col("ways") > hub_threshold(links.sparkSession)).select("member"))
-
-        # The chains that pass through no hub, though they may end at one.
-        short = reachable_pairs(drop_matching(links, hubs.toDF("src"), "src")).toDF("root", "member", "hops")
-        short = materialize(short.unionByName(_themselves(vertices)))
-        first_steps = keep_matching(links, hubs.toDF("src"), "src").selectExpr("src", "dst", "1")
-        hub_families = _through_hubs(_chained(first_steps, short).unionByName(_themselves(hubs)), hubs)
-        self._hub_families = hub_families.toDF("hub", "member", "level")
-
-        entries = lookup(short, count_rows(hub_families, ["root"], "size").toDF("member", "size"), "member")
-        largest = F.expr("max_by((member as hub, hops as hub_hops), (size, member)) as largest")
-        self._referred = materialize(entries.groupBy("root").agg(largest).select("root", "largest.*"))
-        others = lookup(entries, self._referred, "root").where("member != hub").select("root", "member", "hops")
-        listed = lookup(_shortest(short.unionByName(_chained(others, hub_families))), self._referred, "root", "left")
-        self._listed = materialize(lookup(listed, self._hub_families, ["hub", "member"], "left"))
+        raised = _heights(_links_in_stems(links))
+        placed = lookup(vertices.toDF("root"), raised, "root", "left").withColumn("foot", F.coalesce("foot", "root"))
+        measured = lookup(placed, count_rows(raised, ["foot"], "top"), "foot", "left").fillna(0, ["height", "top"])
+        self._placed = materialize(measured.selectExpr("root", "foot", "height", "top - height as above"))
+
+        feet = self._placed.where("height = 0").selectExpr("foot as src", "above + 1 as length")
+        entered = lookup(keep_matching(links, feet, "src").toDF("src", "root"), self._placed, "root")
+        steps = materialize(entered.selectExpr("src", "foot as dst", "height + 1 as length"))
+        self._closure = Closure(feet, steps)
+        # The only way down from each longer stem, with the foot and the length of the stem that it enters.
+        self._exits = keep_matching(steps, feet.where("length > 1"), "src").toDF("foot", "root", "length")
 
     def shapes(self) -> DataFrame:
-        """`(root, size, depth)`, where the depth is the longest of the shortest chains to a member."""
-        levels = fan_out(self._referred, count_rows(self._hub_families, ["hub", "level"], "members"), "hub")
-        twice = count_rows(self._listed, ["root", "level"], "listed")
-        referred = levels.join(twice, ["root", "level"], "left").selectExpr(
-            "root", "members - coalesce(listed, 0) as members", "hub_hops + level as hops"
+        """`(root, size, depth)`, where the depth is the longest of the shortest chains to a member.
+
+        On a cycle, the vertices above are members too, and the nearest of them is reached last, by the `way_round`.
+        """
+        returns = self._closure.with_hops(self._exits.withColumnRenamed("foot", "member"))
+        cycles = returns.selectExpr("member as foot", "length - 1 + hops as way_round")
+        of_feet = self._closure.shapes().withColumnRenamed("root", "foot").join(cycles, "foot", "left")
+        return lookup(self._placed, of_feet, "foot").selectExpr(
+            "root",
+            "size - if(way_round is null, above, 0) as size",
+            "int(greatest(depth + height, if(above > 0, way_round, null))) as depth",
         )
-        listed = self._listed.selectExpr("root", "1L as members", "least(hops, hub_hops + level) as hops")
-        parts = referred.where("members > 0").unionByName(listed)
-        return parts.groupBy("root").agg(F.sum("members").alias("size"), F.max("hops").alias("depth"))
 
     def count_items(self, items: DataFrame) -> DataFrame:
-        """`(root, kind, items)`: how many different ones a family has, of distinct (member, kind, item) rows."""
-        own = materialize(items.toDF("member", "kind", "item"))
-        inherited = distinct_rows(fan_out(own, self._hub_families, "member"), ["hub", "kind", "item"])
-        sets = materialize(
-            own.selectExpr("concat('m', member) as holder", "kind", "item").unionByName(
-                inherited.selectExpr("concat('h', hub) as holder", "kind", "item")
-            )
-        )
-        outside = self._listed.where("level is null").selectExpr("root", "concat('m', member) as holder")
-        holders = outside.unionByName(self._referred.selectExpr("root", "concat('h', hub) as holder"))
+        """`(root, kind, items)`: how many different ones a family has, of (member, kind, item) rows."""
+        placed = lookup(items.toDF("root", "kind", "item"), self._placed, "root")
+        lowest = materialize(placed.groupBy("foot", "kind", "item").agg(F.min("height").alias("height")))
+        holders, sets = self._closure.item_sets(lowest.drop("height"))
         held = lookup(holders, distinct_rows(sets, ["holder", "kind"]), "holder")
-        holdings = materialize(held.selectExpr("(root, kind) as owner", "(holder, kind) as set_id"))
-        return union_sizes(holdings, sets.selectExpr("(holder, kind)", "item")).selectExpr("owner.*", "size as items")
-
-
-def _themselves(vertices: DataFrame) -> DataFrame:
-    return vertices.toDF("root").selectExpr("root", "root as member", "0 as hops")
+        holdings = materialize(held.selectExpr("(root as foot, kind) as owner", "(holder, kind) as set_id"))
+        totals = union_sizes(holdings, sets.selectExpr("(holder, kind)", "item")).selectExpr("owner.*", "size as items")
 
+        # A total is that of a stem's top. A lower vertex lacks the items that only those above it contribute.
+        raised = lowest.where("height > 0")
+        below = fan_out(holders, self._exits, "root").select("foot", "holder")
+        inherited = materialize(common_items(below, raised, sets, ["kind", "item"]))
+        contributed = drop_matching(raised, inherited, ["foot", "kind", "item"])
+        entries = lookup(self._placed, totals, "foot").unionByName(contributed, allowMissingColumns=True)
+        downwards = number_rows(entries, ["foot", "kind"], [F.desc("height"), F.asc_nulls_first("item")], "place")
+        return downwards.where("item is null").selectExpr("root", "kind", "items - (place - 1 - above) as items")
 
-def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Follow the chains of one `(root, member, hops)` table with those of another."""
-    joined = fan_out(first.toDF("root", "middle", "before"), second.toDF("middle", "member", "after"), "middle")
-    return joined.selectExpr("root", "member", "before + after as hops")
 
+def _links_in_stems(links: DataFrame) -> DataFrame:
+    """The links from an only parent to its only child, where that has a single child in turn."""
+    ends = links.selectExpr("stack(2, src, 1, 0, dst, 0, 1) as (vertex, children, parents)")
+    counts = ends.groupBy("vertex").agg(F.sum("children").alias("children"), F.sum("parents").alias("parents"))
+    single = materialize(counts.where("children = 1"))
+    leaving = keep_matching(links, single.selectExpr("vertex as src"), "src")
+    return keep_matching(leaving, single.where("parents = 1").selectExpr("vertex as dst"), "dst")
 
-def _shortest(chains: DataFrame) -> DataFrame:
-    return chains.groupBy("root", "member").agg(F.min("hops").alias("hops"))
 
+def _heights(links: DataFrame) -> DataFrame:
+    """`(root, foot, height)`: where links that never branch lead each vertex, and in how many hops.
 
-def _through_hubs(chains: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Carry the hubs' chains on through other hubs. Each pass doubles the hubs that a chain may cross."""
-    progress = F.expr("concat_ws(' ', count(*), sum(hops))")
-    passes = Passes(chains.sparkSession)
+    Every pass doubles the jumps (Wyllie, 1979). The vertices of a ring never arrive, and are left out.
+    """
+    passes = Passes(links.sparkSession)
     with passes.next():
-        chains, reached = materialize_with(_shortest(chains), progress)
-    while not (onward := keep_matching(chains.where("hops > 0"), hubs, "member")).isEmpty():
-        before = reached
+        first_jumps = links.selectExpr("src as root", "dst as foot", "1L as height", "false as arrived")
+        jumps, count = materialize_counted(first_jumps)
+    before, arrived = -1, 0
+    while before < arrived < count:
+        onward = lookup(jumps, jumps.selectExpr("root as foot", "foot as further", "height as rest"), "foot", "left")
+        doubled = onward.selectExpr(
+            "root", "coalesce(further, foot) as foot", "height + zeroifnull(rest) as height", "rest is null as arrived"
+        )
+        before = arrived
         with passes.next():
-            chains, reached = materialize_with(_shortest(chains.unionByName(_chained(onward, chains))), progress)
-        if reached == before:
-            break
-    return chains
+            jumps, arrived = materialize_with(doubled, F.count_if("arrived"))
+    return jumps.where("arrived").drop("arrived")

@@ -12,6 +12,9 @@ from theragraph.operators.filters import union_all
 from theragraph.operators.joins import fan_out, hub_threshold, lookup
 from theragraph.sources.workspace import Passes, materialize, materialize_all, materialize_counted, materialize_with
 
+# A chain costs this much for each hop of its length and 1 for each link, so one sum orders chains by both.
+_HOP_COST = 1 << 32
+
 
 def breadth_first(
     starts: DataFrame,
@@ -68,23 +71,24 @@ def within_two_hops(starts: DataFrame, goals: DataFrame, links: DataFrame) -> Da
     return found.groupBy("owner", "start").agg(F.min("hops").alias("hops"))
 
 
-def reachable_pairs(links: DataFrame) -> DataFrame:
-    """`(src, dst, hops)` for every two different vertices that a chain joins, with its least length.
+def reachable_pairs(links: DataFrame, length: str = "1") -> DataFrame:
+    """`(src, dst, hops)` for every two different vertices that a chain joins, with its least sum of `length`.
 
-    Each pass appends all known chains to the longest ones, which doubles the length that is covered.
+    Each pass appends all known chains to those with the most links, which doubles the links that are covered.
     """
     passes, covered = Passes(links.sparkSession), 1
     with passes.next():
-        pairs, unfinished = materialize_counted(links.where("src != dst").selectExpr("src", "dst", "1 as hops"))
+        cost = f"bigint({length}) * {_HOP_COST} + 1 as cost"
+        pairs, unfinished = materialize_counted(links.where("src != dst").selectExpr("src", "dst", cost))
     while unfinished:
         with passes.next():
-            longest = pairs.where(f"hops = {covered}").selectExpr("src", "dst as middle")
-            longer = fan_out(longest, pairs.toDF("middle", "dst", "hops"), "middle")
-            both = pairs.unionByName(longer.where("src != dst").selectExpr("src", "dst", f"hops + {covered} as hops"))
+            longest = pairs.where(f"cost % {_HOP_COST} = {covered}").toDF("src", "middle", "before")
+            longer = fan_out(longest, pairs.toDF("middle", "dst", "after"), "middle")
+            both = pairs.unionByName(longer.where("src != dst").selectExpr("src", "dst", "before + after as cost"))
             covered *= 2
-            shortest = both.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-            pairs, unfinished = materialize_with(shortest, F.expr(f"count_if(hops = {covered})"))
-    return pairs
+            shortest = both.groupBy("src", "dst").agg(F.min("cost").alias("cost"))
+            pairs, unfinished = materialize_with(shortest, F.expr(f"count_if(cost % {_HOP_COST} = {covered})"))
+    return pairs.selectExpr("src", "dst", f"int(cost div {_HOP_COST}) as hops")
 
 
 def sampled_betweenness(network: Network, pivots: int) -> DataFrame:
