@@ -17,22 +17,24 @@ from pyspark.sql import functions as F
 from theragraph.algorithms.contraction import final_leaders, relabel
 from theragraph.llm.batches import scramble
 from theragraph.operators.dedup import undirected
-from theragraph.sources.workspace import materialize, materialize_counted
+from theragraph.sources.workspace import Passes, materialize, materialize_counted
 
 LINKS_PER_TASK = 500_000
 
 
 def component_leaders(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """`(vertex, leader)` for both ends of the `(src, dst)` links. Connected vertices share one of them as leader."""
-    merges = []
-    links, count = materialize_counted(undirected(links))
+    passes, merges = Passes(links.sparkSession), []
+    with passes.next():
+        links, count = materialize_counted(undirected(links))
     while count:
         tasks = math.ceil(count / links_per_task)
         propose = functools.partial(_local_roots, seed=len(merges), limit=links_per_task)
         roots = links.coalesce(tasks).mapInArrow(propose, "vertex long, root long, draw long")
         leaders = roots.groupBy("vertex").agg(F.min_by("root", "draw").alias("leader"))
         merges.append(materialize(leaders.coalesce(tasks)))
-        links, count = materialize_counted(undirected(relabel(links, merges[-1])).coalesce(tasks))
+        with passes.next():
+            links, count = materialize_counted(undirected(relabel(links, merges[-1])).coalesce(tasks))
     return final_leaders(merges) if merges else links.toDF("vertex", "leader")
 
 
