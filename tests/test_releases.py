@@ -5,7 +5,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import frame, tuples, write_lines
+from tests.building import frame, graph_of, tuples, write_lines
+from theragraph.operators.lookups import listed_if_few
+from theragraph.plans.profiles import describe_diseases
 from theragraph.plans.releases import Release, publish
 from theragraph.sources.candidate_store import CandidateStore
 from theragraph.sources.profile_store import ProfileStore
@@ -39,6 +41,22 @@ def test_profiles_lie_in_files_of_disjoint_id_ranges(scattered_spark, small_dir,
     assert_disjoint_ranges(tmp_path, "disease_id")
 
 
+def test_profiles_are_found_by_name_in_a_directory_unless_it_is_stale(scattered_spark, tmp_path):
+    spark, store = scattered_spark, ProfileStore(scattered_spark, str(tmp_path))
+    store.rebuild(graph_of(spark, [], [(f"d{d}", f"name {d % 50}" if d else None, "Disease") for d in range(100)]))
+    store.index_names()
+    assert_disjoint_ranges(tmp_path / "disease_names", "name")
+
+    found = ProfileStore(spark, tmp_path.as_uri()).ids_named(["name 7"])
+    assert all("/disease_names/" in file for file in found.inputFiles())
+    plan = describe_diseases(store, sorted(listed_if_few(found)))._jdf.queryExecution().executedPlan().toString()
+    assert "In(disease_id, [d57,d7])" in plan and "Exchange" not in plan
+    assert describe_diseases(store, listed_if_few(store.ids_named(["unknown"]))).isEmpty()
+
+    store.rebuild(graph_of(spark, [], [("renamed", "name 7", "Disease")]))
+    assert tuples(store.ids_named(["name 7"])) == [("renamed",)]
+
+
 def test_stored_candidates_are_found_by_filtered_scans(scattered_spark, tmp_path):
     diseases = frame(scattered_spark, [(f"d{d}", f"name {d // 2}") for d in range(100)], "id string, name string")
     pairs = [(f"d{d}", f"c{c}", f"{-c % 300:03d}") for d in range(100) for c in range(300 if d == 7 else 3)]

@@ -12,6 +12,8 @@ from theragraph.operators.joins import keep_matching, lookup
 # What to look for: a few values, a one-column table of any size, or None for everything.
 Wanted = Sequence[str] | DataFrame | None
 
+_VALUES_IN_FILTER = 1000
+
 
 def lookup_by_id(rows: DataFrame, key: str, wanted: Wanted) -> DataFrame:
     """The rows whose `key` is wanted. A list becomes a filter that reaches the scan."""
@@ -27,6 +29,12 @@ def lookup_by_name(rows: DataFrame, wanted: Wanted) -> DataFrame:
     return lookup_by_id(rows, "name", wanted)
 
 
+def listed_if_few(wanted: DataFrame) -> Wanted:
+    """A one-column table as a list, if it is short enough to become a filter in a scan. A longer one stays a table."""
+    few = wanted.take(_VALUES_IN_FILTER + 1)
+    return [value for (value,) in few] if len(few) <= _VALUES_IN_FILTER else wanted
+
+
 def attach_names(rows: DataFrame, nodes: DataFrame, key: str, kind: str, name: str) -> DataFrame:
     """Add the column `name` from the last node row of this kind with the id in `key`; null without one."""
     names = keep_last(nodes_of_kind(nodes, kind), ["id"], ["name"]).toDF(key, name)

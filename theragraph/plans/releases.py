@@ -51,7 +51,7 @@ def publish(spark: SparkSession, node_files: Paths, edge_files: Paths, releases:
     release = Release(spark, f"{register.root}/{name}")
     delivery = read_graph_files(spark, node_files, edge_files)
     side_by_side(spark, lambda: release.graph.load(delivery), lambda: release.profiles.rebuild(delivery))
-    precompute_candidates(release.graph, release.candidates)
+    side_by_side(spark, lambda: precompute_candidates(release.graph, release.candidates), release.profiles.index_names)
     with register.transaction() as change:
         change.notes["release"] = name
     return Release.current(spark, releases)

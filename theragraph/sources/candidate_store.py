@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from theragraph.concurrency import side_by_side
-from theragraph.operators.lookups import Wanted, lookup_by_id
+from theragraph.operators.lookups import Wanted, listed_if_few, lookup_by_id
 from theragraph.operators.ranking import name_order, number_runs, sort_into_runs
 from theragraph.sources.store import Store, Table
 
@@ -16,9 +16,6 @@ LISTINGS = Table(
 # Every disease twice, once under its id and once under its name.
 DIRECTORY = Table("disease_directory", "term string, is_name boolean, disease_id string, disease_name string")
 
-# Up to this many diseases of one name become a filter in the scan. More are joined.
-_IDS_IN_FILTER = 1000
-
 
 class CandidateStore:
     """Both tables are sorted across their files, so that Parquet's statistics skip all that a lookup cannot need."""
@@ -58,8 +55,8 @@ class CandidateStore:
         directory = self._store.read(DIRECTORY).where(F.col("is_name") == by_name)
         found = lookup_by_id(directory, "term", wanted).select("disease_id", "disease_name")
         ids = found.select("disease_id")
-        if isinstance(wanted, (list, tuple)) and len(few := ids.take(_IDS_IN_FILTER + 1)) <= _IDS_IN_FILTER:
-            ids = [row.disease_id for row in few]
+        if isinstance(wanted, (list, tuple)):
+            ids = listed_if_few(ids)
         in_order = "sort_array(collect_list((compound_name is null, compound_name as name, compound_id as id)))"
         nested = F.expr(f"transform({in_order}, each -> (each.id as id, each.name as name)) as candidates")
         lists = self.listings(ids).groupBy("disease_id").agg(nested)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from theragraph.graph import Graph
+from theragraph.operators.lookups import Wanted, lookup_by_name
 from theragraph.operators.nesting import NeighborList, ProfileShape, assemble_profiles, profile_entries
 from theragraph.sources.folds import latest
 from theragraph.sources.store import Store, Table
@@ -48,6 +49,7 @@ class ProfileStore:
         self.folder = folder
         self.shape = shape
         self._store = Store(spark, folder)
+        self._directory = Table(f"{shape.kind.lower()}_names", f"name string, {shape.key} string")
 
     def read(self) -> DataFrame:
         """All profiles."""
@@ -62,3 +64,20 @@ class ProfileStore:
         entities = materialize(graph.entities())
         entries = profile_entries(entities, graph.edges, self.shape)
         return self.write(assemble_profiles(entities, entries, self.shape))
+
+    def index_names(self) -> None:
+        """Write a directory of the current profiles, sorted by name, so that `ids_named` reads just a few pages."""
+        entries = self.read().select("name", self.shape.key).where("name is not null")
+        with self._store.transaction() as change:
+            change.replace(self._directory, entries.orderBy(*entries.columns))
+            change.notes[self._directory.name] = self._edition()
+
+    def ids_named(self, names: Wanted) -> DataFrame:
+        """The ids of the profiles with a wanted name. Without an up-to-date directory, all names are scanned."""
+        is_indexed = self._store.notes.get(self._directory.name) == self._edition()
+        entries = self._store.read(self._directory) if is_indexed else self.read().where("name is not null")
+        return lookup_by_name(entries, names).select(self.shape.key)
+
+    def _edition(self) -> list[str]:
+        """The names of the folders that hold the profiles. Every change gives others."""
+        return [folder.rpartition("/")[2] for folder in self._store.folders(profile_table(self.shape))]
