@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import chance_to_outscore, successors, symmetric
 from tests.building import frame, graph_of, link_frame, tuples
 from tests.comparing import select
-from theragraph.learning.embeddings import embed_nodes, publish_embeddings
+from theragraph.learning.embeddings import embed_nodes, publish_embeddings, with_closeness
 from theragraph.learning.families import disease_clusters, disease_families
 from theragraph.learning.features import PairEvidence
 from theragraph.learning.pair_search import contending_pairs
@@ -229,3 +229,19 @@ def test_embeddings_keep_their_length_where_smoothing_leaves_nothing(spark):
     clique = link_frame(spark, itertools.permutations(range(5), 2))
     lengths = [math.hypot(*row.embedding) for row in embed_nodes(clique).collect()]
     assert lengths == pytest.approx([1] * 5)
+
+
+def test_vectors_are_fetched_only_for_pairs_with_several_genes(spark, monkeypatch):
+    edges = [("Disease::1", "DaG", "Gene::a"), ("Disease::1", "DaG", "Gene::b"), ("Compound::0", "CbG", "Gene::b")]
+    edges += [(f"Compound::{c}", "CbG", "Gene::a") for c in range(4)]
+    fetched = []
+
+    def noting(pairs, embeddings, *ends):
+        if ends == ("disease_id", "compound_id"):
+            fetched.extend(tuples(pairs.select(*ends)))
+        return with_closeness(pairs, embeddings, *ends)
+
+    monkeypatch.setattr("theragraph.learning.pair_search.with_closeness", noting)
+    no_vectors = frame(spark, [], "id string, embedding array<double>")
+    assert contending_pairs(PairEvidence(graph_of(spark, edges)), no_vectors, k=3).count() == 4
+    assert fetched == [("Disease::1", "Compound::0")]
