@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import chance_to_outscore, successors, symmetric
 from tests.building import frame, graph_of, link_frame, tuples
 from tests.comparing import select
-from theragraph.learning.embeddings import embed_nodes, publish_embeddings, with_closeness
+from theragraph.learning.embeddings import embed_nodes, embedding_quality, publish_embeddings, with_closeness
 from theragraph.learning.families import disease_clusters, disease_families
 from theragraph.learning.features import PairEvidence
 from theragraph.learning.pair_search import contending_pairs
@@ -245,3 +245,9 @@ def test_vectors_are_fetched_only_for_pairs_with_several_genes(spark, monkeypatc
     no_vectors = frame(spark, [], "id string, embedding array<double>")
     assert contending_pairs(PairEvidence(graph_of(spark, edges)), no_vectors, k=3).count() == 4
     assert fetched == [("Disease::1", "Compound::0")]
+
+
+def test_a_pair_linked_in_either_direction_is_not_new(spark):
+    vectors = frame(spark, [(vertex, [1.0]) for vertex in range(3)], "id bigint, embedding array<float>")
+    later = link_frame(spark, [(0, 1), (1, 2), (2, 0), (2, 9)]).toDF("source", "target")
+    assert embedding_quality(vectors, link_frame(spark, [(1, 0), (1, 0), (1, 2)]), later)["positives"] == 1
