@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from tests.brute_force import random_links
+from tests.brute_force import distances, random_links, successors, symmetric
 from tests.building import link_frame, tuples
+from theragraph.algorithms.paths import search_together
 from theragraph.algorithms.tiles import Tiles
 from theragraph.learning.embeddings import embed_nodes
 
@@ -32,3 +33,16 @@ def test_embeddings_equal_a_plain_power_iteration(strained_spark):
     assert [row[:2] for row in found] == [(vertex, degree) for vertex, degree in enumerate(degrees) if degree]
     for vertex, _, embedding in found:
         assert embedding == pytest.approx(vectors[vertex] / np.linalg.norm(vectors[vertex]), abs=1e-5)
+
+
+def test_searches_from_several_origins_share_one_row_per_vertex_and_distance(strained_spark):
+    links, origins, dtype = random_links(30, 70, seed=4), [3, 7, 30], np.dtype((np.int64, (3,)))
+    tiles = Tiles.of(link_frame(strained_spark, links), 31, dtype.itemsize)
+    found = [{} for _ in origins]
+    for hops, level in enumerate(search_together(tiles, origins, dtype, np.maximum)):
+        rows = level.collect()
+        assert len(rows) == len({row.vertex for row in rows})
+        for row in rows:
+            for origin in np.flatnonzero(np.frombuffer(row.value, np.int64)):
+                found[origin][row.vertex] = hops
+    assert found == [distances(origin, successors(symmetric(links))) for origin in origins]

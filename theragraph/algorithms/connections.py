@@ -5,14 +5,17 @@ searched from once, which gives every pair its best chain through any of them. T
 chain that avoids those hubs, from both ends at once (Farhan, Wang, Lin and McKay, 2019).
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from theragraph.algorithms.network import Network
-from theragraph.algorithms.paths import breadth_first
+from theragraph.algorithms.paths import search_together
+from theragraph.algorithms.tiles import Columns, Tiles, map_columns
+from theragraph.functions.signatures import may_hold, signature
 from theragraph.operators.filters import union_all
-from theragraph.operators.joins import drop_matching, fan_out, hub_threshold, lookup
-from theragraph.sources.workspace import Passes, materialize, materialize_all, materialize_counted
+from theragraph.operators.joins import drop_matching, fan_out, hub_threshold, lookup, narrowed
+from theragraph.sources.workspace import Passes, materialize, materialize_all, materialize_counted, materialize_with
 
 _VISIT = ["pair", "forward", "vertex"]
 
@@ -20,21 +23,21 @@ _VISIT = ["pair", "forward", "vertex"]
 def shortest_chains(network: Network, pairs: DataFrame, shared_hubs: int = 8) -> DataFrame:
     """`(start, goal, path)` for the distinct pairs of ids that a chain of any length joins.
 
-    `path` lists the ids of one shortest chain, both ends included. Each of the `shared_hubs` costs one sweep over the
-    links and shortens the pairs' own searches. Their number has no bearing on the lengths that are found.
+    `path` lists the ids of one shortest chain, both ends included. The `shared_hubs` are searched from in one sweep,
+    and shorten the pairs' own searches. Their number has no bearing on the lengths that are found.
     """
     ends = pairs.toDF("start_id", "goal_id")
     for end in ("start", "goal"):
         ends = lookup(ends, network.vertices.select("id", "vertex").toDF(f"{end}_id", end), f"{end}_id")
     ends = materialize(ends.select(F.monotonically_increasing_id().alias("pair"), "start", "goal"))
     apart = ends.where("start != goal")
+    origins = apart.selectExpr("pair", "stack(2, true, start, false, goal) as (forward, vertex)")
 
     crowded = network.vertices.where(F.col("degree") > hub_threshold(pairs.sparkSession))
     hubs = materialize(crowded.orderBy(F.desc("degree"), "id").limit(shared_hubs).select("vertex"))
     side_links = drop_matching(drop_matching(network.links, hubs.toDF("src"), "src"), hubs.toDF("dst"), "dst")
-    detours, side_links = materialize_all(_through_hubs(apart, hubs, network.links), side_links)
+    detours, side_links = materialize_all(_through_hubs(origins, hubs, network), side_links)
 
-    origins = apart.selectExpr("pair", "stack(2, true, start, false, goal) as (forward, vertex)")
     origins = lookup(drop_matching(origins, hubs, "vertex"), network.vertices, "vertex")
     shortcuts = _from_both_ends(origins.selectExpr(*_VISIT, "degree", "array(vertex) as trail"), side_links, detours)
 
@@ -45,15 +48,40 @@ def shortest_chains(network: Network, pairs: DataFrame, shared_hubs: int = 8) ->
     return paths.selectExpr("element_at(path, 1) as start", "element_at(path, -1) as goal", "path")
 
 
-def _through_hubs(pairs: DataFrame, hubs: DataFrame, links: DataFrame) -> DataFrame:
-    """`(pair, chain)`: the shortest way from `start` to `goal` that calls at one of the hubs."""
-    origins = hubs.selectExpr("vertex as hub", "vertex", "cast(array() as array<bigint>) as trail")
-    passed = F.expr("min(array_append(trail, vertex)) as trail")
-    trails = union_all(breadth_first(origins, links, passed, by=["hub"], symmetric=True))
-    inward = lookup(pairs, trails.selectExpr("hub", "vertex as start", "reverse(trail) as inward"), "start")
-    both = lookup(inward, trails.selectExpr("hub", "vertex as goal", "trail", "hops"), ["hub", "goal"])
-    chain = "concat(array(start), inward, slice(array_append(trail, goal), 2, hops)) as chain"
-    return _shortest(both.selectExpr("pair", chain))
+def _through_hubs(ends: DataFrame, hubs: DataFrame, network: Network) -> DataFrame:
+    """`(pair, chain)`: the shortest way between a pair's two ends that calls at one of the hubs."""
+    roots = sorted(row.vertex for row in hubs.collect())
+    if not roots:
+        return ends.limit(0).selectExpr("pair", "array(vertex) as chain")
+    trees = _hub_trees(network, roots)
+    ways = lookup(ends, trees, "vertex").selectExpr("pair", "hops", "posexplode(parents) as (hub, parent)")
+    totals = ways.where("parent >= 0").groupBy("pair", "hub").agg(F.expr("sum(hops) as hops"), F.expr("count(*) as n"))
+    nearest = totals.where("n = 2").groupBy("pair").agg(F.expr(f"min_by(hub, hops * {len(roots)} + hub) as hub"))
+
+    climbers = materialize(lookup(ends, nearest, "pair").selectExpr("*", "cast(array() as array<bigint>) as trail"))
+    step = ("pair", "forward", "hub", "hops", "array_append(trail, vertex) as trail", "parents[hub] as vertex")
+    arrived, climbing = [], True
+    while climbing:
+        placed = lookup(climbers, narrowed(trees, climbers, "vertex"), "vertex").where("parents[hub] >= 0")
+        moved, climbing = materialize_with(placed.selectExpr(*step), F.expr("count_if(hops > 0)"))
+        arrived.append(moved.where("hops = 0"))
+        climbers = moved.where("hops > 0").drop("hops")
+    halves = union_all(arrived)
+    outward = halves.where("not forward").selectExpr("pair", "slice(reverse(trail), 2, size(trail)) as outward")
+    return halves.where("forward").join(outward, "pair").selectExpr("pair", "concat(trail, outward) as chain")
+
+
+def _hub_trees(network: Network, roots: list[int]) -> DataFrame:
+    """`(vertex, hops, parents)`: the next vertex towards each root that is `hops` away, and -1 for the other roots."""
+    dtype = np.dtype((np.int64, (len(roots),)))
+    tiles = Tiles.of(network.links.where("src < dst"), network.vertex_count, dtype.itemsize)
+    levels = search_together(tiles, roots, dtype, np.maximum, lambda vertex: vertex + 1)
+    placed = [level.selectExpr("vertex", f"{hops} as hops", "gathered") for hops, level in enumerate(levels)]
+
+    def unpack(vertex: np.ndarray, hops: np.ndarray, gathered: np.ndarray) -> Columns:
+        return {"vertex": vertex, "hops": hops, "parents": gathered.view(np.int64) - 1}
+
+    return materialize(map_columns(union_all(placed), unpack, "vertex bigint, hops int, parents array<bigint>"))
 
 
 def _from_both_ends(visits: DataFrame, links: DataFrame, known: DataFrame) -> list[DataFrame]:
@@ -77,8 +105,9 @@ def _bridges(visits: DataFrame, links: DataFrame) -> DataFrame:
     """`(pair, chain)` where a link joins a pair's two frontiers. It is looked for from its end with fewer links."""
     frontiers = visits.where("trail is not null").select(*_VISIT, "trail")
     uphill = links.where("(src_degree, src) < (dst_degree, dst)").selectExpr("src as vertex", "dst")
-    stepped = fan_out(frontiers, uphill, "vertex").selectExpr("pair", "not forward", "dst", "trail")
-    met = lookup(stepped.toDF(*_VISIT, "other"), frontiers, _VISIT)
+    facing = frontiers.groupBy("pair", (~F.col("forward")).alias("forward")).agg(signature("vertex").alias("facing"))
+    stepped = fan_out(lookup(frontiers, facing, ["pair", "forward"]), uphill, "vertex").where(may_hold("facing", "dst"))
+    met = lookup(stepped.selectExpr("pair", "not forward", "dst", "trail").toDF(*_VISIT, "other"), frontiers, _VISIT)
     chain = "if(forward, concat(trail, reverse(other)), concat(other, reverse(trail))) as chain"
     return _shortest(met.selectExpr("pair", chain))
 

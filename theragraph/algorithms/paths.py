@@ -1,11 +1,13 @@
 """Shortest paths: breadth-first search, reachability and betweenness."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from theragraph.algorithms.network import Network
+from theragraph.algorithms.tiles import VALUES, Columns, Tiles, map_columns
 from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.degrees import count_rows
 from theragraph.operators.filters import union_all
@@ -42,6 +44,36 @@ def breadth_first(
     return levels
 
 
+def search_together(
+    tiles: Tiles, origins: Sequence[int], dtype: np.dtype, combine: np.ufunc, pass_on: Callable | None = None
+) -> list[DataFrame]:
+    """Search from a few vertices in one sweep, and return a table of `(vertex, value, gathered)` for each distance.
+
+    Both are arrays of `dtype` with an element for each origin, which is 0 unless the origin lies at that distance.
+    `gathered` combines the values of the vertex's predecessors, and is 1 at the origin itself. The value is the same,
+    or else the positive `pass_on(vertex)`.
+    """
+
+    def settle(vertex: np.ndarray, seen: np.ndarray, gathered: np.ndarray) -> Columns:
+        new = np.where(seen > 0, 0, gathered)
+        value = new if pass_on is None else (new > 0) * pass_on(vertex)[:, None]
+        kept = new.any(axis=1)
+        return {"vertex": vertex[kept], "value": value[kept], "gathered": new[kept]}
+
+    def start(place: np.ndarray) -> Columns:
+        ones = np.eye(len(origins), dtype=dtype.base)[place]
+        return settle(np.array(origins)[place], np.zeros_like(ones), ones)
+
+    schema = f"{VALUES}, gathered binary"
+    levels = [materialize(map_columns(tiles.pieces.sparkSession.range(len(origins), numPartitions=1), start, schema))]
+    while True:
+        reached = tiles.gather(levels[-1], union_all(levels[-2:]), dtype, combine, settle, schema)
+        level, size = materialize_counted(reached)
+        if not size:
+            return levels
+        levels.append(level)
+
+
 def within_two_hops(starts: DataFrame, goals: DataFrame, links: DataFrame) -> DataFrame:
     """`(owner, start, hops)` for the (owner, vertex) starts that have one of their owner's goals that near.
 

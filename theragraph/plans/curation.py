@@ -10,7 +10,7 @@ from theragraph.graph import Graph
 from theragraph.operators.dedup import distinct_rows, net_signs
 from theragraph.operators.filters import both_ways
 from theragraph.operators.ingest import check_kinds
-from theragraph.operators.joins import drop_matching, lookup
+from theragraph.operators.joins import drop_matching, keep_matching, lookup, narrowed
 from theragraph.operators.traversal import exclude_linked, flag_linked
 from theragraph.plans.candidates import candidate_pairs, keep_opposed, opposed_pairs
 from theragraph.sources.tables import first_release, read_table
@@ -81,13 +81,15 @@ def connect_pairs(graph: Graph, pairs: DataFrame) -> DataFrame:
     least code of each hop. All three are null if an id is unknown or nothing joins the two.
     """
     ends = ["compound_id", "disease_id"]
-    edges = graph.clean_edges().where(~F.col("metaedge").isin(*TREATMENTS.codes)).where("source != target")
-    steps = both_ways(edges.selectExpr("source as src", "target as dst", "metaedge")).groupBy("src", "dst")
-    pairs, links = materialize_all(distinct_rows(pairs, ends).dropna(), steps.agg(F.min("metaedge").alias("code")))
+    rest = Graph(graph.nodes, graph.edges.where(~F.col("metaedge").isin(*TREATMENTS.codes)))
+    pairs, links = materialize_all(distinct_rows(pairs, ends).dropna(), rest.adjacency())
     paths = materialize(shortest_chains(Network.of(links, graph.all_ids()), pairs).toDF(*ends, "path"))
 
     stops = paths.selectExpr("*", "posexplode(path) as (at, src)")
-    coded = lookup(stops.selectExpr(*ends, "at", "src", "get(path, at + 1) as dst"), links, ["src", "dst"])
+    hops = materialize(stops.selectExpr(*ends, "at", "src", "get(path, at + 1) as dst").dropna())
+    steps = both_ways(rest.edges.where("metaedge != ''").selectExpr("source as src", "target as dst", "metaedge"))
+    taken = keep_matching(narrowed(steps, hops.select("src", "dst"), ["src", "dst"]), hops, ["src", "dst"])
+    coded = lookup(hops, taken.groupBy("src", "dst").agg(F.min("metaedge").alias("code")), ["src", "dst"])
     codes = coded.groupBy(*ends).agg(F.expr("sort_array(collect_list((at, code))).code as codes"))
     connected = pairs.join(paths, ends, "left").join(codes, ends, "left").withColumn("hops", F.array_size("path") - 1)
     return connected.selectExpr(*ends, "hops", "path", "if(hops = 0, array(), codes) as codes")
