@@ -5,6 +5,7 @@ import pytest
 
 from tests.brute_force import distances, random_links, successors, symmetric
 from tests.building import link_frame, tuples
+from theragraph.algorithms.balls import ball_sizes
 from theragraph.algorithms.paths import search_together
 from theragraph.algorithms.tiles import Tiles
 from theragraph.learning.embeddings import embed_nodes
@@ -46,3 +47,11 @@ def test_searches_from_several_origins_share_one_row_per_vertex_and_distance(str
             for origin in np.flatnonzero(np.frombuffer(row.value, np.int64)):
                 found[origin][row.vertex] = hops
     assert found == [distances(origin, successors(symmetric(links))) for origin in origins]
+
+
+def test_balls_grow_through_a_hub_and_along_a_tail(spark):
+    links = [(0, leaf) for leaf in range(1, 5000)] + [(5000, 1), (5000, 5001), (1, 0), (5002, 5002), (5002, 9999)]
+    found = {row[0]: row[1:] for row in ball_sizes(spark.range(5003), link_frame(spark, links), 3, 9).collect()}
+    nearly_all = pytest.approx(5000, rel=0.15)
+    assert len(found) == 5003 and found[0] == (5000, nearly_all, nearly_all) and found[2] == (2, nearly_all, nearly_all)
+    assert [found[vertex] for vertex in (5000, 5001, 5002)] == [(3, 4, nearly_all), (2, 3, 4), (1, 1, 1)]

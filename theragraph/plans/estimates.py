@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from theragraph.algorithms.network import send
+from theragraph.algorithms.balls import ball_sizes
 from theragraph.graph import Graph
 from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.degrees import count_rows, typed_degrees
@@ -12,7 +12,7 @@ from theragraph.operators.joins import lookup
 from theragraph.sources.folds import latest
 from theragraph.sources.store import Store, Table
 from theragraph.sources.tables import first_release, in_load_order, read_table
-from theragraph.sources.workspace import materialize, scratch_folder
+from theragraph.sources.workspace import scratch_folder
 from theragraph.vocabulary import ANATOMY_REGULATION, BODY_SITES, COMPOUND_REGULATION, DISEASE, TRIPLE
 
 _SKETCHED = {"edge": TRIPLE, "source": ("source",), "target": ("target",)}
@@ -85,25 +85,8 @@ def opposing_pool_sizes(graph: Graph) -> DataFrame:
 
 
 def neighborhood_sizes(graph: Graph) -> DataFrame:
-    """The ids within one hop of each id, exactly, and within two and three, to about 5%.
-
-    A node's sketch for one more hop is the union of its neighbours' sketches (Boldi, Rosa and Vigna, 2011).
-    """
-    links = materialize(graph.adjacency().unionByName(graph.all_ids().selectExpr("id as src", "id as dst")))
-    one_hop = [F.count("*").alias("within_1"), _sketch("src", precision=9).alias("ball")]
-    near = materialize(links.groupBy(F.col("dst").alias("vertex")).agg(*one_hop))
-
-    def widened(balls: DataFrame) -> DataFrame:
-        return send(links, balls.select("vertex", "ball")).groupBy("vertex").agg(F.hll_union_agg("ball").alias("ball"))
-
-    def sizes(balls: DataFrame, name: str) -> DataFrame:
-        return balls.select("vertex", F.hll_sketch_estimate("ball").alias(name))
-
-    middle = materialize(widened(near))
-    estimates = near.join(sizes(middle, "two"), "vertex").join(sizes(widened(middle), "three"), "vertex")
-    return estimates.selectExpr(
-        "vertex as id", "within_1", "greatest(within_1, two) as within_2", "greatest(within_1, two, three) as within_3"
-    )
+    """The ids within one hop of each id, exactly, and within two and three, to about 5%."""
+    return ball_sizes(graph.all_ids(), graph.coded_links(), max_hops=3, precision=9)
 
 
 def approx_graph_growth(spark: SparkSession, data_dir: str) -> DataFrame:
