@@ -1,12 +1,16 @@
 """How long intermediate tables stay on shared storage."""
 
+import itertools
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.building import link_frame, tuples
+from theragraph.algorithms.network import Network
 from theragraph.algorithms.paths import reachable_pairs
+from theragraph.algorithms.walks import restart_walk
 from theragraph.sources.workspace import Passes, materialize, scratch_folder, short_lived_workspace
 
 
@@ -39,3 +43,12 @@ def test_an_iteration_leaves_only_its_result(spark):
     with short_lived_workspace(spark):
         pairs = reachable_pairs(link_frame(spark, [(vertex, vertex + 1) for vertex in range(9)]))
         assert (pairs.count(), stored_tables(pairs)) == (45, 1)
+
+
+def test_a_restart_walk_does_not_store_mass_that_is_too_small_to_push(spark):
+    network = Network.of(link_frame(spark, itertools.permutations(range(100), 2)))
+    with short_lived_workspace(spark):
+        scores = restart_walk(network, link_frame(spark, [(0, 0)]).toDF("owner", "vertex"), 0.5, 0.005).collect()
+        workspace = Path(scratch_folder(spark, "probe").removeprefix("file:")).parent
+        assert sum(pq.read_metadata(part).num_rows for part in workspace.rglob("part-*.parquet")) < 1000
+    assert sorted(row.score for row in scores) == pytest.approx([0.005] * 99 + [0.5025], abs=0.005)

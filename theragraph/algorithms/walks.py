@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from theragraph.algorithms.network import Network, send
 from theragraph.operators.degrees import with_count
 from theragraph.operators.filters import union_all
-from theragraph.operators.joins import drop_matching, fan_out, keep_matching, lookup
-from theragraph.sources.workspace import Passes, materialize, materialize_with
+from theragraph.operators.joins import fan_out, lookup
+from theragraph.sources.workspace import Passes, materialize, materialize_counted, materialize_with
 
 # Cycles of 2, 3 and 6 links all come full circle within a pass.
 _STEPS_PER_PASS = 6
 _PASSES_PER_EXTRAPOLATION = 5
 
+_TARGET_WORD = "target div 64 as word"
+_TARGET_BIT = "shiftleft(1L, int(target % 64))"
+
 
 def pagerank(network: Network, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """`(vertex, score)`, each score within a few times `tolerance` of its true value, relatively.
@@ -93,20 +96,30 @@ def _single_seed_shares(network: Network, restart: float, tolerance: float) -> D
     Mass is pushed backwards from every target (Andersen et al., 2007). In that direction, mass too small to
     be pushed on bounds the error whatever the degrees, and a vertex pushes for a bounded number of targets.
     So the work is linear in the links, even around hubs.
+
+    Passes keep only what each vertex has sent so far. The far more numerous receipts follow from that.
     """
-    steps = network.links.selectExpr("src as vertex", "dst", f"{1 - restart}D / dst_degree as weight")
-    worth_pushing = f"unsent > {tolerance / (1 - restart)}D"
-    state = network.vertices.selectExpr("vertex as target", "vertex", "1D as received", "1D as unsent")
+    steps = network.links.selectExpr("src as vertex", "dst", "dst_degree")
+    worth_pushing = f"received - sent > {tolerance / (1 - restart)}D"
+
+    def balances(senders: DataFrame) -> DataFrame:
+        pushed = fan_out(senders, steps, "vertex").selectExpr(
+            "target", "dst as vertex", f"sent * ({1 - restart}D / dst_degree) as received", "0D as sent"
+        )
+        own = senders.selectExpr("target", "vertex", "if(target = vertex, 1D, 0D) as received", "sent")
+        return own.unionByName(pushed).groupBy("target", "vertex").sum("received", "sent").toDF(*own.columns)
+
+    senders = network.vertices.selectExpr("vertex as target", "vertex", "1D as sent")
     passes, finished, pending = Passes(steps.sparkSession), [], True
     while pending:
         with passes.next():
-            pushed = fan_out(state.where(worth_pushing), steps, "vertex").selectExpr(
-                "target", "dst as vertex", "unsent * weight as received", "unsent * weight as unsent"
-            )
-            kept = state.selectExpr("target", "vertex", "received", f"if({worth_pushing}, 0, unsent) as unsent")
-            summed = kept.unionByName(pushed).groupBy("target", "vertex").sum("received", "unsent")
-            state, pending = materialize_with(summed.toDF(*state.columns), F.expr(f"count_if({worth_pushing})"))
-        unfinished = state.where(worth_pushing)
-        finished.append(materialize(drop_matching(state, unfinished, "target").drop("unsent")))
-        state = keep_matching(state, unfinished, "target")
-    return union_all(finished).selectExpr("vertex", "target", f"{restart}D * received as share")
+            judged = balances(senders).withColumn("pushes", F.expr(worth_pushing)).where("pushes or sent > 0")
+            state = materialize(judged.selectExpr("target", "vertex", "if(pushes, received, sent) as sent", "pushes"))
+            # One bit per target makes a table small enough to broadcast.
+            words = state.where("pushes").groupBy(F.expr(_TARGET_WORD)).agg(F.expr(f"bit_or({_TARGET_BIT}) as bits"))
+            unfinished, pending = materialize_counted(words)
+        marked = lookup(state.selectExpr("*", _TARGET_WORD), unfinished, "word", "left")
+        goes_on = F.expr(f"(coalesce(bits, 0) & {_TARGET_BIT}) != 0")
+        finished.append(materialize(marked.where(~goes_on).select(*senders.columns)))
+        senders = marked.where(goes_on).select(*senders.columns)
+    return balances(union_all(finished)).selectExpr("vertex", "target", f"{restart}D * received as share")
