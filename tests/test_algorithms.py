@@ -16,7 +16,7 @@ from theragraph.algorithms.components import strong_components, weak_components
 from theragraph.algorithms.contraction import name_groups
 from theragraph.algorithms.density import core_numbers
 from theragraph.algorithms.hierarchy import Families
-from theragraph.algorithms.network import Network
+from theragraph.algorithms.network import Network, send
 from theragraph.algorithms.paths import reachable_pairs, sampled_betweenness, within_two_hops
 from theragraph.algorithms.walks import pagerank
 from theragraph.plans import diseases, genes, structure
@@ -179,3 +179,12 @@ def test_disease_gene_propagation_stays_within_its_tolerance(spark, data_dir):
     found = {row[:2]: row[2] for row in tuples(diseases.disease_gene_propagation(spark, data_dir))}
     assert {pair for pair, score in exact.items() if score >= 0.02} <= found.keys() <= exact.keys()
     assert all(-1e-12 <= exact[pair] - score < 0.005 for pair, score in found.items())
+
+
+def test_pagerank_stops_following_links_that_no_walker_can_reach(spark, monkeypatch):
+    network = Network.of(link_frame(spark, [(0, 1), (1, 0), *((source, 0) for source in range(2, 100))]))
+    followed = []
+    monkeypatch.setattr("theragraph.algorithms.walks.send", lambda *args: followed.append(args[0]) or send(*args))
+    scores = dict(tuples(network.describe(pagerank(network, damping=0.1)).select("id", "score")))
+    assert scores == pytest.approx({0: 0.0981 / 0.99, 1: 0.009 + 0.00981 / 0.99} | dict.fromkeys(range(2, 100), 0.009))
+    assert (followed[0].count(), followed[-2].count()) == (200, 4)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from theragraph.algorithms.network import Network, send
 from theragraph.operators.degrees import with_count
 from theragraph.operators.filters import union_all
-from theragraph.operators.joins import fan_out, lookup
+from theragraph.operators.joins import fan_out, keep_matching, lookup
 from theragraph.sources.workspace import Passes, materialize, materialize_counted, materialize_with
 
 # Cycles of 2, 3 and 6 links all come full circle within a pass.
@@ -72,6 +72,9 @@ def _follow_walkers(vertices: DataFrame, steps: DataFrame, damping: float, toler
         if (len(tallies) + 1) % _PASSES_PER_EXTRAPOLATION == 0:
             state = _extrapolate(walkers, state, damping**_STEPS_PER_PASS)
         state, active = materialize_with(state, F.count_if(is_active))
+        if active and not tallies:
+            # Walkers began everywhere, so a vertex that none has reached by now is never reached again.
+            steps = materialize(keep_matching(steps, state.where("moving > 0").selectExpr("vertex as src"), "src"))
         tallies.append(state)
         walkers = state.where(is_active).select("vertex", "moving")
     return union_all(tallies).groupBy("vertex").agg(F.sum("arrivals").alias("arrivals"))
