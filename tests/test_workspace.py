@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.building import link_frame, tuples
 from theragraph.algorithms.network import Network
-from theragraph.algorithms.paths import reachable_pairs
+from theragraph.algorithms.paths import reachable_pairs, sampled_betweenness
 from theragraph.algorithms.walks import restart_walk
 from theragraph.sources.workspace import Passes, materialize, scratch_folder, short_lived_workspace
 
@@ -19,6 +19,11 @@ def stored_tables(rows: DataFrame) -> int:
     return len(list(workspace.rglob("table-*")))
 
 
+def stored_rows(spark: SparkSession) -> int:
+    workspace = Path(scratch_folder(spark, "probe").removeprefix("file:")).parent
+    return sum(pq.read_metadata(part).num_rows for part in workspace.rglob("part-*.parquet"))
+
+
 def test_only_the_last_pass_and_the_kept_tables_stay(spark):
     with short_lived_workspace(spark):
         passes, state, kept = Passes(spark), spark.range(1), []
@@ -49,6 +54,13 @@ def test_a_restart_walk_does_not_store_mass_that_is_too_small_to_push(spark):
     network = Network.of(link_frame(spark, itertools.permutations(range(100), 2)))
     with short_lived_workspace(spark):
         scores = restart_walk(network, link_frame(spark, [(0, 0)]).toDF("owner", "vertex"), 0.5, 0.005).collect()
-        workspace = Path(scratch_folder(spark, "probe").removeprefix("file:")).parent
-        assert sum(pq.read_metadata(part).num_rows for part in workspace.rglob("part-*.parquet")) < 1000
+        assert stored_rows(spark) < 1000
     assert sorted(row.score for row in scores) == pytest.approx([0.005] * 99 + [0.5025], abs=0.005)
+
+
+def test_betweenness_stores_no_row_per_pivot_and_vertex(spark):
+    network = Network.of(link_frame(spark, [link for leaf in range(1, 60) for link in ((0, leaf), (leaf, 0))]))
+    with short_lived_workspace(spark):
+        found = network.describe(sampled_betweenness(network, pivots=60)).where("betweenness > 0")
+        assert tuples(found.select("id", "betweenness")) == [(0, pytest.approx(59 * 58 / 2))]
+        assert stored_rows(spark) < 600

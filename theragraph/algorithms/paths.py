@@ -130,25 +130,27 @@ def sampled_betweenness(network: Network, pivots: int) -> DataFrame:
     Brandes' two sweeps run from a repeatable random sample of start vertices, all at once, and are scaled up
     (Brandes and Pich, 2007). The result is exact if there are no more vertices than `pivots`.
     """
-    chosen = network.vertices.orderBy(F.xxhash64("id"), "id").limit(pivots)
-    starts = chosen.selectExpr("vertex as pivot", "vertex", "1D as paths")
-    levels = breadth_first(starts, network.links, F.sum("paths").alias("paths"), by=["pivot"], symmetric=True)
-
-    steps = network.links.selectExpr("src as vertex", "dst")
-    settled = [levels[-1].selectExpr("pivot", "vertex", "paths", "0D as dependency")]
-    for level in reversed(levels[1:-1]):
-        offered = settled[-1].selectExpr("pivot", "vertex", "(1 + dependency) / paths as credit")
-        returned = fan_out(offered, steps, "vertex").selectExpr("pivot", "dst as vertex", "null as paths", "credit")
-        gathered = level.selectExpr("pivot", "vertex", "paths", "0D as credit").unionByName(returned)
-        summed = gathered.groupBy("pivot", "vertex").agg(
-            F.expr("max(paths) as paths"), F.expr("max(paths) * sum(credit) as dependency")
-        )
-        settled.append(materialize(summed.where("paths is not null")))
+    chosen = [row.vertex for row in network.vertices.orderBy(F.xxhash64("id"), "id").take(pivots)]
+    dtype = np.dtype((np.float64, (max(len(chosen), 1),)))
+    tiles = Tiles.of(network.links.where("src < dst"), network.vertex_count, dtype.itemsize)
+    levels = search_together(tiles, chosen, dtype, np.add)
+
+    def settle(vertex: np.ndarray, paths: np.ndarray, returned: np.ndarray) -> Columns:
+        on_level = paths.any(axis=1)
+        paths, dependency = paths[on_level], (paths * returned)[on_level]
+        credit = np.divide(1 + dependency, paths, out=np.zeros_like(paths), where=paths > 0)
+        sums = {"dependency": dependency.sum(axis=1), "squares": np.square(dependency).sum(axis=1)}
+        return {"vertex": vertex[on_level], "value": credit, **sums}
+
+    schema = f"{VALUES}, dependency double, squares double"
+    settled = [levels[0].limit(0).selectExpr("vertex", "value", "0D as dependency", "0D as squares")]
+    for level in reversed(levels[1:]):
+        settled.append(materialize(tiles.gather(settled[-1], level, dtype, np.add, settle, schema)))
 
     size = max(network.vertex_count, 1)
     sample = min(pivots, size)
     mean = F.sum("dependency") / sample
-    variance = (F.sum(F.pow("dependency", 2)) - sample * mean * mean) / max(sample - 1, 1)
+    variance = (F.sum("squares") - sample * mean * mean) / max(sample - 1, 1)
     error = F.sqrt(F.greatest(variance, F.lit(0.0)) * (1 - sample / size) / sample)
     # Every pair is counted from both of its ends.
     return (
