@@ -21,7 +21,7 @@ from theragraph.learning.shortlists import popular_items
 from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.degrees import with_count
 from theragraph.operators.edit_distance import close_texts
-from theragraph.operators.joins import drop_matching, fan_out, keep_matching, lookup
+from theragraph.operators.joins import drop_matching, fan_out, keep_matching, lookup, narrowed, new_rows
 from theragraph.operators.overlap import join_overlapping, similar_sets
 from theragraph.operators.ranking import number_rows, sort_by_name
 from theragraph.plans.requests import fuzzy_name_search
@@ -180,3 +180,13 @@ def test_layouts_count_code_points_and_never_cut(spark):
     rows = [("\N{PILL}", 3), ("x" * 40, 123_456_789_012)]
     lines = frame(spark, rows, "compound_name string, gene_count bigint").select(COMPOUND_NAMES.line())
     assert [line for (line,) in lines.collect()] == ["%-35s %8d" % row for row in rows]
+
+
+def test_a_batch_too_large_to_broadcast_still_narrows_the_stored_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    stored, batch = session.range(100_000), session.range(98_000, 102_000)
+    kept = {row.id for row in narrowed(stored, batch, "id").collect()}
+    assert kept >= set(range(98_000, 100_000)) and len(kept) < 10_000
+    assert tuples(new_rows(batch, stored, ["id"])) == list(zip(range(100_000, 102_000)))
+    assert narrowed(stored, batch.selectExpr("int(id) as id"), "id").where("id >= 98000").count() == 2000
