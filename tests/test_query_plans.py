@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tests.building import tuples
 from theragraph.graph import Graph
-from theragraph.plans import candidates, counts
+from theragraph.plans import candidates, counts, estimates
 from theragraph.plans.profiles import describe_diseases, first_release_profiles
 from theragraph.sources.workspace import materialize_all
 from theragraph.vocabulary import TREATMENTS, TRIPLE
@@ -50,3 +50,12 @@ def test_counting_opponents_of_a_shared_hub_site_does_not_list_the_pairs(spark):
     edges = numbers.selectExpr("stack(4, d, 'DlA', 'hub', 'hub', 'AuG', g, c, 'CdG', g, c, 'CtD', d)")
     counted = candidates.count_opponents(Graph(*materialize_all(nodes.toDF("id", "kind"), edges.toDF(*TRIPLE))))
     assert tuples(counted.groupBy("opposing_compounds", "recovered").count()) == [(size, 1, size)]
+
+
+def test_large_edge_tables_are_dealt_out_before_repeats_are_removed(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 300_000 // spark.sparkContext.defaultParallelism)
+    edges = session.range(1000).selectExpr("string(id % 10)", "'GiG'", "string(id % 500)").toDF(*TRIPLE)
+    quantiles = estimates.degree_quantiles(edges)
+    assert "REPARTITION_BY_NUM" in plan_of(quantiles)
+    assert tuples(quantiles) == [("GiG", "in", 500, 1, 1, 1, 1), ("GiG", "out", 10, 50, 50, 50, 50)]

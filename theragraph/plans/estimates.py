@@ -8,7 +8,7 @@ from theragraph.graph import Graph
 from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.degrees import count_rows, typed_degrees
 from theragraph.operators.filters import edge_ends
-from theragraph.operators.joins import lookup
+from theragraph.operators.joins import lookup, tasks_for
 from theragraph.sources.folds import latest
 from theragraph.sources.store import Store, Table
 from theragraph.sources.tables import first_release, in_load_order, read_table
@@ -52,7 +52,11 @@ def running_totals(store: Store) -> DataFrame:
 
 def degree_quantiles(edges: DataFrame) -> DataFrame:
     """The number of nodes, the top degree and three percentiles of degree, per code and direction."""
-    triples = distinct_rows(edges.where("source is not null and target is not null and metaedge != ''"), TRIPLE)
+    usable = edges.where("source is not null and target is not null and metaedge != ''").select(*TRIPLE)
+    # Shuffling first spares each scanning task a hash table of its whole split.
+    if (tasks := tasks_for(usable)) > edges.sparkSession.sparkContext.defaultParallelism:
+        usable = usable.repartition(tasks, *TRIPLE)
+    triples = distinct_rows(usable, TRIPLE)
     summary = typed_degrees(triples).groupBy("metaedge", "direction").agg(
         F.count("*").alias("node_count"),
         F.max("degree").alias("max_degree"),
