@@ -4,10 +4,12 @@ import re
 
 from pyspark.sql import DataFrame
 
-from tests.building import tuples
+from tests.building import frame, graph_of, tuples
 from theragraph.graph import Graph
-from theragraph.plans import candidates, counts, estimates
+from theragraph.operators.joins import lookup
+from theragraph.plans import candidates, counts, curation, estimates
 from theragraph.plans.profiles import describe_diseases, first_release_profiles
+from theragraph.sources.tables import SCHEMAS
 from theragraph.sources.workspace import materialize_all
 from theragraph.vocabulary import TREATMENTS, TRIPLE
 
@@ -59,3 +61,12 @@ def test_large_edge_tables_are_dealt_out_before_repeats_are_removed(spark):
     quantiles = estimates.degree_quantiles(edges)
     assert "REPARTITION_BY_NUM" in plan_of(quantiles)
     assert tuples(quantiles) == [("GiG", "in", 500, 1, 1, 1, 1), ("GiG", "out", 10, 50, 50, 50, 50)]
+
+
+def test_only_faulty_edges_are_joined_with_spellings(spark, monkeypatch):
+    edges = [("Compound::1", "CbG", f"Gene::{gene}") for gene in range(50)] + [("Gene::0", "cbg", "Compound::1")]
+    types = frame(spark, [("CbG", "Compound", "binds", "Gene")], SCHEMAS["edge_types"])
+    joined = []
+    monkeypatch.setattr(curation, "lookup", lambda rows, *rest: joined.append(rows.count()) or lookup(rows, *rest))
+    assert tuples(curation.mend_edges(graph_of(spark, edges), types)) == [(*edges[-1], *edges[0], True, False)]
+    assert set(joined) == {1}

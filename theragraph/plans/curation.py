@@ -32,8 +32,8 @@ def mend_edges(graph: Graph, edge_types: DataFrame) -> DataFrame:
     A text is changed only if it is unknown and exactly one known id or code has the same `loose_form`. The ends
     are `swapped` only if their kinds do not fit otherwise. `is_new` tells that the graph lacks the mended edge.
     """
-    triples = distinct_rows(graph.edges, TRIPLE)
-    ids, codes = materialize_all(graph.all_ids(), edge_types.select("metaedge"))
+    faulty = check_kinds(graph.edges.select(*TRIPLE), graph.nodes, edge_types).where("problem is not null")
+    triples, ids, codes = materialize_all(distinct_rows(faulty, TRIPLE), graph.all_ids(), edge_types.select("metaedge"))
     for column, known in zip(TRIPLE, (ids, codes, ids), strict=True):
         triples = _respelt(triples.withColumn(f"given_{column}", F.col(column)), column, known)
 
@@ -45,7 +45,8 @@ def mend_edges(graph: Graph, edge_types: DataFrame) -> DataFrame:
     mended = mendable.withColumn("swapped", F.isnotnull("problem")).selectExpr(
         *given, "if(swapped, target, source) as source", "metaedge", "if(swapped, source, target) as target", "swapped"
     )
-    delivered = distinct_rows(graph.edges, TRIPLE).withColumn("is_new", F.lit(False))
+    mended = materialize(mended)
+    delivered = distinct_rows(narrowed(graph.edges, mended, TRIPLE), TRIPLE).withColumn("is_new", F.lit(False))
     return lookup(mended, delivered, TRIPLE, "left").select(*mended.columns, "is_new").fillna(True, ["is_new"])
 
 
