@@ -4,9 +4,10 @@ import re
 
 from pyspark.sql import DataFrame
 
-from tests.building import frame, graph_of, tuples
+from tests.building import frame, graph_of, link_frame, tuples
 from theragraph.graph import Graph
-from theragraph.operators.joins import lookup
+from theragraph.operators import traversal
+from theragraph.operators.joins import fan_out, lookup
 from theragraph.plans import candidates, counts, curation, estimates
 from theragraph.plans.profiles import describe_diseases, first_release_profiles
 from theragraph.sources.tables import SCHEMAS
@@ -70,3 +71,12 @@ def test_only_faulty_edges_are_joined_with_spellings(spark, monkeypatch):
     monkeypatch.setattr(curation, "lookup", lambda rows, *rest: joined.append(rows.count()) or lookup(rows, *rest))
     assert tuples(curation.mend_edges(graph_of(spark, edges), types)) == [(*edges[-1], *edges[0], True, False)]
     assert set(joined) == {1}
+
+
+def test_links_between_unrelated_members_are_offered_to_no_owner(spark, monkeypatch):
+    members = link_frame(spark, [(vertex // 2, vertex) for vertex in range(40)])
+    links = link_frame(spark, [(src, dst) for dst in range(40) for src in range(dst)])
+    sizes = []
+    monkeypatch.setattr(traversal, "fan_out", lambda rows, *rest: sizes.append(rows.count()) or fan_out(rows, *rest))
+    assert tuples(traversal.induced_links(members, links)) == [(owner, 2 * owner, 2 * owner + 1) for owner in range(20)]
+    assert max(sizes) < 40

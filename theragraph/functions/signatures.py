@@ -16,5 +16,10 @@ def may_hold(words: str, column: str) -> Column:
     return F.least(*(F.col(words)[word].bitwiseAND(_bit(column, word)) != 0 for word in range(_WORDS)))
 
 
+def may_overlap(words: str, other_words: str) -> Column:
+    """True if the groups with these signatures have a value in common, and seldom otherwise if they are small."""
+    return F.least(*(F.col(words)[word].bitwiseAND(F.col(other_words)[word]) != 0 for word in range(_WORDS)))
+
+
 def _bit(column: str, word: int) -> Column:
     return F.expr(f"shiftleft(1L, int(shiftright(xxhash64({column}), {6 * word}) & 63))")

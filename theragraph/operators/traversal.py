@@ -7,9 +7,9 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from theragraph.functions.signatures import may_hold, may_overlap, signature
 from theragraph.graph import Graph
 from theragraph.operators.dedup import distinct_rows
-from theragraph.operators.degrees import count_rows
 from theragraph.operators.filters import edges_of_type
 from theragraph.operators.joins import drop_matching, fan_out, lookup
 from theragraph.vocabulary import Relation
@@ -64,19 +64,20 @@ def induced_links(members: DataFrame, links: DataFrame) -> DataFrame:
     """`(owner, *link)` for the `src`-`dst` links with both ends among an owner's distinct (owner, id) rows.
 
     A link is offered only to the owners of its less shared end, so that the links of a hub are not multiplied
-    by its many owners.
+    by its many owners. Signatures of each end's owners rule out most links and offers before they are shuffled.
     """
     members = members.toDF("owner", "id")
-    shared_by = count_rows(members, ["id"], "owners")
+    shared_by = members.groupBy("id").agg(F.count("*"), signature("owner"))
     counted = links
     for end in ("src", "dst"):
-        counted = lookup(counted, shared_by.toDF(end, f"{end}_owners"), end)
-    oriented = counted.selectExpr(
+        counted = lookup(counted, shared_by.toDF(end, f"{end}_owners", f"{end}_signature"), end)
+    oriented = counted.where(may_overlap("src_signature", "dst_signature")).selectExpr(
         *links.columns,
         "if(src_owners <= dst_owners, src, dst) as id",
         "if(src_owners <= dst_owners, dst, src) as other",
+        "if(src_owners <= dst_owners, dst_signature, src_signature) as other_signature",
     )
-    offered = fan_out(oriented, members, "id")
+    offered = fan_out(oriented, members, "id").where(may_hold("other_signature", "owner"))
     return lookup(offered, members.toDF("owner", "other"), ["owner", "other"], "semi").select("owner", *links.columns)
 
 

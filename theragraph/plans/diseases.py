@@ -7,22 +7,24 @@ from theragraph.algorithms.components import weak_components
 from theragraph.algorithms.hierarchy import Families
 from theragraph.algorithms.walks import restart_walk
 from theragraph.graph import Graph
-from theragraph.operators.filters import edges_of_type, orient_edges
+from theragraph.operators.dedup import distinct_rows
+from theragraph.operators.filters import orient_edges
 from theragraph.operators.joins import lookup
 from theragraph.operators.traversal import induced_links
 from theragraph.plans.genes import interaction_network
 from theragraph.sources.tables import first_release
 from theragraph.sources.workspace import materialize
-from theragraph.vocabulary import BODY_SITES, DISEASE, DISEASE_GENES, INTERACTIONS, SUBTYPES, TREATMENTS
+from theragraph.vocabulary import BODY_SITES, DISEASE, DISEASE_GENES, INTERACTIONS, SUBTYPES, TREATMENTS, TRIPLE
 
 
 def neighborhood_edges(graph: Graph) -> DataFrame:
     """For every disease, the loaded edges among itself, its drugs, its genes and its body sites."""
-    edges = materialize(graph.clean_edges())
     diseases = graph.ids(DISEASE).toDF("anchor")
-    ties = edges_of_type(edges, TREATMENTS.codes + DISEASE_GENES.codes + BODY_SITES.codes)
+    ties = graph.restricted_to(TREATMENTS, DISEASE_GENES, BODY_SITES).clean_edges()
     around = lookup(orient_edges(ties, TREATMENTS.codes), diseases, "anchor", "semi").select("anchor", "neighbor")
     members = materialize(around.unionByName(diseases.selectExpr("anchor", "anchor as neighbor")).distinct())
+    # Members are nodes, so an edge between two of them needs no other check of its ends.
+    edges = distinct_rows(graph.edges.where("metaedge != ''"), TRIPLE)
     inside = induced_links(members, edges.toDF("src", "metaedge", "dst"))
     return inside.toDF("disease_id", "source", "metaedge", "target")
 
