@@ -4,11 +4,11 @@ import re
 
 from pyspark.sql import DataFrame
 
-from tests.building import frame, graph_of, link_frame, tuples
+from tests.building import frame, graph_of, link_frame, numbered, tuples, write_tables
 from theragraph.graph import Graph
 from theragraph.operators import traversal
 from theragraph.operators.joins import fan_out, lookup
-from theragraph.plans import candidates, counts, curation, estimates
+from theragraph.plans import audits, candidates, counts, curation, estimates
 from theragraph.plans.profiles import describe_diseases, first_release_profiles
 from theragraph.sources.tables import SCHEMAS
 from theragraph.sources.workspace import materialize_all
@@ -80,3 +80,13 @@ def test_links_between_unrelated_members_are_offered_to_no_owner(spark, monkeypa
     monkeypatch.setattr(traversal, "fan_out", lambda rows, *rest: sizes.append(rows.count()) or fan_out(rows, *rest))
     assert tuples(traversal.induced_links(members, links)) == [(owner, 2 * owner, 2 * owner + 1) for owner in range(20)]
     assert max(sizes) < 40
+
+
+def test_only_faulty_edges_are_cleaned_to_list_violations(spark, tmp_path, monkeypatch):
+    edges = [("c", "CbG", "g")] * 50 + [("g", "CbG", "c")] * 2 + [("c", "CbG", "unknown")]
+    tables = {"raw_nodes": numbered([("c", "", "Compound"), ("g", "", "Gene")]), "raw_edges": numbered(edges)}
+    data_dir = write_tables(tmp_path, tables | {"edge_types": [("CbG", "Compound", "binds", "Gene")]})
+    sizes, clean_edges = [], Graph.clean_edges
+    monkeypatch.setattr(Graph, "clean_edges", lambda graph: sizes.append(graph.edges.count()) or clean_edges(graph))
+    assert tuples(audits.edge_schema_violations(spark, data_dir)) == [("g", "CbG", "c", "reversed")]
+    assert sizes == [3]

@@ -126,8 +126,11 @@ def missing_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def edge_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the loaded edges with an unknown code or ends of the wrong kinds."""
     graph = first_release(spark, data_dir)
-    checked = check_kinds(graph.clean_edges(), graph.nodes, read_table(spark, data_dir, "edge_types"))
-    return checked.where("problem is not null")
+    edge_types = read_table(spark, data_dir, "edge_types")
+    # Few rows are faulty, so they are picked out before repeats and dangling edges are removed.
+    faulty = check_kinds(graph.edges.select(*TRIPLE), graph.nodes, edge_types).where("problem is not null")
+    loaded = Graph(graph.nodes, materialize(faulty))
+    return loaded.clean_edges().join(loaded.edges.distinct(), list(TRIPLE))
 
 
 def contradictory_regulation(spark: SparkSession, data_dir: str) -> DataFrame:
