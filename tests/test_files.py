@@ -103,3 +103,11 @@ def test_the_degree_report_is_in_rank_order_across_its_parts(scattered_spark, sm
     folder = current_export(scattered_spark, str(tmp_path))
     assert len(list(Path(folder).glob("part-*"))) > 1
     assert read_parts(folder) == "".join(row.line + "\n" for row in ranking.orderBy("rank").collect())
+
+
+def test_a_larger_archive_is_sorted_by_more_tasks(spark, tmp_path):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.files.maxPartitionBytes", 300_000 // cores)
+    unpack_lines(session.range(1000).selectExpr("id as ord", "'a' as file_name", "string(id) as line"), f"{tmp_path}/f")
+    assert len(list(tmp_path.glob("f/*/part-*"))) > cores
+    assert read_parts(f"{tmp_path}/f/file_name=a").split() == list(map(str, range(1000)))
