@@ -13,6 +13,7 @@ from theragraph.functions.tsv import join_quoted, split_quoted
 from theragraph.plans.counts import write_degree_report
 from theragraph.plans.files import EXPORTED_EDGES, EXPORTED_NODES, audit_lines, export_graph
 from theragraph.plans.loading import load_graph_files
+from theragraph.sources import tsv
 from theragraph.sources.exports import current_export
 from theragraph.sources.line_archive import archived_lines, unpack_lines
 from theragraph.sources.tables import SCHEMAS, first_release
@@ -111,3 +112,11 @@ def test_a_larger_archive_is_sorted_by_more_tasks(spark, tmp_path):
     unpack_lines(session.range(1000).selectExpr("id as ord", "'a' as file_name", "string(id) as line"), f"{tmp_path}/f")
     assert len(list(tmp_path.glob("f/*/part-*"))) > cores
     assert read_parts(f"{tmp_path}/f/file_name=a").split() == list(map(str, range(1000)))
+
+
+def test_only_first_lines_are_sorted_to_find_the_headers(spark, tmp_path, monkeypatch):
+    sizes, describe = [], tsv._describe_parts
+    monkeypatch.setattr(tsv, "_describe_parts", lambda rows, kind: sizes.append(rows.count()) or describe(rows, kind))
+    paths = [write_lines(tmp_path / name, ["id", *map(str, range(50))]) for name in ("a.tsv", "b.tsv")]
+    assert TsvFiles.open(spark, paths, NODE_FILES).by_header().count() == 100
+    assert sizes == [2]
