@@ -190,3 +190,10 @@ def test_a_batch_too_large_to_broadcast_still_narrows_the_stored_rows(spark):
     assert kept >= set(range(98_000, 100_000)) and len(kept) < 10_000
     assert tuples(new_rows(batch, stored, ["id"])) == list(zip(range(100_000, 102_000)))
     assert narrowed(stored, batch.selectExpr("int(id) as id"), "id").where("id >= 98000").count() == 2000
+
+
+def test_the_bloom_filter_grows_with_the_batch(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    kept = narrowed(session.range(200_000), session.range(20_000), "id")
+    assert kept.where("id < 20000").count() == 20_000 and kept.count() < 25_000

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tests.building import frame, graph_of, link_frame, numbered, tuples, write_tables
 from theragraph.graph import Graph
 from theragraph.operators import traversal
+from theragraph.operators.ingest import check_edges
 from theragraph.operators.joins import fan_out, lookup
 from theragraph.plans import audits, candidates, counts, curation, estimates
 from theragraph.plans.profiles import describe_diseases, first_release_profiles
@@ -90,3 +91,10 @@ def test_only_faulty_edges_are_cleaned_to_list_violations(spark, tmp_path, monke
     monkeypatch.setattr(Graph, "clean_edges", lambda graph: sizes.append(graph.edges.count()) or clean_edges(graph))
     assert tuples(audits.edge_schema_violations(spark, data_dir)) == [("g", "CbG", "c", "reversed")]
     assert sizes == [3]
+
+
+def test_the_ends_of_many_edges_are_checked_without_sorting_them(strained_spark):
+    graph = graph_of(strained_spark, [("a", "GiG", "a"), ("a", "GiG", "b")], [("a", "", "Gene")])
+    checked = check_edges(*materialize_all(graph.edges.select(*TRIPLE), graph.nodes))
+    assert "Sort" not in plan_of(checked)
+    assert tuples(checked) == [("a", "GiG", "a", None), ("a", "GiG", "b", "target_missing")]

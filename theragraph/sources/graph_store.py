@@ -16,6 +16,7 @@ from theragraph.vocabulary import NODE_KEY, TRIPLE
 
 _EDGE_SCHEMA = "source string, metaedge string, target string, first_load bigint"
 _LEDGER_COLUMNS = ("load_no", "nodes_added", "edges_added", "edge_rows_rejected", "total_nodes", "total_edges")
+_REJECTED, _NAMES_FOLDER, _ODDLY_CODED = range(3)
 
 NODES = Table("nodes", "label string, id string, name string, first_load bigint", "label", latest(NODE_KEY))
 # Every name that a node has had. Where only ids matter, reading these saves the fold.
@@ -85,21 +86,23 @@ class GraphStore:
         """Add the new triples whose ends are stored nodes, and record the load as finished."""
         if load_no < self.next_load:
             return
-        unseen = new_rows(count_rows(rows, TRIPLE, "copies"), self.edges(), TRIPLE)
-        checked = check_edges(unseen, self._store.read(NODE_VERSIONS)).withColumn("first_load", _bigint(load_no))
-        accepted = F.isnull("reason")
         names_folder = F.col("metaedge").rlike(r"\A[A-Za-z0-9][ -~]{0,63}\z")
-        counts = Observation()
-        counted = checked.hint("rebalance", "metaedge").observe(
+        verdict = F.when(F.isnotnull("reason"), _REJECTED).when(names_folder, _NAMES_FOLDER).otherwise(_ODDLY_CODED)
+        # Copies are counted after the check has shuffled them. A scanning task would have to hold its whole split.
+        checked = check_edges(rows.select(*TRIPLE), self._store.read(NODE_VERSIONS)).withColumn("fate", verdict)
+        triples = count_rows(checked, [*TRIPLE, "fate"], "copies")
+        unseen = new_rows(triples, self.edges(), TRIPLE).withColumn("first_load", _bigint(load_no))
+        fate, counts = F.col("fate"), Observation()
+        counted = unseen.hint("rebalance", "metaedge").observe(
             counts,
-            F.count_if(accepted).alias("added"),
-            F.count_if(accepted & ~names_folder).alias("oddly_coded"),
-            F.zeroifnull(F.sum(F.when(~accepted, F.col("copies")))).alias("rejected"),
+            F.count_if(fate != _REJECTED).alias("added"),
+            F.count_if(fate == _ODDLY_CODED).alias("oddly_coded"),
+            F.zeroifnull(F.sum(F.when(fate == _REJECTED, F.col("copies")))).alias("rejected"),
         )
         with self._store.transaction() as change:
-            change.append(EDGES, counted.where(accepted & names_folder))
+            change.append(EDGES, counted.where(fate == _NAMES_FOLDER))
             if counts.get["oddly_coded"]:
-                change.append(ODDLY_CODED_EDGES, checked.where(accepted & ~names_folder))
+                change.append(ODDLY_CODED_EDGES, unseen.where((fate == _ODDLY_CODED) & ~names_folder))
 
             notes = change.notes
             nodes_added, edges_added = notes.pop("nodes_added", 0), counts.get["added"]
