@@ -9,9 +9,11 @@ import pytest
 
 from tests.building import frame, graph_of, numbered, tuples
 from theragraph.graph import Graph
+from theragraph.operators.dedup import keep_last
 from theragraph.plans.candidates import candidate_pairs, refresh_candidate_pairs, stored_candidate_pairs
 from theragraph.plans.loading import apply_loads, stored_elements
 from theragraph.plans.profiles import replace_profiles
+from theragraph.sources import folds
 from theragraph.sources import store as store_module
 from theragraph.sources.folds import aggregated, latest
 from theragraph.sources.graph_store import GraphStore
@@ -132,3 +134,17 @@ def test_a_cluster_must_name_a_shared_folder(master):
         shared_root(session)
     session.conf = {CHECKPOINT_SETTING: "/shared"}
     assert shared_root(session) == "/shared"
+
+
+def test_an_upsert_folds_only_the_nodes_that_it_names(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    genes = session.range(5000).selectExpr("id as ord", "string(id) as id", "'old' as name", "'Gene' as kind")
+    store, folded = GraphStore(session, str(tmp_path)), []
+    store.upsert_nodes(genes, 0)
+    store.upsert_nodes(genes.where("ord < 2").replace("old", "new"), 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(folds, "keep_last", lambda rows, *rest: folded.append(rows.count()) or keep_last(rows, *rest))
+        store.upsert_nodes(genes.where("ord = 0"), 2)
+    assert folded == [2]
+    assert tuples(store.nodes().where("id in ('0', '1')")) == [("Gene", "0", "old", 0), ("Gene", "1", "new", 0)]

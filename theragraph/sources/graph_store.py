@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from theragraph.graph import Graph
 from theragraph.operators.degrees import count_rows
 from theragraph.operators.ingest import check_edges, clean_nodes, compare_nodes
-from theragraph.operators.joins import new_rows
+from theragraph.operators.joins import is_small, narrowed, new_rows
 from theragraph.sources.folds import latest
 from theragraph.sources.store import Store, Table
 from theragraph.sources.tables import FIRST_LOAD
+from theragraph.sources.workspace import materialize
 from theragraph.vocabulary import NODE_KEY, TRIPLE
 
 _EDGE_SCHEMA = "source string, metaedge string, target string, first_load bigint"
@@ -74,7 +75,12 @@ class GraphStore:
         """Insert the new nodes among the delivered rows and rename the known ones."""
         if load_no < self.next_load:
             return
-        changes = compare_nodes(self.nodes(), clean_nodes(rows)).where("action != 'unchanged'")
+        table, incoming = NODES, clean_nodes(rows)
+        if not is_small(self._store.read(NODE_VERSIONS)):
+            # The fold shuffles and sorts its rows, so the nodes that the load does not name are dropped before it.
+            incoming = materialize(incoming)
+            table = dataclasses.replace(NODES, fold=lambda stored: NODES.fold(narrowed(stored, incoming, NODE_KEY)))
+        changes = compare_nodes(self._store.read(table), incoming).where("action != 'unchanged'")
         stamped = changes.withColumn("first_load", F.coalesce("first_load", _bigint(load_no)))
         counts = Observation()
         with self._store.transaction() as change:
