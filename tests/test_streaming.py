@@ -1,5 +1,6 @@
 """Streaming jobs under failures and with rows that come late or twice."""
 
+import dataclasses
 import itertools
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -129,3 +130,17 @@ def test_requests_are_answered_once_from_the_profiles_of_the_moment(spark, tmp_p
     profiles.rebuild(graph_of(spark, [("Disease::1", "DaG", "Gene::1")]))
     job.catch_up(inbox.after(request(1, 0), request(3, 0)))
     assert [row[:2] for row in tuples(job.result())] == [(1, "not_found"), (2, "blank"), (3, "found")]
+
+
+@pytest.mark.parametrize("size", [2, 20])
+def test_a_batch_stores_only_the_candidate_counts_that_change(spark, tmp_path, size):
+    diseases, genes = ([f"{kind}::{n}" for n in range(size)] for kind in ("Disease", "Gene"))
+    seed = [(disease, "DlA", site) for disease in diseases for site in ("Anatomy::a", "Anatomy::b")]
+    seed += [("Anatomy::a", "AuG", gene) for gene in genes]
+    seed += [("Compound::same", "CdG", genes[0]), ("Compound::more", "CdG", genes[0])]
+    job = CandidateRefresh(spark, str(tmp_path / "job")).seed(graph_of(spark, seed))
+    batch = edge("Anatomy::b", "AuG", genes[0]), edge("Compound::more", "CdG", genes[1])
+    job.catch_up(Inbox(spark, tmp_path, "edge_updates").after(*batch))
+    counts = [("Compound::more", 2), ("Compound::same", 1)]
+    assert tuples(job.result()) == sorted((disease, *count) for disease in diseases for count in counts)
+    assert job.store.read(dataclasses.replace(job.CANDIDATES, fold=None)).count() == 3 * size

@@ -1,14 +1,20 @@
 """Keeping precomputed profiles and candidates current as edges arrive. The nodes are those of the seed."""
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from theragraph.concurrency import side_by_side
 from theragraph.graph import Graph
 from theragraph.operators.dedup import distinct_rows
-from theragraph.operators.filters import edges_of_type, sign_edges, union_all
+from theragraph.operators.degrees import count_rows
+from theragraph.operators.filters import edges_of_type, nodes_of_kind, sign_edges
 from theragraph.operators.ingest import well_typed_edges
-from theragraph.operators.joins import keep_matching, lookup, new_rows
+from theragraph.operators.joins import fan_out, hashed, keep_matching, lookup, new_rows
 from theragraph.operators.nesting import assemble_profiles, profile_entries
-from theragraph.plans.candidates import RULE_RELATIONS, gene_balance, opposed_pairs, regulated_layers
+from theragraph.operators.traversal import join_opposing
+from theragraph.plans.candidates import RULE_RELATIONS, gene_balance, regulated_layers
 from theragraph.sources.folds import aggregated
 from theragraph.sources.profile_store import DISEASE_PROFILE, profile_table
 from theragraph.sources.store import Table, Transaction
@@ -19,13 +25,18 @@ from theragraph.streaming.replay import Backlog, replay
 from theragraph.vocabulary import (
     ANATOMY_REGULATION,
     BODY_SITES,
+    COMPOUND,
     COMPOUND_REGULATION,
+    DISEASE,
     PAIR,
     TREATMENTS,
     TRIPLE,
     Relation,
 )
 
+_RULE_KINDS = sorted({kind for relation in RULE_RELATIONS for kind in (relation.source_kind, relation.target_kind)})
+_LISTED_PER_EDGE = 8
+
 
 class ProfileRefresh(SeededStreamJob):
     """Rebuilds just the profiles that a batch touches. `ProfileStore` reads them from the job's tables.
@@ -59,43 +70,42 @@ class ProfileRefresh(SeededStreamJob):
 
 
 class CandidateRefresh(SeededStreamJob):
-    """Recounts the opposing genes of just the pairs that have a path through a new edge.
+    """Recounts the opposing genes of the diseases and compounds that new edges reach, and stores the changed counts.
 
     Edges are never removed, so a pair's greatest count is its current one. A treatment withdraws its pair for good,
-    whether it arrives before or after the pair's paths.
+    whether it arrives before or after the pair's paths. The seed numbers the nodes, and the other tables hold these
+    numbers for ids, as they join and shuffle at a fraction of the cost.
     """
 
-    NODES = Table("nodes", "id string, kind string")
-    EDGES = Table("edges", "source string, target string, metaedge string", partition_by="metaedge")
+    NODES = Table("nodes", "id string, number bigint, kind string", partition_by="kind")
+    EDGES = Table("edges", "source bigint, target bigint, metaedge string", partition_by="metaedge")
     CANDIDATES = Table(
         "candidate_counts",
-        "disease_id string, compound_id string, opposing_genes bigint, withdrawn boolean",
+        "disease_id bigint, compound_id bigint, opposing_genes bigint, withdrawn boolean",
         fold=aggregated(PAIR, opposing_genes="max", withdrawn="max"),
     )
+    COUNT_VERSIONS = dataclasses.replace(CANDIDATES, fold=None)
 
     def apply_seed(self, graph: Graph, change: Transaction) -> None:
-        nodes = change.replace(self.NODES, distinct_rows(graph.nodes, ["id", "kind"]))
-        edges = change.replace(self.EDGES, well_typed_edges(graph.edges, nodes, RULE_RELATIONS))
-        self._record(_count_genes(*_rule_tables(edges)), edges, change)
+        ids = distinct_rows(graph.nodes.where(F.col("kind").isin(*_RULE_KINDS)), ["id", "kind"])
+        nodes = change.replace(self.NODES, ids.withColumn("number", F.monotonically_increasing_id()))
+        edges = change.replace(self.EDGES, well_typed_edges(graph.edges, nodes, RULE_RELATIONS, "number"))
+        self._record(_count_genes(*materialize_all(*_rule_tables(edges))), edges, change)
 
     def apply(self, batch: DataFrame, change: Transaction) -> None:
         old = self.store.read(self.EDGES)
-        arrived = well_typed_edges(batch, self.store.read(self.NODES), RULE_RELATIONS)
-        new = change.append(self.EDGES, new_rows(arrived, old, TRIPLE))
-        sites, site_signs, compound_signs = _rule_tables(old.unionByName(new))
-        new_sites, new_site_signs, new_compound_signs = _rule_tables(new)
-        by_site = opposed_pairs(new_sites, keep_matching(site_signs, new_sites, "anatomy_id"), compound_signs)
-        by_gene = opposed_pairs(sites, new_site_signs, compound_signs)
-        touched = materialize(union_all([by_site, by_gene, opposed_pairs(sites, site_signs, new_compound_signs)]))
-
-        sites, compound_signs = materialize_all(
-            keep_matching(sites, touched, "disease_id"), keep_matching(compound_signs, touched, "compound_id")
-        )
-        counts = _count_genes(sites, keep_matching(site_signs, sites, "anatomy_id"), compound_signs)
-        self._record(lookup(counts, touched, PAIR, "semi"), new, change)
+        arrived = well_typed_edges(batch, self.store.read(self.NODES), RULE_RELATIONS, "number")
+        new = change.append(self.EDGES, new_rows(arrived, old, TRIPLE).hint("rebalance", "metaedge"))
+        counts = _count_genes(*_reached_rule_tables(old.unionByName(new), new))
+        stored = hashed(self.store.read(self.COUNT_VERSIONS))
+        self._record(counts.join(stored, counts.columns, "anti"), new, change)
 
     def result(self) -> DataFrame:
-        return self.store.read(self.CANDIDATES).where("not withdrawn").drop("withdrawn")
+        candidates, nodes = self.store.read(self.CANDIDATES).where("not withdrawn"), self.store.read(self.NODES)
+        for end, kind in zip(PAIR, (DISEASE, COMPOUND), strict=True):
+            ids = hashed(nodes_of_kind(nodes, kind).withColumnRenamed("number", end))
+            candidates = lookup(candidates, ids, end).withColumn(end, F.col("id")).drop("id")
+        return candidates.select(*PAIR, "opposing_genes")
 
     def _record(self, counts: DataFrame, new_edges: DataFrame, change: Transaction) -> None:
         counted = counts.selectExpr(*PAIR, "opposing_genes", "false as withdrawn")
@@ -118,7 +128,52 @@ def stream_candidate_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _count_genes(sites: DataFrame, site_signs: DataFrame, compound_signs: DataFrame) -> DataFrame:
-    return gene_balance(*regulated_layers(sites, site_signs, compound_signs), compound_signs)
+    """`(disease_id, compound_id, opposing_genes)` from written rule tables.
+
+    Each disease's genes are listed if that takes only a few rows per edge. If it would take more, as when many
+    diseases lie on a hub, they share layers of genes instead, which costs more steps.
+    """
+    sizes = count_rows(sites, ["anatomy_id"], "diseases").join(
+        count_rows(site_signs, ["anatomy_id"], "genes"), "anatomy_id"
+    )
+    if sizes.selectExpr(f"sum(double(diseases) * genes) > {_LISTED_PER_EDGE} * sum(diseases + genes)").first()[0]:
+        balance = gene_balance(*regulated_layers(sites, site_signs, compound_signs), compound_signs)
+        return balance.select(*PAIR, "opposing_genes")
+
+    def marked(signs: DataFrame, owner: str, has_both: str) -> DataFrame:
+        ranges = signs.groupBy(owner, "gene_id").agg(F.min("sign").alias("low"), F.max("sign").alias("high"))
+        return ranges.selectExpr(
+            owner, "gene_id", f"low < high as {has_both}", "explode(sequence(low, high, 2)) as sign"
+        )
+
+    regulated = marked(fan_out(site_signs, sites, "anatomy_id"), "disease_id", "sites_have_both")
+    met = join_opposing(regulated, marked(compound_signs, "compound_id", "compound_has_both"))
+    # If both sides regulate a gene both ways, they meet on it twice.
+    return count_rows(met.where("sign = 1 or not (sites_have_both and compound_has_both)"), PAIR, "opposing_genes")
+
+
+def _reached_rule_tables(edges: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The written `_rule_tables` of the diseases and compounds that may have a path through a new edge."""
+    sites, site_signs, compound_signs = _rule_tables(edges)
+    new_sites, new_site_signs, new_compound_signs = _rule_tables(new)
+
+    def onward(rows: DataFrame, reached: DataFrame, on: str) -> DataFrame:
+        keys = materialize(distinct_rows(reached, [on]))
+        return lookup(rows, hashed(keys), on, "semi")
+
+    def of_diseases() -> tuple[DataFrame, DataFrame]:
+        regulating = onward(site_signs, new_compound_signs, "gene_id").unionByName(new_site_signs)
+        reached = onward(sites, regulating, "anatomy_id").unionByName(new_sites)
+        their_sites = materialize(onward(sites, reached, "disease_id"))
+        return their_sites, materialize(onward(site_signs, their_sites, "anatomy_id"))
+
+    def of_compounds() -> DataFrame:
+        regulated = onward(site_signs, new_sites, "anatomy_id").unionByName(new_site_signs)
+        reached = onward(compound_signs, regulated, "gene_id").unionByName(new_compound_signs)
+        return materialize(onward(compound_signs, reached, "compound_id"))
+
+    disease_tables, compound_table = side_by_side(edges.sparkSession, of_diseases, of_compounds)
+    return *disease_tables, compound_table
 
 
 def _rule_tables(edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
