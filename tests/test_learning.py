@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tests.brute_force import chance_to_outscore, successors, symmetric
 from tests.building import frame, graph_of, link_frame, tuples
 from tests.comparing import select
+from theragraph.learning import targets
 from theragraph.learning.embeddings import embed_nodes, embedding_quality, publish_embeddings, with_closeness
 from theragraph.learning.families import disease_clusters, disease_families
 from theragraph.learning.features import PairEvidence
 from theragraph.learning.pair_search import contending_pairs
 from theragraph.learning.plausibility import edge_plausibility_scores, score_edges
-from theragraph.learning.targets import publish_likely_targets
+from theragraph.learning.targets import mechanism_classes, publish_likely_targets
 from theragraph.learning.treatments import SCORING_START, publish_likely_treatments, score_reviews
 from theragraph.plans.enrichment import candidate_significance, candidate_surprise
 from theragraph.sources.store import Store
@@ -251,3 +252,13 @@ def test_a_pair_linked_in_either_direction_is_not_new(spark):
     vectors = frame(spark, [(vertex, [1.0]) for vertex in range(3)], "id bigint, embedding array<float>")
     later = link_frame(spark, [(0, 1), (1, 2), (2, 0), (2, 9)]).toDF("source", "target")
     assert embedding_quality(vectors, link_frame(spark, [(1, 0), (1, 0), (1, 2)]), later)["positives"] == 1
+
+
+def test_likely_targets_are_learned_on_numbers_and_tie_by_id(spark, tmp_path, monkeypatch):
+    types = []
+    monkeypatch.setattr(targets, "mechanism_classes", lambda rows: types.extend(rows.dtypes) or mechanism_classes(rows))
+    graph = graph_of(spark, [(f"Compound::{n}", "CbG", f"Gene::{n}") for n in range(12)])
+    best = publish_likely_targets(graph, graph.edges, Store(spark, str(tmp_path)), k=3)
+    assert types == [("owner", "bigint"), ("item", "bigint")]
+    offered = best.where("compound_id = 'Compound::0'").select("rank", "gene_id")
+    assert tuples(offered) == [(1, "Gene::1"), (2, "Gene::10"), (3, "Gene::11")]

@@ -8,11 +8,11 @@ from theragraph.learning.quality import count_found, report_quality
 from theragraph.learning.shortlists import best_suggestions, popular_items
 from theragraph.operators.dedup import distinct_rows
 from theragraph.operators.degrees import count_rows, with_count
-from theragraph.operators.joins import keep_matching, lookup
-from theragraph.operators.ranking import top_k_per_group
+from theragraph.operators.joins import hashed, lookup
+from theragraph.operators.ranking import number_rows, top_k_per_group
 from theragraph.sources.store import Store, Table
 from theragraph.sources.tables import first_release, read_table
-from theragraph.sources.workspace import materialize, materialize_counted, scratch_folder
+from theragraph.sources.workspace import materialize, materialize_all, materialize_counted, scratch_folder
 from theragraph.vocabulary import COMPOUND_GENES
 
 LIKELY_TARGETS = Table("likely_targets", "compound_id string, rank int, gene_id string, score double")
@@ -26,6 +26,7 @@ def mechanism_classes(links: DataFrame, sweeps: int = 4) -> DataFrame:
     Each compound starts as a class of its own. Then, in turns, every gene takes the commonest class of its
     compounds and every compound that of its genes. A gene's vote weighs the less the more compounds it has, and
     nothing if it has only one. A promiscuous compound's vote is damped too, or its class would swallow the others.
+    A class is named after the compound that started it, and the greater name wins a tie.
     """
     degrees = lookup(with_count(links, "item", "owners"), count_rows(links, ["owner"], "items"), "owner")
     # Whole numbers add up to the same sum in any order, which makes ties repeatable.
@@ -43,7 +44,7 @@ def mechanism_classes(links: DataFrame, sweeps: int = 4) -> DataFrame:
         tally = ballots.groupBy(subject, "mechanism").agg(F.sum(f"{voter}_vote").alias("votes"))
         return tally.groupBy(subject).agg(F.expr("max((votes, mechanism)).mechanism as mechanism"))
 
-    classes = distinct_rows(links, ["owner"]).withColumn("mechanism", F.xxhash64("owner"))
+    classes = distinct_rows(links, ["owner"]).withColumn("mechanism", F.col("owner"))
     for _ in range(sweeps):
         classes = materialize(elected(elected(classes, "owner", "item"), "item", "owner"))
     return classes
@@ -55,18 +56,32 @@ def publish_likely_targets(graph: Graph, later_edges: DataFrame, store: Store, k
     A gene's score is the share of the compound's class that acts on it. Comparing a compound with its class, and
     not with every compound that shares a gene, keeps the work linear in the links. The report also counts the
     hits of a baseline that suggests the most linked genes to everyone.
+
+    The links are shuffled many times, so numbers stand in for their ids. Genes are numbered in the order of their
+    ids, which settles their ties, and compounds in a scrambled order, so that ties favour no range of ids.
     """
-    links = materialize(graph.pairs(COMPOUND_GENES).toDF("owner", "item"))
+    pairs = materialize(graph.pairs(COMPOUND_GENES))
+    compounds, genes = materialize_all(*(distinct_rows(pairs, [end]) for end in COMPOUND_GENES.columns))
+    compounds, genes = materialize_all(
+        number_rows(compounds, [], [F.xxhash64("compound_id"), "compound_id"], "owner"),
+        number_rows(genes, [], ["gene_id"], "item"),
+    )
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        by_owner = lookup(rows, hashed(compounds), "compound_id")
+        return lookup(by_owner, hashed(genes), "gene_id").select("owner", "item")
+
+    links = materialize(numbered(pairs))
     classes = mechanism_classes(links)
     members = lookup(links, with_count(classes, "mechanism", "size"), "owner")
     shares = members.groupBy("mechanism", "item").agg(F.expr("count(*) / max(size) as score"))
     popular = materialize(popular_items(classes.select("owner"), links, count_rows(links, ["item"], "score"), k))
-    best = best_suggestions(popular_items(classes, links, shares, k, within=["mechanism"]), popular, k)
-    suggestions = store.replace(LIKELY_TARGETS, best.toDF("compound_id", "rank", "gene_id", "score"))
+    best = materialize(best_suggestions(popular_items(classes, links, shares, k, within=["mechanism"]), popular, k))
+    suggestions = store.replace(LIKELY_TARGETS, lookup(lookup(best, hashed(genes), "item"), hashed(compounds), "owner"))
 
-    later = graph.new_pairs(later_edges, COMPOUND_GENES).toDF("owner", "item")
-    new, count = materialize_counted(keep_matching(keep_matching(later, links, "owner"), links, "item"))
-    found = count_found(suggestions.toDF(*best.columns), new)
+    later = numbered(Graph(graph.nodes, later_edges).pairs(COMPOUND_GENES))
+    new, count = materialize_counted(lookup(later, links, links.columns, "anti"))
+    found = count_found(best, new)
     found_by_baseline = count_found(top_k_per_group(popular, ["owner"], ["place"], k), new)
     report_quality(store, {"new_links": count, "found": found, "found_by_baseline": found_by_baseline})
     return suggestions
