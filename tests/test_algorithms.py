@@ -11,6 +11,7 @@ from tests import brute_force
 from tests.brute_force import distances, random_links, successors, symmetric
 from tests.building import frame, link_frame, tuples
 from tests.comparing import select
+from theragraph.algorithms import density
 from theragraph.algorithms.communities import find_communities
 from theragraph.algorithms.components import strong_components, weak_components
 from theragraph.algorithms.contraction import name_groups
@@ -188,3 +189,12 @@ def test_pagerank_stops_following_links_that_no_walker_can_reach(spark, monkeypa
     scores = dict(tuples(network.describe(pagerank(network, damping=0.1)).select("id", "score")))
     assert scores == pytest.approx({0: 0.0981 / 0.99, 1: 0.009 + 0.00981 / 0.99} | dict.fromkeys(range(2, 100), 0.009))
     assert (followed[0].count(), followed[-2].count()) == (200, 4)
+
+
+def test_settled_parts_of_a_large_network_are_not_swept_again(strained_spark, monkeypatch):
+    links = symmetric([*itertools.combinations(range(30), 2), *((i, i + 1) for i in range(29, 34))])
+    network, sent = Network.of(link_frame(strained_spark, links)), []
+    monkeypatch.setattr(density, "send", lambda *tables: sent.append(send(*tables).count()) or send(*tables))
+    found = network.describe(core_numbers(network)).select("id", "core")
+    assert dict(tuples(found)) == brute_force.core_numbers(links)
+    assert sum(sent) < len(links)

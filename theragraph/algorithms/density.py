@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from theragraph.algorithms.network import Network, send
 from theragraph.operators.degrees import count_rows
-from theragraph.operators.joins import fan_out, lookup
-from theragraph.sources.workspace import Passes, materialize_with
+from theragraph.operators.joins import fan_out, hashed, is_small, lookup, narrowed
+from theragraph.sources.workspace import Passes, materialize, materialize_all, materialize_counted, materialize_with
 
 _SWEEPS_PER_WRITE = 3
 
@@ -30,18 +30,61 @@ def core_numbers(network: Network) -> DataFrame:
     fall, and come to rest at the core numbers (Montresor, De Pellegrini and Miorandi, 2013). Neighbours are
     counted per value, so what is sorted for a hub is a short histogram.
     """
-    links = network.links.select("src", "dst")
-    at_least = F.sum("count").over(Window.partitionBy("vertex").orderBy(F.desc("core")))
-    supported, h_index = F.least("core", at_least), F.max("supported").alias("core")
+    return _sweep_all(network) if is_small(network.links) else _sweep_unsettled(network)
 
+
+def _sweep_all(network: Network) -> DataFrame:
+    """Few links are swept sooner than those that matter can be picked out."""
+    links = network.links.select("src", "dst")
     cores = network.vertices.selectExpr("vertex", "degree as core")
     passes, total = Passes(links.sparkSession), None
     while True:
         for _ in range(_SWEEPS_PER_WRITE):
-            histogram = send(links, cores).groupBy("vertex", "core").count()
-            cores = histogram.withColumn("supported", supported).groupBy("vertex").agg(h_index)
+            cores = _h_indexes(send(links, cores).select("vertex", "core"))
         before = total
         with passes.next():
             cores, total = materialize_with(cores, F.sum("core"))
         if total == before:
             return cores
+
+
+def _sweep_unsettled(network: Network) -> DataFrame:
+    """A vertex can fall only after a neighbour has fallen past it, so only the links of such vertices are shuffled."""
+    links = network.links.select("src", "dst")
+    cores = network.vertices.where("degree > 0").selectExpr("vertex", "degree as core")
+    heard = network.links.where("dst_degree > 1").selectExpr(
+        "dst as vertex", "dst_degree as before", "src_degree as core"
+    )
+    passes = Passes(links.sparkSession)
+    while True:
+        with passes.next():
+            lowered = _h_indexes(heard.withColumn("core", F.least("core", "before")))
+            fallen, count = materialize_counted(lowered.where("core < before"))
+            if not count:
+                return passes.keep(cores)
+            updated = cores.join(hashed(fallen.selectExpr("vertex", "core as lower")), "vertex", "left")
+            told = send(_near(links, fallen.selectExpr("vertex as src"), "src"), hashed(fallen))
+            cores, falls = materialize_all(
+                updated.selectExpr("vertex", "least(core, lower) as core"),
+                told.groupBy("vertex").agg(F.max("before").alias("highest"), F.min("core").alias("lowest")),
+            )
+            passed = _near(cores, falls, "vertex").join(hashed(falls), "vertex")
+            unsettled = materialize(
+                passed.where("lowest < core and core <= highest").selectExpr("vertex as dst", "core as before")
+            )
+            asked = materialize(lookup(_near(links, unsettled, "dst"), hashed(unsettled), "dst"))
+            neighbors = _near(cores, asked.selectExpr("src as vertex"), "vertex")
+            heard = send(asked, neighbors).select("vertex", "before", "core")
+
+
+def _near(table: DataFrame, rows: DataFrame, on: str) -> DataFrame:
+    """Thin out a table for a join with rows, unless these are broadcast and the table is not shuffled anyway."""
+    return table if is_small(rows) else narrowed(table, rows.select(on), on)
+
+
+def _h_indexes(heard: DataFrame) -> DataFrame:
+    """Reduce the values of `core` that each `vertex` has heard to their h-index. Other columns describe the vertex."""
+    vertex = heard.drop("core").columns
+    at_least = F.sum("count").over(Window.partitionBy("vertex").orderBy(F.desc("core")))
+    histogram = heard.groupBy(*vertex, "core").count().withColumn("supported", F.least("core", at_least))
+    return histogram.groupBy(*vertex).agg(F.max("supported").alias("core"))
